@@ -4,11 +4,20 @@ from __future__ import annotations
 
 from importlib.resources import files
 
+TERMS = "_terms.sql"
+
 
 def sql_definitions() -> dict[str, str]:
     """By job name, a DuckDB query over the tables that gives the same rows as the job."""
     return {
-        entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8")
+        entry.name.removesuffix(".sql"): with_terms(entry.read_text(encoding="utf-8"))
         for package in ("stowbook.jobs", "stowbook.streaming")
         for entry in sorted((files(package) / "sql").iterdir(), key=lambda entry: entry.name)
+        if entry.name != TERMS
     }
+
+
+def with_terms(query: str) -> str:
+    """The query preceded by the terms that all definitions share, such as ``copies``."""
+    terms = (files("stowbook.jobs") / "sql" / TERMS).read_text(encoding="utf-8")
+    return f"{terms}SELECT * FROM (\n{query})"
