@@ -22,7 +22,8 @@ class Database:
     Clearing and dropping change only what a name refers to. Files are never deleted.
 
     Args:
-        location: The folder. A new table gets ``<table>.parquet`` in it.
+        location: The folder. A table's first files lie in ``<table>.parquet``, where jobs that
+            read the folder find them. Later contents get subfolders of their own.
         name: The SQL name of the database; by default it is derived from the folder.
     """
 
@@ -31,6 +32,7 @@ class Database:
         self.folder = Folder(spark, location)
         digest = hashlib.sha256(self.folder.location.encode()).hexdigest()
         self.name = name or f"stowbook_{digest[:12]}"
+        self._dropped: set[str] = set()
         spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
             {"name": self.name, "location": self.folder.location},
@@ -66,7 +68,7 @@ class Database:
             """,
             {
                 "table": self.table_name(spec),
-                "location": self.folder.make(f"{spec.name}.parquet"),
+                "location": self.folder.make(self._home(spec)),
                 "key": ", ".join(spec.key),
                 "required": ", ".join(spec.columns),
                 "checks": ", ".join(spec.checks.values()),
@@ -80,7 +82,7 @@ class Database:
 
     def replace_rows(self, spec: TableSpec, rows: DataFrame) -> None:
         """Write the rows beside the table, then switch it over. They may be derived from it."""
-        location = self.folder.path(f"{spec.name}-{uuid.uuid4().hex}.parquet")
+        location = self.folder.path(_new_subfolder(spec))
         rows.select(*spec.columns).write.parquet(location)
         self.spark.sql(
             "ALTER TABLE IDENTIFIER(:table) SET LOCATION :location",
@@ -98,16 +100,25 @@ class Database:
     def drop_table(self, spec: TableSpec) -> None:
         """Drop a table if it exists. Tables that refer to it keep their rows."""
         self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", {"table": self.table_name(spec)})
+        self._dropped.add(spec.name)
 
     def drop_tables(self, specs: Iterable[TableSpec]) -> None:
         """Drop the tables that exist, children first."""
         for spec in sorted(specs, key=_depth, reverse=True):
             self.drop_table(spec)
 
+    def _home(self, spec: TableSpec) -> str:
+        """Where a new table starts. The files of a dropped one are still in its old place."""
+        return _new_subfolder(spec) if spec.name in self._dropped else f"{spec.name}.parquet"
+
     def _refuse_existing(self, spec: TableSpec) -> None:
-        if self.exists(spec) or self.folder.exists(f"{spec.name}.parquet"):
+        if self.exists(spec) or self.folder.exists(self._home(spec)):
             raise TableExistsError(f"{spec.name} already exists in {self.folder.location}")
 
 
+def _new_subfolder(spec: TableSpec) -> str:
+    return f"{spec.name}-{uuid.uuid4().hex}.parquet"
+
+
 def _depth(spec: TableSpec) -> int:
     return 1 + max(map(_depth, spec.parents), default=0)
