@@ -56,11 +56,15 @@ class Catalog:
 
     def table(self, spec: TableSpec) -> DataFrame:
         """The records of a record table, or the links of a link table."""
-        rows = self._without_repeats(spec)
+        return self.links_among(spec, self.raw(spec)) if spec.parents else self.raw(spec)
+
+    def links_among(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """The links among some rows of a link table. Narrowing first spares checking them all."""
         if spec.name not in self._clean:
+            rows = rows.select(*spec.key).distinct()
             for parent in spec.parents:
                 rows = rows.join(self.raw(parent), parent.id_column, "left_semi")
-        return rows.select(self.raw(spec).columns)
+        return rows.select(*spec.key)
 
     @property
     def photos(self) -> DataFrame:
@@ -125,8 +129,7 @@ class Catalog:
         )
 
     def _without_repeats(self, spec: TableSpec) -> DataFrame:
-        may_repeat = spec.parents and spec.name not in self._clean
-        return self.raw(spec).distinct() if may_repeat else self.raw(spec)
+        return self.raw(spec) if spec.name in self._clean else self.raw(spec).distinct()
 
 
 def as_records(rows: DataFrame, spec: TableSpec) -> DataFrame:

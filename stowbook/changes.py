@@ -29,20 +29,21 @@ class Edit:
 
     def apply_to(self, table: DataFrame) -> DataFrame:
         if self.removed is not None:
-            table = table.join(self.removed, self.removed.columns, "left_anti").select(table.columns)
+            table = self._match_removed(table, "left_anti")
         return table if self.added is None else stack([table, self.added])
 
     def difference(self, table: DataFrame) -> DataFrame:
         """The rows that the edit would take from or give to the table, with a ``change_kind``."""
-        gone = table.limit(0)
-        if self.removed is not None:
-            gone = table.join(self.removed, self.removed.columns, "left_semi").select(table.columns)
+        gone = table.limit(0) if self.removed is None else self._match_removed(table, "left_semi")
         sides = {"removed": gone}
         if self.added is not None:
             new = self.added.select(table.columns)
             sides = {"removed": gone.exceptAll(new), "added": new.exceptAll(gone)}
         return stack(rows.withColumn("change_kind", F.lit(kind)) for kind, rows in sides.items())
 
+    def _match_removed(self, table: DataFrame, how: str) -> DataFrame:
+        return table.join(self.removed, self.removed.columns, how).select(table.columns)
+
 
 @dataclass(frozen=True)
 class Change:

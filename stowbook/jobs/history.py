@@ -95,7 +95,7 @@ def placement_history(
 ) -> DataFrame:
     """Save and return which photo lay on which disk, from which call to which call."""
     workspace = Workspace(spark, source, output, requests)
-    catalog = workspace.catalog.with_saved_links(PHOTO_ON_DISK)
+    catalog = workspace.catalog
     change = placements.place_photos(catalog, workspace.calls(*PLACEMENT_OPS))
     return workspace.publish("placement_history", placements.stays(catalog, change.outcomes))
 

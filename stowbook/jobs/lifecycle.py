@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from dataclasses import replace
 from functools import partial
 
@@ -30,7 +29,7 @@ from stowbook.schema import (
     USER_CALLS,
     TableSpec,
 )
-from stowbook.sources.database import Database
+from stowbook.sources.database import Database, temporary_database
 
 log = logging.getLogger(__name__)
 
@@ -99,29 +98,21 @@ def reset_catalog(spark: SparkSession, source: str, output: str | None = None) -
     and rows. The source is only read.
     """
     catalog = open_catalog(spark, source).with_saved_links(*LINK_TABLES)
-    tables = _private_database(spark, output)
-
-    def fill() -> None:
-        side_by_side(spark, lambda spec: tables.insert(spec, catalog.table(spec)), CATALOG_TABLES)
-
-    def observe(spec: TableSpec) -> tuple:
-        if not tables.exists(spec):
-            return spec.name, False, None, None
-        rows = tables.scan(spec)
-        return spec.name, True, len(rows.columns), rows.count()
-
-    stages = {
-        "created": partial(tables.create_tables, CATALOG_TABLES),
-        "filled": fill,
-        "cleared": partial(tables.clear_tables, CATALOG_TABLES),
-        "refilled": fill,
-        "disks_dropped": partial(tables.drop_table, DISKS),
-        "all_dropped": partial(tables.drop_tables, CATALOG_TABLES),
-    }
     observations = []
-    for stage, run in stages.items():
-        run()
-        observations += [(stage, *seen) for seen in side_by_side(spark, observe, CATALOG_TABLES)]
+    with temporary_database(spark, output or scratch_folder(spark, "output")) as tables:
+        fill = partial(side_by_side, spark, lambda spec: tables.insert(spec, catalog.table(spec)))
+        stages = [
+            ("created", tables.create_tables, CATALOG_TABLES),
+            ("filled", fill, CATALOG_TABLES),
+            ("cleared", tables.clear_tables, CATALOG_TABLES),
+            ("refilled", fill, CATALOG_TABLES),
+            ("disks_dropped", tables.drop_tables, [DISKS]),
+            ("all_dropped", tables.drop_tables, CATALOG_TABLES),
+        ]
+        for stage, action, specs in stages:
+            action(specs)
+            seen = side_by_side(spark, partial(_observe, tables), CATALOG_TABLES)
+            observations += [(stage, *facts) for facts in seen]
     return spark.createDataFrame(
         observations,
         "stage string, table_name string, is_present boolean, n_columns int, n_rows bigint",
@@ -137,23 +128,24 @@ def maintain_users(
     for a rollback change nothing. Rejected inserts stay behind in the output.
     """
     workspace = Workspace(spark, source, requests=requests)
-    tables = _private_database(spark, output)
-    tables.create_table(TRACKED_USERS)
-    try:
-        stored = workspace.catalog.table(APP_USERS)
-        tables.insert(TRACKED_USERS, stored.withColumn("added_seq", F.lit(None)))
+    stored = workspace.catalog.table(APP_USERS).withColumn("added_seq", F.lit(None))
+    with temporary_database(spark, output or scratch_folder(spark, "output")) as tables:
+        tables.create_table(TRACKED_USERS)
+        tables.insert(TRACKED_USERS, stored)
         users = tables.scan(TRACKED_USERS)
         change = apply_user_calls(users, workspace.requests(USER_CALLS))
         _quarantine(tables, TRACKED_USERS, change.rejected.where(F.isnotnull("violation")))
         tables.replace_rows(TRACKED_USERS, change.edits[APP_USERS.name].apply_to(users))
-        return materialize(tables.scan(TRACKED_USERS))
-    finally:
+        final_users = materialize(tables.scan(TRACKED_USERS))
         tables.drop_table(TRACKED_USERS)
+    return final_users
 
 
-def _private_database(spark: SparkSession, output: str | None) -> Database:
-    """A database in a new subfolder, so that a job can be repeated with the same output."""
-    return Database(spark, f"{output or scratch_folder(spark, 'output')}/run-{uuid.uuid4().hex}")
+def _observe(tables: Database, spec: TableSpec) -> tuple[str, bool, int | None, int | None]:
+    if not tables.exists(spec):
+        return spec.name, False, None, None
+    rows = tables.scan(spec)
+    return spec.name, True, len(rows.columns), rows.count()
 
 
 def _quarantine(database: Database, spec: TableSpec, rejected: DataFrame) -> DataFrame:

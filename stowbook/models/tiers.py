@@ -23,10 +23,11 @@ UNSETTLED_SHARE = 0.005
 
 def cluster_disks(disks: DataFrame, n_tiers: int) -> DataFrame:
     """Every disk with its ``tier``, numbered by rising centre, and that tier's mean point."""
-    points = materialize(disks.groupBy("speed", "cost_per_byte").count())
+    disks = disks.select("disk_id", F.log("speed").alias("x"), F.log("cost_per_byte").alias("y"))
+    points = materialize(disks.groupBy("x", "y").count())
     n_points, n_disks = points.agg(F.count("*"), F.sum("count")).first()
     if n_points <= n_tiers:
-        seeds = centres = [tuple(row) for row in points.select(*_point()).collect()] or [(0.0, 0.0)]
+        seeds = centres = [(row.x, row.y) for row in points.collect()] or [(0.0, 0.0)]
     else:
         seeds, centres = _settle(points, _run_centres(points, n_disks, n_tiers), n_disks)
 
@@ -43,33 +44,29 @@ def cluster_disks(disks: DataFrame, n_tiers: int) -> DataFrame:
     return disks.select("disk_id", own.alias("own")).select("disk_id", "own.*")
 
 
-def _point() -> tuple[Column, Column]:
-    return F.log("speed"), F.log("cost_per_byte")
-
-
-def _mean(weight: Column) -> Column:
-    return F.struct(*[F.try_divide(F.sum(weight * axis), F.sum(weight)) for axis in _point()])
+def _mean(weight: str) -> Column:
+    """The mean point under a SQL weight; its coordinates are null if all weights are 0."""
+    x, y = (f"try_divide(sum({weight} * {axis}), sum({weight}))" for axis in "xy")
+    return F.expr(f"struct({x}, {y})")
 
 
 def _nearest(centres: Sequence[Centre]) -> Column:
     """The squared ``distance`` to the nearest centre, and its ``index``."""
-    x, y = _point()
-    options = [
-        F.struct(((x - cx) ** 2 + (y - cy) ** 2).alias("distance"), F.lit(index).alias("index"))
-        for index, (cx, cy) in enumerate(centres)
-    ]
-    return F.array_min(F.array(*options))
+    options = ", ".join(
+        f"struct(pow(x - {x}D, 2) + pow(y - {y}D, 2) AS distance, {index} AS index)"
+        for index, (x, y) in enumerate(centres)
+    )
+    return F.expr(f"array_min(array({options}))")
 
 
 def _run_centres(points: DataFrame, n_disks: int, n_tiers: int) -> list[Centre]:
     """The means of equal runs of the disks; a point on a boundary counts partly for each side."""
     lengths = [n_disks // n_tiers + (run < n_disks % n_tiers) for run in range(n_tiers)]
-    start, end = F.col("start"), F.col("start") + F.col("count")
     means = [
-        _mean(F.greatest(F.least(end, F.lit(high)) - F.greatest(start, F.lit(low)), F.lit(0)))
+        _mean(f"greatest(least(start + count, {high}) - greatest(start, {low}), 0)")
         for low, high in pairwise(accumulate(lengths, initial=0))
     ]
-    lined_up = preceding(points, [], ["speed", "cost_per_byte"], totals={"start": F.col("count")})
+    lined_up = preceding(points, [], ["x", "y"], totals={"start": F.col("count")})
     return [tuple(mean) for mean in lined_up.agg(*means).first()]
 
 
@@ -83,8 +80,8 @@ def _settle(
             {"now": _nearest(centres)["index"], "before": _nearest(previous or centres)["index"]}
         )
         n_moved, *means = assigned.agg(
-            F.sum(F.expr("if(now != before, count, 0)")),
-            *[_mean(F.expr(f"if(now = {index}, count, 0)")) for index in range(len(centres))],
+            F.expr("sum(if(now != before, count, 0))"),
+            *[_mean(f"if(now = {index}, count, 0)") for index in range(len(centres))],
         ).first()
         if previous and n_moved <= UNSETTLED_SHARE * n_disks:
             return previous, centres
@@ -96,6 +93,6 @@ def _settle(
 def _refill(points: DataFrame, centres: list[Centre], n_tiers: int) -> list[Centre]:
     """Restart each tier that ran empty at the point farthest from all centres."""
     while len(centres) < n_tiers:
-        farthest = points.orderBy(_nearest(centres)["distance"].desc(), "speed", "cost_per_byte")
-        centres = [*centres, tuple(farthest.select(*_point()).first())]
+        farthest = points.orderBy(_nearest(centres)["distance"].desc(), "x", "y").first()
+        centres = [*centres, (farthest.x, farthest.y)]
     return centres

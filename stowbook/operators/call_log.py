@@ -13,6 +13,8 @@ after the other, each for all keys at once:
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,15 @@ from stowbook.plans.claims import losing_turns
 from stowbook.plans.combine import flag_matches, stack
 from stowbook.plans.ordered import preceding
 from stowbook.plans.scratch import materialize, materialize_all
-from stowbook.schema import DISKS, LINK_TABLES, PHOTO_ON_DISK, PHOTOS, RECORD_TABLES, TableSpec
+from stowbook.schema import (
+    DISKS,
+    LINK_TABLES,
+    PHOTO_ON_DISK,
+    PHOTOS,
+    RAMS,
+    RECORD_TABLES,
+    TableSpec,
+)
 
 RECORD = ["entity", "record_id"]
 LIFE = [*RECORD, "era"]
@@ -52,16 +62,14 @@ def apply_calls(catalog: Catalog, calls: DataFrame) -> Change:
     admitted = admit(stack([requested, releases]), DISK_LIFE, LIFE)
 
     applied = admitted.where("is_applied")
-    edits = {
-        spec.name: Edit(added=_new_records(calls, lives, spec).drop("era"), removed=deleted[spec])
-        for spec in RECORD_TABLES
-    }
-    edits[DISKS.name] = _disk_edit(catalog, _new_records(calls, lives, DISKS), deleted[DISKS], applied)
+    new = {spec: _new_records(calls, lives, spec) for spec in RECORD_TABLES}
+    edits = {spec.name: Edit(new[spec].drop("era"), deleted[spec]) for spec in (PHOTOS, RAMS)}
+    edits[DISKS.name] = _disk_edit(catalog, new[DISKS], deleted[DISKS], applied)
     edits |= {spec.name: _link_edit(spec, lost[spec], applied) for spec in LINK_TABLES}
     return Change(_outcomes(calls, lives, admitted), edits)
 
 
-def _is_op(ops) -> Column:
+def _is_op(ops: Iterable[str]) -> Column:
     return F.col("op").isin(*ops)
 
 
@@ -149,7 +157,8 @@ def _link_calls(catalog: Catalog, mentions: DataFrame, lives: DataFrame) -> Data
         F.when(F.col("entity") == PHOTOS.entity, F.col("amount")).otherwise(0).alias("size"),
     )
     stored = stack(_between_lives(catalog.table(spec), spec) for spec in LINK_TABLES)
-    return flag_matches(item_ends.join(disk_ends, "seq"), stored, LIFE + DISK_LIFE, "opening_linked")
+    events = item_ends.join(disk_ends, "seq")
+    return flag_matches(events, stored, LIFE + DISK_LIFE, "opening_linked")
 
 
 def _releases(

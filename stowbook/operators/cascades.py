@@ -65,10 +65,10 @@ def lost_links(
 ) -> DataFrame:
     """The links of one table that have a deleted record at either end."""
     parents = [parent for parent in spec.parents if parent in deleted]
-    links = catalog.table(spec)
+    rows = catalog.raw(spec)
     for parent in parents:
-        links = flag_matches(links, deleted[parent], parent.key, f"lost_{parent.entity}")
-    return links.where(any_of(F.col(f"lost_{p.entity}") for p in parents)).select(*spec.key)
+        rows = flag_matches(rows, deleted[parent], parent.key, f"lost_{parent.entity}")
+    return catalog.links_among(spec, rows.where(any_of(F.col(f"lost_{p.entity}") for p in parents)))
 
 
 def _return_space(disks: DataFrame, lost_copies: DataFrame, photos: DataFrame) -> DataFrame:

@@ -17,19 +17,21 @@ import json
 from collections.abc import Callable, Iterable
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowbook.catalog import Catalog
-from stowbook.plans.combine import join_summary, stack
-from stowbook.plans.ordered import shuffle_partitions
+from stowbook.plans.combine import join_summary, named_by, stack
 from stowbook.plans.ranking import top_per_group
 from stowbook.plans.scratch import materialize, side_by_side
 from stowbook.plans.sets import label_equal_sets, members_of, overlapping_sets
+from stowbook.plans.sizing import shuffle_partitions
 from stowbook.schema import PHOTO_ON_DISK
 
-# A set of this many disks has 162 parts that can be the half of a small set.
-MAX_SMALL_SET = 8
+# A part is a subset of up to four disks, held in ascending order and padded with 0. A small set
+# is one whose halves are parts; it has 162 parts at most.
+PART = ["disk_1", "disk_2", "disk_3", "disk_4"]
+MAX_SMALL_SET = 2 * len(PART)
 
 
 def lowest_close_photos(catalog: Catalog, k: int, photo_ids: DataFrame | None = None) -> DataFrame:
@@ -38,102 +40,99 @@ def lowest_close_photos(catalog: Catalog, k: int, photo_ids: DataFrame | None =
     The relation is not symmetric, and every photo is close to one that lies on no disk.
     """
     copies = catalog.with_saved_links(PHOTO_ON_DISK).table(PHOTO_ON_DISK)
-    placed = materialize(label_equal_sets(copies, "photo_id", "disk_id"))
-    sets = placed.where("photo_id = set_id").drop("n_owners")
-    members = materialize(members_of(sets, copies, "photo_id", "disk_id"))
-
+    placed = materialize(label_equal_sets(copies, "photo_id", "disk_id").drop("n_owners"))
+    members = members_of(placed.where("photo_id = set_id"), copies, "photo_id", "disk_id")
+    members = asking_members = materialize(members)
     asking = catalog.photos.select("photo_id").join(placed, "photo_id", "left")
-    asking_members = members
     if photo_ids is not None:
         asking = materialize(asking.join(photo_ids.distinct(), "photo_id", "left_semi"))
-        asking_sets = asking.select("set_id").distinct()
-        asking_members = join_summary(members, asking_sets, "set_id", "left_semi")
+        asking_members = named_by(members, asking, ["set_id"])
 
     # One more than asked for, since a photo is dropped from its own list.
     n_listed = k + 1
-    close_sets = stack(
-        side_by_side(
-            copies.sparkSession,
-            lambda match: match(asking_members, members, n_listed),
-            [_match_small_sets, _match_large_sets],
-        )
-    )
-    photos_of_set = _lowest(placed, "set_id", "photo_id", n_listed).toDF("other_id", "ids")
-    lists = _merge_lowest(
-        join_summary(
-            close_sets.select("set_id", F.explode("ids").alias("other_id")), photos_of_set, "other_id"
-        ),
-        n_listed,
-    )
-    lowest_of_all = (
-        catalog.photos.orderBy("photo_id")
-        .limit(n_listed)
-        .agg(F.sort_array(F.collect_list("photo_id")))
-    )
-    listed = F.when(F.isnull("set_id"), lowest_of_all.scalar()).otherwise(F.col("ids"))
+    lists = _close_photo_lists(asking_members, members, placed, n_listed)
+    first_photos = catalog.photos.orderBy("photo_id").limit(n_listed)
+    lowest_of_all = first_photos.agg(F.sort_array(F.collect_list("photo_id"))).scalar()
+    listed = F.when(F.isnull("set_id"), lowest_of_all).otherwise(F.col("ids"))
     others = F.slice(F.array_remove(listed, F.col("photo_id")), 1, k)
     return (
         join_summary(asking, lists, "set_id", "left")
         .select("photo_id", others.alias("others"))
-        .select("photo_id", F.posexplode("others").alias("index", "close_id"))
-        .select("photo_id", (F.col("index") + 1).alias("pos"), "close_id")
+        .select("photo_id", F.posexplode("others").alias("pos", "close_id"))
+        .withColumn("pos", F.col("pos") + 1)
     )
 
 
-def _half() -> Column:
-    return F.expr("(set_size + 1) div 2")
+def _close_photo_lists(
+    asking: DataFrame, members: DataFrame, placed: DataFrame, n_listed: int
+) -> DataFrame:
+    """For each asking set, the ``ids`` of the lowest photos that are close to it."""
+    matches = side_by_side(
+        members.sparkSession,
+        lambda match: match(asking, members, n_listed),
+        [_match_small_sets, _match_large_sets],
+    )
+    close_sets = stack(matches).select("set_id", F.explode("ids").alias("other_id"))
+    photos_of_set = _lowest(placed, ["set_id"], "photo_id", n_listed).toDF("other_id", "ids")
+    return _merge_lowest(join_summary(close_sets, photos_of_set, "other_id"), n_listed)
 
 
 def _match_small_sets(asking: DataFrame, members: DataFrame, n_listed: int) -> DataFrame:
     """The lowest close sets of every small set, as ``set_id`` and ``ids``."""
     halves = materialize(_parts(asking, lambda size: [(size + 1) // 2]))
+    disks = F.array_remove(F.array(*PART), 0)
     half_members = (
-        halves.select(F.col("part").alias("set_id"))
+        halves.select(PART)
         .distinct()
-        .select("set_id", F.explode("set_id").alias("member"))
-        .withColumns({"need": F.size("set_id"), "min_other_size": F.lit(0)})
+        .select(
+            F.struct(*PART).alias("set_id"),
+            F.explode(disks).alias("member"),
+            F.size(disks).alias("need"),
+        )
     )
     large = members.where(F.col("set_size") > MAX_SMALL_SET)
-    in_large = overlapping_sets(half_members, large).toDF("part", "set_id")
-    in_small = _parts(members, lambda size: range(1, (MAX_SMALL_SET + 1) // 2 + 1))
-    index = _lowest(stack([in_small, in_large]), "part", "set_id", n_listed)
-    return _merge_lowest(join_summary(halves, index, "part"), n_listed)
+    in_large = overlapping_sets(half_members, large).selectExpr("set_id.*", "other_id AS set_id")
+    in_small = _parts(members, lambda size: range(1, len(PART) + 1))
+    index = _lowest(stack([in_small, in_large]), PART, "set_id", n_listed)
+    return _merge_lowest(join_summary(halves, index, PART), n_listed)
 
 
 def _match_large_sets(asking: DataFrame, members: DataFrame, n_listed: int) -> DataFrame:
     """The lowest close sets of every large set, as ``set_id`` and ``ids``."""
     large = asking.where(F.col("set_size") > MAX_SMALL_SET)
     matches = overlapping_sets(
-        large.withColumns({"need": _half(), "min_other_size": _half()}),
-        members.where(F.col("set_size") > MAX_SMALL_SET // 2),
+        large.withColumn("need", F.expr("(set_size + 1) div 2")),
+        members.where(F.col("set_size") > len(PART)),
     )
-    return _lowest(matches, "set_id", "other_id", n_listed)
+    return _lowest(matches, ["set_id"], "other_id", n_listed)
 
 
 def _parts(members: DataFrame, part_sizes: Callable[[int], Iterable[int]]) -> DataFrame:
-    """Each small set with each of its subsets, as a sorted array in ``part``.
-
-    ``part_sizes`` gives the wanted subset sizes for a set size.
-    """
+    """Each small set with its parts; ``part_sizes`` gives the wanted sizes for a set's size."""
     small = (
         members.where(F.col("set_size") <= MAX_SMALL_SET)
         .repartition(shuffle_partitions(members.sparkSession), "set_id")
-        .groupBy("set_id")
-        .agg(F.sort_array(F.collect_list("member")).alias("disks"))
+        .groupBy("set_id", "set_size")
+        .agg(F.array_prepend(F.sort_array(F.collect_list("member")), 0).alias("disks"))
     )
+    # Per set size, the positions in ``disks`` that make up each part. Position 0 is the padding.
     choices = [
-        [list(choice) for length in part_sizes(size) for choice in combinations(range(size), length)]
-        for size in range(1, MAX_SMALL_SET + 1)
+        [
+            choice + (0,) * (len(PART) - length)
+            for length in part_sizes(size)
+            for choice in combinations(range(1, size + 1), length)
+        ]
+        for size in range(MAX_SMALL_SET + 1)
     ]
     by_size = F.from_json(F.lit(json.dumps(choices)), "array<array<array<int>>>")
-    return small.select(
-        "set_id", "disks", F.explode(F.element_at(by_size, F.size("disks"))).alias("choice")
-    ).select("set_id", F.transform("choice", lambda index: F.get("disks", index)).alias("part"))
+    return small.withColumn("choice", F.explode(by_size[F.col("set_size")])).selectExpr(
+        "set_id", *[f"disks[choice[{place}]] AS {name}" for place, name in enumerate(PART)]
+    )
 
 
-def _lowest(rows: DataFrame, group: str, value: str, n: int) -> DataFrame:
+def _lowest(rows: DataFrame, group: list[str], value: str, n: int) -> DataFrame:
     """The ``n`` lowest values of each group, as a sorted array in ``ids``."""
-    kept = top_per_group(rows.select(group, value), [group], [value], n)
+    kept = top_per_group(rows.select(*group, value), group, [value], n)
     return kept.groupBy(group).agg(F.sort_array(F.collect_list(value)).alias("ids"))
 
 

@@ -120,8 +120,8 @@ def covered_disks(catalog: Catalog) -> DataFrame:
     disks = materialize(label_equal_sets(copies, "disk_id", "photo_id"))
     leaders = disks.where("disk_id = set_id")
     members = members_of(leaders, copies, "disk_id", "photo_id")
-    wanted = {"need": F.col("set_size"), "min_other_size": F.col("set_size") + 1}
-    larger = overlapping_sets(members.withColumns(wanted), members).join(
+    asking = members.withColumn("need", F.col("set_size"))
+    larger = overlapping_sets(asking, members, min_spare=1).join(
         leaders.select(F.col("set_id").alias("other_id"), "n_owners"), "other_id"
     )
     followers = disks.where("disk_id != set_id").select("set_id", F.col("disk_id").alias("twin_id"))

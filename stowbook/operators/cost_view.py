@@ -31,12 +31,14 @@ def opening_costs(catalog: Catalog) -> DataFrame:
 
 def newly_lost_copies(catalog: Catalog, log: DataFrame, lost_before: DataFrame) -> DataFrame:
     """The copies that calls of the log take away and that were not lost before, with their cost."""
-    copies = catalog.table(PHOTO_ON_DISK).join(lost_before, list(PHOTO_ON_DISK.key), "left_anti")
+    rows = catalog.raw(PHOTO_ON_DISK)
     for op, ids in LOSING_OPS.items():
         named = log.where(F.col("op") == op).select(*ids).distinct()
-        copies = flag_matches(copies, named.hint("rebalance"), ids, op)
+        rows = flag_matches(rows, named.hint("rebalance"), ids, op)
     return (
-        copies.where(any_of(F.col(op) for op in LOSING_OPS))
+        rows.where(any_of(F.col(op) for op in LOSING_OPS))
+        .dropDuplicates(list(PHOTO_ON_DISK.key))
+        .join(lost_before, list(PHOTO_ON_DISK.key), "left_anti")
         .join(catalog.photos, "photo_id")
         .join(catalog.disks, "disk_id")
         .select("photo_id", "disk_id", "description", copy_cost().alias("copy_cost"))

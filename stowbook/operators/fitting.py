@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stowbook.catalog import Catalog
 from stowbook.operators.usage import copy_cost, ram_per_disk
-from stowbook.plans.combine import flag_matches, join_summary, stack
+from stowbook.plans.combine import flag_matches, named_by, stack
 from stowbook.plans.ordered import preceding
 from stowbook.plans.ranking import top
 from stowbook.plans.scratch import materialize
@@ -59,7 +59,8 @@ def cheapest_free_disks(catalog: Catalog) -> DataFrame:
     )
     offers = disks.withColumn("score", F.struct("cost_per_byte", "disk_id"))
     cheapest = lowest_within(offers, photos, 1).select("bound", "score.*")
-    tried = materialize(flag_matches(photos.join(cheapest, "bound", "left"), copies, PAIR, "is_held"))
+    tried = photos.join(cheapest, "bound", "left")
+    tried = materialize(flag_matches(tried, copies, PAIR, "is_held"))
     blocked = tried.where("is_held").select(photos.columns)
     retried = blocked.join(_cheapest_not_held(blocked, disks, copies), "photo_id", "left")
     return stack([tried.where("NOT is_held"), retried]).select(
@@ -87,7 +88,7 @@ def _cheapest_not_held(photos: DataFrame, disks: DataFrame, copies: DataFrame) -
     range is among its first ``h + 1``. So a photo meets at most its copies plus 32 disks.
     """
     end = F.col("bound").cast("bigint") + 1
-    searched = photos.select("photo_id", _ranges_of(end, F.lit(1)))
+    searched = photos.select("photo_id", _ranges_of(end, bit=1))
     # A held disk falls into the range of the highest bit in which it differs from the end.
     level = F.length(F.bin(end.bitwiseXOR(F.col("weight")))) - 1
     held = (
@@ -98,15 +99,9 @@ def _cheapest_not_held(photos: DataFrame, disks: DataFrame, copies: DataFrame) -
     )
     depths = materialize(stack([searched, held]).groupBy("photo_id", "range_id").count())
 
-    listed = join_summary(
-        disks.select("disk_id", "cost_per_byte", _ranges_of(F.col("weight"), F.lit(0))),
-        depths.select("range_id").distinct(),
-        "range_id",
-        "left_semi",
-    )
-    ranked = preceding(
-        materialize(listed), ["range_id"], ["cost_per_byte", "disk_id"], totals={"rank": F.lit(1)}
-    )
+    listed = disks.select("disk_id", "cost_per_byte", _ranges_of(F.col("weight"), bit=0))
+    listed = materialize(named_by(listed, depths, ["range_id"]))
+    ranked = preceding(listed, ["range_id"], ["cost_per_byte", "disk_id"], {"rank": F.lit(1)})
     return (
         depths.withColumn("rank", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
         .join(ranked, ["range_id", "rank"])
@@ -117,7 +112,7 @@ def _cheapest_not_held(photos: DataFrame, disks: DataFrame, copies: DataFrame) -
     )
 
 
-def _ranges_of(value: Column, bit: Column) -> Column:
+def _ranges_of(value: Column, bit: int) -> Column:
     """One row per binary digit of the value that equals ``bit``, with that level's range."""
     levels = F.filter(F.sequence(F.lit(0), F.lit(31)), lambda level: F.getbit(value, level) == bit)
     return F.explode(F.transform(levels, lambda level: _range_id(value, level))).alias("range_id")

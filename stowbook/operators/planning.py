@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from stowbook.catalog import Catalog
 from stowbook.operators.usage import photos_per_disk
-from stowbook.plans.combine import empty_table, flag_matches, join_summary, stack
-from stowbook.plans.ordered import preceding, task_share
+from stowbook.plans.combine import empty_table, flag_matches, join_summary, named_by, stack
+from stowbook.plans.ordered import preceding
 from stowbook.plans.scratch import materialize, materialize_all
+from stowbook.plans.sizing import task_rows
 from stowbook.plans.thresholds import MAX_WEIGHT, as_bound, count_within
 from stowbook.schema import PHOTO_ON_DISK
 
@@ -43,18 +44,22 @@ def place_unplaced(catalog: Catalog) -> DataFrame:
 
 def evacuate(catalog: Catalog, leaving: DataFrame) -> DataFrame:
     """A staying disk for every copy on the ``leaving`` disks; null only if none can take it."""
-    leaving = materialize(leaving.select("disk_id").distinct())
-    copies = catalog.copies.select("photo_id", "disk_id", "photo_size")
-    copies = materialize(flag_matches(copies, leaving, ["disk_id"], "is_leaving"))
-    requests = copies.where("is_leaving").withColumnRenamed("disk_id", "from_disk_id")
-    staying = catalog.disks.join(leaving, "disk_id", "left_anti")
-    return assign_disks(requests, staying, copies.where("NOT is_leaving"))
+    leaving = leaving.select("disk_id").distinct()
+    disks = materialize(flag_matches(catalog.disks, leaving, ["disk_id"], "is_leaving"))
+    rows = catalog.raw(PHOTO_ON_DISK)
+    requests = (
+        rows.distinct()
+        .join(disks.where("is_leaving"), "disk_id", "left_semi")
+        .join(catalog.photos, "photo_id")
+        .withColumnRenamed("disk_id", "from_disk_id")
+    )
+    return assign_disks(requests, disks.where("NOT is_leaving"), rows)
 
 
 def rebalance(catalog: Catalog, max_fill: float, saving_budget: float) -> DataFrame:
     """Moves that relieve full disks and lower the cost. No move makes a copy dearer.
 
-    A disk filled beyond ``max_fill`` offers its smallest copies until it is back under the line.
+    A disk filled beyond ``max_fill`` offers copies until it is back under the line.
     The dearest disks offer theirs until ``saving_budget``, a share of all stored data, is spent.
     An offer is taken if a disk that lacks the photo can hold it without passing ``max_fill``.
     """
@@ -107,12 +112,13 @@ def _offers(catalog: Catalog, disks: DataFrame, saving_budget: float) -> DataFra
         .where("excess > 0 OR quota > 0")
         .select("disk_id", "cost_per_byte", "excess", "quota")
     )
-    movable = materialize(
-        catalog.photo_links.where("photo_size > 0").drop("description").join(giving, "disk_id")
-    )
+    # Largest first, for few moves. Copies larger than all that the disk wants to give come last.
+    turn = F.expr("if(photo_size <= greatest(excess, quota), -photo_size, photo_size)")
+    copies = catalog.photo_links.where("photo_size > 0").drop("description")
+    movable = materialize(join_summary(copies, giving, "disk_id").withColumn("turn", turn))
     relieves = F.col("shed") < F.col("excess")
     return (
-        preceding(movable, ["disk_id"], ["photo_size", "photo_id"], {"shed": F.col("photo_size")})
+        preceding(movable, ["disk_id"], ["turn", "photo_id"], {"shed": F.col("photo_size")})
         .where(relieves | (F.col("shed") + F.col("photo_size") <= F.col("quota")))
         .select(
             "photo_id",
@@ -144,8 +150,7 @@ def _deal_and_fill(
     n_disks = disks.count() if n_requests else 0
     if not n_disks:
         return empty_table(spark, PLAN_COLUMNS), True
-    n_rows = n_requests + n_disks
-    n_bins = math.ceil(n_rows / min(MAX_BIN_ROWS, task_share(spark, n_rows)))
+    n_bins = math.ceil((n_requests + n_disks) / min(MAX_BIN_ROWS, task_rows(spark)))
 
     # Where disks are too few to go around, a roomy one lends a part of its space to several bins.
     most_parts = math.ceil(n_bins / n_disks)
@@ -167,12 +172,8 @@ def _deal_and_fill(
         "photo_size",
         "max_price",
     )
-    barred = join_summary(
-        held.join(parts.select("disk_id", "bin"), "disk_id"),
-        dealt.select("photo_id", "bin").distinct(),
-        ["photo_id", "bin"],
-        "left_semi",
-    )
+    held = join_summary(held, parts.select("disk_id", "bin"), "disk_id")
+    barred = named_by(held, dealt, ["photo_id", "bin"]).distinct()
     shelf = materialize(stack([parts, barred]).fillna(NO_ID))
     plan = dealt.groupBy("bin").cogroup(shelf.groupBy("bin")).applyInPandas(_fill_bin, PLAN_COLUMNS)
     if most_parts > 1:
@@ -215,6 +216,7 @@ def _still_matchable(requests: DataFrame, disks: DataFrame, held: DataFrame) ->
         .join(disks, "disk_id")
         .where("photo_size <= free_space")
         .select("photo_id", "disk_id")
+        .distinct()
     )
 
     def with_partner(side: DataFrame, key: str, others: DataFrame) -> DataFrame:

@@ -88,7 +88,8 @@ def cost_per_description(catalog: Catalog) -> DataFrame:
 
 def peak_per_description(catalog: Catalog) -> DataFrame:
     """For each description, the most of its photos that lie on one disk."""
-    on_disk = catalog.copies.groupBy("description", "disk_id").count()
+    on_disk = catalog.photo_links.groupBy("description", "disk_id").count()
+    on_disk = on_disk.join(catalog.disks, "disk_id", "left_semi")
     nowhere = catalog.photos.select("description", F.lit(0).alias("count"))
     return (
         stack([on_disk, nowhere])

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowbook.plans.combine import join_summary, stack
-from stowbook.plans.ordered import preceding, task_share
+from stowbook.plans.ordered import preceding
 from stowbook.plans.scratch import materialize
+from stowbook.plans.sizing import fits_one_task, task_rows
 
 
 def losing_turns(claims: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -33,13 +34,11 @@ def losing_turns(claims: DataFrame, key: Sequence[str]) -> DataFrame:
     losers = []
     while True:
         contested = materialize(_contested(claims, key))
-        n_claims = contested.count()
-        share = task_share(claims.sparkSession, n_claims)
-        if n_claims <= share:
+        if fits_one_task(contested):
             verdicts = _sweep_blocks(contested.withColumn("block", F.lit(0)), key)
             return stack([*losers, verdicts.where(~F.col("has_won")).select("turn")])
 
-        winners = materialize(_sure_winners(contested, key, share))
+        winners = materialize(_sure_winners(contested, key))
         taken = contested.join(winners, "turn", "left_semi")
         others = contested.join(winners, "turn", "left_anti")
         losers.append(materialize(others.join(taken, key, "left_semi").select("turn").distinct()))
@@ -56,8 +55,9 @@ def _contested(claims: DataFrame, key: list[str]) -> DataFrame:
     return join_summary(claims.select("turn", *key), queues, key)
 
 
-def _sure_winners(contested: DataFrame, key: list[str], share: int) -> DataFrame:
+def _sure_winners(contested: DataFrame, key: list[str]) -> DataFrame:
     """Requests that are first on all their keys, or that win whatever earlier blocks decide."""
+    block_rows = task_rows(contested.sparkSession)
     requests = materialize(
         contested.groupBy("turn").agg(
             F.count("*").alias("n_claims"),
@@ -67,8 +67,8 @@ def _sure_winners(contested: DataFrame, key: list[str], share: int) -> DataFrame
     # A request too large for one task always ends its block, so no sweep depends on it.
     blocks = (
         preceding(requests, [], ["turn"], totals={"n_earlier": F.col("n_claims")})
-        .where(F.col("n_claims") <= share)
-        .select("turn", F.expr(f"n_earlier div {share}").alias("block"))
+        .where(F.col("n_claims") <= block_rows)
+        .select("turn", F.expr(f"n_earlier div {block_rows}").alias("block"))
     )
     swept = _sweep_blocks(contested.join(blocks, "turn"), key)
     return stack([swept.where("has_won"), requests.where("is_first")]).select("turn")

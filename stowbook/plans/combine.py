@@ -26,6 +26,11 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def named_by(rows: DataFrame, requests: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs among the requests. Either side may have a hot key."""
+    return join_summary(rows, requests.select(*key).distinct(), key, "left_semi")
+
+
 def flag_matches(rows: DataFrame, table: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     """Add a column that says whether a table, unique by ``key``, has the row's key."""
     keys = table.select(*key, F.lit(True).alias(flag))

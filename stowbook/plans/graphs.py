@@ -3,7 +3,7 @@
 Two members are neighbours if they share a set. The edges of a set are never listed to walk or
 colour the graph, so a set with very many members costs no more than its rows. Each algorithm
 shrinks the graph pass by pass and finishes in one task only when a count shows that what is left
-fits a task's share.
+is small enough for one.
 """
 
 from __future__ import annotations
@@ -14,14 +14,17 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowbook.plans.combine import empty_table, join_summary, stack
-from stowbook.plans.ordered import preceding, task_share
+from stowbook.plans.combine import empty_table, join_summary, named_by, stack
+from stowbook.plans.ordered import preceding
 from stowbook.plans.scratch import materialize, materialize_all
 from stowbook.plans.sets import label_equal_sets, member_pairs, with_set_sizes
+from stowbook.plans.sizing import fits_one_task, task_rows
 
 # Sets up to this size have their pairs listed when neighbours are counted.
 MAX_PAIRED_SET = 64
 WORD_BITS = 63
+# A search that gets this deep sheds the parts of the graph that it can never reach.
+DEEP_SEARCH = 16
 
 
 def components(pairs: DataFrame) -> DataFrame:
@@ -32,7 +35,7 @@ def components(pairs: DataFrame) -> DataFrame:
     """
     edges = _edges(pairs.toDF("node", "other"))
     merges = []
-    while not _fits_one_task(edges):
+    while not fits_one_task(edges):
         merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
         for end in ("node", "other"):
             renamed = merges[-1].toDF(end, "component")
@@ -56,7 +59,9 @@ def distances(members: DataFrame, origins: DataFrame) -> DataFrame:
     levels = [materialize(origins.select("member", F.lit(0).alias("hops")))]
     while not levels[-1].isEmpty():
         frontier = levels[-1]
-        if _fits_one_task(members):
+        if len(levels) == DEEP_SEARCH:
+            members = materialize(_connected_to(members, frontier))
+        if fits_one_task(members):
             rest = members.join(frontier, "member", "left").fillna(-1, "hops").groupBy()
             return stack([*levels, rest.applyInPandas(_search, "member bigint, hops int")])
         crossed = materialize(members.join(frontier, "member").select("set_id").distinct())
@@ -113,12 +118,11 @@ def greedy_colours(members: DataFrame) -> DataFrame:
     Each pass deals the uncoloured members into ranked blocks, one per task. A member goes ahead
     if none of its uncoloured neighbours is in a better block, so tasks never clash.
     """
-    spark = members.sparkSession
     pending = members.select("set_id", "member")
-    used = empty_table(spark, "set_id bigint, word bigint, bits bigint")
+    used = empty_table(members.sparkSession, "set_id bigint, word bigint, bits bigint")
     coloured = []
-    while (n_rows := pending.count()) > (share := task_share(spark, n_rows)):
-        active = _unopposed(pending, share, seed=len(coloured))
+    while not fits_one_task(pending):
+        active = _unopposed(pending, seed=len(coloured))
         coloured.append(materialize(_colour_blocks(active, used)))
         newly_used = pending.join(coloured[-1], "member").select(
             "set_id",
@@ -131,11 +135,6 @@ def greedy_colours(members: DataFrame) -> DataFrame:
     return stack([*coloured, _colour_blocks(pending.withColumn("block", F.lit(0)), used)])
 
 
-def _fits_one_task(rows: DataFrame) -> bool:
-    n_rows = rows.count()
-    return n_rows <= task_share(rows.sparkSession, n_rows)
-
-
 def _both_ways(pairs: DataFrame) -> DataFrame:
     first, second = pairs.columns
     swapped = F.struct(F.col(second).alias(first), F.col(first).alias(second))
@@ -164,6 +163,15 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _connected_to(members: DataFrame, origins: DataFrame) -> DataFrame:
+    """The rows of the sets that some chain connects to one of the origins."""
+    hubs = members.groupBy("set_id").agg(F.min("member").alias("hub"))
+    labels = components(join_summary(members, hubs, "set_id").select("member", "hub"))
+    labels = materialize(labels.toDF("member", "component"))
+    connected = named_by(labels, labels.join(origins, "member"), ["component"])
+    return members.join(connected, "member", "left_semi")
+
+
 def _label_components(edges: pd.DataFrame) -> pd.DataFrame:
     parent = {}
 
@@ -174,7 +182,8 @@ def _label_components(edges: pd.DataFrame) -> pd.DataFrame:
         return node
 
     for node, other in zip(edges.node, edges.other):
-        parent[root(node)] = root(other)
+        lower, higher = sorted((root(node), root(other)))
+        parent[higher] = lower
     return pd.DataFrame([(node, root(node)) for node in parent], columns=["node", "component"])
 
 
@@ -192,18 +201,19 @@ def _search(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["member", "hops"])
 
 
-def _unopposed(pending: DataFrame, share: int, seed: int) -> DataFrame:
+def _unopposed(pending: DataFrame, seed: int) -> DataFrame:
     """The rows, with their ``block``, of the members that may be coloured in this pass.
 
     Members are lined up by their largest set, so that a clique tends to share a block. A member
     with more rows than a block holds gets one of its own.
     """
+    limit = task_rows(pending.sparkSession)
     set_hash = F.xxhash64(F.lit(seed), "set_id")
     home = F.max_by(set_hash, F.struct("set_size", set_hash)).alias("home")
     homes = with_set_sizes(pending).groupBy("member").agg(F.count("*").alias("n_rows"), home)
     lined_up = preceding(materialize(homes), [], ["home", "member"], {"start": F.col("n_rows")})
     blocks = lined_up.select(
-        "member", F.expr(f"if(n_rows > {share}, -1 - start, start div {share})").alias("block")
+        "member", F.expr(f"if(n_rows > {limit}, -1 - start, start div {limit})").alias("block")
     )
     dealt = materialize(pending.join(blocks, "member"))
     owners = dealt.groupBy("set_id").agg(F.min("block").alias("owner"))

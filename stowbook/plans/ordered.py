@@ -1,6 +1,6 @@
 """Running totals and "latest earlier value" per key, without giving a hot key to one task.
 
-A plain window puts all rows of a key into one task. Here the keys are counted first. Those
+A plain window puts all rows of a key into one task. Here the keys are sized first. Those
 within a task's fair share keep the plain window. The others are cut into ordered slices that
 run in parallel, and each slice is then corrected by a summary of the slices before it.
 """
@@ -11,29 +11,16 @@ import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowbook.plans.scratch import materialize
-
-TASK_ROWS_SETTING = "spark.stowbook.taskRows"
-DEFAULT_TASK_ROWS = 200_000
+from stowbook.plans.sizing import task_rows, task_share
 
 SLICE = "slice_no"
 
-
-def task_share(spark: SparkSession, n_rows: int) -> int:
-    """How many of ``n_rows`` rows one task may take.
-
-    It is an even share of the shuffle partitions, but at least ``spark.stowbook.taskRows``,
-    below which splitting costs more than it saves.
-    """
-    least = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-    return max(least, math.ceil(n_rows / shuffle_partitions(spark)))
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+# Keys are sized from a sample in which a task's worth of rows shows up about this often.
+SAMPLED_PER_TASK = 400
 
 
 class HotSplit(NamedTuple):
@@ -47,18 +34,23 @@ def slice_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     """Set apart the keys that exceed a task's share and number their slices in ``slice_no``.
 
     Slice numbers rise with ``order``, which must be unique within a key. Null is a key like any
-    other. ``rows`` is evaluated more than once, so save it first if it is costly.
+    other. A sample only decides which keys count as hot; every row ends up on one of the sides.
+    ``rows`` is evaluated more than once, so save it first if it is costly.
     """
-    packed_key = _pack(key)
-    sizes = rows.groupBy(packed_key.alias("hot_key")).count()
-    n_rows, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    share = task_share(rows.sparkSession, n_rows or 0)
+    spark, packed_key = rows.sparkSession, _pack(key)
+    rate = min(1.0, SAMPLED_PER_TASK / task_rows(spark))
+    sizes = (
+        rows.sample(rate, seed=0)
+        .groupBy(packed_key.alias("hot_key"))
+        .agg((F.count("*") / rate).alias("n_rows"))
+    )
+    n_rows, largest = sizes.agg(F.sum("n_rows"), F.max("n_rows")).first()
+    share = task_share(spark, n_rows or 0)
     if (largest or 0) <= share:
         return HotSplit(rows, None)
 
-    # Each hot key exceeds an even share, so there are fewer of them than shuffle partitions.
-    hot_keys = F.broadcast(materialize(sizes.where(F.col("count") > share)))
-    n_slices = math.ceil(hot_keys.agg(F.sum("count")).first()[0] / share)
+    hot_keys = materialize(sizes.where(F.col("n_rows") > share))
+    n_slices = math.ceil((hot_keys.agg(F.sum("n_rows")).first()[0] or share) / share)
     is_hot = packed_key == F.col("hot_key")
     sliced = (
         rows.join(hot_keys, is_hot, "left_semi")
@@ -129,10 +121,9 @@ def _look_back_across_slices(
         {name: F.col(name) for name in latest},
     ).select(_pack(slice_key).alias("carried_to"), F.struct(*totals, *latest).alias("carried"))
 
-    # There are fewer summaries than twice the number of shuffle partitions.
     return (
         _look_back(sliced, slice_key, order, totals, latest)
-        .join(F.broadcast(carried), _pack(slice_key) == F.col("carried_to"))
+        .join(materialize(carried), _pack(slice_key) == F.col("carried_to"))
         .withColumns(
             {name: F.col(name) + F.col("carried")[name] for name in totals}
             | {name: F.coalesce(name, F.col("carried")[name]) for name in latest}

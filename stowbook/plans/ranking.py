@@ -22,4 +22,5 @@ def top_per_group(
 
 def top(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows overall, numbered from 1 in ``pos``."""
-    return rows.orderBy(*order).limit(k).withColumn("pos", F.row_number().over(Window.orderBy(*order)))
+    first = rows.orderBy(*order).limit(k)
+    return first.withColumn("pos", F.row_number().over(Window.orderBy(*order)))

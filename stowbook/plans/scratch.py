@@ -6,11 +6,14 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from stowbook.sources.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -46,7 +49,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     ``spark``, by default the session of the rows.
     """
     spark = spark or rows.sparkSession
-    path = scratch_folder(spark, "step")
+    path = f"{_steps_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -63,3 +66,9 @@ def side_by_side(
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """``materialize`` several independent results at the same time."""
     return side_by_side(tables[0].sparkSession, materialize, tables)
+
+
+@cache
+def _steps_folder(spark: SparkSession) -> str:
+    """A new folder for this session's intermediate results, which goes when the JVM ends."""
+    return Folder(spark, scratch_folder(spark, "steps")).make_temporary()

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowbook.plans.combine import join_summary, stack
-from stowbook.plans.ordered import preceding, shuffle_partitions
+from stowbook.plans.ordered import preceding
 from stowbook.plans.scratch import materialize
+from stowbook.plans.sizing import shuffle_partitions
 
 FINGERPRINT = ["set_size", "hash_1", "hash_2"]
 
@@ -94,20 +95,21 @@ def mark_probes(members: DataFrame, pool: DataFrame) -> DataFrame:
     return ranked.withColumn("is_probe", is_probe).drop("rarity", "n_commoner")
 
 
-def overlapping_sets(members: DataFrame, pool: DataFrame) -> DataFrame:
+def overlapping_sets(members: DataFrame, pool: DataFrame, min_spare: int = 0) -> DataFrame:
     """Exactly the pairs (``set_id``, ``other_id``) that share at least the first one's ``need``.
 
     Args:
-        members: ``set_id``, ``member``, ``need`` and ``min_other_size`` of the sets that ask.
+        members: ``set_id``, ``member`` and ``need`` of the sets that ask.
         pool: ``set_id``, ``member`` and ``set_size`` of the sets to search.
+        min_spare: How many members a match must have beyond ``need``.
     """
-    marked = mark_probes(members.select("set_id", "member", "need", "min_other_size"), pool)
+    marked = mark_probes(members.select("set_id", "member", "need"), pool)
     others = pool.select(F.col("set_id").alias("other_id"), "member", "set_size")
     pair = ["set_id", "other_id", "need"]
     candidates = materialize(
         marked.where("is_probe")
         .join(others, "member")
-        .where("set_size >= min_other_size")
+        .where(F.col("set_size") >= F.col("need") + min_spare)
         .groupBy(*pair)
         .agg(F.count("*").alias("n_shared"))
     )

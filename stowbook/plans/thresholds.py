@@ -10,11 +10,12 @@ per distinct value first. So every window below has a fixed size limit, whatever
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowbook.plans.combine import stack
 from stowbook.plans.ranking import top_per_group
+from stowbook.plans.scratch import materialize
 
 MAX_WEIGHT = 2**31 - 1
 
@@ -46,6 +47,7 @@ def count_within(items: DataFrame, bounds: DataFrame) -> DataFrame:
         )
     )
     in_section = F.sum("n_here").over(Window.partitionBy("section").orderBy("bound"))
+    # One row per section, so never more than 46,341.
     return (
         axis.join(F.broadcast(lower_sections), "section")
         .withColumn("n_within", F.col("n_lower") + in_section)
@@ -60,47 +62,46 @@ def lowest_within(items: DataFrame, bounds: DataFrame, k: int) -> DataFrame:
     ``items`` has ``weight`` and a unique ``score`` of any ordered type. The result has one row
     per bound and listed item: ``bound``, ``pos`` from 1, and ``score``.
     """
-    contenders = top_per_group(items, ["weight"], ["score"], k).select(
-        _section("weight").alias("section"), F.col("weight").alias("bound"), "score"
-    )
-    askers = bounds.select(_section("bound").alias("section"), "bound").distinct()
-
-    # A section starts from the best of all lower ones, which enter it with a null weight.
-    section_best = top_per_group(contenders, ["section"], ["score"], k).select("section", "score")
-    inherited = _read_off_lowest(
-        stack([section_best, askers.select("section").distinct()]),
-        Window.orderBy("section", F.asc_nulls_first("score")),
-        "section",
-        k,
-    )
-    return _read_off_lowest(
-        stack([contenders, askers, inherited.drop("pos")]),
-        Window.partitionBy("section").orderBy(F.asc_nulls_first("bound"), F.asc_nulls_last("score")),
-        "bound",
-        k,
+    items = items.select(_section("weight"), F.col("weight").alias("bound"), "score")
+    askers = bounds.select(_section("bound"), "bound").distinct()
+
+    section_best = top_per_group(items.drop("bound"), ["section"], ["score"], k).drop("pos")
+    sections = stack([section_best, askers.select("section").distinct()])
+    inherited = materialize(_lowest_so_far(sections, "section", "ORDER BY section, score", k))
+
+    # An item matters only if it beats the last of what its section inherits from the lower ones.
+    # That table has one row per section at most, so most items are dropped where they are read.
+    hopefuls = items.join(F.broadcast(inherited), "section").where(
+        f"(score > lowest[{k - 1}]) IS NOT TRUE"
     )
+    contenders = top_per_group(hopefuls.drop("lowest"), ["bound"], ["score"], k).drop("pos")
+
+    # Inherited scores have no weight, which puts them at the start of their section.
+    points = stack([contenders, askers, inherited.select("section", _listed())])
+    axis = "PARTITION BY section ORDER BY bound NULLS FIRST, score NULLS LAST"
+    answers = _lowest_so_far(points, "bound", axis, k).select("bound", _listed())
+    return answers.withColumn("pos", F.col("pos") + 1)
 
 
 def _section(value: str) -> Column:
-    return F.floor(F.sqrt(F.greatest(value, F.lit(0))))
+    return F.floor(F.sqrt(F.greatest(value, F.lit(0)))).alias("section")
 
 
-def _read_off_lowest(points: DataFrame, axis: WindowSpec, label: str, k: int) -> DataFrame:
-    """At every point without a score, list the ``k`` lowest scores before it on the axis.
+def _listed() -> Column:
+    return F.posexplode(F.array_compact("lowest")).alias("pos", "score")
 
-    The lowest is a running minimum. Each score that meets it leaves one loser, and the second
-    lowest is the running minimum of the losers, and so on. All ``k`` steps share one sort.
+
+def _lowest_so_far(points: DataFrame, label: str, axis: str, k: int) -> DataFrame:
+    """At every point without a score, the ``k`` ``lowest`` scores before it, padded with nulls.
+
+    The lowest is a running minimum. Each score that meets it leaves one loser, the second lowest
+    is the running minimum of the losers, and so on. All ``k`` steps share one sort.
     """
-    earlier = axis.rowsBetween(Window.unboundedPreceding, -1)
-    places = [f"place_{index}" for index in range(k)]
-    points = points.withColumn("loser", F.col("score"))
-    for place in places:
-        points = points.withColumn(place, F.min("loser").over(earlier))
-        both_met = F.isnotnull("loser") & F.isnotnull(place)
-        points = points.withColumn("loser", F.when(both_met, F.greatest("loser", place)))
-    return (
-        points.where(F.isnull("score"))
-        .select(label, F.posexplode(F.array(*places)).alias("index", "score"))
-        .where(F.isnotnull("score"))
-        .select(label, (F.col("index") + 1).alias("pos"), "score")
-    )
+    earlier = f"{axis} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    kept, places, loser = points.columns, [], "score"
+    for place in (f"place_{index}" for index in range(k)):
+        points = points.selectExpr(*kept, *places, f"{loser} AS loser")
+        points = points.selectExpr("*", f"min(loser) OVER ({earlier}) AS {place}")
+        places.append(place)
+        loser = f"CASE WHEN loser > {place} THEN loser WHEN loser < {place} THEN {place} END"
+    return points.where("score IS NULL").select(label, F.array(*places).alias("lowest"))

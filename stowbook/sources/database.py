@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,7 +36,7 @@ class Database:
         self._dropped: set[str] = set()
         spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
-            {"name": self.name, "location": self.folder.location},
+            {"name": self.name, "location": self.folder.path("_managed")},
         )
 
     def table_name(self, spec: TableSpec) -> str:
@@ -116,6 +117,19 @@ class Database:
             raise TableExistsError(f"{spec.name} already exists in {self.folder.location}")
 
 
+@contextmanager
+def temporary_database(spark: SparkSession, parent: str) -> Iterator[Database]:
+    """A database in a new subfolder of ``parent``, whose name and tables go afterwards.
+
+    The tables' files stay, so DataFrames over them can still be read.
+    """
+    database = Database(spark, f"{parent}/run-{uuid.uuid4().hex}")
+    try:
+        yield database
+    finally:
+        spark.sql("DROP DATABASE IDENTIFIER(:name) CASCADE", {"name": database.name})
+
+
 def _new_subfolder(spec: TableSpec) -> str:
     return f"{spec.name}-{uuid.uuid4().hex}.parquet"
 

@@ -30,11 +30,19 @@ class Folder:
         self._fs.mkdirs(self._locate(subfolder))
         return self.path(subfolder)
 
+    def make_temporary(self) -> str:
+        """Create a subfolder with a random name, to be removed when the JVM ends."""
+        subfolder = uuid.uuid4().hex
+        path = self.make(subfolder)
+        self._fs.deleteOnExit(self._locate(subfolder))
+        return path
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names in a subfolder, without hidden ones; empty if it does not exist."""
         if not self.exists(subfolder):
             return []
-        names = [entry.getPath().getName() for entry in self._fs.listStatus(self._locate(subfolder))]
+        entries = self._fs.listStatus(self._locate(subfolder))
+        names = [entry.getPath().getName() for entry in entries]
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def read_text(self, name: str) -> str:

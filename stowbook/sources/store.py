@@ -28,9 +28,11 @@ from stowbook.sources.files import Folder
 
 VERSIONS = "versions"
 ADDED, REMOVED = "added", "removed"
+SUFFIXES = {ADDED: "parquet", REMOVED: "removed"}
 
-# After this many saved sets of removed keys, a table is rewritten so that reads stay cheap.
+# With this many sets of removed keys, or parts of any kind, a table is rewritten in one piece.
 MAX_REMOVALS = 8
+MAX_PARTS = 256
 
 
 class TableStore:
@@ -64,7 +66,7 @@ class TableStore:
         return Catalog(pinned.read, clean=self._tables)
 
     def has(self, name: str) -> bool:
-        return name in self._tables or self.folder.exists(f"{name}.parquet")
+        return name in self._tables or self._is_plain(name)
 
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema; nothing is inferred."""
@@ -124,27 +126,35 @@ class TableStore:
         self, name: str, entry: dict | None, change: DataFrame | Edit, subfolder: str
     ) -> tuple[dict, dict[str, DataFrame]]:
         """The table's entry in the next listing, and the rows to write by path."""
-        rows_path, keys_path = f"{subfolder}/{name}.parquet", f"{subfolder}/{name}.removed"
-        if isinstance(change, Edit) and entry is not None:
-            whole = change.apply_to(self.read(name))
-            if sum(part["kind"] == REMOVED for part in entry["parts"]) < MAX_REMOVALS:
-                entry = {**entry, "schema": whole.schema.jsonValue(), "parts": [*entry["parts"]]}
-                files = {}
-                if change.removed is not None:
-                    entry["key"] = change.removed.columns
-                    entry["parts"].append({"kind": REMOVED, "path": keys_path})
-                    files[keys_path] = change.removed
-                if change.added is not None:
-                    entry["parts"].append({"kind": ADDED, "path": rows_path})
-                    files[rows_path] = change.added
-                return entry, files
-        elif isinstance(change, Edit):
-            is_plain = name in SPECS and self.has(name)
-            whole = change.apply_to(self.catalog.table(SPECS[name])) if is_plain else change.added
-        else:
-            whole = change
-        entry = {"schema": whole.schema.jsonValue(), "parts": [{"kind": ADDED, "path": rows_path}]}
-        return entry, {rows_path: whole}
+        whole = change
+        if isinstance(change, Edit):
+            whole = self._apply(name, change) if entry or self._is_plain(name) else change.added
+        if not (isinstance(change, Edit) and entry and _takes_more_parts(entry)):
+            entry, change = {"parts": []}, Edit(added=whole)
+
+        entry = {**entry, "schema": whole.schema.jsonValue(), "parts": [*entry["parts"]]}
+        files = {}
+        for kind, rows in [(REMOVED, change.removed), (ADDED, change.added)]:
+            if rows is not None:
+                path = f"{subfolder}/{name}.{SUFFIXES[kind]}"
+                entry["parts"].append({"kind": kind, "path": path})
+                files[path] = rows
+        if change.removed is not None:
+            entry["key"] = change.removed.columns
+        return entry, files
+
+    def _apply(self, name: str, edit: Edit) -> DataFrame:
+        """The table after an edit. A plain link table loses its bad rows on the way."""
+        is_committed = name in self._tables
+        return edit.apply_to(self.read(name) if is_committed else self.catalog.table(SPECS[name]))
+
+    def _is_plain(self, name: str) -> bool:
+        return name in SPECS and self.folder.exists(f"{name}.parquet")
+
+
+def _takes_more_parts(entry: dict) -> bool:
+    kinds = [part["kind"] for part in entry["parts"]]
+    return len(kinds) < MAX_PARTS and kinds.count(REMOVED) < MAX_REMOVALS
 
 
 def _listing_name(version: int) -> str:

@@ -1,7 +1,7 @@
 """Streams that watch the catalog. Rows may come in any order, and none is dropped as late.
 
-That rules out a watermark, so deduplication state grows with the stream. On a cluster, keep it
-in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
+That rules out a watermark, so deduplication state grows with the stream. It is keyed by call or
+by pair, which spreads it evenly, and ``stowbook.session`` keeps it in RocksDB, off the heap.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stowbook.changes import Edit
 from stowbook.jobs.workspace import Workspace
 from stowbook.operators.usage import total, with_mean_and_cost
-from stowbook.plans.combine import empty_table, join_summary, stack
+from stowbook.plans.combine import empty_table, join_summary, named_by, stack
 from stowbook.plans.scratch import materialize
 from stowbook.schema import PHOTO_ON_DISK, WRITE_CALLS
 from stowbook.sources.store import TableStore
@@ -28,7 +28,7 @@ COLUMNS = {
     "seen_photos": "photo_id bigint, only_disk_id bigint",
     "call_counts": "hour_start timestamp_ntz, op string, n_calls bigint, photo_volume bigint",
     "alerts": "seq bigint, photo_id bigint, deadline timestamp_ntz",
-    "unanswered": "seq bigint, photo_id bigint, sent_at timestamp_ntz",
+    "unanswered": "seq bigint, photo_id bigint, sent_at timestamp_ntz, deadline timestamp_ntz",
     "request_days": "photo_id bigint, day date, first_at timestamp_ntz, last_at timestamp_ntz",
     "clock": "sent_at timestamp_ntz",
 }
@@ -163,7 +163,7 @@ def _count_shared_photos(store: TableStore, new_copies: DataFrame) -> dict[str,
 
 
 def _revise_alerts(store: TableStore, calls: DataFrame) -> dict[str, DataFrame | Edit]:
-    """Match unanswered submissions with all requests so far, and raise or withdraw alerts."""
+    """Judge again the submissions of the photos that the calls name; raise and withdraw alerts."""
     times = stack([store.read("clock"), calls.select("sent_at")])
     clock = times.agg(F.max("sent_at").alias("sent_at"))
     calls = calls.where(F.isnotnull("photo_id"))
@@ -173,29 +173,32 @@ def _revise_alerts(store: TableStore, calls: DataFrame) -> dict[str, DataFrame |
         .agg(F.min("sent_at").alias("first_at"), F.max("sent_at").alias("last_at"))
     )
     unanswered = store.read("unanswered")
+    waiting, old_days = (
+        named_by(table, calls, ["photo_id"]) for table in (unanswered, store.read("request_days"))
+    )
     submitted = (
         calls.where(F.col("op") == "add_photo")
-        .select(*unanswered.columns, F.lit(True).alias("is_new"))
+        .withColumns({"deadline": F.expr("sent_at + INTERVAL 24 HOURS"), "is_new": F.lit(True)})
         .distinct()
-        .join(unanswered, "seq", "left_anti")
-    )
-    judged = materialize(
-        _mark_answered(stack([unanswered, submitted]), stack([store.read("request_days"), new_days]))
+        .join(waiting, "seq", "left_anti")
     )
+    judged = materialize(_mark_answered(stack([waiting, submitted]), stack([old_days, new_days])))
 
-    answered = judged.where("is_answered AND is_new IS NULL").select("seq")
-    still_open = judged.where("NOT is_answered")
-    due = still_open.where(F.col("deadline") < clock.scalar()).select("seq", "photo_id", "deadline")
+    revised = Edit(
+        added=judged.where("is_new AND NOT is_answered").select(unanswered.columns),
+        removed=judged.where("is_new IS NULL AND is_answered").select("seq"),
+    )
+    due = revised.apply_to(unanswered).where(F.col("deadline") < clock.scalar()).drop("sent_at")
     return {
-        "alerts": Edit(due.join(store.read("alerts"), "seq", "left_anti"), removed=answered),
-        "unanswered": Edit(still_open.where("is_new").select(unanswered.columns), removed=answered),
+        "alerts": Edit(due.join(store.read("alerts"), "seq", "left_anti"), revised.removed),
+        "unanswered": revised,
         "request_days": Edit(new_days),
         "clock": clock,
     }
 
 
 def _mark_answered(submissions: DataFrame, request_days: DataFrame) -> DataFrame:
-    """Add each submission's ``deadline``, and whether a request ``is_answered`` it in time.
+    """Add ``is_answered``: whether a request came between a submission and its deadline.
 
     The 24 hours after a submission cover the end of its day and the start of the next. So the
     last request of the one day and the first of the other decide it, and an equi-join replaces
@@ -207,10 +210,8 @@ def _mark_answered(submissions: DataFrame, request_days: DataFrame) -> DataFrame
         .groupBy("photo_id", "day")
         .agg(F.max("last_at").alias("last_today"), F.min("first_at").alias("first_tomorrow"))
     )
-    dated = submissions.withColumns(
-        {"day": F.to_date("sent_at"), "deadline": F.expr("sent_at + INTERVAL 24 HOURS")}
-    )
+    dated = submissions.withColumn("day", F.to_date("sent_at"))
     is_answered = F.expr("(last_today >= sent_at OR first_tomorrow <= deadline) IS TRUE")
     return join_summary(dated, around, ["photo_id", "day"], "left").select(
-        *submissions.columns, "deadline", is_answered.alias("is_answered")
+        *submissions.columns, is_answered.alias("is_answered")
     )

@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import Row, SparkSession
 
-from stowbook.plans.ordered import TASK_ROWS_SETTING
+from stowbook.plans.sizing import TASK_ROWS_SETTING
 from stowbook.registry import JOBS
 from stowbook.session import build_session
 from stowbook.sources.store import TableStore
@@ -32,7 +32,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",
-        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = build_session("stowbook tests", settings)
     session.sparkContext.setLogLevel("ERROR")

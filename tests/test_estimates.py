@@ -134,7 +134,8 @@ def test_size_model_copes_with_little_to_learn(spark, photos, expected):
 def test_price_model_without_any_spread_in_speed(spark):
     disks = [(1, "a", 7, 0, 2), (2, "a", 7, 0, 8), (3, "a", 7, 0, 4), (4, "b", 3, 0, 5)]
     fitted = disk_price.expected_prices(frame(spark, DISKS.schema, disks))
-    assert_same_rows(fitted, [(1, 2, 4.0, 0.5), (2, 8, 4.0, 2.0), (3, 4, 4.0, 1.0), (4, 5, 5.0, 1.0)])
+    expected = [(1, 2, 4.0, 0.5), (2, 8, 4.0, 2.0), (3, 4, 4.0, 1.0), (4, 5, 5.0, 1.0)]
+    assert_same_rows(fitted, expected)
 
 
 def assert_sound_tiers(disks, rows):

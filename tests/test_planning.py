@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from stowbook.operators import planning
-from tests.helpers import ask, catalog_of, frame, rows_of
+from tests.helpers import ask, assert_same_rows, catalog_of, frame
 from tests.model import Model, ordered_calls
 
 
@@ -98,4 +98,4 @@ def test_the_cheapest_disk_with_room_is_chosen_and_an_exact_fit_counts(spark):
         photos=[(1, "", 10), (2, "", 4), (3, "", 21)],
         disks=[(1, "", 1, 20, 9), (2, "", 1, 10, 1)],
     )
-    assert sorted(rows_of(planning.place_unplaced(catalog))) == [(1, 10, 2), (2, 4, 1), (3, 21, None)]
+    assert_same_rows(planning.place_unplaced(catalog), [(1, 10, 2), (2, 4, 1), (3, 21, None)])

@@ -115,7 +115,7 @@ def test_overlap_search_is_exact(any_spark):
     rng = random.Random(5)
     groups = [{0, *rng.sample(range(40), rng.choice([1, 3, 6, 35]))} for _ in range(25)]
     members = members_frame(any_spark, groups)
-    asking = members.withColumns({"need": F.expr("set_size div 2 + 1"), "min_other_size": F.lit(0)})
+    asking = members.withColumn("need", F.expr("set_size div 2 + 1"))
     expected = [
         (a, b)
         for a, first in enumerate(groups)
@@ -136,6 +136,14 @@ def test_components_of_a_chain_a_star_and_a_clique(any_spark):
     assert sorted(map(sorted, found.values())) == expected
 
 
+def test_a_deep_search_sheds_what_it_cannot_reach(scaled_out, monkeypatch):
+    monkeypatch.setattr(graphs, "DEEP_SEARCH", 2)
+    groups = [[node, node + 1] for node in range(14)] + [range(100, 130)]
+    origin = frame(scaled_out, "member bigint", [(0,)])
+    reached = graphs.distances(members_frame(scaled_out, groups), origin)
+    assert_same_rows(reached, [(node, node) for node in range(15)])
+
+
 def test_neighbours_are_counted_exactly_across_large_sets(spark):
     groups = [range(100), range(70, 180), range(300, 380), [0, 1], [0, 179, 300, 500], [500, 501]]
     expected = [(member, len(others)) for member, others in neighbours_in(groups).items()]
