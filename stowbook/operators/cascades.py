@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stowbook.catalog import Catalog
 from stowbook.changes import Edit
 from stowbook.functions.checks import any_of
-from stowbook.plans.combine import flag_matches, stack
+from stowbook.plans.combine import flag_matches, spread, stack
 from stowbook.plans.scratch import materialize, materialize_all
 from stowbook.schema import DISKS, LINK_TABLES, PHOTO_ON_DISK, PHOTOS, TableSpec
 
@@ -68,7 +68,8 @@ def lost_links(
     rows = catalog.raw(spec)
     for parent in parents:
         rows = flag_matches(rows, deleted[parent], parent.key, f"lost_{parent.entity}")
-    return catalog.links_among(spec, rows.where(any_of(F.col(f"lost_{p.entity}") for p in parents)))
+    lost_rows = rows.where(any_of(F.col(f"lost_{parent.entity}") for parent in parents))
+    return catalog.links_among(spec, spread(lost_rows))
 
 
 def _return_space(disks: DataFrame, lost_copies: DataFrame, photos: DataFrame) -> DataFrame:

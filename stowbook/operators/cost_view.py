@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stowbook.catalog import Catalog
 from stowbook.functions.checks import any_of
 from stowbook.operators.usage import copy_cost, cost_per_description
-from stowbook.plans.combine import flag_matches
+from stowbook.plans.combine import flag_matches, spread
 from stowbook.schema import PHOTO_ON_DISK
 
 # The calls that take copies away, with the ids by which they match them.
@@ -34,9 +34,9 @@ def newly_lost_copies(catalog: Catalog, log: DataFrame, lost_before: DataFrame)
     rows = catalog.raw(PHOTO_ON_DISK)
     for op, ids in LOSING_OPS.items():
         named = log.where(F.col("op") == op).select(*ids).distinct()
-        rows = flag_matches(rows, named.hint("rebalance"), ids, op)
+        rows = flag_matches(rows, spread(named), ids, op)
     return (
-        rows.where(any_of(F.col(op) for op in LOSING_OPS))
+        spread(rows.where(any_of(F.col(op) for op in LOSING_OPS)))
         .dropDuplicates(list(PHOTO_ON_DISK.key))
         .join(lost_before, list(PHOTO_ON_DISK.key), "left_anti")
         .join(catalog.photos, "photo_id")

@@ -15,15 +15,20 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows out evenly, so that the next step does not build on their partitioning.
+
+    Adaptive execution splits a hot join key only if both sides come straight from a shuffle and
+    nothing after the join relies on its partitioning. This makes either true.
+    """
+    return rows.hint("rebalance")
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows, of which one key may hold many, to a result that was aggregated by that key.
-
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle. An
-    aggregate is already partitioned by its key and would get none; the hint gives it one.
-    """
-    return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    """Join rows, of which one key may hold many, to a result that was aggregated by that key."""
+    return rows.join(spread(summary), on if isinstance(on, str) else list(on), how)
 
 
 def named_by(rows: DataFrame, requests: DataFrame, key: Sequence[str]) -> DataFrame:
