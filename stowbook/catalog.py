@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowbook.changes import Edit
@@ -21,6 +21,8 @@ from stowbook.schema import (
     TableSpec,
 )
 
+RECORD = ["entity", "record_id"]
+
 # The number by which each kind of record takes or offers room.
 AMOUNT_COLUMNS = {PHOTOS: "photo_size", DISKS: "free_space", RAMS: "ram_size"}
 
@@ -105,7 +107,7 @@ class Catalog:
     @property
     def records(self) -> DataFrame:
         """``entity``, ``record_id`` and ``amount`` of every photo, disk and module."""
-        return stack(as_records(self.raw(spec), spec) for spec in RECORD_TABLES)
+        return stack(self.raw(spec).select(record_fields(spec)) for spec in RECORD_TABLES)
 
     def after(self, edits: Mapping[str, Edit]) -> Catalog:
         """The catalog with the edits applied. This one stays as it is."""
@@ -132,13 +134,14 @@ class Catalog:
         return self.raw(spec) if spec.name in self._clean else self.raw(spec).distinct()
 
 
-def as_records(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Rows of a record table in the shape common to all three."""
-    return rows.select(
-        F.lit(spec.entity).alias("entity"),
-        F.col(spec.id_column).alias("record_id"),
-        F.col(AMOUNT_COLUMNS[spec]).alias("amount"),
-    )
+def record_fields(spec: TableSpec) -> list[Column]:
+    """``entity``, ``record_id`` and ``amount``: the shape that all three kinds of record share."""
+    return [*record_key(spec), F.col(AMOUNT_COLUMNS[spec]).alias("amount")]
+
+
+def record_key(spec: TableSpec) -> list[Column]:
+    """``entity`` and ``record_id``, which identify a record across the three tables."""
+    return [F.lit(spec.entity).alias("entity"), F.col(spec.id_column).alias("record_id")]
 
 
 def as_links(rows: DataFrame, spec: TableSpec, *extra: str) -> DataFrame:

@@ -1 +1 @@
-"""Column expressions: statuses, row checks and number parsing."""
+"""Column expressions: statuses, row checks, number parsing and costs."""

@@ -12,7 +12,7 @@ from stowbook.jobs.workspace import REJECTED_CALLS, Workspace
 from stowbook.operators import cost_view, placements, usage
 from stowbook.operators.call_log import apply_calls
 from stowbook.plans.scratch import materialize
-from stowbook.schema import CATALOG_TABLES, LINK_TABLES, PHOTO_ON_DISK, WRITE_CALLS
+from stowbook.schema import CATALOG_TABLES, PHOTO_ON_DISK, WRITE_CALLS
 from stowbook.sources.positions import commit_new_calls, unapplied
 from stowbook.sources.store import TableStore
 
@@ -32,7 +32,6 @@ def apply_call_log(
     nothing is written.
     """
     workspace = Workspace(spark, source, output, requests)
-    workspace.catalog = workspace.catalog.with_saved_links(*LINK_TABLES)
     change = apply_calls(workspace.catalog, workspace.calls(*WRITE_OPS))
     return workspace.commit(change, REJECTED_CALLS, strict).select("seq", "op", "status")
 

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from stowbook.calls import SINGLE_INSERT_OPS
 from stowbook.catalog import Catalog
+from stowbook.functions.measures import total
 from stowbook.functions.status import is_ok
 from stowbook.jobs.workspace import Workspace, open_catalog
 from stowbook.operators import loading
 from stowbook.operators.records import insert_rows
-from stowbook.operators.usage import total
 from stowbook.operators.users import apply_user_calls
 from stowbook.plans.combine import stack
 from stowbook.plans.scratch import materialize, scratch_folder, side_by_side

@@ -27,17 +27,17 @@ def evacuate_disks(spark: SparkSession, source: str, requests: str | None = None
 
 
 def rebalance_disks(
-    spark: SparkSession, source: str, max_fill: float = 0.95, saving_budget: float = 0.05
+    spark: SparkSession, source: str, max_fill: float = 0.95, max_moved: float = 0.1
 ) -> DataFrame:
     """Plan moves that relieve full disks and lower the cost, keeping every photo's copies.
 
     One row per move, with its ``saved_cost`` and its ``reason``: relief for a disk filled beyond
-    ``max_fill``, or saving. Saving moves add up to at most ``saving_budget`` of the stored data.
-    The moves can be carried out in any order.
+    ``max_fill``, or saving. The moves add up to at most ``max_moved`` of the stored data, and
+    can be carried out in any order.
     """
-    if not (0 < max_fill <= 1 and 0 <= saving_budget <= 1):
-        raise ValueError("max_fill and saving_budget are shares between 0 and 1")
-    return planning.rebalance(open_catalog(spark, source), max_fill, saving_budget)
+    if not (0 < max_fill <= 1 and 0 <= max_moved <= 1):
+        raise ValueError("max_fill and max_moved are shares between 0 and 1")
+    return planning.rebalance(open_catalog(spark, source), max_fill, max_moved)
 
 
 def maintenance_rounds(spark: SparkSession, source: str) -> DataFrame:

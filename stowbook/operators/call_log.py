@@ -19,53 +19,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowbook.calls import DELETE_OPS, INSERT_OPS, LINK_OPS, UNLINK_OPS
-from stowbook.catalog import AMOUNT_COLUMNS, Catalog
+from stowbook.catalog import RECORD, Catalog, record_fields, record_key
 from stowbook.changes import Change, Edit
 from stowbook.functions.checks import any_of, is_valid
 from stowbook.functions.status import ALREADY_EXISTS, BAD_PARAMS, NOT_EXISTS, OK
-from stowbook.operators.admission import admit
-from stowbook.operators.cascades import lost_links
-from stowbook.operators.placements import admission_status, flipped_pairs
+from stowbook.operators.admission import admission_status, admit, link_edit
 from stowbook.plans.claims import losing_turns
-from stowbook.plans.combine import flag_matches, stack
+from stowbook.plans.combine import flag_matches, spread, stack
 from stowbook.plans.ordered import preceding
-from stowbook.plans.scratch import materialize, materialize_all
-from stowbook.schema import (
-    DISKS,
-    LINK_TABLES,
-    PHOTO_ON_DISK,
-    PHOTOS,
-    RAMS,
-    RECORD_TABLES,
-    TableSpec,
-)
+from stowbook.plans.scratch import materialize
+from stowbook.schema import DISKS, LINK_TABLES, PHOTOS, RAMS, RECORD_TABLES, TableSpec
 
-RECORD = ["entity", "record_id"]
 LIFE = [*RECORD, "era"]
 DISK_LIFE = ["disk_id", "disk_era"]
 
+# Each operation with the record tables whose ids it names.
+NAMED_TABLES = (
+    INSERT_OPS
+    | {op: (spec,) for op, spec in DELETE_OPS.items()}
+    | {op: spec.parents for op, spec in (LINK_OPS | UNLINK_OPS).items()}
+)
+
 
 def apply_calls(catalog: Catalog, calls: DataFrame) -> Change:
     """Give each write call the status it would get if all ran one by one in ``seq`` order."""
-    catalog = catalog.with_saved_links(*LINK_TABLES)
     calls = materialize(calls.withColumn("is_malformed", _is_malformed()))
     mentions = materialize(_mentions(catalog, calls))
     lives = materialize(_lives(mentions))
-
-    deleted = {spec: _deleted_ids(lives, spec) for spec in RECORD_TABLES}
-    requested, *lost = materialize_all(
-        _link_calls(catalog, mentions, lives),
-        *[lost_links(catalog, spec, deleted) for spec in LINK_TABLES],
-    )
-    lost = dict(zip(LINK_TABLES, lost))
-    releases = _releases(catalog, requested, lost[PHOTO_ON_DISK], lives)
-    admitted = admit(stack([requested, releases]), DISK_LIFE, LIFE)
-
-    applied = admitted.where("is_applied")
-    new = {spec: _new_records(calls, lives, spec) for spec in RECORD_TABLES}
-    edits = {spec.name: Edit(new[spec].drop("era"), deleted[spec]) for spec in (PHOTOS, RAMS)}
-    edits[DISKS.name] = _disk_edit(catalog, new[DISKS], deleted[DISKS], applied)
-    edits |= {spec.name: _link_edit(spec, lost[spec], applied) for spec in LINK_TABLES}
+    stored_links = materialize(_touched_links(catalog, lives))
+    requested = materialize(_link_calls(mentions, lives, stored_links))
+    admitted = admit(stack([requested, _releases(requested, stored_links)]), DISK_LIFE, LIFE)
+
+    edits = {
+        spec.name: Edit(_new_records(calls, lives, spec).drop("era"), _deleted_ids(lives, spec))
+        for spec in (PHOTOS, RAMS)
+    }
+    edits[DISKS.name] = _disk_edit(catalog, calls, lives, admitted)
+    edits |= {spec.name: _link_table_edit(spec, stored_links, admitted) for spec in LINK_TABLES}
     return Change(_outcomes(calls, lives, admitted), edits)
 
 
@@ -73,6 +63,15 @@ def _is_op(ops: Iterable[str]) -> Column:
     return F.col("op").isin(*ops)
 
 
+def _is_entity(spec: TableSpec) -> Column:
+    return F.col("entity") == spec.entity
+
+
+def _space_needed() -> Column:
+    """What a life takes from a disk that it is linked to. A RAM module takes nothing."""
+    return F.when(_is_entity(PHOTOS), F.col("amount")).otherwise(0).alias("size")
+
+
 def _is_malformed() -> Column:
     """Whether an insert fails on its arguments alone."""
     targets = INSERT_OPS | {op: (spec,) for op, spec in LINK_OPS.items()}
@@ -85,22 +84,17 @@ def _mentions(catalog: Catalog, calls: DataFrame) -> DataFrame:
     ``amount`` is an insert's own size or free space; ``stored_amount`` that of the stored record
     if the era is the stored record's.
     """
-    named_by = (
-        INSERT_OPS
-        | {op: (spec,) for op, spec in DELETE_OPS.items()}
-        | {op: spec.parents for op, spec in (LINK_OPS | UNLINK_OPS).items()}
-    )
-    named = stack(
-        calls.where(~F.col("is_malformed") & F.isnotnull(spec.id_column))
-        .where(_is_op(op for op, specs in named_by.items() if spec in specs))
-        .select(
-            "seq",
-            "op",
-            F.lit(spec.entity).alias("entity"),
-            F.col(spec.id_column).alias("record_id"),
-            F.col(AMOUNT_COLUMNS[spec]).alias("amount"),
+    records = [
+        F.when(
+            _is_op(op for op, specs in NAMED_TABLES.items() if spec in specs),
+            F.struct(*record_fields(spec)),
         )
         for spec in RECORD_TABLES
+    ]
+    named = (
+        calls.where("NOT is_malformed")
+        .select("seq", "op", F.inline(F.array(*records)))
+        .where("record_id IS NOT NULL")
     )
     return (
         preceding(named, RECORD, ["seq"], totals={"era": _is_op(DELETE_OPS).cast("int")})
@@ -115,7 +109,7 @@ def _lives(mentions: DataFrame) -> DataFrame:
     ``born`` is null for a stored record, and ``died`` for one that outlasts the log.
     """
     inserts = mentions.where(_is_op(INSERT_OPS)).withColumnRenamed("seq", "turn")
-    claims = inserts.join(inserts.where(F.isnotnull("stored_amount")), "turn", "left_anti")
+    claims = inserts.join(inserts.where("stored_amount IS NOT NULL"), "turn", "left_anti")
     winners = claims.join(losing_turns(claims, LIFE), "turn", "left_anti")
     facts = [
         winners.select(*LIFE, "amount", F.col("turn").alias("born")),
@@ -129,125 +123,119 @@ def _lives(mentions: DataFrame) -> DataFrame:
         stack(facts)
         .groupBy(*LIFE)
         .agg(*[F.max(name).alias(name) for name in ("amount", "born", "died")])
-        .where(F.isnotnull("amount"))
+        .where("amount IS NOT NULL")
     )
 
 
-def _link_calls(catalog: Catalog, mentions: DataFrame, lives: DataFrame) -> DataFrame:
+def _touched_links(catalog: Catalog, lives: DataFrame) -> DataFrame:
+    """The stored link rows whose item the log mentions or whose disk it deletes, each once.
+
+    ``opening_linked`` marks the first kind, whose item is known to be stored. This is the only
+    pass over the link tables, and for a small batch it is just a scan.
+    """
+    rows = stack(
+        catalog.raw(link).select(*record_key(link.parents[0]), "disk_id") for link in LINK_TABLES
+    )
+    stored = lives.where("born IS NULL")
+    dying_disks = stored.where(_is_entity(DISKS) & F.isnotnull("died")).select(
+        F.col("record_id").alias("disk_id"), F.col("died").alias("disk_died")
+    )
+    touched = (
+        rows.join(stored.where(~_is_entity(DISKS)), RECORD, "left")
+        .join(dying_disks, "disk_id", "left")
+        .withColumn("opening_linked", F.isnotnull("amount"))
+        .where("opening_linked OR disk_died IS NOT NULL")
+        .select(*RECORD, "disk_id", "died", "disk_died", "opening_linked", _space_needed())
+    )
+    return (
+        spread(touched)
+        .distinct()
+        .join(catalog.disks.select("disk_id", F.col("free_space").alias("opening_free")), "disk_id")
+        .withColumns({"era": F.lit(0), "disk_era": F.lit(0)})
+    )
+
+
+def _link_calls(mentions: DataFrame, lives: DataFrame, stored_links: DataFrame) -> DataFrame:
     """The link and unlink calls that find both their records, as events for ``admit``."""
     ends = (
         mentions.where(_is_op(LINK_OPS | UNLINK_OPS))
         .select("seq", "op", *LIFE)
         .join(lives, LIFE)
-        .where(F.isnull("born") | (F.col("born") < F.col("seq")))
+        .where("born IS NULL OR born < seq")
     )
-    is_disk = F.col("entity") == DISKS.entity
-    disk_ends = ends.where(is_disk).select(
+    disk_ends = ends.where(_is_entity(DISKS)).select(
         "seq",
         F.col("record_id").alias("disk_id"),
         F.col("era").alias("disk_era"),
         F.col("amount").alias("opening_free"),
         F.col("died").alias("disk_died"),
     )
-    item_ends = ends.where(~is_disk).select(
-        "seq",
-        *LIFE,
-        "died",
-        _is_op(LINK_OPS).alias("is_add"),
-        F.when(F.col("entity") == PHOTOS.entity, F.col("amount")).otherwise(0).alias("size"),
+    item_ends = ends.where(~_is_entity(DISKS)).select(
+        "seq", *LIFE, "died", _is_op(LINK_OPS).alias("is_add"), _space_needed()
     )
-    stored = stack(_between_lives(catalog.table(spec), spec) for spec in LINK_TABLES)
-    events = item_ends.join(disk_ends, "seq")
-    return flag_matches(events, stored, LIFE + DISK_LIFE, "opening_linked")
+    events, linked = item_ends.join(disk_ends, "seq"), stored_links.where("opening_linked")
+    return flag_matches(events, linked, LIFE + DISK_LIFE, "opening_linked")
 
 
-def _releases(
-    catalog: Catalog, requested: DataFrame, lost_copies: DataFrame, lives: DataFrame
-) -> DataFrame:
+def _releases(requested: DataFrame, stored_links: DataFrame) -> DataFrame:
     """A removal, at the moment a photo dies, from every disk on which it may lie by then."""
-    is_dying_photo = (F.col("entity") == PHOTOS.entity) & F.isnotnull("died")
-    columns = [*LIFE, *DISK_LIFE, "died", "size", "opening_free", "opening_linked"]
-    stored = (
-        _between_lives(lost_copies, PHOTO_ON_DISK)
-        .join(lives.where(is_dying_photo), LIFE)
-        .join(catalog.disks, "disk_id")
-        .withColumnsRenamed({"amount": "size", "free_space": "opening_free"})
-        .withColumn("opening_linked", F.lit(True))
-    )
-    asked = requested.where(is_dying_photo & F.col("is_add") & ~F.col("opening_linked"))
-    return stack([stored.select(columns), asked.select(columns).distinct()]).withColumns(
-        {"seq": F.col("died"), "is_add": F.lit(False)}
-    )
-
-
-def _between_lives(links: DataFrame, spec: TableSpec) -> DataFrame:
-    """Stored links as pairs of lives."""
-    item = spec.parents[0]
-    return links.select(
-        F.lit(item.entity).alias("entity"),
-        F.col(item.id_column).alias("record_id"),
-        F.lit(0).cast("bigint").alias("era"),
-        "disk_id",
-        F.lit(0).cast("bigint").alias("disk_era"),
+    new_links = requested.where("is_add AND NOT opening_linked").select(stored_links.columns)
+    return (
+        stack([stored_links, new_links.distinct()])
+        .where(_is_entity(PHOTOS) & F.isnotnull("died"))
+        .withColumns({"seq": F.col("died"), "is_add": F.lit(False), "is_release": F.lit(True)})
     )
 
 
 def _outcomes(calls: DataFrame, lives: DataFrame, admitted: DataFrame) -> DataFrame:
-    is_release = F.col("seq").eqNullSafe(F.col("died"))
-    verdicts = stack(
-        [
-            lives.select(F.explode(F.array("born", "died")).alias("seq"), F.lit(OK).alias("status"))
-            .where(F.isnotnull("seq"))
-            .distinct(),
-            admitted.where(~is_release).select("seq", admission_status().alias("status")),
-        ]
-    )
+    births_and_deaths = lives.select(F.explode(F.array("born", "died")).alias("seq")).dropna()
+    verdicts = [
+        births_and_deaths.distinct().withColumn("status", F.lit(OK)),
+        admitted.where("is_release IS NULL").select("seq", admission_status().alias("status")),
+    ]
     without_verdict = (
         F.when(F.col("is_malformed"), BAD_PARAMS)
         .when(_is_op(INSERT_OPS), ALREADY_EXISTS)
         .otherwise(NOT_EXISTS)
     )
-    judged = calls.join(verdicts, "seq", "left")
+    judged = calls.join(stack(verdicts), "seq", "left")
     return judged.withColumn("status", F.coalesce("status", without_verdict)).drop("is_malformed")
 
 
 def _deleted_ids(lives: DataFrame, spec: TableSpec) -> DataFrame:
     """The stored records of one table that the log deletes."""
-    return lives.where(
-        (F.col("entity") == spec.entity) & F.isnull("born") & F.isnotnull("died")
-    ).select(F.col("record_id").alias(spec.id_column))
+    deleted = lives.where(_is_entity(spec)).where("born IS NULL AND died IS NOT NULL")
+    return deleted.select(F.col("record_id").alias(spec.id_column))
 
 
 def _new_records(calls: DataFrame, lives: DataFrame, spec: TableSpec) -> DataFrame:
     """The records of one table that the log inserts and leaves alive, with their ``era``."""
-    lasting = lives.where((F.col("entity") == spec.entity) & F.isnull("died"))
+    lasting = lives.where(_is_entity(spec) & F.isnull("died"))
     return calls.join(lasting, F.col("seq") == F.col("born")).select(*spec.columns, "era")
 
 
-def _disk_edit(
-    catalog: Catalog, new_disks: DataFrame, deleted: DataFrame, applied: DataFrame
-) -> Edit:
-    """New and deleted disks, and the closing free space of all disks whose links changed."""
-    closing = applied.groupBy("disk_id", F.col("disk_era").alias("era")).agg(
-        F.max_by("free_after", "seq").alias("closing_free")
+def _disk_edit(catalog: Catalog, calls: DataFrame, lives: DataFrame, admitted: DataFrame) -> Edit:
+    """New and deleted disks, and the closing free space of all disks whose copies changed."""
+    closing = (
+        admitted.where("is_applied AND size > 0")
+        .groupBy("disk_id", F.col("disk_era").alias("era"))
+        .agg(F.max_by("free_after", "seq").alias("closing_free"))
     )
-    touched = closing.where("era = 0")
+    deleted, touched = _deleted_ids(lives, DISKS), closing.where("era = 0")
     changed = catalog.disks.join(touched, "disk_id").join(deleted, "disk_id", "left_anti")
-    added = stack([changed, new_disks.join(closing, ["disk_id", "era"], "left")])
-    added = added.withColumn("free_space", F.coalesce("closing_free", "free_space"))
-    return Edit(
-        added=added.select(*DISKS.columns), removed=stack([deleted, touched.select("disk_id")])
-    )
+    new = _new_records(calls, lives, DISKS).join(closing, ["disk_id", "era"], "left")
+    added = stack([changed, new]).withColumn("free_space", F.coalesce("closing_free", "free_space"))
+    return Edit(added.select(*DISKS.columns), removed=stack([deleted, touched.select("disk_id")]))
 
 
-def _link_edit(spec: TableSpec, lost: DataFrame, applied: DataFrame) -> Edit:
-    """Stored links that lost an end, and what the calls changed between lasting records."""
+def _link_table_edit(spec: TableSpec, stored_links: DataFrame, admitted: DataFrame) -> Edit:
+    """What the calls changed between lasting records, and the stored links that lost an end."""
     item = spec.parents[0]
-    lasting = applied.where(
-        (F.col("entity") == item.entity) & F.isnull("died") & F.isnull("disk_died")
-    ).withColumnRenamed("record_id", item.id_column)
-    flipped = flipped_pairs(lasting, list(spec.key))
-    return Edit(
-        added=flipped.where("is_linked").select(*spec.key),
-        removed=stack([lost, flipped.where("NOT is_linked").select(*spec.key)]),
-    )
+    stored_links, admitted = (
+        rows.where(_is_entity(item)).withColumnRenamed("record_id", item.id_column)
+        for rows in (stored_links, admitted)
+    )
+    both_ends_last = F.isnull("died") & F.isnull("disk_died")
+    edit = link_edit(admitted.where(both_ends_last), spec.key)
+    lost = stored_links.where(~both_ends_last).select(*spec.key)
+    return Edit(edit.added, removed=stack([edit.removed, lost]))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowbook.catalog import Catalog
-from stowbook.operators.usage import copy_cost, fullest_disks, total
+from stowbook.functions.measures import copy_cost, total
+from stowbook.operators.usage import fullest_disks
 from stowbook.plans import graphs
 from stowbook.plans.combine import join_summary, stack
 from stowbook.plans.scratch import materialize, side_by_side

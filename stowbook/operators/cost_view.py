@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from stowbook.catalog import Catalog
 from stowbook.functions.checks import any_of
-from stowbook.operators.usage import copy_cost, cost_per_description
+from stowbook.functions.measures import copy_cost
+from stowbook.operators.usage import cost_per_description
 from stowbook.plans.combine import flag_matches, spread
 from stowbook.schema import PHOTO_ON_DISK
 

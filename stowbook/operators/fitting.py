@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowbook.catalog import Catalog
-from stowbook.operators.usage import copy_cost, ram_per_disk
+from stowbook.functions.measures import copy_cost
+from stowbook.operators.usage import ram_per_disk
 from stowbook.plans.combine import flag_matches, named_by, stack
 from stowbook.plans.ordered import preceding
 from stowbook.plans.ranking import top

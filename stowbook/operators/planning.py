@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowbook.catalog import Catalog
+from stowbook.functions.measures import total
 from stowbook.operators.usage import photos_per_disk
 from stowbook.plans.combine import empty_table, flag_matches, join_summary, named_by, stack
 from stowbook.plans.ordered import preceding
@@ -56,17 +57,19 @@ def evacuate(catalog: Catalog, leaving: DataFrame) -> DataFrame:
     return assign_disks(requests, disks.where("NOT is_leaving"), rows)
 
 
-def rebalance(catalog: Catalog, max_fill: float, saving_budget: float) -> DataFrame:
+def rebalance(catalog: Catalog, max_fill: float, max_moved: float) -> DataFrame:
     """Moves that relieve full disks and lower the cost. No move makes a copy dearer.
 
-    A disk filled beyond ``max_fill`` offers copies until it is back under the line.
-    The dearest disks offer theirs until ``saving_budget``, a share of all stored data, is spent.
+    The budget is ``max_moved``, a share of all stored data. A disk filled beyond ``max_fill``
+    offers copies until it is back under the line, and the dearest disks offer theirs up to half
+    the budget. If that is more than the budget, the largest offers are withdrawn.
     An offer is taken if a disk that lacks the photo can hold it without passing ``max_fill``.
     """
     catalog = catalog.with_saved_links(PHOTO_ON_DISK)
     limit = F.floor((F.col("stored_size") + F.col("free_space")) * max_fill)
     disks = materialize(photos_per_disk(catalog).withColumn("excess", F.col("stored_size") - limit))
-    offers = materialize(_offers(catalog, disks, saving_budget))
+    budget = int(disks.agg(total("stored_size")).first()[0] * max_moved)
+    offers = _within_budget(materialize(_offers(catalog, disks, budget // 2)), budget)
     targets = disks.where("excess < 0").withColumn("free_space", -F.col("excess"))
     moves, _ = _deal_and_fill(offers, _offered_space(targets), catalog.table(PHOTO_ON_DISK), seed=0)
     saved_cost = F.col("photo_size").cast("bigint") * (F.col("old_price") - F.col("cost_per_byte"))
@@ -102,13 +105,12 @@ def assign_disks(requests: DataFrame, disks: DataFrame, held: DataFrame) -> Data
     return requests.join(stack(plans).drop("photo_size"), REQUEST, "left")
 
 
-def _offers(catalog: Catalog, disks: DataFrame, saving_budget: float) -> DataFrame:
+def _offers(catalog: Catalog, disks: DataFrame, saving_budget: int) -> DataFrame:
     """The copies that full or dear disks would give away, each with the price it may go for."""
-    budget = int((disks.agg(F.sum("stored_size")).first()[0] or 0) * saving_budget)
     by_price = disks.withColumn("cheapness", -F.col("cost_per_byte"))
     giving = (
         preceding(by_price, [], ["cheapness", "disk_id"], {"dearer_size": F.col("stored_size")})
-        .withColumn("quota", budget - F.col("dearer_size"))
+        .withColumn("quota", saving_budget - F.col("dearer_size"))
         .where("excess > 0 OR quota > 0")
         .select("disk_id", "cost_per_byte", "excess", "quota")
     )
@@ -131,6 +133,11 @@ def _offers(catalog: Catalog, disks: DataFrame, saving_budget: float) -> DataFra
     )
 
 
+def _within_budget(offers: DataFrame, budget: int) -> DataFrame:
+    smallest_first = preceding(offers, [], ["photo_size", *REQUEST], {"spent": F.col("photo_size")})
+    return materialize(smallest_first.where(F.col("spent") + F.col("photo_size") <= budget))
+
+
 def _offered_space(disks: DataFrame) -> DataFrame:
     return disks.select("disk_id", "cost_per_byte", F.col("free_space").cast("bigint"))
 

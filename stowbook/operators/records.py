@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowbook.catalog import Catalog
+from stowbook.catalog import RECORD, Catalog, record_key
 from stowbook.changes import Change, Edit
 from stowbook.functions.checks import is_valid, row_violation
 from stowbook.functions.status import (
@@ -62,15 +62,8 @@ def insert_together(catalog: Catalog, specs: Sequence[TableSpec], requests: Data
     eligible = screened.where(F.isnull("violation"))
     for spec in specs:
         eligible = eligible.join(catalog.raw(spec), spec.id_column, "left_anti")
-    claims = stack(
-        eligible.select(
-            F.col("seq").alias("turn"),
-            F.lit(spec.entity).alias("entity"),
-            F.col(spec.id_column).alias("record_id"),
-        )
-        for spec in specs
-    )
-    losers = losing_turns(claims, ["entity", "record_id"]).withColumnRenamed("turn", "seq")
+    claims = stack(eligible.select(F.col("seq").alias("turn"), *record_key(s)) for s in specs)
+    losers = losing_turns(claims, RECORD).withColumnRenamed("turn", "seq")
     outcomes = materialize(_reject_all_but(screened, eligible.join(losers, "seq", "left_anti")))
     accepted = outcomes.where(is_ok())
     return Change(outcomes, {s.name: Edit(added=accepted.select(*s.columns)) for s in specs})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowbook.catalog import Catalog
+from stowbook.catalog import RECORD, Catalog
 from stowbook.changes import Change, Edit
 from stowbook.functions.checks import any_of, row_violation
 from stowbook.functions.integers import is_integer_text, parse_integer
@@ -23,8 +23,6 @@ from stowbook.plans.combine import flag_matches, join_summary, stack
 from stowbook.plans.scratch import materialize
 from stowbook.schema import BIGINT, RECORD_TABLES, TableSpec
 
-RECORD = ["entity", "record_id"]
-
 # The upload column from which each numeric field is read.
 TEXT_COLUMNS = {
     "photo_id": "id_text",

@@ -6,25 +6,16 @@ shrinks a crowded disk or a common description inside each task before the shuff
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowbook.catalog import Catalog, as_records
+from stowbook.catalog import Catalog, record_fields
+from stowbook.functions.measures import copy_cost, total
 from stowbook.plans.combine import stack
 from stowbook.plans.ranking import top, top_per_group
 from stowbook.schema import DISKS, PHOTO_ON_DISK, PHOTOS, RAM_ON_DISK, RAMS
 
 
-def copy_cost() -> Column:
-    """What one copy costs. The product of two 32-bit numbers needs 64 bits."""
-    return F.col("photo_size").cast("bigint") * F.col("cost_per_byte")
-
-
-def total(value: Column | str) -> Column:
-    """A sum that is 0 where there is nothing to add."""
-    return F.coalesce(F.sum(value), F.lit(0))
-
-
 def photos_per_disk(catalog: Catalog) -> DataFrame:
     """Every disk with ``n_photos``, ``stored_size``, ``avg_size`` and ``storage_cost``."""
     contents = catalog.photo_links.groupBy("disk_id").agg(
@@ -159,5 +150,6 @@ def unused(catalog: Catalog) -> DataFrame:
         (other,) = [parent for parent in link.parents if parent is not spec]
         rows = catalog.raw(link).join(catalog.raw(other), other.id_column, "left_semi")
         used = rows.select(spec.id_column).distinct()
-        idle.append(as_records(catalog.raw(spec).join(used, spec.id_column, "left_anti"), spec))
+        unlinked = catalog.raw(spec).join(used, spec.id_column, "left_anti")
+        idle.append(unlinked.select(record_fields(spec)))
     return stack(idle)

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowbook.changes import Edit
+from stowbook.functions.measures import total
 from stowbook.jobs.workspace import Workspace
-from stowbook.operators.usage import total, with_mean_and_cost
+from stowbook.operators.usage import with_mean_and_cost
 from stowbook.plans.combine import empty_table, join_summary, named_by, stack
 from stowbook.plans.scratch import materialize
 from stowbook.schema import PHOTO_ON_DISK, WRITE_CALLS

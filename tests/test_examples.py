@@ -94,6 +94,20 @@ def test_a_reused_id_starts_without_links_and_space_follows_the_current_size(spa
     assert rows_of(after.table(PHOTO_ON_DISK).where("photo_id = 1")) == [(1, 3)]
 
 
+def test_an_orphan_link_row_is_not_revived_by_a_later_insert(spark):
+    catalog = catalog_of(
+        spark, disks=[(1, "", 1, 9, 1), (2, "", 1, 9, 1)], photo_on_disk=[(5, 1), (5, 2)]
+    )
+    calls = [
+        {"seq": 1, "op": "add_photo", "photo_id": 5, "description": "", "photo_size": 4},
+        {"seq": 2, "op": "add_photo_to_disk", "photo_id": 5, "disk_id": 1},
+        {"seq": 3, "op": "delete_disk", "disk_id": 1},
+    ]
+    change = apply_calls(catalog, calls_of(frame(spark, WRITE_CALLS.schema, calls), *WRITE_OPS))
+    assert column(change.outcomes, "seq", "status") == ["OK", "OK", "OK"]
+    assert catalog.after(change.edits).table(PHOTO_ON_DISK).isEmpty()
+
+
 def test_measures_per_disk(catalog):
     assert column(usage.photos_per_disk(catalog), "disk_id", "avg_size") == [10, 20, 15, 5, 0, 0]
     modules = usage.ram_per_disk(catalog)

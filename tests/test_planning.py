@@ -64,6 +64,7 @@ def test_moves_are_feasible_and_save_cost(run):
     assert all(stored[disk_id] + size <= limit[disk_id] for disk_id, size in received.items())
     spent = sum(move.photo_size for move in run.rows if move.reason == "saving")
     assert spent <= 0.05 * sum(stored.values())
+    assert received.total() <= 0.1 * sum(stored.values())
     assert sum(move.saved_cost for move in run.rows) > 0
 
 
