@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowbook.changes import Edit
-from stowbook.plans.combine import stack
+from stowbook.plans.combine import named_by, stack
 from stowbook.plans.scratch import materialize_all
 from stowbook.schema import (
     DISKS,
@@ -115,6 +115,15 @@ class Catalog:
             {name: edit.apply_to(self.table(SPECS[name])) for name, edit in edits.items()}
         )
 
+    def narrowed_to(self, requests: DataFrame, column: str) -> Catalog:
+        """The catalog in which tables with that column keep only the values that are asked for."""
+
+        def read(name: str) -> DataFrame:
+            rows = self.raw(SPECS[name])
+            return named_by(rows, requests, [column]) if column in rows.columns else rows
+
+        return Catalog(read, self._clean)
+
     def with_saved_links(self, *specs: TableSpec) -> Catalog:
         """The same catalog with these link tables checked once and saved, for repeated use."""
         unchecked = [spec for spec in specs if spec.name not in self._clean]

@@ -36,6 +36,12 @@ def status_of(violation: Column) -> Column:
     return F.coalesce(_translate(violation, VIOLATION_STATUSES), F.lit(OK))
 
 
+def violation_behind(status: Column) -> Column:
+    """Why a well-formed insert got this status. Lack of room breaks the check on free space."""
+    causes = [CHECK_VIOLATION, FOREIGN_KEY_VIOLATION, UNIQUE_VIOLATION]
+    return _translate(status, {VIOLATION_STATUSES[cause]: cause for cause in causes})
+
+
 def found_status(is_found: Column) -> Column:
     """The status of a delete or removal, given whether its target was there."""
     return F.when(is_found, OK).otherwise(NOT_EXISTS)

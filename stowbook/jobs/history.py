@@ -36,6 +36,12 @@ def apply_call_log(
     return workspace.commit(change, REJECTED_CALLS, strict).select("seq", "op", "status")
 
 
+def classify_outcomes(spark: SparkSession, source: str, requests: str | None = None) -> DataFrame:
+    """Dry run of the whole write log: its calls counted by operation, violation and status."""
+    workspace = Workspace(spark, source, requests=requests)
+    return apply_calls(workspace.catalog, workspace.calls(*WRITE_OPS)).counts("op", "violation")
+
+
 def commit_call_log(
     spark: SparkSession,
     source: str,

@@ -156,17 +156,18 @@ def _quarantine(database: Database, spec: TableSpec, rejected: DataFrame) -> Dat
 
 
 def _load_table(catalog: Catalog, target: Database, spec: TableSpec) -> DataFrame:
-    parents = {parent: target.scan(parent) for parent in spec.parents}
-    screened = materialize(loading.screen_rows(catalog.raw(spec), spec, parents))
-    target.insert(spec, loading.rows_to_load(screened, spec))
-    loaded = target.scan(spec)
-    rejected = _quarantine(target, spec, loading.rows_set_aside(screened, spec, loaded))
+    rows, parents = catalog.raw(spec), {parent: target.scan(parent) for parent in spec.parents}
+    kept, set_aside = (
+        loading.sort_links(rows, spec, parents) if parents else loading.sort_records(rows, spec)
+    )
+    target.insert(spec, kept)
+    rejected = _quarantine(target, spec, set_aside)
 
     classes = ["read", loading.INVALID, loading.ORPHAN, loading.REPEATED, "loaded"]
     tallies = [
-        screened.select(F.lit("read").alias("reason"), "n_rows"),
+        rows.select(F.lit("read").alias("reason"), F.lit(1).alias("n_rows")),
         rejected.select("reason", "n_rows"),
-        loaded.select(F.lit("loaded").alias("reason"), F.lit(1).alias("n_rows")),
+        target.scan(spec).select(F.lit("loaded").alias("reason"), F.lit(1).alias("n_rows")),
     ]
     return stack(tallies).agg(
         F.lit(spec.name).alias("table_name"),

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from stowbook.calls import DELETE_OPS, INSERT_OPS, LINK_OPS, UNLINK_OPS
 from stowbook.catalog import RECORD, Catalog, record_fields, record_key
 from stowbook.changes import Change, Edit
-from stowbook.functions.checks import any_of, is_valid
-from stowbook.functions.status import ALREADY_EXISTS, BAD_PARAMS, NOT_EXISTS, OK
+from stowbook.functions.checks import row_violation
+from stowbook.functions.status import ALREADY_EXISTS, BAD_PARAMS, NOT_EXISTS, OK, violation_behind
 from stowbook.operators.admission import admission_status, admit, link_edit
 from stowbook.plans.claims import losing_turns
 from stowbook.plans.combine import flag_matches, spread, stack
@@ -43,7 +43,7 @@ NAMED_TABLES = (
 
 def apply_calls(catalog: Catalog, calls: DataFrame) -> Change:
     """Give each write call the status it would get if all ran one by one in ``seq`` order."""
-    calls = materialize(calls.withColumn("is_malformed", _is_malformed()))
+    calls = materialize(calls.withColumn("violation", _own_violation()))
     mentions = materialize(_mentions(catalog, calls))
     lives = materialize(_lives(mentions))
     stored_links = materialize(_touched_links(catalog, lives))
@@ -72,10 +72,11 @@ def _space_needed() -> Column:
     return F.when(_is_entity(PHOTOS), F.col("amount")).otherwise(0).alias("size")
 
 
-def _is_malformed() -> Column:
-    """Whether an insert fails on its arguments alone."""
+def _own_violation() -> Column:
+    """The violation that an insert shows in its arguments alone, if any."""
     targets = INSERT_OPS | {op: (spec,) for op, spec in LINK_OPS.items()}
-    return any_of((F.col("op") == op) & ~is_valid(*specs) for op, specs in targets.items())
+    by_op = [F.when(F.col("op") == op, row_violation(*specs)) for op, specs in targets.items()]
+    return F.coalesce(*by_op)
 
 
 def _mentions(catalog: Catalog, calls: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def _mentions(catalog: Catalog, calls: DataFrame) -> DataFrame:
         for spec in RECORD_TABLES
     ]
     named = (
-        calls.where("NOT is_malformed")
+        calls.where("violation IS NULL")
         .select("seq", "op", F.inline(F.array(*records)))
         .where("record_id IS NOT NULL")
     )
@@ -194,12 +195,16 @@ def _outcomes(calls: DataFrame, lives: DataFrame, admitted: DataFrame) -> DataFr
         admitted.where("is_release IS NULL").select("seq", admission_status().alias("status")),
     ]
     without_verdict = (
-        F.when(F.col("is_malformed"), BAD_PARAMS)
+        F.when(F.isnotnull("violation"), BAD_PARAMS)
         .when(_is_op(INSERT_OPS), ALREADY_EXISTS)
         .otherwise(NOT_EXISTS)
     )
-    judged = calls.join(stack(verdicts), "seq", "left")
-    return judged.withColumn("status", F.coalesce("status", without_verdict)).drop("is_malformed")
+    later_violation = F.when(_is_op(INSERT_OPS | LINK_OPS), violation_behind(F.col("status")))
+    return (
+        calls.join(stack(verdicts), "seq", "left")
+        .withColumn("status", F.coalesce("status", without_verdict))
+        .withColumn("violation", F.coalesce("violation", later_violation))
+    )
 
 
 def _deleted_ids(lives: DataFrame, spec: TableSpec) -> DataFrame:

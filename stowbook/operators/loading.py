@@ -3,51 +3,62 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowbook.functions.checks import is_valid
-from stowbook.plans.combine import flag_matches
+from stowbook.plans.combine import flag_matches, stack
+from stowbook.plans.ranking import top_per_group
+from stowbook.plans.scratch import materialize
 from stowbook.schema import TableSpec
 
 INVALID, ORPHAN, REPEATED = "invalid", "orphan", "repeated"
 
 
-def screen_rows(
-    rows: DataFrame, spec: TableSpec, parents: Mapping[TableSpec, DataFrame]
-) -> DataFrame:
-    """Each different row with ``n_rows``, and a ``reason`` if it is invalid or an orphan."""
-    screened = (
-        rows.groupBy(*spec.columns)
-        .agg(F.count("*").alias("n_rows"))
-        .withColumn("reason", F.when(~is_valid(spec), INVALID))
-    )
+class Sorted(NamedTuple):
+    """The rows to load, and the others, each standing for ``n_rows`` rows, with a ``reason``."""
+
+    kept: DataFrame
+    set_aside: DataFrame
+
+
+def sort_records(rows: DataFrame, spec: TableSpec) -> Sorted:
+    """Keep one valid row per key; of different rows with one key, the lowest.
+
+    Repeats are looked for on the keys alone, so the other columns are not shuffled for it.
+    """
+    valid, key = rows.where(is_valid(spec)), list(spec.key)
+    shared_keys = materialize(valid.groupBy(key).count().where("count > 1"))
+    rivals = _tally(valid.join(shared_keys, key, "left_semi"), spec)
+    winners = top_per_group(rivals, key, list(spec.columns), 1)
+    repeated = flag_matches(rivals, winners, list(spec.columns), "is_kept")
+    invalid = _tally(rows.where(~is_valid(spec)), spec).withColumn("reason", F.lit(INVALID))
+    kept = stack([valid.join(shared_keys, key, "left_anti"), winners])
+    return Sorted(kept.select(*spec.columns), _surplus(stack([repeated, invalid]), spec))
+
+
+def sort_links(rows: DataFrame, spec: TableSpec, parents: Mapping[TableSpec, DataFrame]) -> Sorted:
+    """Keep each pair once if both its ids are in their ``parents``."""
+    pairs = _tally(rows, spec).withColumn("reason", F.when(~is_valid(spec), INVALID))
     for parent, table in parents.items():
-        screened = (
-            flag_matches(screened, table, parent.key, "has_parent")
+        pairs = (
+            flag_matches(pairs, table, parent.key, "has_parent")
             .withColumn("reason", F.coalesce("reason", F.when(~F.col("has_parent"), ORPHAN)))
             .drop("has_parent")
         )
-    return screened
+    pairs = materialize(pairs).withColumn("is_kept", F.isnull("reason"))
+    return Sorted(pairs.where("is_kept").select(*spec.columns), _surplus(pairs, spec))
 
 
-def rows_to_load(screened: DataFrame, spec: TableSpec) -> DataFrame:
-    """One sound row per key; of different rows with one key, the lowest."""
-    sound = screened.where(F.isnull("reason")).select(*spec.columns)
-    if len(spec.key) == len(spec.columns):
-        return sound
-    return sound.groupBy(*spec.key).agg(F.min(F.struct(*spec.columns)).alias("row")).select("row.*")
+def _tally(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    return rows.groupBy(*spec.columns).agg(F.count("*").alias("n_rows"))
 
 
-def rows_set_aside(screened: DataFrame, spec: TableSpec, loaded: DataFrame) -> DataFrame:
-    """All that was not loaded: each different row with its ``reason`` and ``n_rows``."""
-    return (
-        flag_matches(screened, loaded, list(spec.columns), "is_loaded")
-        .select(
-            *spec.columns,
-            F.coalesce("reason", F.lit(REPEATED)).alias("reason"),
-            (F.col("n_rows") - F.col("is_loaded").cast("int")).alias("n_rows"),
-        )
-        .where("n_rows > 0")
-    )
+def _surplus(tallies: DataFrame, spec: TableSpec) -> DataFrame:
+    return tallies.select(
+        *spec.columns,
+        F.coalesce("reason", F.lit(REPEATED)).alias("reason"),
+        F.expr("n_rows - if(is_kept, 1, 0)").alias("n_rows"),
+    ).where("n_rows > 0")

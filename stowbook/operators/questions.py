@@ -13,7 +13,7 @@ from stowbook.operators.records import insert_and_delete_rows
 from stowbook.plans.combine import join_summary, stack
 from stowbook.plans.ordered import preceding
 from stowbook.plans.scratch import materialize, side_by_side
-from stowbook.schema import DISKS, PHOTOS
+from stowbook.schema import PHOTOS
 
 DISK_VALUE_OPS = ("average_photo_size", "total_ram", "company_exclusive")
 DESCRIPTION_VALUE_OPS = ("cost_for_description", "disk_with_at_least")
@@ -26,17 +26,15 @@ def answer_values(catalog: Catalog, questions: DataFrame) -> DataFrame:
 
     An unknown or null argument gives 0 or false. A ``num`` that is null or below 1 gives null.
     """
-    modules = usage.ram_per_disk(catalog).select("disk_id", "total_ram", "is_exclusive")
-    by_disk = usage.photos_per_disk(catalog).select("disk_id", "avg_size").join(modules, "disk_id")
-    by_description = usage.cost_per_description(catalog).join(
-        usage.peak_per_description(catalog), "description"
-    )
-    op = F.col("op")
+    op, questions = F.col("op"), materialize(questions)
+    about_disks = questions.where(op.isin(*DISK_VALUE_OPS))
+    about_descriptions = questions.where(op.isin(*DESCRIPTION_VALUE_OPS))
+    by_disk = _disk_answers(catalog.narrowed_to(about_disks, "disk_id"))
+    by_description = _description_answers(catalog.narrowed_to(about_descriptions, "description"))
     answered = stack(
-        join_summary(questions.where(op.isin(*ops)), answers, argument, "left")
-        for ops, answers, argument in [
-            (DISK_VALUE_OPS, by_disk, "disk_id"),
-            (DESCRIPTION_VALUE_OPS, by_description, "description"),
+        [
+            join_summary(about_disks, by_disk, "disk_id", "left"),
+            join_summary(about_descriptions, by_description, "description", "left"),
         ]
     )
     answered = answered.fillna(0).fillna(False)
@@ -61,9 +59,7 @@ def answer_lists(catalog: Catalog, questions: DataFrame, n_fitting: int, n_close
     questions = materialize(questions.select("call_id", "op", subject.alias("subject_id")))
     photo_ids = questions.where(is_about_photo).select(F.col("subject_id").alias("photo_id"))
     disk_ids = questions.where(~is_about_photo).select(F.col("subject_id").alias("disk_id"))
-    asked = catalog.replacing(
-        {DISKS.name: catalog.disks.join(disk_ids.distinct(), "disk_id", "left_semi")}
-    )
+    asked = catalog.narrowed_to(disk_ids, "disk_id")
     list_makers = {
         "photos_fitting_disk": lambda: fitting.photos_fitting(asked, n_fitting),
         "photos_fitting_disk_and_ram": lambda: fitting.photos_fitting_with_ram(asked, n_fitting),
@@ -104,3 +100,13 @@ def photos_as_of(photos: DataFrame, calls: DataFrame, lookups: DataFrame) -> Dat
         .withColumn("seen", F.coalesce("seen", F.struct(*fields)))
         .select("call_id", "photo_id", F.isnotnull("seen.photo_size").alias("is_found"), "seen.*")
     )
+
+
+def _disk_answers(catalog: Catalog) -> DataFrame:
+    modules = usage.ram_per_disk(catalog).select("disk_id", "total_ram", "is_exclusive")
+    return usage.photos_per_disk(catalog).select("disk_id", "avg_size").join(modules, "disk_id")
+
+
+def _description_answers(catalog: Catalog) -> DataFrame:
+    peaks = usage.peak_per_description(catalog)
+    return usage.cost_per_description(catalog).join(peaks, "description")

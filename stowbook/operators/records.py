@@ -26,7 +26,7 @@ from stowbook.functions.status import (
 )
 from stowbook.operators.cascades import cascade_deletes
 from stowbook.plans.claims import losing_turns
-from stowbook.plans.combine import flag_matches, stack
+from stowbook.plans.combine import flag_matches, named_by, stack
 from stowbook.plans.ordered import preceding
 from stowbook.plans.scratch import materialize
 from stowbook.schema import TableSpec
@@ -49,9 +49,9 @@ def insert_rows(catalog: Catalog, spec: TableSpec, requests: DataFrame) -> Chang
         screened = screened.withColumn(
             "violation", _or_else(~F.col("has_parent"), FOREIGN_KEY_VIOLATION)
         ).drop("has_parent")
-    winners = first_per_key(screened.where(F.isnull("violation")), spec.key).join(
-        catalog.raw(spec), list(spec.key), "left_anti"
-    )
+    in_use = named_by(catalog.raw(spec).select(*spec.key), requests, spec.key)
+    earliest = first_per_key(screened.where(F.isnull("violation")), spec.key)
+    winners = earliest.join(in_use.distinct(), list(spec.key), "left_anti")
     outcomes = materialize(_reject_all_but(screened, winners))
     return Change(outcomes, {spec.name: Edit(added=outcomes.where(is_ok()).select(*spec.columns))})
 
@@ -74,9 +74,10 @@ def delete_rows(catalog: Catalog, spec: TableSpec, requests: DataFrame) -> Chang
 
     The first request for a stored key is OK. Null keys, unknown keys and repeats are NOT_EXISTS.
     """
-    winners = first_per_key(requests, spec.key)
-    for table in (spec, *spec.parents):
-        winners = winners.join(catalog.raw(table), list(table.key), "left_semi")
+    targets = named_by(catalog.raw(spec), requests, spec.key)
+    if spec.parents:
+        targets = catalog.links_among(spec, targets)
+    winners = first_per_key(requests, spec.key).join(targets, list(spec.key), "left_semi")
     outcomes = materialize(
         flag_matches(requests, winners, ["seq"], "has_won")
         .withColumn("status", found_status(F.col("has_won")))
@@ -143,7 +144,8 @@ def upsert_rows(table: DataFrame, spec: TableSpec, requests: DataFrame) -> DataF
 def look_up(table: DataFrame, spec: TableSpec, keys: DataFrame) -> DataFrame:
     """Each row of ``keys`` with ``is_found`` and the stored fields, which are null on a miss."""
     fields = [name for name in spec.columns if name not in spec.key]
-    return keys.join(table.withColumn("is_found", F.lit(True)), list(spec.key), "left").select(
+    found = named_by(table, keys, spec.key).withColumn("is_found", F.lit(True))
+    return keys.join(found, list(spec.key), "left").select(
         *keys.columns, F.isnotnull("is_found").alias("is_found"), *fields
     )
 

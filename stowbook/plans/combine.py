@@ -32,8 +32,12 @@ def join_summary(
 
 
 def named_by(rows: DataFrame, requests: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs among the requests. Either side may have a hot key."""
-    return join_summary(rows, requests.select(*key).distinct(), key, "left_semi")
+    """The rows whose key occurs among the requests. Either side may have a hot key.
+
+    Spark broadcasts the keys if the requests are small, so a large table is then only scanned.
+    An outer or anti join from the requests to that table would always shuffle it.
+    """
+    return spread(join_summary(rows, requests.select(*key).distinct(), key, "left_semi"))
 
 
 def flag_matches(rows: DataFrame, table: DataFrame, key: Sequence[str], flag: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowbook.catalog import Catalog
 from stowbook.changes import Edit
 from stowbook.functions.measures import total
 from stowbook.jobs.workspace import Workspace
@@ -19,8 +20,6 @@ from stowbook.schema import PHOTO_ON_DISK, WRITE_CALLS
 from stowbook.sources.store import TableStore
 from stowbook.streaming.feed import Feed
 
-PAIR = list(PHOTO_ON_DISK.key)
-
 COLUMNS = {
     "disk_usage": (
         "disk_id bigint, n_photos bigint, stored_size bigint, avg_size double, storage_cost bigint"
@@ -45,20 +44,7 @@ def stream_disk_usage(
     """Keep each disk's photo count, stored size, mean size and cost current as links arrive."""
     workspace = Workspace(spark, source, output)
     feed = Feed("disk_usage", workspace, PHOTO_ON_DISK, _empty(spark, "disk_usage"), inbox, poll)
-    totals = (
-        feed.rows.dropna()
-        .dropDuplicates(PAIR)
-        .join(workspace.catalog.photos, "photo_id")
-        .groupBy("disk_id")
-        .agg(F.count("*").alias("n_photos"), F.sum("photo_size").alias("stored_size"))
-    )
-
-    def edits_for(changed: DataFrame) -> dict[str, Edit]:
-        rows = with_mean_and_cost(changed.join(workspace.catalog.disks, "disk_id"))
-        rows = rows.select(*changed.columns, "avg_size", "storage_cost")
-        return {"disk_usage": Edit.upsert(rows, ["disk_id"])}
-
-    feed.run(totals, edits_for)
+    feed.run(_new_pairs(feed.rows), lambda pairs: _add_usage(feed.store, workspace.catalog, pairs))
     return feed.store.read("disk_usage")
 
 
@@ -79,7 +65,7 @@ def stream_conflicting_disks(
             pairs = pairs.join(workspace.catalog.table(parent), parent.id_column, "left_semi")
         return _count_shared_photos(feed.store, materialize(pairs))
 
-    feed.run(feed.rows.dropna().dropDuplicates(PAIR), edits_for)
+    feed.run(_new_pairs(feed.rows), edits_for)
     return feed.store.read("conflicting_disks")
 
 
@@ -132,6 +118,29 @@ def _empty(spark: SparkSession, *names: str) -> dict[str, DataFrame]:
     return {name: empty_table(spark, COLUMNS[name]) for name in names}
 
 
+def _new_pairs(link_rows: DataFrame) -> DataFrame:
+    """Each pair when it first arrives. Joins follow per batch, where a hot id can be split."""
+    return link_rows.dropna().dropDuplicates(list(PHOTO_ON_DISK.key))
+
+
+def _add_usage(store: TableStore, catalog: Catalog, new_pairs: DataFrame) -> dict[str, Edit]:
+    """Add the new pairs to the saved totals of their disks."""
+    gains = (
+        new_pairs.join(catalog.photos, "photo_id")
+        .groupBy("disk_id")
+        .agg(F.count("*").alias("n_new"), F.sum("photo_size").alias("new_size"))
+    )
+    saved = store.read("disk_usage")
+    totals = (
+        gains.join(catalog.disks, "disk_id")
+        .join(saved, "disk_id", "left")
+        .withColumn("n_photos", F.expr("coalesce(n_photos, 0) + n_new"))
+        .withColumn("stored_size", F.expr("coalesce(stored_size, 0) + new_size"))
+    )
+    changed = materialize(with_mean_and_cost(totals).select(saved.columns))
+    return {"disk_usage": Edit.upsert(changed, ["disk_id"])}
+
+
 def _count_shared_photos(store: TableStore, new_copies: DataFrame) -> dict[str, Edit]:
     """Credit the disks whose photos become shared with these copies.
 

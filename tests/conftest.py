@@ -19,7 +19,7 @@ from tests.awkward import awkward_tables
 from tests.helpers import write_tables
 
 DATA_SETS = ["sample", "awkward"]
-PARALLEL_JOBS = 5
+PARALLEL_JOBS = 3
 
 
 @pytest.fixture(scope="session")
@@ -99,15 +99,24 @@ def start_run(spark, scaled_out, sample, awkward, tmp_path_factory):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.fixture
-def run(request, start_run) -> Run:
-    """The run that the test's ``job`` mark names. Those of the coming tests start as well."""
+@pytest.fixture(scope="session", autouse=True)
+def head_start(request, start_run) -> None:
     for item in request.session.items:
         if "run" in item.fixturenames:
             start_run(*item.callspec.params["run"])
+
+
+@pytest.fixture
+def run(request, start_run) -> Run:
+    """The run that the test's ``job`` mark names."""
     return start_run(*request.param).result()
 
 
+def pytest_collection_modifyitems(items):
+    """Tests that only wait for a run go last."""
+    items.sort(key=lambda item: "run" in item.fixturenames)
+
+
 def pytest_generate_tests(metafunc):
     mark = metafunc.definition.get_closest_marker("job")
     if mark:

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from stowbook.calls import DELETE_OPS, PLACEMENT_OPS, WRITE_OPS
+from stowbook.calls import ARGUMENTS, DELETE_OPS, PLACEMENT_OPS, WRITE_OPS
 from stowbook.schema import CATALOG_TABLES
 from tests.helpers import ask, assert_same_rows, read_table
 from tests.model import FIELDS, Model, is_acceptable, ordered_calls
@@ -76,6 +76,19 @@ def test_statuses_tables_and_quarantine(run):
     assert_same_rows(rejected, [row for row in statuses if row[1] != "OK"])
 
 
+@pytest.mark.job("classify_outcomes", on=["sample"])
+def test_a_dry_run_names_the_violation_of_every_rejected_insert(run):
+    model, counts = Model(run.source), Counter()
+    causes = {"BAD_PARAMS": "CHECK", "NOT_EXISTS": "FOREIGN_KEY", "ALREADY_EXISTS": "UNIQUE"}
+    for call in ordered_calls(run.source, *WRITE_OPS):
+        status, violation = model.apply(call), None
+        if status != "OK" and call["op"].startswith("add_"):
+            has_null = any(call[name] is None for name in ARGUMENTS[call["op"]])
+            violation = ("NOT_NULL" if has_null else causes[status]) + "_VIOLATION"
+        counts[call["op"], violation, status] += 1
+    assert_same_rows(run.rows, [(*key, n_calls) for key, n_calls in counts.items()])
+
+
 @pytest.mark.job("cascade_delete")
 def test_deletes_of_all_kinds_leave_consistent_tables(run):
     replay(run.source, DELETE_OPS)[0].assert_matches(run.output, ALL_TABLES)

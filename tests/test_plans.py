@@ -11,6 +11,7 @@ from stowbook.operators.admission import admit
 from stowbook.plans import graphs, sets
 from stowbook.plans.claims import losing_turns
 from stowbook.plans.ordered import SLICE, preceding, slice_hot_keys
+from stowbook.plans.sizing import TASK_ROWS_SETTING
 from stowbook.plans.thresholds import MAX_WEIGHT, count_within, lowest_within
 from tests.helpers import assert_same_rows, frame, rows_of
 
@@ -50,23 +51,28 @@ def test_a_hot_key_is_cut_into_even_slices(scaled_out):
 
 
 @pytest.mark.parametrize(
-    "free, share_of_adds",
+    "opening_free, share_of_adds",
     [(10**9, 0.6), (150, 1.0), (150, 0.6)],
     ids=["ample room", "fills up", "hovers at its limit"],
 )
-def test_a_sliced_disk_admits_as_if_in_one_piece(scaled_out, free, share_of_adds):
-    rng, opening_free, linked = random.Random(2), free, set(range(0, 60, 7))
-    events, expected = [], []
-    for seq in range(240):
-        item, is_add = rng.randrange(60), rng.random() < share_of_adds
-        events.append((1, item, seq, is_add, item, opening_free, item % 7 == 0))
-        applies = (item not in linked and item <= free) if is_add else item in linked
+def test_sliced_disks_admit_as_if_in_one_piece(spark, opening_free, share_of_adds):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "25")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    rng, events, expected = random.Random(2), [], []
+    free = dict.fromkeys((1, 2, 3), opening_free)
+    linked = {(disk, item) for disk in free for item in range(0, 90, 7)}
+    for seq in range(400):
+        disk, item = pair = rng.choices([1, 2, 3], [60, 37, 3])[0], rng.randrange(90)
+        is_add = rng.random() < share_of_adds
+        events.append((*pair, seq, is_add, item, opening_free, item % 7 == 0))
+        applies = (pair not in linked and item <= free[disk]) if is_add else pair in linked
         if applies:
-            linked ^= {item}
-            free += -item if is_add else item
-        expected.append((seq, applies, free))
+            linked ^= {pair}
+            free[disk] += -item if is_add else item
+        expected.append((seq, applies, free[disk]))
     columns = "disk int, item int, seq int, is_add boolean, size int, opening_free int, "
-    table = frame(scaled_out, columns + "opening_linked boolean", events)
+    table = frame(session, columns + "opening_linked boolean", events)
     admitted = admit(table, ["disk"], ["item"])
     assert_same_rows(admitted.select("seq", "is_applied", "free_after"), expected)
 

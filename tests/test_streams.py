@@ -11,13 +11,15 @@ from stowbook.streaming import ingest, monitors
 from tests.helpers import assert_same_rows, read_table, rows_of, run_duckdb, write_file
 
 
-def stop_at_next_commit(patch, after_writing: bool) -> None:
+def stop_at_next_commit(patch, folder, after_writing: bool) -> None:
     commit = TableStore.commit
 
-    def stopping_commit(store, *arguments):
-        if after_writing:
-            commit(store, *arguments)
-        raise RuntimeError("stopped on purpose")
+    def stopping_commit(store, *arguments, **options):
+        is_target = store.folder.location.endswith(str(folder))
+        if after_writing or not is_target:
+            commit(store, *arguments, **options)
+        if is_target:
+            raise RuntimeError("stopped on purpose")
 
     patch.setattr(TableStore, "commit", stopping_commit)
 
@@ -43,7 +45,7 @@ def test_stops_and_redeliveries_change_nothing(spark, awkward, tmp_path, job, ta
     write_file(inbox / "2.parquet", table, rows[middle:] + rows[: middle // 2])
     for after_writing in (False, True):
         with pytest.MonkeyPatch.context() as patch:
-            stop_at_next_commit(patch, after_writing)
+            stop_at_next_commit(patch, tmp_path / "out", after_writing)
             with pytest.raises(StreamingQueryException, match="stopped on purpose"):
                 run_job()
     assert_same_rows(run_job(), run_duckdb(awkward, sql_definitions()[job.__name__])[1])

@@ -73,7 +73,8 @@ def test_a_bound_value_is_never_read_as_sql(spark, awkward, marker, wrap):
     query = f"SELECT DISTINCT description FROM photos WHERE description = {marker}"
     # The first value is a made-up injection attempt.
     for value, expected in [("x' OR '1' = '1", []), ("keeper's pick", [("keeper's pick",)])]:
-        assert rows_of(exchange.run_sql(spark, awkward, query, wrap(value))) == expected
+        result = exchange.run_sql(spark.newSession(), awkward, query, wrap(value))
+        assert rows_of(result) == expected
 
 
 def test_every_job_has_a_command():
