@@ -13,7 +13,7 @@ from stowbook.operators import cost_view, placements, usage
 from stowbook.operators.call_log import apply_calls
 from stowbook.plans.scratch import materialize
 from stowbook.schema import CATALOG_TABLES, PHOTO_ON_DISK, WRITE_CALLS
-from stowbook.sources.positions import commit_new_calls, unapplied
+from stowbook.sources.positions import LAST_SEQ, batch_ends, beyond, commit_new_calls
 from stowbook.sources.store import TableStore
 
 DESCRIPTION_COSTS, LOST_COPIES = "description_costs", "lost_copies"
@@ -56,12 +56,10 @@ def commit_call_log(
     """
     workspace = Workspace(spark, source, output, requests)
     store = workspace.resume({spec.name: workspace.catalog.table(spec) for spec in CATALOG_TABLES})
-    log = workspace.requests(WRITE_CALLS)
-    shares = [index / n_batches for index in range(1, n_batches + 1)]
-    (ends,) = unapplied(store, log).agg(F.percentile_approx("seq", shares)).first()
-    for end in (ends or [])[:-1]:
-        commit_batch(store, log.where(F.col("seq") <= end))
-    commit_batch(store, log)
+    seq = F.col("seq")
+    log = beyond(workspace.requests(WRITE_CALLS), seq, store.marks.get(LAST_SEQ))
+    for end in batch_ends(log, seq, n_batches):
+        commit_batch(store, log.where(seq <= end))
     return disk_states(store.catalog)
 
 

@@ -37,27 +37,11 @@ def slice_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     other. A sample only decides which keys count as hot; every row ends up on one of the sides.
     ``rows`` is evaluated more than once, so save it first if it is costly.
     """
-    spark, packed_key = rows.sparkSession, _pack(key)
-    rate = min(1.0, SAMPLED_PER_TASK / task_rows(spark))
-    sizes = (
-        rows.sample(rate, seed=0)
-        .groupBy(packed_key.alias("hot_key"))
-        .agg((F.count("*") / rate).alias("n_rows"))
-    )
-    n_rows, largest = sizes.agg(F.sum("n_rows"), F.max("n_rows")).first()
-    share = task_share(spark, n_rows or 0)
-    if (largest or 0) <= share:
+    calm, hot, n_slices = _split_off_hot_keys(rows, key) if key else _as_one_key(rows)
+    if n_slices <= 1:
         return HotSplit(rows, None)
-
-    hot_keys = materialize(sizes.where(F.col("n_rows") > share))
-    n_slices = math.ceil((hot_keys.agg(F.sum("n_rows")).first()[0] or share) / share)
-    is_hot = packed_key == F.col("hot_key")
-    sliced = (
-        rows.join(hot_keys, is_hot, "left_semi")
-        .repartitionByRange(n_slices, *key, *order)
-        .withColumn(SLICE, F.spark_partition_id())
-    )
-    return HotSplit(rows.join(hot_keys, is_hot, "left_anti"), materialize(sliced))
+    sliced = hot.repartitionByRange(n_slices, *key, *order)
+    return HotSplit(calm, materialize(sliced.withColumn(SLICE, F.spark_partition_id())))
 
 
 def preceding(
@@ -84,6 +68,31 @@ def preceding(
     return result.unionByName(_look_back_across_slices(sliced, key, order, totals, latest))
 
 
+def _as_one_key(rows: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    n_rows = rows.count()
+    return rows.limit(0), rows, math.ceil(n_rows / task_share(rows.sparkSession, n_rows))
+
+
+def _split_off_hot_keys(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame, int]:
+    """The rows of calm keys, those of hot keys, and how many tasks the latter need."""
+    rate = min(1.0, SAMPLED_PER_TASK / task_rows(rows.sparkSession))
+    sizes = (
+        rows.sample(rate, seed=0)
+        .groupBy(_pack(key).alias("hot_key"))
+        .agg((F.count("*") / rate).alias("n_rows"))
+    )
+    n_rows, largest = sizes.agg(F.sum("n_rows"), F.max("n_rows")).first()
+    share = task_share(rows.sparkSession, n_rows or 0)
+    if (largest or 0) <= share:
+        return rows, rows.limit(0), 0
+
+    hot_keys = materialize(sizes.where(F.col("n_rows") > share))
+    (n_hot_rows,) = hot_keys.agg(F.sum("n_rows")).first()
+    is_hot = _pack(key) == F.col("hot_key")
+    calm, hot = (rows.join(hot_keys, is_hot, how) for how in ("left_anti", "left_semi"))
+    return calm, hot, math.ceil((n_hot_rows or 0) / share)
+
+
 def _look_back(
     rows: DataFrame,
     key: Sequence[str],

@@ -64,8 +64,5 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path(name)} was written by someone else")
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        self._fs.setTimes(self._locate(name), epoch_millis, -1)
-
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))

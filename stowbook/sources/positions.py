@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowbook.changes import Edit
@@ -15,10 +15,16 @@ LAST_SEQ = "last_seq"
 EditsFor = Callable[[DataFrame], Mapping[str, DataFrame | Edit]]
 
 
-def unapplied(store: TableStore, log: DataFrame, mark: str = LAST_SEQ) -> DataFrame:
-    """The calls beyond the last one that the store has committed under that mark."""
-    last_seq = store.marks.get(mark)
-    return log if last_seq is None else log.where(F.col("seq") > last_seq)
+def beyond(rows: DataFrame, position: Column, start: int | None) -> DataFrame:
+    """The rows past a position; all rows if there is none yet."""
+    return rows if start is None else rows.where(position > start)
+
+
+def batch_ends(rows: DataFrame, position: Column, n_batches: int) -> list[int]:
+    """Rising positions that cut the rows into about equal batches. The last is their greatest."""
+    shares = [index / n_batches for index in range(1, n_batches + 1)]
+    quantiles, last = rows.agg(F.percentile_approx(position, shares), F.max(position)).first()
+    return [] if last is None else sorted({min(end, last) for end in quantiles[:-1]} | {last})
 
 
 def commit_new_calls(
@@ -29,7 +35,7 @@ def commit_new_calls(
     Batches must come in rising ``seq``. A call at or below the committed position is taken for
     a redelivery, however long ago it first came.
     """
-    new_calls = unapplied(store, batch, mark)
+    new_calls = beyond(batch, F.col("seq"), store.marks.get(mark))
     (last_seq,) = new_calls.agg(F.max("seq")).first()
     if last_seq is not None:
         store.commit(edits_for(new_calls), {mark: last_seq})

@@ -71,6 +71,8 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema; nothing is inferred."""
         if name not in self._tables:
+            if name not in SPECS:
+                raise LookupError(f"{self.folder.location} has no table named {name}")
             plain = self.folder.path(f"{name}.parquet")
             return self.spark.read.schema(SPECS[name].schema).parquet(plain)
 
@@ -110,7 +112,12 @@ class TableStore:
         tables = dict(self._tables) if keep_others else {}
         writes: dict[str, DataFrame] = {}
         for name, change in changes.items():
-            tables[name], files = self._plan(name, tables.get(name), change, subfolder)
+            entry = tables.get(name)
+            content = self._edited(name, entry, change) if isinstance(change, Edit) else change
+            if not (isinstance(change, Edit) and _takes_more_parts(entry)):
+                entry, change = {"parts": []}, Edit(added=content)
+            entry, files = _with_parts(entry, change, f"{subfolder}/{name}")
+            tables[name] = {**entry, "schema": content.schema.jsonValue()}
             writes |= files
 
         def write(path: str) -> None:
@@ -122,39 +129,34 @@ class TableStore:
         self.folder.publish_text(_listing_name(version), listing)
         self.version, self.marks, self._tables = version, marks, tables
 
-    def _plan(
-        self, name: str, entry: dict | None, change: DataFrame | Edit, subfolder: str
-    ) -> tuple[dict, dict[str, DataFrame]]:
-        """The table's entry in the next listing, and the rows to write by path."""
-        whole = change
-        if isinstance(change, Edit):
-            whole = self._apply(name, change) if entry or self._is_plain(name) else change.added
-        if not (isinstance(change, Edit) and entry and _takes_more_parts(entry)):
-            entry, change = {"parts": []}, Edit(added=whole)
-
-        entry = {**entry, "schema": whole.schema.jsonValue(), "parts": [*entry["parts"]]}
-        files = {}
-        for kind, rows in [(REMOVED, change.removed), (ADDED, change.added)]:
-            if rows is not None:
-                path = f"{subfolder}/{name}.{SUFFIXES[kind]}"
-                entry["parts"].append({"kind": kind, "path": path})
-                files[path] = rows
-        if change.removed is not None:
-            entry["key"] = change.removed.columns
-        return entry, files
-
-    def _apply(self, name: str, edit: Edit) -> DataFrame:
+    def _edited(self, name: str, entry: dict | None, edit: Edit) -> DataFrame:
         """The table after an edit. A plain link table loses its bad rows on the way."""
-        is_committed = name in self._tables
-        return edit.apply_to(self.read(name) if is_committed else self.catalog.table(SPECS[name]))
+        if entry is not None:
+            return edit.apply_to(self.read(name))
+        if self._is_plain(name):
+            return edit.apply_to(self.catalog.table(SPECS[name]))
+        return edit.added
 
     def _is_plain(self, name: str) -> bool:
         return name in SPECS and self.folder.exists(f"{name}.parquet")
 
 
-def _takes_more_parts(entry: dict) -> bool:
-    kinds = [part["kind"] for part in entry["parts"]]
-    return len(kinds) < MAX_PARTS and kinds.count(REMOVED) < MAX_REMOVALS
+def _takes_more_parts(entry: dict | None) -> bool:
+    kinds = [part["kind"] for part in entry["parts"]] if entry else []
+    return 0 < len(kinds) < MAX_PARTS and kinds.count(REMOVED) < MAX_REMOVALS
+
+
+def _with_parts(entry: dict, edit: Edit, stem: str) -> tuple[dict, dict[str, DataFrame]]:
+    """A table's entry in the listing with the edit's parts appended, and their rows by path."""
+    entry, files = {**entry, "parts": [*entry["parts"]]}, {}
+    for kind, rows in [(REMOVED, edit.removed), (ADDED, edit.added)]:
+        if rows is not None:
+            path = f"{stem}.{SUFFIXES[kind]}"
+            entry["parts"].append({"kind": kind, "path": path})
+            files[path] = rows
+    if edit.removed is not None:
+        entry["key"] = edit.removed.columns
+    return entry, files
 
 
 def _listing_name(version: int) -> str:

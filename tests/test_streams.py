@@ -51,6 +51,15 @@ def test_stops_and_redeliveries_change_nothing(spark, awkward, tmp_path, job, ta
     assert_same_rows(run_job(), run_duckdb(awkward, sql_definitions()[job.__name__])[1])
 
 
+def test_a_backfill_that_stopped_halfway_through_a_delivery_loses_nothing(spark, awkward, tmp_path):
+    calls = read_table(awkward, "user_calls")
+    TableStore(spark, tmp_path).commit({}, {"user_calls.backfill_bounds": [None, 150, 199]})
+    part_delivered = [call for call in calls if 100 < call["seq"] <= 150]
+    write_file(tmp_path / "inboxes" / "user_calls" / "part.parquet", "user_calls", part_delivered)
+    users = ingest.stream_user_calls(spark, awkward, str(tmp_path))
+    assert_same_rows(users, run_duckdb(awkward, sql_definitions()["stream_user_calls"])[1])
+
+
 def test_a_late_request_withdraws_its_alert(spark, tmp_path):
     def deliver(number, *calls):
         write_file(tmp_path / "inbox" / f"{number}.parquet", "write_calls", calls)
