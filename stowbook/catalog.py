@@ -68,6 +68,10 @@ class Catalog:
                 rows = rows.join(self.raw(parent), parent.id_column, "left_semi")
         return rows.select(*spec.key)
 
+    def pairs(self, spec: TableSpec) -> DataFrame:
+        """The distinct pairs of a link table. Neither id is checked yet."""
+        return self.raw(spec) if spec.name in self._clean else self.raw(spec).distinct()
+
     @property
     def photos(self) -> DataFrame:
         return self.raw(PHOTOS)
@@ -92,17 +96,17 @@ class Catalog:
         Aggregating these by disk and joining the disks afterwards keeps the rows of a crowded
         disk out of that join.
         """
-        return self._without_repeats(PHOTO_ON_DISK).join(self.photos, "photo_id")
+        return self.pairs(PHOTO_ON_DISK).join(self.photos, "photo_id")
 
     @property
     def priced_links(self) -> DataFrame:
         """Distinct pairs with the disk's fields; the photo is not checked yet."""
-        return self._without_repeats(PHOTO_ON_DISK).join(self.disks, "disk_id")
+        return self.pairs(PHOTO_ON_DISK).join(self.disks, "disk_id")
 
     @property
     def ram_links(self) -> DataFrame:
         """Distinct pairs with the module's fields; as in ``photo_links``, the disk is unchecked."""
-        return self._without_repeats(RAM_ON_DISK).join(self.rams, "ram_id")
+        return self.pairs(RAM_ON_DISK).join(self.rams, "ram_id")
 
     @property
     def records(self) -> DataFrame:
@@ -139,9 +143,6 @@ class Catalog:
             self._clean | set(tables),
         )
 
-    def _without_repeats(self, spec: TableSpec) -> DataFrame:
-        return self.raw(spec) if spec.name in self._clean else self.raw(spec).distinct()
-
 
 def record_fields(spec: TableSpec) -> list[Column]:
     """``entity``, ``record_id`` and ``amount``: the shape that all three kinds of record share."""

@@ -23,33 +23,44 @@ from stowbook.schema import PHOTO_ON_DISK
 
 
 def conflicting(catalog: Catalog) -> DataFrame:
-    """The ids of the disks that hold more photos than they hold alone."""
-    copies = catalog.table(PHOTO_ON_DISK)
-    sole_copies = (
-        copies.groupBy("photo_id")
-        .agg(F.count("*").alias("n_copies"), F.max("disk_id").alias("disk_id"))
-        .where("n_copies = 1")
+    """The ids of the disks that have more link rows than the photos they hold alone account for.
+
+    Repeated rows count on both sides, so nothing is deduplicated and no copies are paired.
+    """
+    rows = catalog.raw(PHOTO_ON_DISK)
+    of_any_photo = rows.join(catalog.photos, "photo_id", "left_semi").withColumn("n", F.lit(1))
+    of_sole_photos = (
+        rows.join(catalog.disks, "disk_id", "left_semi")
+        .groupBy("photo_id")
+        .agg(
+            F.min("disk_id").alias("lowest_disk_id"),
+            F.max("disk_id").alias("disk_id"),
+            (-F.count("*")).alias("n"),
+        )
+        .where("lowest_disk_id = disk_id")
+        .join(catalog.photos.select("photo_id"), "photo_id")
     )
     return (
-        stack([copies.withColumn("n", F.lit(1)), sole_copies.withColumn("n", F.lit(-1))])
+        stack([of_any_photo, of_sole_photos])
         .groupBy("disk_id")
-        .agg(F.sum("n").alias("n_shared"))
-        .where("n_shared > 0")
+        .agg(F.sum("n").alias("n_shared_rows"))
+        .where("n_shared_rows > 0")
+        .join(catalog.disks, "disk_id")
         .select("disk_id")
     )
 
 
 def loss_exposure(catalog: Catalog) -> DataFrame:
     """Per disk, the photos that lie on it alone, and those that lie only with its maker."""
-    copies = catalog.copies.select("photo_id", "disk_id", "photo_size", "company")
-    spread = (
+    photos = (
         catalog.priced_links.groupBy("photo_id", "company")
         .count()
         .groupBy("photo_id")
         .agg((F.sum("count") == 1).alias("is_sole"), (F.count("*") == 1).alias("is_one_company"))
+        .join(catalog.photos, "photo_id")
     )
     exposure = (
-        join_summary(copies, spread, "photo_id")
+        join_summary(catalog.pairs(PHOTO_ON_DISK), photos, "photo_id")
         .groupBy("disk_id")
         .agg(
             F.count("*").alias("n_photos"),
@@ -67,10 +78,11 @@ def surplus_copies(catalog: Catalog) -> DataFrame:
     kept = (
         catalog.priced_links.groupBy("photo_id")
         .agg(F.min(F.struct("cost_per_byte", "disk_id")).alias("kept"))
-        .select("photo_id", F.col("kept.disk_id").alias("kept_disk_id"))
+        .join(catalog.photos, "photo_id")
+        .select("photo_id", "photo_size", F.col("kept.disk_id").alias("kept_disk_id"))
     )
     return (
-        join_summary(catalog.copies, kept, "photo_id")
+        join_summary(catalog.priced_links, kept, "photo_id")
         .where("disk_id != kept_disk_id")
         .select(
             "photo_id",

@@ -33,7 +33,7 @@ def count_within(items: DataFrame, bounds: DataFrame) -> DataFrame:
             bounds.select("bound", F.lit(0).alias("n_here")),
         ]
     )
-    axis = (
+    axis = materialize(
         points.groupBy("bound")
         .agg(F.sum("n_here").alias("n_here"), (F.min("n_here") == 0).alias("is_bound"))
         .withColumn("section", _section("bound"))
