@@ -8,7 +8,7 @@ Joining the copies to themselves by disk would pair all photos of a crowded disk
   so each half is looked up in an index of the lowest sets that contain it. The work per set is
   constant, however crowded its disks are.
 * Sets too large to list their halves are matched by an exact overlap search, which skips their
-  most crowded disks.
+  most crowded disks and stops as soon as the lowest matches are certain.
 """
 
 from __future__ import annotations
@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from stowbook.catalog import Catalog
 from stowbook.plans.combine import join_summary, named_by, stack
+from stowbook.plans.overlap import lowest_matches
 from stowbook.plans.ranking import top_per_group
 from stowbook.plans.scratch import materialize, side_by_side
-from stowbook.plans.sets import label_equal_sets, members_of, overlapping_sets
+from stowbook.plans.sets import label_equal_sets, members_of
 from stowbook.plans.sizing import shuffle_partitions
 from stowbook.schema import PHOTO_ON_DISK
 
@@ -91,7 +92,8 @@ def _match_small_sets(asking: DataFrame, members: DataFrame, n_listed: int) -> D
         )
     )
     large = members.where(F.col("set_size") > MAX_SMALL_SET)
-    in_large = overlapping_sets(half_members, large).selectExpr("set_id.*", "other_id AS set_id")
+    holders = lowest_matches(half_members, large, n_listed)
+    in_large = holders.selectExpr("set_id.*", "other_id AS set_id")
     in_small = _parts(members, lambda size: range(1, len(PART) + 1))
     index = _lowest(stack([in_small, in_large]), PART, "set_id", n_listed)
     return _merge_lowest(join_summary(halves, index, PART), n_listed)
@@ -100,9 +102,10 @@ def _match_small_sets(asking: DataFrame, members: DataFrame, n_listed: int) -> D
 def _match_large_sets(asking: DataFrame, members: DataFrame, n_listed: int) -> DataFrame:
     """The lowest close sets of every large set, as ``set_id`` and ``ids``."""
     large = asking.where(F.col("set_size") > MAX_SMALL_SET)
-    matches = overlapping_sets(
+    matches = lowest_matches(
         large.withColumn("need", F.expr("(set_size + 1) div 2")),
         members.where(F.col("set_size") > len(PART)),
+        n_listed,
     )
     return _lowest(matches, ["set_id"], "other_id", n_listed)
 

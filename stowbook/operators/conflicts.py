@@ -10,6 +10,7 @@ from stowbook.functions.measures import copy_cost, total
 from stowbook.operators.usage import fullest_disks
 from stowbook.plans import graphs
 from stowbook.plans.combine import join_summary, stack
+from stowbook.plans.overlap import proper_supersets
 from stowbook.plans.scratch import materialize, side_by_side
 from stowbook.plans.sets import (
     distinct_sets,
@@ -17,7 +18,6 @@ from stowbook.plans.sets import (
     label_equal_sets,
     member_pairs,
     members_of,
-    overlapping_sets,
 )
 from stowbook.schema import PHOTO_ON_DISK
 
@@ -132,9 +132,7 @@ def covered_disks(catalog: Catalog) -> DataFrame:
     copies = catalog.with_saved_links(PHOTO_ON_DISK).table(PHOTO_ON_DISK)
     disks = materialize(label_equal_sets(copies, "disk_id", "photo_id"))
     leaders = disks.where("disk_id = set_id")
-    members = members_of(leaders, copies, "disk_id", "photo_id")
-    asking = members.withColumn("need", F.col("set_size"))
-    larger = overlapping_sets(asking, members, min_spare=1).join(
+    larger = proper_supersets(members_of(leaders, copies, "disk_id", "photo_id")).join(
         leaders.select(F.col("set_id").alias("other_id"), "n_owners"), "other_id"
     )
     followers = disks.where("disk_id != set_id").select("set_id", F.col("disk_id").alias("twin_id"))

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowbook.catalog import Catalog
+from stowbook.plans.overlap import mark_probes
 from stowbook.plans.scratch import materialize
-from stowbook.plans.sets import mark_probes, member_pairs, with_set_sizes
+from stowbook.plans.sets import distinct_sets, fingerprints, member_pairs, members_of
 from stowbook.schema import PHOTO_ON_DISK
 
 # 2^14 registers give a standard error of 0.8%.
@@ -83,13 +84,12 @@ def similar_disks(catalog: Catalog, sought: float, accepted: float) -> DataFrame
         )
     )
     probes = mark_probes(members.join(contents.drop("sketch"), "set_id"), members).where("is_probe")
-    holders = materialize(probes.select("member", "set_id").toDF("set_id", "member"))
-    candidates = member_pairs(with_set_sizes(holders)).select("member", "other_member").distinct()
+    indexed = materialize(probes.select("member", "set_id").toDF("photo_id", "disk_id"))
 
     n_both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     n_either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b"))
     return (
-        candidates.toDF("disk_a", "disk_b")
+        _disks_that_meet(indexed)
         .join(contents.drop("need").toDF("disk_a", "sketch_a"), "disk_a")
         .join(contents.drop("need").toDF("disk_b", "sketch_b"), "disk_b")
         .withColumn("approx_similarity", F.least(n_both / n_either, F.lit(1.0)))
@@ -111,3 +111,10 @@ def fitting_counts(catalog: Catalog) -> DataFrame:
     n_passed = F.size(F.filter(steps, lambda size: size <= F.col("free_space")))
     estimate = F.round(n_passed / N_QUANTILES * n_photos).cast("bigint")
     return catalog.disks.select("disk_id", "free_space", estimate.alias("approx_fit"))
+
+
+def _disks_that_meet(copies: DataFrame) -> DataFrame:
+    """The pairs of disks with a common photo. Photos that lie on the same disks pair them once."""
+    photos = fingerprints(copies, "photo_id", "disk_id").where("set_size > 1")
+    members = members_of(distinct_sets(photos, "photo_id"), copies, "photo_id", "disk_id")
+    return member_pairs(members).selectExpr("member AS disk_a", "other_member AS disk_b").distinct()

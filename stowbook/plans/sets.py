@@ -1,13 +1,11 @@
-"""Comparing many sets, each stored as one row per member, without pairing them all."""
+"""Sets stored as one row per member: finding equal ones, and listing pairs within one."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowbook.plans.combine import join_summary, stack
-from stowbook.plans.ordered import preceding
-from stowbook.plans.scratch import materialize
+from stowbook.plans.combine import join_summary
 from stowbook.plans.sizing import shuffle_partitions
 
 FINGERPRINT = ["set_size", "hash_1", "hash_2"]
@@ -79,49 +77,3 @@ def member_pairs(members: DataFrame) -> DataFrame:
         .where(F.col("member") < F.col("other_member"))
         .drop("tile_row", "tile_column")
     )
-
-
-def mark_probes(members: DataFrame, pool: DataFrame) -> DataFrame:
-    """Flag, in ``is_probe``, the members through which a set must look for its matches.
-
-    A set that has to share ``need`` members with a set of the pool can leave out its
-    ``need - 1`` most common ones and still meet every match (prefix filtering). Members that
-    the pool lacks cannot match and are dropped.
-    """
-    popularity = pool.groupBy("member").agg((-F.count("*")).alias("rarity"))
-    rated = materialize(join_summary(members, popularity, "member"))
-    ranked = preceding(rated, ["set_id"], ["rarity", "member"], totals={"n_commoner": F.lit(1)})
-    is_probe = F.col("n_commoner") >= F.col("need") - 1
-    return ranked.withColumn("is_probe", is_probe).drop("rarity", "n_commoner")
-
-
-def overlapping_sets(members: DataFrame, pool: DataFrame, min_spare: int = 0) -> DataFrame:
-    """Exactly the pairs (``set_id``, ``other_id``) that share at least the first one's ``need``.
-
-    Args:
-        members: ``set_id``, ``member`` and ``need`` of the sets that ask.
-        pool: ``set_id``, ``member`` and ``set_size`` of the sets to search.
-        min_spare: How many members a match must have beyond ``need``.
-    """
-    marked = mark_probes(members.select("set_id", "member", "need"), pool)
-    others = pool.select(F.col("set_id").alias("other_id"), "member", "set_size")
-    pair = ["set_id", "other_id", "need"]
-    candidates = materialize(
-        marked.where("is_probe")
-        .join(others, "member")
-        .where(F.col("set_size") >= F.col("need") + min_spare)
-        .groupBy(*pair)
-        .agg(F.count("*").alias("n_shared"))
-    )
-    also_shared = (
-        candidates.join(marked.where("NOT is_probe").select("set_id", "member"), "set_id")
-        .join(others, ["other_id", "member"], "left_semi")
-        .select(*pair, F.lit(1).alias("n_shared"))
-    )
-    return (
-        stack([candidates, also_shared])
-        .groupBy(*pair)
-        .agg(F.sum("n_shared").alias("n_shared"))
-        .where("n_shared >= need")
-        .select("set_id", "other_id")
-    )

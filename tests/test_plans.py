@@ -2,13 +2,13 @@
 
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pytest
 from pyspark.sql import functions as F
 
 from stowbook.operators.admission import admit
-from stowbook.plans import graphs, sets
+from stowbook.plans import graphs, overlap, sets
 from stowbook.plans.claims import losing_turns
 from stowbook.plans.ordered import SLICE, preceding, slice_hot_keys
 from stowbook.plans.sizing import TASK_ROWS_SETTING
@@ -117,18 +117,29 @@ def test_tiles_give_each_pair_of_a_large_set_once(spark):
     assert pairs.count() == pairs.distinct().count() == size * (size - 1) // 2
 
 
-def test_overlap_search_is_exact(any_spark):
+def test_supersets_are_found_exactly(any_spark):
     rng = random.Random(5)
-    groups = [{0, *rng.sample(range(40), rng.choice([1, 3, 6, 35]))} for _ in range(25)]
-    members = members_frame(any_spark, groups)
+    groups = [{0, *rng.sample(range(40), rng.choice([0, 1, 3, 35]))} for _ in range(25)]
+    pairs = permutations(range(len(groups)), 2)
+    expected = [(a, b) for a, b in pairs if groups[a] < groups[b]]
+    assert_same_rows(overlap.proper_supersets(members_frame(any_spark, groups)), expected)
+
+
+def test_crowded_members_give_the_lowest_matches_without_all_pairs(spark):
+    rng = random.Random(6)
+    # The second family shares crowded members with the first, but not enough to match it.
+    families = [range(10)] * 300 + [range(6, 16)] * 300 + [range(3, 13)] * 5
+    groups = [{*family, *rng.sample(range(100, 400), 2)} for family in families]
+    groups += [set(rng.sample(range(16), 4)) | {500 + n, 600 + n} for n in range(40)]
+    members = members_frame(spark, groups)
     asking = members.withColumn("need", F.expr("set_size div 2 + 1"))
-    expected = [
-        (a, b)
-        for a, first in enumerate(groups)
-        for b, second in enumerate(groups)
-        if len(first & second) > len(first) // 2
-    ]
-    assert_same_rows(sets.overlapping_sets(asking, members), expected)
+    found = defaultdict(list)
+    for set_id, other_id in overlap.lowest_matches(asking, members, 5).collect():
+        found[set_id].append(other_id)
+    for set_id, group in enumerate(groups):
+        matches = [n for n, other in enumerate(groups) if len(group & other) > len(group) // 2]
+        assert sorted(found[set_id])[:5] == matches[:5]
+    assert sum(map(len, found.values())) < 300 * 300 / 2
 
 
 def test_components_of_a_chain_a_star_and_a_clique(any_spark):
