@@ -30,6 +30,7 @@ from stowbook.schema import (
     TableSpec,
 )
 from stowbook.sources.database import Database, temporary_database
+from stowbook.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
@@ -43,13 +44,15 @@ def load_catalog(
 
     A row is invalid, an orphan link, a repeat, or loaded. Rows that are not loaded go to
     ``rejected_<table>.parquet`` with their reason. An existing table is never replaced. The
-    output serves as the source of other jobs, and to SQL under the name ``database``.
+    loaded tables are known to SQL under the name ``database``. They also become version 1 of the
+    output, on which other jobs work without checking the links again.
     """
     catalog = open_catalog(spark, source)
     target = Database(spark, output or scratch_folder(spark, "catalog"), database)
     target.create_tables(CATALOG_TABLES)
     load = partial(_load_table, catalog, target)
     reports = side_by_side(spark, load, RECORD_TABLES) + side_by_side(spark, load, LINK_TABLES)
+    TableStore(spark, target.folder.location).adopt(CATALOG_TABLES)
     log.info("loaded database %s in %s", target.name, target.folder.location)
     return stack(reports)
 

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from stowbook.catalog import Catalog
 from stowbook.plans.combine import join_summary, stack
-from stowbook.plans.ordered import preceding
-from stowbook.plans.ranking import top_per_group
+from stowbook.plans.ranking import top_per_group, with_positions
 from stowbook.plans.scratch import materialize, materialize_all
 from stowbook.plans.sets import label_equal_sets, members_of
 from stowbook.schema import PHOTO_ON_DISK
@@ -63,13 +62,13 @@ def suggest(catalog: Catalog, k: int) -> tuple[DataFrame, DataFrame]:
 
 def _popular(sets: DataFrame, members: DataFrame, disks: DataFrame, k: int) -> DataFrame:
     """The ``k`` most popular disks outside each set; they are among the first ``k`` + its size."""
-    by_popularity = disks.withColumn("rarity", -F.col("n_photos"))
-    ranked = preceding(by_popularity, [], ["rarity", "member"], totals={"rank": F.lit(1)})
-    ranks = F.explode(F.sequence(F.lit(0), F.col("set_size") + k - 1)).alias("rank")
+    widest = sets.agg(F.max("set_size")).first()[0] or 0
+    ranked = top_per_group(disks, [], [F.desc("n_photos"), "member"], widest + k)
     outside = (
-        sets.select("set_id", ranks)
-        .join(ranked.select("rank", "member"), "rank")
+        with_positions(sets.select("set_id", "set_size"), F.col("set_size") + k)
+        .join(ranked, "pos")
         .join(members, ["set_id", "member"], "left_anti")
+        .select("set_id", "member", F.col("pos").alias("rank"))
     )
     return top_per_group(outside, ["set_id"], ["rank"], k)
 

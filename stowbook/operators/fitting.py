@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from stowbook.catalog import Catalog
 from stowbook.functions.measures import copy_cost
 from stowbook.operators.usage import ram_per_disk
-from stowbook.plans.combine import flag_matches, named_by, stack
-from stowbook.plans.ordered import preceding
-from stowbook.plans.ranking import top
+from stowbook.plans.combine import flag_matches, join_summary, stack
+from stowbook.plans.ranking import top, top_per_group, with_positions
 from stowbook.plans.scratch import materialize
 from stowbook.plans.thresholds import MAX_WEIGHT, as_bound, count_within, lowest_within
 from stowbook.schema import PHOTO_ON_DISK
@@ -101,11 +100,10 @@ def _cheapest_not_held(photos: DataFrame, disks: DataFrame, copies: DataFrame) -
     depths = materialize(stack([searched, held]).groupBy("photo_id", "range_id").count())
 
     listed = disks.select("disk_id", "cost_per_byte", _ranges_of(F.col("weight"), bit=0))
-    listed = materialize(named_by(listed, depths, ["range_id"]))
-    ranked = preceding(listed, ["range_id"], ["cost_per_byte", "disk_id"], {"rank": F.lit(1)})
+    deepest = depths.agg(F.max("count")).first()[0] or 1
+    ranked = top_per_group(listed, ["range_id"], ["cost_per_byte", "disk_id"], deepest)
     return (
-        depths.withColumn("rank", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
-        .join(ranked, ["range_id", "rank"])
+        join_summary(with_positions(depths, F.col("count")), ranked, ["range_id", "pos"])
         .join(copies, PAIR, "left_anti")
         .groupBy("photo_id")
         .agg(F.min(F.struct("cost_per_byte", "disk_id")).alias("best"))

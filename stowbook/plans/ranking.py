@@ -1,4 +1,4 @@
-"""Top-k lists. Each input partition is cut to k rows per list before anything is shuffled."""
+"""Top-k lists that never bring a whole group into one task."""
 
 from __future__ import annotations
 
@@ -7,20 +7,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stowbook.plans.combine import spread
+from stowbook.plans.ordered import preceding
+
+# The greatest k for which Spark, by default, limits groups ahead of the shuffle.
+MAX_GROUP_LIMIT = 1000
+POSITIONS_PER_ROW = 10_000
+
 
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:
     """The first ``k`` rows of every group, numbered from 1 in ``pos``.
 
-    Spark plans this form as a partial group limit ahead of the shuffle, so a hot group sends
-    only ``k`` rows per input partition.
+    A hot group sends only ``k`` rows per input partition, or is sliced if ``k`` is very large.
     """
-    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("pos", position).where(F.col("pos") <= k)
+    if k > MAX_GROUP_LIMIT:
+        counted = preceding(rows, group, order, totals={"pos": F.lit(1)})
+        ranked = counted.withColumn("pos", F.col("pos") + 1)
+    else:
+        in_group = Window.partitionBy(*group).orderBy(*order)
+        ranked = rows.withColumn("pos", F.row_number().over(in_group))
+    return ranked.where(F.col("pos") <= k)
 
 
 def top(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows overall, numbered from 1 in ``pos``."""
     first = rows.orderBy(*order).limit(k)
     return first.withColumn("pos", F.row_number().over(Window.orderBy(*order)))
+
+
+def with_positions(rows: DataFrame, last: Column) -> DataFrame:
+    """Repeat each row for every ``pos`` from 1 to ``last``. Long runs are shared among tasks."""
+    firsts = F.sequence(F.lit(1), last, F.lit(POSITIONS_PER_ROW))
+    run = F.sequence("pos", F.least(F.col("pos") + POSITIONS_PER_ROW - 1, last))
+    return spread(rows.withColumn("pos", F.explode(firsts))).withColumn("pos", F.explode(run))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from itertools import groupby
 from operator import itemgetter
 from typing import Any
@@ -23,7 +23,7 @@ from stowbook.catalog import Catalog
 from stowbook.changes import Edit
 from stowbook.plans.combine import stack
 from stowbook.plans.scratch import side_by_side
-from stowbook.schema import SPECS
+from stowbook.schema import SPECS, TableSpec
 from stowbook.sources.files import Folder
 
 VERSIONS = "versions"
@@ -107,8 +107,7 @@ class TableStore:
             keep_others: Whether the tables and marks of the previous version carry over.
             partition_by: A column by which whole tables are laid out in subfolders.
         """
-        version = self.version + 1
-        subfolder = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
+        subfolder = f"v{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
         tables = dict(self._tables) if keep_others else {}
         writes: dict[str, DataFrame] = {}
         for name, change in changes.items():
@@ -124,10 +123,26 @@ class TableStore:
             writes[path].write.parquet(self.folder.path(path), partitionBy=partition_by)
 
         side_by_side(self.spark, write, writes)
-        marks = {**(self.marks if keep_others else {}), **(marks or {})}
+        self._publish(tables, {**(self.marks if keep_others else {}), **(marks or {})})
+
+    def adopt(self, specs: Iterable[TableSpec]) -> None:
+        """Publish the folder's plain tables as a version, without copying them.
+
+        The caller vouches that they obey their constraints, so readers stop checking the links.
+        """
+        adopted = {
+            spec.name: {
+                "schema": spec.schema.jsonValue(),
+                "parts": [{"kind": ADDED, "path": f"{spec.name}.parquet"}],
+            }
+            for spec in specs
+        }
+        self._publish(adopted | self._tables, self.marks)
+
+    def _publish(self, tables: dict[str, dict], marks: dict[str, Any]) -> None:
         listing = json.dumps({"marks": marks, "tables": tables}, indent=1)
-        self.folder.publish_text(_listing_name(version), listing)
-        self.version, self.marks, self._tables = version, marks, tables
+        self.folder.publish_text(_listing_name(self.version + 1), listing)
+        self.version, self.marks, self._tables = self.version + 1, marks, tables
 
     def _edited(self, name: str, entry: dict | None, edit: Edit) -> DataFrame:
         """The table after an edit. A plain link table loses its bad rows on the way."""

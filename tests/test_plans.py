@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stowbook.operators.admission import admit
-from stowbook.plans import graphs, overlap, sets
+from stowbook.plans import graphs, overlap, ranking, sets
 from stowbook.plans.claims import losing_turns
 from stowbook.plans.ordered import SLICE, preceding, slice_hot_keys
 from stowbook.plans.sizing import TASK_ROWS_SETTING
@@ -111,6 +111,19 @@ def test_counts_and_lowest_scores_under_every_bound(spark):
     )
 
 
+def test_a_very_long_top_list_of_a_hot_group(scaled_out):
+    rows = scaled_out.range(3000).withColumn("group", F.expr("if(id < 10, id, -1)"))
+    expected = [(n, n, 1) for n in range(10)] + [(3000 - pos, -1, pos) for pos in range(1, 1501)]
+    assert_same_rows(ranking.top_per_group(rows, ["group"], [F.desc("id")], 1500), expected)
+
+
+def test_positions_run_on_across_tasks(spark):
+    lasts = [1, ranking.POSITIONS_PER_ROW, 2 * ranking.POSITIONS_PER_ROW + 1]
+    rows = frame(spark, "last bigint", [(last,) for last in lasts])
+    expected = [(last, pos) for last in lasts for pos in range(1, last + 1)]
+    assert_same_rows(ranking.with_positions(rows, F.col("last")), expected)
+
+
 def test_tiles_give_each_pair_of_a_large_set_once(spark):
     size = 2 * sets.TILE_SIDE + 5
     pairs = sets.member_pairs(members_frame(spark, [range(size)])).select("member", "other_member")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stowbook.calls import WRITE_OPS
 from stowbook.changes import Edit
-from stowbook.jobs import history, writes
+from stowbook.jobs import history, lifecycle, writes
 from stowbook.jobs.workspace import RejectedBatchError
 from stowbook.schema import CATALOG_TABLES
 from stowbook.sources.store import MAX_REMOVALS, TableStore
@@ -51,7 +51,8 @@ def test_the_second_of_two_rival_writers_fails(spark, tmp_path):
 
 def test_jobs_chained_in_place(spark, awkward, tmp_path):
     model = Model(awkward)
-    folder = write_tables(tmp_path, **{name: model.table(name) for name in ALL_TABLES})
+    folder = str(tmp_path)
+    lifecycle.load_catalog(spark, awkward, folder)
     jobs = {
         "add_photo": writes.add_photos,
         "add_photo_to_disk": writes.add_photos_to_disks,
@@ -66,6 +67,18 @@ def test_jobs_chained_in_place(spark, awkward, tmp_path):
     model.assert_matches(TableStore(spark, folder), ALL_TABLES)
 
 
+def test_changing_a_plain_folder_in_place_sheds_its_bad_link_rows(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        disks=[(1, "", 1, 0, 1)],
+        rams=[(1, "", 8), (2, "", 8)],
+        ram_on_disk=[(1, 1), (1, 1), (9, 1), (None, 1)],
+        write_calls=[{"seq": 1, "op": "add_ram_to_disk", "ram_id": 2, "disk_id": 1}],
+    )
+    writes.add_rams_to_disks(spark, folder, output=folder)
+    assert_same_rows(TableStore(spark, folder).read("ram_on_disk"), [(1, 1), (2, 1)])
+
+
 def test_the_log_resumes_after_a_stop_and_ignores_a_repeated_batch(spark, awkward, tmp_path):
     early = [call for call in awkward_tables(seed=1)["write_calls"] if call["seq"] < 1000]
     early_log, output = write_tables(tmp_path / "early", write_calls=early), str(tmp_path / "out")

@@ -1,5 +1,7 @@
 """Streams survive a stop at the worst moment, and redeliveries in later batches."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -8,7 +10,14 @@ from pyspark.errors import StreamingQueryException
 from stowbook.definitions import sql_definitions
 from stowbook.sources.store import TableStore
 from stowbook.streaming import ingest, monitors
-from tests.helpers import assert_same_rows, read_table, rows_of, run_duckdb, write_file
+from tests.helpers import (
+    assert_same_rows,
+    read_table,
+    rows_of,
+    run_duckdb,
+    write_file,
+    write_tables,
+)
 
 
 def stop_at_next_commit(patch, folder, after_writing: bool) -> None:
@@ -60,6 +69,26 @@ def test_a_backfill_that_stopped_halfway_through_a_delivery_loses_nothing(spark,
     assert_same_rows(users, run_duckdb(awkward, sql_definitions()["stream_user_calls"])[1])
 
 
+def test_a_polling_stream_takes_deliveries_until_it_is_stopped(spark, tmp_path):
+    session, source = spark.newSession(), write_tables(tmp_path / "source")
+    inbox, output = tmp_path / "inbox", str(tmp_path / "out")
+    inbox.mkdir()
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(ingest.stream_user_calls, session, source, output, str(inbox), "1 second")
+        try:
+            for seq in (1, 2):
+                write_file(inbox / "_draft", "user_calls", [(seq, "add_user", seq, "made up")])
+                (inbox / "_draft").rename(inbox / f"{seq}.parquet")
+                deadline = time.monotonic() + 300
+                while TableStore(spark, output).marks.get("user_calls.last_seq") != seq:
+                    assert not job.done() and time.monotonic() < deadline
+                    time.sleep(0.2)
+        finally:
+            for query in session.streams.active:
+                query.stop()
+    assert_same_rows(job.result(), [(1, "made up", 1), (2, "made up", 2)])
+
+
 def test_a_late_request_withdraws_its_alert(spark, tmp_path):
     def deliver(number, *calls):
         write_file(tmp_path / "inbox" / f"{number}.parquet", "write_calls", calls)

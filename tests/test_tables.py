@@ -1,11 +1,12 @@
 """Named tables, exports, relational databases, ad-hoc SQL and the command line."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stowbook import cli
 from stowbook.jobs import exchange, lifecycle
 from stowbook.registry import JOBS
-from stowbook.schema import CATALOG_TABLES, PHOTO_ON_DISK, PHOTOS
+from stowbook.schema import APP_USERS, CATALOG_TABLES, PHOTO_ON_DISK, PHOTOS
 from stowbook.sources.database import Database, TableExistsError
 from stowbook.sources.jdbc import JdbcDatabase
 from stowbook.sources.store import TableStore
@@ -63,6 +64,20 @@ def test_rows_survive_a_database_and_a_read_in_ranges(spark, awkward):
         assert_same_rows(read_back, rows_of(rows))
 
 
+def test_a_table_that_a_repeated_task_doubled_is_written_anew(spark, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice_at_first(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        if (table, mode) == (APP_USERS.name, "errorifexists"):
+            write(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
+    database = JdbcDatabase.embedded(spark)
+    database.export_table(APP_USERS.name, frame(spark, APP_USERS.schema, [(1, "first")]))
+    assert rows_of(database.import_table(spark, APP_USERS)) == [(1, "first")]
+
+
 def test_a_failed_connection_fails_the_job(spark, awkward):
     with pytest.raises(Exception, match="No suitable"):
         exchange.database_round_trip(spark, awkward, url="jdbc:nowhere:catalog")
