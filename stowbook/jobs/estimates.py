@@ -37,6 +37,8 @@ def approx_similar_disks(
 
     Pairs with a similarity of ``sought`` are found; some from ``accepted`` up may come along.
     """
+    if not 0 < accepted <= sought <= 1:
+        raise ValueError("similarities lie between 0 and 1, and accepted is at most sought")
     return estimates.similar_disks(open_catalog(spark, source), sought, accepted)
 
 

@@ -23,6 +23,8 @@ UNSETTLED_SHARE = 0.005
 
 def cluster_disks(disks: DataFrame, n_tiers: int) -> DataFrame:
     """Every disk with its ``tier``, numbered by rising centre, and that tier's mean point."""
+    if n_tiers < 1:
+        raise ValueError(f"n_tiers must be at least 1, not {n_tiers}")
     disks = disks.select("disk_id", F.log("speed").alias("x"), F.log("cost_per_byte").alias("y"))
     points = materialize(disks.groupBy("x", "y").count())
     n_points, n_disks = points.agg(F.count("*"), F.sum("count")).first()

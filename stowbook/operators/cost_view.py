@@ -32,13 +32,12 @@ def opening_costs(catalog: Catalog) -> DataFrame:
 
 def newly_lost_copies(catalog: Catalog, log: DataFrame, lost_before: DataFrame) -> DataFrame:
     """The copies that calls of the log take away and that were not lost before, with their cost."""
-    rows = catalog.raw(PHOTO_ON_DISK)
+    rows = catalog.pairs(PHOTO_ON_DISK)
     for op, ids in LOSING_OPS.items():
         named = log.where(F.col("op") == op).select(*ids).distinct()
         rows = flag_matches(rows, spread(named), ids, op)
     return (
-        spread(rows.where(any_of(F.col(op) for op in LOSING_OPS)))
-        .dropDuplicates(list(PHOTO_ON_DISK.key))
+        rows.where(any_of(F.col(op) for op in LOSING_OPS))
         .join(lost_before, list(PHOTO_ON_DISK.key), "left_anti")
         .join(catalog.photos, "photo_id")
         .join(catalog.disks, "disk_id")

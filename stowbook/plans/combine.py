@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,13 @@ from pyspark.sql.types import StructType
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name; a missing column is null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    first, *others = tables
+    if not others:
+        return first
+    # Halving keeps the planning time of a union of very many tables low.
+    middle = len(others) // 2
+    left, right = stack([first, *others[:middle]]), stack(others[middle:])
+    return left.unionByName(right, allowMissingColumns=True)
 
 
 def spread(rows: DataFrame) -> DataFrame:

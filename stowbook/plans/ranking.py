@@ -22,6 +22,8 @@ def top_per_group(
 
     A hot group sends only ``k`` rows per input partition, or is sliced if ``k`` is very large.
     """
+    if k < 1:
+        raise ValueError(f"a list needs at least 1 place, not {k}")
     if k > MAX_GROUP_LIMIT:
         counted = preceding(rows, group, order, totals={"pos": F.lit(1)})
         ranked = counted.withColumn("pos", F.col("pos") + 1)

@@ -22,6 +22,8 @@ def beyond(rows: DataFrame, position: Column, start: int | None) -> DataFrame:
 
 def batch_ends(rows: DataFrame, position: Column, n_batches: int) -> list[int]:
     """Rising positions that cut the rows into about equal batches. The last is their greatest."""
+    if n_batches < 1:
+        raise ValueError(f"n_batches must be at least 1, not {n_batches}")
     shares = [index / n_batches for index in range(1, n_batches + 1)]
     quantiles, last = rows.agg(F.percentile_approx(position, shares), F.max(position)).first()
     return [] if last is None else sorted({min(end, last) for end in quantiles[:-1]} | {last})

@@ -9,6 +9,7 @@ or deleted, and one writer at a time is assumed.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterable, Mapping
 from itertools import groupby
@@ -27,6 +28,7 @@ from stowbook.schema import SPECS, TableSpec
 from stowbook.sources.files import Folder
 
 VERSIONS = "versions"
+COMMIT_FOLDER = re.compile(r"v(?P<version>\d+)-[0-9a-f]{8}")
 ADDED, REMOVED = "added", "removed"
 SUFFIXES = {ADDED: "parquet", REMOVED: "removed"}
 
@@ -139,6 +141,18 @@ class TableStore:
         }
         self._publish(adopted | self._tables, self.marks)
 
+    def outdated_folders(self) -> list[str]:
+        """The subfolders of earlier or failed commits that this version no longer reads."""
+        parts = [part for entry in self._tables.values() for part in entry["parts"]]
+        in_use = {part["path"].split("/")[0] for part in parts}
+        return [
+            self.folder.path(name)
+            for name in self.folder.names()
+            if (match := COMMIT_FOLDER.fullmatch(name))
+            and int(match["version"]) <= self.version
+            and name not in in_use
+        ]
+
     def _publish(self, tables: dict[str, dict], marks: dict[str, Any]) -> None:
         listing = json.dumps({"marks": marks, "tables": tables}, indent=1)
         self.folder.publish_text(_listing_name(self.version + 1), listing)

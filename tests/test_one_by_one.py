@@ -76,7 +76,7 @@ def test_statuses_tables_and_quarantine(run):
     assert_same_rows(rejected, [row for row in statuses if row[1] != "OK"])
 
 
-@pytest.mark.job("classify_outcomes", on=["sample"])
+@pytest.mark.job("classify_outcomes")
 def test_a_dry_run_names_the_violation_of_every_rejected_insert(run):
     model, counts = Model(run.source), Counter()
     causes = {"BAD_PARAMS": "CHECK", "NOT_EXISTS": "FOREIGN_KEY", "ALREADY_EXISTS": "UNIQUE"}

@@ -29,7 +29,7 @@ def test_edits_pile_up_and_are_compacted(spark, tmp_path):
     assert rows_of(TableStore(spark, tmp_path, version=1).read("pairs")) == [(0, 0)]
 
 
-def test_a_failed_commit_leaves_no_trace_and_can_be_repeated(spark, tmp_path):
+def test_a_failed_commit_stays_invisible_and_can_be_repeated(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     store.commit({"a": spark.range(1), "b": spark.range(1)})
     failing = spark.range(2).where(F.raise_error("stopped midway").isNull())
@@ -40,6 +40,9 @@ def test_a_failed_commit_leaves_no_trace_and_can_be_repeated(spark, tmp_path):
     assert (reopened.version, reopened.read("a").count()) == (1, 1)
     reopened.commit({"a": spark.range(2)})
     assert (reopened.read("a").count(), reopened.read("b").count()) == (2, 1)
+    (left_over,) = reopened.outdated_folders()
+    assert "/v000002-" in left_over
+    assert not any(left_over.rsplit("/")[-1] in path for path in reopened.read("a").inputFiles())
 
 
 def test_the_second_of_two_rival_writers_fails(spark, tmp_path):
