@@ -109,16 +109,17 @@ def refresh_description_costs(
     """Merge a batch of deletes and removals into the saved cost per description.
 
     The first run computes the table from the source. Later runs on the same output touch only
-    the descriptions that lose a copy. Lost copies are remembered, so a batch counts once.
+    the descriptions that lose a copy. Lost copies are remembered, so a batch counts once. They
+    are priced from the first run's version of the source, which may since have applied the batch.
     """
     workspace = Workspace(spark, source, output, requests)
-    catalog, log = workspace.catalog, workspace.requests(WRITE_CALLS)
-    store = workspace.resume(
-        {
-            DESCRIPTION_COSTS: cost_view.opening_costs(catalog),
-            LOST_COPIES: catalog.raw(PHOTO_ON_DISK).limit(0),
-        }
-    )
+    opening = {
+        DESCRIPTION_COSTS: cost_view.opening_costs(workspace.catalog),
+        LOST_COPIES: workspace.catalog.raw(PHOTO_ON_DISK).limit(0),
+    }
+    store = workspace.resume(opening, costed_version=workspace.source.version)
+    catalog = TableStore(spark, source, store.marks["costed_version"]).catalog
+    log = workspace.requests(WRITE_CALLS)
     lost = materialize(cost_view.newly_lost_copies(catalog, log, store.read(LOST_COPIES)))
     revised = cost_view.revised_costs(store.read(DESCRIPTION_COSTS), lost)
     store.commit(

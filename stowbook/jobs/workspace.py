@@ -87,11 +87,11 @@ class Workspace:
             tables = {name: after.table(SPECS[name]) for name in edits}
             self.output.commit(changes | tables, keep_others=False)
 
-    def resume(self, opening: Mapping[str, DataFrame]) -> TableStore:
+    def resume(self, opening: Mapping[str, DataFrame], **opening_marks: int) -> TableStore:
         """The output, where tables that no earlier run has left start with their opening rows."""
         missing = opening.keys() - set(self.output.table_names)
         if missing:
-            self.output.commit({name: opening[name] for name in missing})
+            self.output.commit({name: opening[name] for name in missing}, opening_marks)
         return self.output
 
     def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:

@@ -118,3 +118,14 @@ def test_a_second_upsert_changes_nothing(spark, run):
 def test_losses_merged_twice_count_once(spark, run):
     again = history.refresh_description_costs(spark, run.source, run.output.folder.location)
     assert_same_rows(again, run.rows)
+
+
+def test_losses_are_priced_even_if_the_catalog_has_already_applied_them(spark, tmp_path):
+    tables = {"photos": [(1, "Sea", 5)], "disks": [(1, "", 1, 0, 3)], "photo_on_disk": [(1, 1)]}
+    catalog = write_tables(tmp_path / "catalog", **tables)
+    batch = write_tables(tmp_path / "batch", write_calls=[(1, None, "delete_photo", 1)])
+    costs = str(tmp_path / "costs")
+    assert rows_of(history.refresh_description_costs(spark, catalog, costs)) == [("Sea", 15, 0, 15)]
+    writes.delete_photos(spark, catalog, output=catalog, requests=batch)
+    refreshed = history.refresh_description_costs(spark, catalog, costs, requests=batch)
+    assert rows_of(refreshed) == [("Sea", 15, 1, 0)]
