@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -55,3 +57,10 @@ def empty_table(spark: SparkSession, columns: str) -> DataFrame:
     """A table without rows, from a list of columns in SQL form."""
     nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(columns)]
     return spark.range(1).select(nulls).limit(0)
+
+
+def literal_table(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A table of the given rows. Spark knows its size, and broadcasts it only if it is small."""
+    schema = StructType.fromDDL(columns)
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 TASK_ROWS_SETTING = "spark.stowbook.taskRows"
@@ -31,3 +33,17 @@ def fits_one_task(rows: DataFrame) -> bool:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def in_portions(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """Regroup a task's batches into tables of ``n_rows`` rows; the last may be shorter."""
+    held, n_held = [], 0
+    for batch in batches:
+        while n_held + batch.num_rows >= n_rows:
+            n_taken = n_rows - n_held
+            yield pa.Table.from_batches([*held, batch.slice(0, n_taken)])
+            held, n_held, batch = [], 0, batch.slice(n_taken)
+        held.append(batch)
+        n_held += batch.num_rows
+    if n_held:
+        yield pa.Table.from_batches(held)
