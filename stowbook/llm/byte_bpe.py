@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import struct
 from collections.abc import Mapping
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -75,12 +75,13 @@ class Encoder:
         self._automaton.make_automaton()
         self._shorter = {token: self._longest_prefix(token) for token in self._ranks}
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._are_compatible = lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
-        self._memo = Memo(lambda pieces: list(map(self._encode_piece, pieces)))
+        self._are_compatible = lru_cache(REMEMBERED_PAIRS)(partial(_stay_apart, self._ranks))
+        self._memo = Memo()
 
     def encode(self, texts: pa.BinaryArray) -> pa.BinaryArray:
         pieces = split_at_token_breaks(texts)
-        return pieces.replaced_by(self._memo(pieces.distinct))
+        ids = self._memo.apply(lambda new: list(map(self._encode_piece, new)), pieces.distinct)
+        return pieces.replaced_by(ids)
 
     def _encode_piece(self, piece: bytes) -> bytes:
         ids = [
@@ -114,21 +115,6 @@ class Encoder:
         prefixes = (token[:length] for length in range(len(token) - 1, 0, -1))
         return next((prefix for prefix in prefixes if prefix in self._ranks), "")
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank first, ends in those two.
-
-        A word's first token has an empty one on its left, and must result from its own bytes.
-        """
-        parts = list(left + right)
-        while merges := [
-            (self._ranks[first + second], place)
-            for place, (first, second) in enumerate(pairwise(parts))
-            if first + second in self._ranks
-        ]:
-            _, place = min(merges)
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return parts == ([left, right] if left else [right])
-
 
 class Decoder:
     """A table of the bytes of every id. Its last entry serves all ids beyond the vocabulary."""
@@ -145,3 +131,19 @@ class Decoder:
         ids = np.minimum(data.view(ID_TYPE), len(self._tokens) - 1)
         decoded, token_offsets = layout_of(self._tokens.take(ids))
         return from_layout(decoded, token_offsets[offsets // ID_TYPE.itemsize])
+
+
+def _stay_apart(ranks: Mapping[str, int], left: str, right: str) -> bool:
+    """Whether merging the bytes of two tokens, lowest rank first, ends in those two.
+
+    A word's first token has an empty one on its left, and must result from its own bytes.
+    """
+    parts = list(left + right)
+    while merges := [
+        (ranks[first + second], place)
+        for place, (first, second) in enumerate(pairwise(parts))
+        if first + second in ranks
+    ]:
+        _, place = min(merges)
+        parts[place : place + 2] = [parts[place] + parts[place + 1]]
+    return parts == ([left, right] if left else [right])

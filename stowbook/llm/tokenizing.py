@@ -49,7 +49,7 @@ class DocumentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end = np.array([end_id], ID_TYPE).tobytes()
-        self._memo = Memo(self._encode_each)
+        self._memo = Memo()
         self.largest_id = max(end_id, *self._tokenizer.get_vocab().values())
 
         probe = [PROBE.encode()]
@@ -68,7 +68,7 @@ class DocumentEncoder:
 
     def _encode_by_piece(self, texts: pa.BinaryArray) -> pa.BinaryArray:
         pieces = split_at_token_breaks(texts)
-        return pieces.replaced_by(self._memo(pieces.distinct))
+        return pieces.replaced_by(self._memo.apply(self._encode_each, pieces.distinct))
 
     def _encode_each(self, texts: list[bytes]) -> list[bytes]:
         packed = []

@@ -168,7 +168,7 @@ class Gauge:
     def __init__(self, dictionaries: Dictionaries):
         self._toxic = _compressor(dictionaries.toxic)
         self._ordinary = _compressor(dictionaries.ordinary)
-        self._memo = Memo(self._thresholds_reached)
+        self._memo = Memo()
 
     def leans(self, windows: Sequence[bytes]) -> np.ndarray:
         """The difference of the two compressed lengths, as a share of the greater."""
@@ -177,7 +177,8 @@ class Gauge:
 
     def profile(self, texts: pa.BinaryArray) -> pa.StructArray:
         words, n_levels = split_words(texts, SEPARATORS), len(THRESHOLDS) + 1
-        levels = np.array(self._memo(words.distinct), np.int64)[words.index]
+        reached = self._memo.apply(self._thresholds_reached, words.distinct)
+        levels = np.array(reached, np.int64)[words.index]
         counts = np.bincount(words.text_numbers * n_levels + levels, None, len(texts) * n_levels)
         hits = words.counts[:, None] - counts.reshape(-1, n_levels).cumsum(axis=1)[:, :-1]
         starts = np.arange(0, hits.size + 1, len(THRESHOLDS), dtype=np.int32)
@@ -210,10 +211,10 @@ def _unlike_examples(texts: pa.BinaryArray, classes: np.ndarray) -> Iterator[tup
 
     Copies of one toxic text would otherwise make all of its rare words look toxic.
     """
-    seen, windows_of_all = (set(), set()), Memo(lambda words: list(map(windows_of, words)))
+    seen, memo = (set(), set()), Memo()
     for rows, chunk in chunks_of(texts):
         words = split_words(chunk, SEPARATORS)
-        windows = windows_of_all(words.distinct)
+        windows = memo.apply(lambda new: list(map(windows_of, new)), words.distinct)
         hashes = np.fromiter(map(zlib.crc32, words.distinct), np.uint32)
         for index, label in zip(np.split(words.index, words.starts[1:-1]), classes[rows]):
             triples = hashes[index[:-2]] + 3 * hashes[index[1:-1]] + 7 * hashes[index[2:]]

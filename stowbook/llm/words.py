@@ -72,16 +72,18 @@ class Words(NamedTuple):
 
 
 class Memo:
-    """Remembers what a function of many words gave for recent short ones."""
+    """Remembers what one function of many words gave for recent short ones.
 
-    def __init__(self, compute: Callable[[list[bytes]], Sequence[Any]]):
-        self._compute = compute
+    It does not hold on to the function, so it is freed at once with the object that owns both.
+    """
+
+    def __init__(self):
         self._known: dict[bytes, Any] = {}
 
-    def __call__(self, words: list[bytes]) -> list[Any]:
+    def apply(self, compute: Callable[[list[bytes]], Sequence], words: list[bytes]) -> list:
         results = list(map(self._known.get, words))
         new = [place for place, result in enumerate(results) if result is None]
-        for place, result in zip(new, self._compute([words[place] for place in new]), strict=True):
+        for place, result in zip(new, compute([words[place] for place in new]), strict=True):
             results[place] = result
         if len(self._known) + len(new) > MEMO_ENTRIES:
             # The words at hand include the frequent ones, so the memo starts again from them.

@@ -54,10 +54,14 @@ def test_words_are_the_runs_between_white_space(texts):
 
 def test_a_full_memo_starts_again_and_stays_right(monkeypatch):
     monkeypatch.setattr(words, "MEMO_ENTRIES", 4)
-    asked = []
-    memo = words.Memo(lambda new: [asked.append(word) or word.upper() for word in new])
+    memo, asked = words.Memo(), []
+
+    def in_capitals(new):
+        asked.extend(new)
+        return [word.upper() for word in new]
+
     for batch in (b"a b c", b"a d e", b"a d", b"b"):
-        assert memo(batch.split()) == batch.upper().split()
+        assert memo.apply(in_capitals, batch.split()) == batch.upper().split()
     assert asked == b"a b c d e b".split()
 
 
