@@ -1,4 +1,8 @@
-"""Jobs that propose where copies go and when disks go offline. They change nothing."""
+"""Jobs that propose where copies go and when disks go offline. They change nothing.
+
+Many plans are right. Which one comes out depends only on the data and on ``part_rows``, the rows
+that are planned together.
+"""
 
 from __future__ import annotations
 
@@ -6,43 +10,52 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stowbook.jobs.workspace import Workspace, open_catalog
 from stowbook.operators import conflicts, planning
+from stowbook.operators.planning import BIN_ROWS
+from stowbook.plans.graphs import BLOCK_ROWS
 
 
-def place_unplaced_photos(spark: SparkSession, source: str) -> DataFrame:
+def place_unplaced_photos(spark: SparkSession, source: str, part_rows: int = BIN_ROWS) -> DataFrame:
     """Plan a disk for every photo that is stored nowhere, preferring cheap disks.
 
     No disk is overfilled. A photo stays without a disk only if it fits none of the space left.
     """
-    return planning.place_unplaced(open_catalog(spark, source))
+    return planning.place_unplaced(open_catalog(spark, source), part_rows)
 
 
-def evacuate_disks(spark: SparkSession, source: str, requests: str | None = None) -> DataFrame:
+def evacuate_disks(
+    spark: SparkSession, source: str, requests: str | None = None, part_rows: int = BIN_ROWS
+) -> DataFrame:
     """Plan a new disk for each copy on the disks that ``delete_disk`` calls name.
 
     No disk is overfilled or gets a photo that it has. A copy stays without a new disk only if
     no staying disk could take it.
     """
     workspace = Workspace(spark, source, requests=requests)
-    return planning.evacuate(workspace.catalog, workspace.calls("delete_disk"))
+    return planning.evacuate(workspace.catalog, workspace.calls("delete_disk"), part_rows)
 
 
 def rebalance_disks(
-    spark: SparkSession, source: str, max_fill: float = 0.95, max_moved: float = 0.1
+    spark: SparkSession,
+    source: str,
+    max_fill: float = 0.95,
+    max_moved: float = 0.1,
+    part_rows: int = BIN_ROWS,
 ) -> DataFrame:
     """Plan moves that relieve full disks and lower the cost, keeping every photo's copies.
 
     One row per move, with its ``saved_cost`` and its ``reason``: relief for a disk filled beyond
-    ``max_fill``, or saving. The moves add up to at most ``max_moved`` of the stored data, and
-    can be carried out in any order.
+    ``max_fill``, which may cost more, or saving. The moves add up to at most ``max_moved`` of the
+    stored data, and can be carried out in any order.
     """
     if not (0 < max_fill <= 1 and 0 <= max_moved <= 1):
         raise ValueError("max_fill and max_moved are shares between 0 and 1")
-    return planning.rebalance(open_catalog(spark, source), max_fill, max_moved)
+    offers = planning.rebalance(open_catalog(spark, source), max_fill, max_moved, part_rows)
+    return offers.where("to_disk_id IS NOT NULL")
 
 
-def maintenance_rounds(spark: SparkSession, source: str) -> DataFrame:
+def maintenance_rounds(spark: SparkSession, source: str, part_rows: int = BLOCK_ROWS) -> DataFrame:
     """Schedule the disks so that no two copies of a photo are offline together.
 
     No disk could take an earlier ``round_no`` than the one it gets.
     """
-    return conflicts.maintenance_schedule(open_catalog(spark, source))
+    return conflicts.maintenance_schedule(open_catalog(spark, source), part_rows)

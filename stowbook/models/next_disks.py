@@ -1,8 +1,10 @@
 """Suggesting the disks to which a photo is likely to be copied next.
 
 The model is item-to-item: disks that share many photos are companions. A disk scores by its
-popularity plus its mean companionship with the photo's present disks. Photos with the same disks
-get the same suggestions, so each distinct disk set is scored once.
+popularity plus its strongest companionship with any of the photo's present disks. So the best ``k``
+disks for a photo on ``n`` disks are among the most popular ones and the first ``n + k`` companions
+of each, and no others need scoring. Photos with the same disks get the same suggestions, so each
+distinct disk set is scored once.
 """
 
 from __future__ import annotations
@@ -12,13 +14,12 @@ from pyspark.sql import functions as F
 
 from stowbook.catalog import Catalog
 from stowbook.plans.combine import join_summary, stack
+from stowbook.plans.ordered import preceding
 from stowbook.plans.ranking import top_per_group, with_positions
 from stowbook.plans.scratch import materialize, materialize_all
 from stowbook.plans.sets import label_equal_sets, members_of
 from stowbook.schema import PHOTO_ON_DISK
 
-# The size of the model: how many companions it remembers per disk.
-N_COMPANIONS = 6
 # Added to a disk's photo count, so that one shared photo is weak evidence.
 SMOOTHING = 5
 
@@ -38,20 +39,26 @@ def suggest(catalog: Catalog, k: int) -> tuple[DataFrame, DataFrame]:
     )
     sets = placed.where("photo_id = set_id")
     members = materialize(members_of(sets, copies, "photo_id", "disk_id").join(disks, "member"))
-    popular, companions = materialize_all(_popular(sets, members, disks, k), _companions(members))
-
-    votes = members.join(companions, "member").select(
-        "set_id", F.col("companion").alias("member"), F.expr("strength / set_size").alias("vote")
+    popularity = F.col("n_photos") / max(placed.count(), 1)
+    disks = disks.withColumn("popularity", popularity)
+    popular, companions = materialize_all(
+        _popular(sets, members, disks, k), _companions(members, disks)
     )
+
+    n_read = F.least(F.col("set_size") + k, "count")
+    asking = join_summary(members, companions.groupBy("member").count(), "member")
+    votes = with_positions(asking, n_read).join(companions, ["member", "pos"])
+    candidates = [
+        votes.select("set_id", F.col("companion").alias("member"), "score"),
+        popular.join(disks, "member").selectExpr("set_id", "member", "popularity AS score"),
+    ]
     scored = (
-        stack([votes, popular.select("set_id", "member", F.lit(0.0).alias("vote"))])
+        stack(candidates)
         .groupBy("set_id", "member")
-        .agg(F.sum("vote").alias("vote"))
+        .agg(F.max("score").alias("score"))
         .join(members, ["set_id", "member"], "left_anti")
-        .join(disks, "member")
     )
-    score = F.round(F.col("vote") + F.col("n_photos") / max(placed.count(), 1), 9)
-    likeliest = top_per_group(scored, ["set_id"], [score.desc(), "member"], k)
+    likeliest = top_per_group(scored, ["set_id"], [F.desc("score"), "member"], k)
 
     def per_photo(lists: DataFrame) -> DataFrame:
         lists = lists.select("set_id", "pos", F.col("member").alias("disk_id"))
@@ -73,8 +80,8 @@ def _popular(sets: DataFrame, members: DataFrame, disks: DataFrame, k: int) -> D
     return top_per_group(outside, ["set_id"], ["rank"], k)
 
 
-def _companions(members: DataFrame) -> DataFrame:
-    """Each disk's closest companions, with the share of its photos that ties it to them.
+def _companions(members: DataFrame, disks: DataFrame) -> DataFrame:
+    """Each disk's companions, ranked by their popularity plus the share of its photos tied to them.
 
     A photo ties its least crowded disk, which says the most about it, to each of its other
     disks. That takes one row per copy, where all pairs of its disks would take their square.
@@ -89,5 +96,10 @@ def _companions(members: DataFrame) -> DataFrame:
         .groupBy("member", "n_photos", "companion")
         .agg((F.sum("n_owners") / (F.col("n_photos") + SMOOTHING)).alias("strength"))
     )
-    closest = top_per_group(ties, ["member"], [F.desc("strength"), "companion"], N_COMPANIONS)
-    return closest.select("member", "companion", "strength")
+    rated = materialize(
+        ties.join(disks.selectExpr("member AS companion", "popularity"), "companion").selectExpr(
+            "member", "companion", "strength + popularity AS score", "-score AS weakness"
+        )
+    )
+    ranked = preceding(rated, ["member"], ["weakness", "companion"], {"n_better": F.lit(1)})
+    return ranked.selectExpr("member", "n_better + 1 AS pos", "companion", "score")

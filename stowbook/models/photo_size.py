@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,9 @@ from stowbook.plans.ordered import preceding
 from stowbook.plans.scratch import materialize
 from stowbook.plans.thresholds import MAX_WEIGHT
 
-VOCABULARY_SIZE = 1024
-MIN_WORD_USES = 3
+# Every word is hashed into one of this many features.
+WORD_BUCKETS = 1 << 16
+SOLVER_STEPS = 30
 # Both are in photos: how many it takes until a word, or a whole description, is half believed.
 WORD_PRIOR = 1.0
 DESCRIPTION_PRIOR = 10.0
@@ -95,28 +96,23 @@ def _medians(histogram: DataFrame) -> DataFrame:
 
 
 def _fit_words(medians: DataFrame) -> PipelineModel | None:
-    """Ridge regression on one row per description; None if no word is used often enough."""
+    """Ridge regression on one row per description; None if no description has a word."""
     examples = medians.select(
         _words().alias("words"),
         F.log1p("median_size").alias("label"),
         (_trust() * DESCRIPTION_PRIOR).alias("weight"),
     )
-    n_examples, total_weight = examples.agg(F.count("*"), F.sum("weight")).first()
-    if n_examples < MIN_WORD_USES:
-        return None
-    vectorizer = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=VOCABULARY_SIZE,
-        minDF=MIN_WORD_USES,
-        binary=True,
-    ).fit(examples)
-    if not vectorizer.vocabulary:
+    n_words, total_weight = examples.agg(F.sum(F.size("words")), F.sum("weight")).first()
+    if not n_words:
         return None
+    hashing = HashingTF(
+        inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True
+    )
     regression = LinearRegression(
         weightCol="weight",
         regParam=WORD_PRIOR / total_weight,
         standardization=False,
-        solver="normal",
+        solver="l-bfgs",
+        maxIter=SOLVER_STEPS,
     )
-    return PipelineModel([vectorizer, regression.fit(vectorizer.transform(examples))])
+    return PipelineModel([hashing, regression.fit(hashing.transform(examples))])

@@ -25,7 +25,7 @@ from stowbook.plans.combine import join_summary, named_by, stack
 from stowbook.plans.overlap import lowest_matches
 from stowbook.plans.ranking import top_per_group
 from stowbook.plans.scratch import materialize, side_by_side
-from stowbook.plans.sets import label_equal_sets, members_of
+from stowbook.plans.sets import label_equal_sets, members_of, with_set_sizes
 from stowbook.plans.sizing import shuffle_partitions
 from stowbook.schema import PHOTO_ON_DISK
 
@@ -47,7 +47,10 @@ def lowest_close_photos(catalog: Catalog, k: int, photo_ids: DataFrame | None =
     asking = catalog.photos.select("photo_id").join(placed, "photo_id", "left")
     if photo_ids is not None:
         asking = materialize(asking.join(photo_ids.distinct(), "photo_id", "left_semi"))
-        asking_members = named_by(members, asking, ["set_id"])
+        asking_members = materialize(named_by(members, asking, ["set_id"]))
+        # Only the asked photos' disks can be shared with them.
+        on_asked_disks = named_by(members.select("set_id", "member"), asking_members, ["member"])
+        members = materialize(with_set_sizes(on_asked_disks))
 
     # One more than asked for, since a photo is dropped from its own list.
     n_listed = k + 1
@@ -95,6 +98,8 @@ def _match_small_sets(asking: DataFrame, members: DataFrame, n_listed: int) -> D
     holders = lowest_matches(half_members, large, n_listed)
     in_large = holders.selectExpr("set_id.*", "other_id AS set_id")
     in_small = _parts(members, lambda size: range(1, len(PART) + 1))
+    if asking is not members:
+        in_small = join_summary(in_small, halves.select(PART).distinct(), PART, "left_semi")
     index = _lowest(stack([in_small, in_large]), PART, "set_id", n_listed)
     return _merge_lowest(join_summary(halves, index, PART), n_listed)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from stowbook.functions.measures import copy_cost, total
 from stowbook.operators.usage import fullest_disks
 from stowbook.plans import graphs
 from stowbook.plans.combine import join_summary, stack
+from stowbook.plans.components import components
+from stowbook.plans.distances import distances
 from stowbook.plans.overlap import proper_supersets
 from stowbook.plans.scratch import materialize, side_by_side
 from stowbook.plans.sets import (
@@ -160,7 +164,7 @@ def groups(catalog: Catalog) -> DataFrame:
     copies = catalog.with_saved_links(PHOTO_ON_DISK).table(PHOTO_ON_DISK)
     # A photo is counted at its lowest disk, and ties its other disks to that one.
     homes = materialize(copies.groupBy("photo_id").agg(F.min("disk_id").alias("home")))
-    labels = graphs.components(copies.join(homes, "photo_id").select("disk_id", "home"))
+    labels = components(copies.join(homes, "photo_id").select("disk_id", "home"))
     disks = materialize(
         catalog.disks.join(labels.toDF("disk_id", "component"), "disk_id", "left")
         .join(homes.groupBy(F.col("home").alias("disk_id")).count(), "disk_id", "left")
@@ -180,17 +184,17 @@ def hops_from_fullest(catalog: Catalog) -> DataFrame:
     """Every disk with the fewest conflicts between it and the disk that stores the most."""
     catalog = catalog.with_saved_links(PHOTO_ON_DISK)
     origin = fullest_disks(catalog, 1).select(F.col("disk_id").alias("member"))
-    reached = graphs.distances(shared_disk_sets(catalog), origin)
+    reached = distances(shared_disk_sets(catalog), origin)
     return catalog.disks.select("disk_id").join(reached.toDF("disk_id", "hops"), "disk_id", "left")
 
 
-def maintenance_schedule(catalog: Catalog) -> DataFrame:
+def maintenance_schedule(catalog: Catalog, block_rows: int = graphs.BLOCK_ROWS) -> DataFrame:
     """Every disk with its number of conflicts and a ``round_no`` that none of them shares."""
     members = shared_disk_sets(catalog.with_saved_links(PHOTO_ON_DISK))
     degrees, colours = side_by_side(
         members.sparkSession,
         lambda measure: materialize(measure(members)),
-        [graphs.neighbour_counts, graphs.greedy_colours],
+        [graphs.neighbour_counts, partial(graphs.greedy_colours, block_rows=block_rows)],
     )
     return (
         catalog.disks.select(F.col("disk_id").alias("member"))

@@ -72,26 +72,32 @@ def similar_disks(catalog: Catalog, sought: float, accepted: float) -> DataFrame
     """Pairs of disks with nearly the same photos, by Jaccard similarity.
 
     Two disks with a similarity of ``sought`` must meet among their rarest photos, so only those
-    are indexed, and a widely copied photo pairs no disks by itself. Candidates are compared by
-    sketch and reported from an estimate of ``accepted``, which leaves room for its error.
+    are indexed, and a widely copied photo pairs no disks by itself. Candidates whose sizes allow
+    that similarity are compared by sketch, and reported from an estimate of ``accepted``, which
+    leaves room for its error.
     """
     copies = catalog.with_saved_links(PHOTO_ON_DISK).table(PHOTO_ON_DISK)
     members = copies.select(F.col("disk_id").alias("set_id"), F.col("photo_id").alias("member"))
     contents = materialize(
         members.groupBy("set_id").agg(
+            F.count("*").alias("n_photos"),
             F.ceil(F.count("*") * Decimal(str(sought))).cast("bigint").alias("need"),
             F.theta_sketch_agg("member", CONTENT_SKETCH_BITS).alias("sketch"),
         )
     )
-    probes = mark_probes(members.join(contents.drop("sketch"), "set_id"), members).where("is_probe")
+    sizes, sketches = contents.drop("sketch"), contents.select("set_id", "sketch")
+    probes = mark_probes(members.join(sizes, "set_id"), members).where("is_probe")
     indexed = materialize(probes.select("member", "set_id").toDF("photo_id", "disk_id"))
 
     n_both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     n_either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b"))
     return (
         _disks_that_meet(indexed)
-        .join(contents.drop("need").toDF("disk_a", "sketch_a"), "disk_a")
-        .join(contents.drop("need").toDF("disk_b", "sketch_b"), "disk_b")
+        .join(sizes.toDF("disk_a", "n_a", "need_a"), "disk_a")
+        .join(sizes.toDF("disk_b", "n_b", "need_b"), "disk_b")
+        .where("n_a >= need_b AND n_b >= need_a")
+        .join(sketches.toDF("disk_a", "sketch_a"), "disk_a")
+        .join(sketches.toDF("disk_b", "sketch_b"), "disk_b")
         .withColumn("approx_similarity", F.least(n_both / n_either, F.lit(1.0)))
         .where(F.col("approx_similarity") >= accepted)
         .select("disk_a", "disk_b", "approx_similarity")

@@ -2,7 +2,8 @@
 
 Requests and disks are dealt by hash into bins of bounded size, and each bin is filled in one task:
 largest photo first, onto the cheapest disk that can take it. No two bins share any space, so the
-bins' plans add up to a valid one. What is left over is dealt again.
+bins' plans add up to a valid one. What is left over is dealt again, until no request that is left
+could be given a disk. So a cheap disk is preferred, but the cheapest of all is not promised.
 """
 
 from __future__ import annotations
@@ -21,29 +22,29 @@ from stowbook.operators.usage import photos_per_disk
 from stowbook.plans.combine import empty_table, flag_matches, join_summary, named_by, stack
 from stowbook.plans.ordered import preceding
 from stowbook.plans.scratch import materialize, materialize_all
-from stowbook.plans.sizing import task_rows
 from stowbook.plans.thresholds import MAX_WEIGHT, as_bound, count_within
 from stowbook.schema import PHOTO_ON_DISK
 
 # Filling a bin compares each request with each of its disks, so bins stay well below a task.
-MAX_BIN_ROWS = 30_000
+# Their size shapes the plan, so it is no memory setting.
+BIN_ROWS = 5_000
 
 REQUEST = ["photo_id", "from_disk_id"]
 PLAN_COLUMNS = "photo_id bigint, from_disk_id bigint, photo_size int, to_disk_id bigint"
 NO_ID = 0
 
 
-def place_unplaced(catalog: Catalog) -> DataFrame:
+def place_unplaced(catalog: Catalog, bin_rows: int = BIN_ROWS) -> DataFrame:
     """A disk for every photo without a copy; null only if it fits none of the space left."""
     placed = catalog.priced_links.select("photo_id").distinct()
     requests = catalog.photos.join(placed, "photo_id", "left_anti").select(
         "photo_id", F.lit(NO_ID).cast("bigint").alias("from_disk_id"), "photo_size"
     )
-    plan = assign_disks(requests, catalog.disks, catalog.raw(PHOTO_ON_DISK).limit(0))
+    plan = assign_disks(requests, catalog.disks, catalog.raw(PHOTO_ON_DISK).limit(0), bin_rows)
     return plan.select("photo_id", "photo_size", F.col("to_disk_id").alias("disk_id"))
 
 
-def evacuate(catalog: Catalog, leaving: DataFrame) -> DataFrame:
+def evacuate(catalog: Catalog, leaving: DataFrame, bin_rows: int = BIN_ROWS) -> DataFrame:
     """A staying disk for every copy on the ``leaving`` disks; null only if none can take it."""
     leaving = leaving.select("disk_id").distinct()
     disks = materialize(flag_matches(catalog.disks, leaving, ["disk_id"], "is_leaving"))
@@ -54,16 +55,21 @@ def evacuate(catalog: Catalog, leaving: DataFrame) -> DataFrame:
         .join(catalog.photos, "photo_id")
         .withColumnRenamed("disk_id", "from_disk_id")
     )
-    return assign_disks(requests, disks.where("NOT is_leaving"), rows)
+    return assign_disks(requests, disks.where("NOT is_leaving"), rows, bin_rows)
 
 
-def rebalance(catalog: Catalog, max_fill: float, max_moved: float) -> DataFrame:
-    """Moves that relieve full disks and lower the cost. No move makes a copy dearer.
+def rebalance(
+    catalog: Catalog, max_fill: float, max_moved: float, bin_rows: int = BIN_ROWS
+) -> DataFrame:
+    """Copies that are offered to relieve full disks or to lower the cost, with their new disks.
 
     The budget is ``max_moved``, a share of all stored data. A disk filled beyond ``max_fill``
     offers copies until it is back under the line, and the dearest disks offer theirs up to half
     the budget. If that is more than the budget, the largest offers are withdrawn.
-    An offer is taken if a disk that lacks the photo can hold it without passing ``max_fill``.
+
+    Relief comes first and may go to any disk, even a dearer one. Savings go to disks that are
+    cheaper than all that offer one. ``to_disk_id`` is null only if no such disk that lacks the
+    photo could still hold it without passing ``max_fill``.
     """
     catalog = catalog.with_saved_links(PHOTO_ON_DISK)
     limit = F.floor((F.col("stored_size") + F.col("free_space")) * max_fill)
@@ -71,26 +77,37 @@ def rebalance(catalog: Catalog, max_fill: float, max_moved: float) -> DataFrame:
     budget = int(disks.agg(total("stored_size")).first()[0] * max_moved)
     offers = _within_budget(materialize(_offers(catalog, disks, budget // 2)), budget)
     targets = disks.where("excess < 0").withColumn("free_space", -F.col("excess"))
-    moves, _ = _deal_and_fill(offers, _offered_space(targets), catalog.table(PHOTO_ON_DISK), seed=0)
+    held = catalog.table(PHOTO_ON_DISK)
+    relief = materialize(assign_disks(offers.where("reason = 'relief'"), targets, held, bin_rows))
+
+    arrivals = relief.withColumnRenamed("to_disk_id", "disk_id").dropna()
+    dear = offers.where("reason = 'saving'")
+    (price_line,) = dear.agg(F.min("old_price")).first()
+    cheap = _space_left(targets.where(F.col("cost_per_byte") < price_line), arrivals)
+    savings = assign_disks(dear, materialize(cheap), stack([held, arrivals]), bin_rows)
+
+    prices = disks.select(F.col("disk_id").alias("to_disk_id"), "cost_per_byte")
     saved_cost = F.col("photo_size").cast("bigint") * (F.col("old_price") - F.col("cost_per_byte"))
     return (
-        moves.join(offers.drop("photo_size"), REQUEST)
-        .join(disks.select(F.col("disk_id").alias("to_disk_id"), "cost_per_byte"), "to_disk_id")
+        stack([relief, savings])
+        .join(offers.drop("photo_size"), REQUEST)
+        .join(prices, "to_disk_id", "left")
         .select(*REQUEST, "to_disk_id", "photo_size", saved_cost.alias("saved_cost"), "reason")
     )
 
 
-def assign_disks(requests: DataFrame, disks: DataFrame, held: DataFrame) -> DataFrame:
+def assign_disks(
+    requests: DataFrame, disks: DataFrame, held: DataFrame, bin_rows: int
+) -> DataFrame:
     """Add ``to_disk_id`` to the requests, until no request without one could be given a disk.
 
     No disk is overfilled, and none gets a photo twice or one that it has ``held`` before.
     """
-    requests = materialize(requests.select(*REQUEST, "photo_size"))
-    pending = requests.withColumn("max_price", F.lit(MAX_WEIGHT))
+    pending = requests = materialize(requests.select(*REQUEST, "photo_size"))
     disks, held = _offered_space(disks), held.select("photo_id", "disk_id")
     plans = []
     for pass_no in count():
-        plan, is_final = _deal_and_fill(pending, disks, held, seed=pass_no)
+        plan, is_final = _deal_and_fill(pending, disks, held, bin_rows, seed=pass_no)
         plans.append(plan)
         if is_final:
             break
@@ -106,7 +123,7 @@ def assign_disks(requests: DataFrame, disks: DataFrame, held: DataFrame) -> Data
 
 
 def _offers(catalog: Catalog, disks: DataFrame, saving_budget: int) -> DataFrame:
-    """The copies that full or dear disks would give away, each with the price it may go for."""
+    """The copies that full or dear disks would give away, each with its present price."""
     by_price = disks.withColumn("cheapness", -F.col("cost_per_byte"))
     giving = (
         preceding(by_price, [], ["cheapness", "disk_id"], {"dearer_size": F.col("stored_size")})
@@ -127,7 +144,6 @@ def _offers(catalog: Catalog, disks: DataFrame, saving_budget: int) -> DataFrame
             F.col("disk_id").alias("from_disk_id"),
             "photo_size",
             F.col("cost_per_byte").alias("old_price"),
-            (F.col("cost_per_byte") - F.when(relieves, 0).otherwise(1)).alias("max_price"),
             F.when(relieves, "relief").otherwise("saving").alias("reason"),
         )
     )
@@ -149,7 +165,7 @@ def _space_left(disks: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 
 def _deal_and_fill(
-    requests: DataFrame, disks: DataFrame, held: DataFrame, seed: int
+    requests: DataFrame, disks: DataFrame, held: DataFrame, bin_rows: int, seed: int
 ) -> tuple[DataFrame, bool]:
     """One pass: the placements made, and whether every request has met every disk."""
     spark = requests.sparkSession
@@ -157,7 +173,7 @@ def _deal_and_fill(
     n_disks = disks.count() if n_requests else 0
     if not n_disks:
         return empty_table(spark, PLAN_COLUMNS), True
-    n_bins = math.ceil((n_requests + n_disks) / min(MAX_BIN_ROWS, task_rows(spark)))
+    n_bins = math.ceil((n_requests + n_disks) / bin_rows)
 
     # Where disks are too few to go around, a roomy one lends a part of its space to several bins.
     most_parts = math.ceil(n_bins / n_disks)
@@ -173,12 +189,7 @@ def _deal_and_fill(
             F.expr("free_space div n_parts").alias("free_space"),
         )
     )
-    dealt = requests.select(
-        F.pmod(F.xxhash64(F.lit(seed), *REQUEST), F.lit(n_bins)).alias("bin"),
-        *REQUEST,
-        "photo_size",
-        "max_price",
-    )
+    dealt = requests.withColumn("bin", F.pmod(F.xxhash64(F.lit(seed), *REQUEST), F.lit(n_bins)))
     held = join_summary(held, parts.select("disk_id", "bin"), "disk_id")
     barred = named_by(held, dealt, ["photo_id", "bin"]).distinct()
     shelf = materialize(stack([parts, barred]).fillna(NO_ID))
@@ -193,8 +204,7 @@ def _deal_and_fill(
 def _fill_bin(requests: pd.DataFrame, shelf: pd.DataFrame) -> pd.DataFrame:
     """``shelf`` has the bin's disks, and a row with a ``photo_id`` for each pair that is barred."""
     disks = shelf[shelf.photo_id == NO_ID].sort_values(["cost_per_byte", "disk_id"])
-    disk_ids, prices = disks.disk_id.tolist(), disks.cost_per_byte.to_numpy()
-    free = disks.free_space.to_numpy(copy=True)
+    disk_ids, free = disks.disk_id.tolist(), disks.free_space.to_numpy(copy=True)
     index_of = {disk_id: index for index, disk_id in enumerate(disk_ids)}
     holders = defaultdict(list)
     for photo_id, disk_id in zip(shelf.photo_id, shelf.disk_id):
@@ -204,7 +214,8 @@ def _fill_bin(requests: pd.DataFrame, shelf: pd.DataFrame) -> pd.DataFrame:
     for row in requests.sort_values(["photo_size", *REQUEST], ascending=False).itertuples():
         fits = free >= row.photo_size
         fits[holders[row.photo_id]] = False
-        if fits.any() and prices[best := fits.argmax()] <= row.max_price:
+        if fits.any():
+            best = fits.argmax()
             free[best] -= row.photo_size
             holders[row.photo_id].append(best)
             plan.append((row.photo_id, row.from_disk_id, row.photo_size, disk_ids[best]))

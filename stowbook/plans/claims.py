@@ -3,25 +3,24 @@
 A request wins if no earlier *winning* request holds any of its keys. A loser holds nothing, so
 one ranking pass is not enough: of (a, b), (b, c) and (c, d), the first and the third win.
 
-Only keys that several requests want take part. Those claims are cut into blocks of consecutive
-turns, and each block is swept in one task. A sweep settles a chain of any length inside its
-block; what hangs on an earlier block waits for the next pass.
+Only keys that several requests want take part. Those claims are sorted by turn, and each task
+sweeps its range with a memory of bounded size. A sweep settles a chain of any length that it can
+remember; what hangs on anything earlier waits for the next pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import groupby
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowbook.plans.combine import join_summary, stack
-from stowbook.plans.ordered import preceding
 from stowbook.plans.scratch import materialize
-from stowbook.plans.sizing import fits_one_task, task_rows
+from stowbook.plans.sizing import task_rows
 
 
 def losing_turns(claims: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -34,13 +33,14 @@ def losing_turns(claims: DataFrame, key: Sequence[str]) -> DataFrame:
     losers = []
     while True:
         contested = materialize(_contested(claims, key))
-        if fits_one_task(contested):
-            verdicts = _sweep_blocks(contested.withColumn("block", F.lit(0)), key)
-            return stack([*losers, verdicts.where(~F.col("has_won")).select("turn")])
-
-        winners = materialize(_sure_winners(contested, key))
-        taken = contested.join(winners, "turn", "left_semi")
-        others = contested.join(winners, "turn", "left_anti")
+        verdicts = materialize(_verdicts(contested, key))
+        losers.append(verdicts.where("NOT has_won").select("turn"))
+        undecided = verdicts.where("has_won IS NULL")
+        if undecided.isEmpty():
+            return stack(losers)
+
+        taken = contested.join(verdicts.where("has_won"), "turn", "left_semi")
+        others = contested.join(undecided, "turn", "left_semi")
         losers.append(materialize(others.join(taken, key, "left_semi").select("turn").distinct()))
         claims = others.join(losers[-1], "turn", "left_anti")
 
@@ -55,39 +55,36 @@ def _contested(claims: DataFrame, key: list[str]) -> DataFrame:
     return join_summary(claims.select("turn", *key), queues, key)
 
 
-def _sure_winners(contested: DataFrame, key: list[str]) -> DataFrame:
-    """Requests that are first on all their keys, or that win whatever earlier blocks decide."""
-    block_rows = task_rows(contested.sparkSession)
-    requests = materialize(
-        contested.groupBy("turn").agg(
-            F.count("*").alias("n_claims"),
-            F.bool_and(F.col("turn") == F.col("first_turn")).alias("is_first"),
-        )
-    )
-    # A request too large for one task always ends its block, so no sweep depends on it.
-    blocks = (
-        preceding(requests, [], ["turn"], totals={"n_earlier": F.col("n_claims")})
-        .where(F.col("n_claims") <= block_rows)
-        .select("turn", F.expr(f"n_earlier div {block_rows}").alias("block"))
-    )
-    swept = _sweep_blocks(contested.join(blocks, "turn"), key)
-    return stack([swept.where("has_won"), requests.where("is_first")]).select("turn")
-
-
-def _sweep_blocks(claims: DataFrame, key: list[str]) -> DataFrame:
-    def sweep(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.assign(slot=block.groupby(key).ngroup()).sort_values("turn")
-        in_doubt = set(block.slot[block.first_turn < block.turn.min()])
-        taken, verdicts = set(), []
-        for turn, wanted in groupby(zip(block.turn, block.slot), key=itemgetter(0)):
-            slots = [slot for _, slot in wanted]
-            if not taken.isdisjoint(slots):
-                verdicts.append((turn, False))
-            elif in_doubt.isdisjoint(slots):
-                verdicts.append((turn, True))
-                taken.update(slots)
-            else:
-                in_doubt.update(slots)
-        return pd.DataFrame(verdicts, columns=["turn", "has_won"])
-
-    return claims.groupBy("block").applyInPandas(sweep, "turn bigint, has_won boolean")
+def _verdicts(contested: DataFrame, key: list[str]) -> DataFrame:
+    """Whether each ``turn`` ``has_won``; null if that hangs on requests beyond its sweep."""
+    limit = task_rows(contested.sparkSession)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        claims = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        for verdicts in batched(_sweep(claims, limit), limit):
+            turns, have_won = zip(*verdicts)
+            yield pa.record_batch({"turn": turns, "has_won": pa.array(have_won, pa.bool_())})
+
+    in_turn = contested.repartitionByRange("turn").sortWithinPartitions("turn")
+    columns = "turn bigint, has_won boolean"
+    return in_turn.select("turn", "first_turn", *key).mapInArrow(judge, columns)
+
+
+def _sweep(claims: Iterable[tuple], limit: int) -> Iterator[tuple[int, bool | None]]:
+    """Once more than ``limit`` keys are remembered, the sweep starts afresh at the next turn."""
+    taken, in_doubt, start = set(), set(), None
+    for turn, wanted in groupby(claims, key=itemgetter(0)):
+        if start is None or len(taken) + len(in_doubt) > limit:
+            taken, in_doubt, start = set(), set(), turn
+        slots, is_beaten, is_open = [], False, False
+        for claim in wanted:
+            first_turn, slot = claim[1], claim[2:]
+            is_beaten |= slot in taken
+            is_open |= first_turn < start or slot in in_doubt
+            if len(slots) <= limit:
+                slots.append(slot)
+        if is_beaten:
+            yield turn, False
+        else:
+            (in_doubt if is_open else taken).update(slots)
+            yield turn, None if is_open else True

@@ -1,9 +1,7 @@
-"""Graph algorithms, mostly over cliques that are given as one row per ``set_id`` and ``member``.
+"""Neighbours and colouring over cliques that are given as one row per ``set_id`` and ``member``.
 
-Two members are neighbours if they share a set. The edges of a set are never listed to walk or
-colour the graph, so a set with very many members costs no more than its rows. Each algorithm
-shrinks the graph pass by pass and finishes in one task only when a count shows that what is left
-is small enough for one.
+Two members are neighbours if they share a set. The edges of a set are never listed to colour the
+graph, so a set with very many members costs no more than its rows.
 """
 
 from __future__ import annotations
@@ -14,64 +12,17 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowbook.plans.combine import empty_table, join_summary, named_by, stack
+from stowbook.plans.combine import empty_table, join_summary, stack
+from stowbook.plans.components import both_ways
 from stowbook.plans.ordered import preceding
 from stowbook.plans.scratch import materialize, materialize_all
 from stowbook.plans.sets import label_equal_sets, member_pairs, with_set_sizes
-from stowbook.plans.sizing import fits_one_task, task_rows
 
 # Sets up to this size have their pairs listed when neighbours are counted.
 MAX_PAIRED_SET = 64
 WORD_BITS = 63
-# A search that gets this deep sheds the parts of the graph that it can never reach.
-DEEP_SEARCH = 16
-
-
-def components(pairs: DataFrame) -> DataFrame:
-    """From two columns of linked nodes, each ``node`` with a label for its ``component``.
-
-    Each pass merges every node into its neighbour with the lowest hash. That removes a constant
-    share of the nodes, also on long chains (randomised contraction, Bögeholz et al., 2020).
-    """
-    edges = _edges(pairs.toDF("node", "other"))
-    merges = []
-    while not fits_one_task(edges):
-        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
-        for end in ("node", "other"):
-            renamed = merges[-1].toDF(end, "component")
-            edges = edges.join(renamed, end).withColumn(end, F.col("component")).drop("component")
-        edges = _edges(edges)
-
-    labels = edges.groupBy().applyInPandas(_label_components, "node bigint, component bigint")
-    for merge in reversed(merges):
-        labels = merge.join(labels.toDF("component", "later"), "component", "left").select(
-            "node", F.coalesce("later", "component").alias("component")
-        )
-    return labels
-
-
-def distances(members: DataFrame, origins: DataFrame) -> DataFrame:
-    """The fewest ``hops`` from any of the origins, for each ``member`` that can be reached.
-
-    This is a breadth-first search that drops each set from the graph once it has been crossed.
-    """
-    members = members.select("set_id", "member")
-    levels = [materialize(origins.select("member", F.lit(0).alias("hops")))]
-    while not levels[-1].isEmpty():
-        frontier = levels[-1]
-        if len(levels) == DEEP_SEARCH:
-            members = materialize(_connected_to(members, frontier))
-        if fits_one_task(members):
-            rest = members.join(frontier, "member", "left").fillna(-1, "hops").groupBy()
-            return stack([*levels, rest.applyInPandas(_search, "member bigint, hops int")])
-        crossed = materialize(members.join(frontier, "member").select("set_id").distinct())
-        reached = members.join(crossed, "set_id").select("member").distinct()
-        members, frontier = materialize_all(
-            members.join(crossed, "set_id", "left_anti"),
-            reached.join(frontier, "member", "left_anti").withColumn("hops", F.lit(len(levels))),
-        )
-        levels.append(frontier)
-    return stack(levels)
+# The rows that one task colours at a time. It shapes the result, so it is no memory setting.
+BLOCK_ROWS = 40_000
 
 
 def neighbour_counts(members: DataFrame) -> DataFrame:
@@ -112,7 +63,7 @@ def neighbour_counts(members: DataFrame) -> DataFrame:
     )
 
 
-def greedy_colours(members: DataFrame) -> DataFrame:
+def greedy_colours(members: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Give every member the lowest ``colour``, from 0, that no earlier neighbour has.
 
     Each pass deals the uncoloured members into ranked blocks, one per task. A member goes ahead
@@ -121,8 +72,8 @@ def greedy_colours(members: DataFrame) -> DataFrame:
     pending = members.select("set_id", "member")
     used = empty_table(members.sparkSession, "set_id bigint, word bigint, bits bigint")
     coloured = []
-    while not fits_one_task(pending):
-        active = _unopposed(pending, seed=len(coloured))
+    while True:
+        active = _unopposed(pending, block_rows, seed=len(coloured))
         coloured.append(materialize(_colour_blocks(active, used)))
         newly_used = pending.join(coloured[-1], "member").select(
             "set_id",
@@ -130,84 +81,22 @@ def greedy_colours(members: DataFrame) -> DataFrame:
             F.expr(f"shiftleft(1L, colour % {WORD_BITS})").alias("bits"),
         )
         pending = materialize(pending.join(coloured[-1], "member", "left_anti"))
+        if pending.isEmpty():
+            return stack(coloured)
         used = _merge_bits(stack([used, newly_used]), "set_id")
         used = materialize(used.join(pending.select("set_id").distinct(), "set_id", "left_semi"))
-    return stack([*coloured, _colour_blocks(pending.withColumn("block", F.lit(0)), used)])
-
-
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    first, second = pairs.columns
-    swapped = F.struct(F.col(second).alias(first), F.col(first).alias(second))
-    return pairs.select(F.inline(F.array(F.struct(first, second), swapped)))
 
 
 def _neighbours(members: DataFrame) -> DataFrame:
-    return _both_ways(member_pairs(members).select("member", "other_member").distinct())
-
-
-def _edges(pairs: DataFrame) -> DataFrame:
-    """Distinct undirected edges without loops, saved."""
-    ends = [F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")]
-    return materialize(pairs.where("node != other").select(ends).distinct())
-
-
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node with the node of lowest hash among itself and its neighbours."""
-    own_hash, other_hash = F.xxhash64(F.lit(seed), "node"), F.xxhash64(F.lit(seed), "other")
-    lowest = F.when(own_hash < other_hash, F.col("node")).otherwise(F.col("other"))
-    return (
-        _both_ways(edges)
-        .groupBy("node")
-        .agg(F.min_by("other", other_hash).alias("other"))
-        .select("node", lowest.alias("component"))
-    )
-
-
-def _connected_to(members: DataFrame, origins: DataFrame) -> DataFrame:
-    """The rows of the sets that some chain connects to one of the origins."""
-    hubs = members.groupBy("set_id").agg(F.min("member").alias("hub"))
-    labels = components(join_summary(members, hubs, "set_id").select("member", "hub"))
-    labels = materialize(labels.toDF("member", "component"))
-    connected = named_by(labels, labels.join(origins, "member"), ["component"])
-    return members.join(connected, "member", "left_semi")
-
-
-def _label_components(edges: pd.DataFrame) -> pd.DataFrame:
-    parent = {}
-
-    def root(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for node, other in zip(edges.node, edges.other):
-        lower, higher = sorted((root(node), root(other)))
-        parent[higher] = lower
-    return pd.DataFrame([(node, root(node)) for node in parent], columns=["node", "component"])
-
-
-def _search(rows: pd.DataFrame) -> pd.DataFrame:
-    """Go on from the members that have ``hops`` and return those reached from them."""
-    sets_of, members_in = defaultdict(list), defaultdict(list)
-    for set_id, member in zip(rows.set_id, rows.member):
-        sets_of[member].append(set_id)
-        members_in[set_id].append(member)
-    frontier, hops, found = set(rows.member[rows.hops >= 0]), int(rows.hops.max()), []
-    while frontier:
-        crossed = [members_in.pop(s, ()) for member in frontier for s in sets_of[member]]
-        frontier, hops = set().union(*crossed) - frontier, hops + 1
-        found += [(member, hops) for member in frontier]
-    return pd.DataFrame(found, columns=["member", "hops"])
+    return both_ways(member_pairs(members).select("member", "other_member").distinct())
 
 
-def _unopposed(pending: DataFrame, seed: int) -> DataFrame:
+def _unopposed(pending: DataFrame, limit: int, seed: int) -> DataFrame:
     """The rows, with their ``block``, of the members that may be coloured in this pass.
 
     Members are lined up by their largest set, so that a clique tends to share a block. A member
     with more rows than a block holds gets one of its own.
     """
-    limit = task_rows(pending.sparkSession)
     set_hash = F.xxhash64(F.lit(seed), "set_id")
     home = F.max_by(set_hash, F.struct("set_size", set_hash)).alias("home")
     homes = with_set_sizes(pending).groupBy("member").agg(F.count("*").alias("n_rows"), home)

@@ -62,7 +62,7 @@ def preceding(
     """
     totals, latest = dict(totals or {}), dict(latest or {})
     calm, sliced = slice_hot_keys(rows, key, order)
-    result = _look_back(calm, key, order, totals, latest)
+    result = look_back(calm, key, order, totals, latest)
     if sliced is None:
         return result
     return result.unionByName(_look_back_across_slices(sliced, key, order, totals, latest))
@@ -93,13 +93,14 @@ def _split_off_hot_keys(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame,
     return calm, hot, math.ceil((n_hot_rows or 0) / share)
 
 
-def _look_back(
+def look_back(
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
     totals: Mapping[str, Column],
     latest: Mapping[str, Column],
 ) -> DataFrame:
+    """``preceding`` as one plain window, for rows that are known to have no hot key."""
     earlier = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return rows.withColumns(
         {name: F.coalesce(F.sum(value).over(earlier), F.lit(0)) for name, value in totals.items()}
@@ -122,7 +123,7 @@ def _look_back_across_slices(
             for name, value in latest.items()
         ],
     )
-    carried = _look_back(
+    carried = look_back(
         summaries,
         key,
         [SLICE],
@@ -131,7 +132,7 @@ def _look_back_across_slices(
     ).select(_pack(slice_key).alias("carried_to"), F.struct(*totals, *latest).alias("carried"))
 
     return (
-        _look_back(sliced, slice_key, order, totals, latest)
+        look_back(sliced, slice_key, order, totals, latest)
         .join(materialize(carried), _pack(slice_key) == F.col("carried_to"))
         .withColumns(
             {name: F.col(name) + F.col("carried")[name] for name in totals}

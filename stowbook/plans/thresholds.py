@@ -70,11 +70,10 @@ def lowest_within(items: DataFrame, bounds: DataFrame, k: int) -> DataFrame:
     inherited = materialize(_lowest_so_far(sections, "section", "ORDER BY section, score", k))
 
     # An item matters only if it beats the last of what its section inherits from the lower ones.
-    # That table has one row per section at most, so most items are dropped where they are read.
-    hopefuls = items.join(F.broadcast(inherited), "section").where(
-        f"(score > lowest[{k - 1}]) IS NOT TRUE"
-    )
-    contenders = top_per_group(hopefuls.drop("lowest"), ["bound"], ["score"], k).drop("pos")
+    # That is one value per section, whatever k is, so most items are dropped where they are read.
+    bars = inherited.select("section", F.col("lowest")[k - 1].alias("bar"))
+    hopefuls = items.join(F.broadcast(bars), "section").where("(score > bar) IS NOT TRUE")
+    contenders = top_per_group(hopefuls.drop("bar"), ["bound"], ["score"], k).drop("pos")
 
     # Inherited scores have no weight, which puts them at the start of their section.
     points = stack([contenders, askers, inherited.select("section", _listed())])

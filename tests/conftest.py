@@ -27,6 +27,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Very many tiny queries: these trade peak speed for a quick start.
         "spark.driver.memory": "6g",
@@ -56,6 +57,8 @@ def any_spark(request) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
@@ -85,8 +88,9 @@ def start_run(spark, scaled_out, sample, awkward, tmp_path_factory):
     def execute(job: str, data_set: str) -> Run:
         session, source = setups[data_set]
         output = str(outputs / data_set / job)
-        writes = "output" in inspect.signature(JOBS[job]).parameters
-        result = JOBS[job](session, source, **({"output": output} if writes else {}))
+        options = {"output": output} | ({"part_rows": 30} if session is scaled_out else {})
+        taken = options.keys() & inspect.signature(JOBS[job]).parameters
+        result = JOBS[job](session, source, **{name: options[name] for name in taken})
         return Run(job, source, result.columns, result.collect(), TableStore(session, output))
 
     def start(job: str, data_set: str) -> Future:

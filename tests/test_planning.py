@@ -57,9 +57,11 @@ def test_moves_are_feasible_and_save_cost(run):
     for move in run.rows:
         assert move.photo_size == model.photos[move.photo_id]["photo_size"]
         saving = move.photo_size * (price[move.from_disk_id] - price[move.to_disk_id])
-        assert move.saved_cost == saving >= (move.reason == "saving")
+        assert move.saved_cost == saving
         if move.reason == "relief":
             assert stored[move.from_disk_id] > limit[move.from_disk_id]
+        else:
+            assert saving > 0
         received[move.to_disk_id] += move.photo_size
     assert all(stored[disk_id] + size <= limit[disk_id] for disk_id, size in received.items())
     spent = sum(move.photo_size for move in run.rows if move.reason == "saving")
@@ -68,6 +70,21 @@ def test_moves_are_feasible_and_save_cost(run):
     assert sum(move.saved_cost for move in run.rows) > 0
 
 
+def test_full_disks_are_relieved_onto_dearer_ones_until_no_offer_fits(spark):
+    copies = [(photo_id, photo_id % 20 + 1) for photo_id in range(1, 201)]
+    full_and_cheap = [(disk_id, "", 1, 0, 1) for disk_id in range(1, 21)]
+    catalog = catalog_of(
+        spark,
+        photos=[(photo_id, "", 10) for photo_id, _ in copies],
+        disks=[*full_and_cheap, (21, "", 1, 112, 5), (22, "", 1, 62, 7)],
+        photo_on_disk=copies,
+    )
+    offers = planning.rebalance(catalog, max_fill=0.9, max_moved=1, bin_rows=20).collect()
+    relief = [offer for offer in offers if offer.reason == "relief"]
+    assert sorted(offer.from_disk_id for offer in relief) == list(range(1, 21))
+    assert Counter(offer.to_disk_id for offer in relief) == {21: 10, 22: 5, None: 5}
+
+
 @pytest.mark.job("maintenance_rounds")
 def test_no_disk_shares_its_turn_with_a_conflict_or_could_go_earlier(run):
     rivals = defaultdict(set)
@@ -88,7 +105,8 @@ def test_one_roomy_disk_serves_many_bins_and_takes_each_photo_once(scaled_out):
         disks=[(disk_id, "", 1, 1000, 1) for disk_id in (1, 2, 3)],
         photo_on_disk=[(photo_id, disk_id) for photo_id in range(1, 101) for disk_id in (1, 2)],
     )
-    plan = planning.evacuate(catalog, frame(scaled_out, "disk_id bigint", [(1,), (2,)])).collect()
+    leaving = frame(scaled_out, "disk_id bigint", [(1,), (2,)])
+    plan = planning.evacuate(catalog, leaving, bin_rows=30).collect()
     assert sorted(row.photo_id for row in plan if row.to_disk_id == 3) == list(range(1, 101))
     assert sum(row.to_disk_id is None for row in plan) == 100
 

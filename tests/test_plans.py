@@ -1,4 +1,4 @@
-"""The shared DataFrame recipes against brute force, on both their small and their large paths."""
+"""The shared DataFrame recipes against brute force, with roomy tasks and with tiny ones."""
 
 import random
 from collections import defaultdict
@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stowbook.operators.admission import admit
-from stowbook.plans import graphs, overlap, ranking, sets
+from stowbook.plans import distances, graphs, overlap, ranking, sets
 from stowbook.plans.claims import losing_turns
+from stowbook.plans.components import components
 from stowbook.plans.ordered import SLICE, preceding, slice_hot_keys
 from stowbook.plans.sizing import TASK_ROWS_SETTING
 from stowbook.plans.thresholds import MAX_WEIGHT, count_within, lowest_within
@@ -160,18 +161,27 @@ def test_components_of_a_chain_a_star_and_a_clique(any_spark):
     star = [(200, leaf) for leaf in range(200, 260)]
     edges = chain + star + list(combinations(range(300, 306), 2))
     found = defaultdict(list)
-    for node, label in graphs.components(frame(any_spark, "a long, b long", edges)).collect():
+    for node, label in components(frame(any_spark, "a long, b long", edges)).collect():
         found[label].append(node)
     expected = [list(range(151)), list(range(200, 260)), list(range(300, 306))]
     assert sorted(map(sorted, found.values())) == expected
 
 
-def test_a_deep_search_sheds_what_it_cannot_reach(scaled_out, monkeypatch):
-    monkeypatch.setattr(graphs, "DEEP_SEARCH", 2)
-    groups = [[node, node + 1] for node in range(14)] + [range(100, 130)]
-    origin = frame(scaled_out, "member bigint", [(0,)])
-    reached = graphs.distances(members_frame(scaled_out, groups), origin)
-    assert_same_rows(reached, [(node, node) for node in range(15)])
+def test_a_long_chain_takes_far_fewer_passes_than_hops(scaled_out, monkeypatch):
+    with_shortcuts, passes = distances._with_shortcuts, []
+
+    def counted(*arguments):
+        for arcs in with_shortcuts(*arguments):
+            passes.append(arcs)
+            yield arcs
+
+    monkeypatch.setattr(distances, "_with_shortcuts", counted)
+    chain, clique = [[node, node + 1] for node in range(200)], range(200, 230)
+    out_of_reach = [range(300, 330), [400, 401], [401, 402], [402, 400]]
+    members = members_frame(scaled_out, [*chain, clique, *out_of_reach])
+    reached = distances.distances(members, frame(scaled_out, "member bigint", [(20,)]))
+    assert_same_rows(reached, [(node, abs(min(node, 201) - 20)) for node in range(230)])
+    assert len(passes) <= 16
 
 
 def test_neighbours_are_counted_exactly_across_large_sets(spark):
@@ -180,8 +190,9 @@ def test_neighbours_are_counted_exactly_across_large_sets(spark):
     assert_same_rows(graphs.neighbour_counts(members_frame(spark, groups)), expected)
 
 
-def test_colouring_a_clique_that_spans_blocks_and_a_hub(any_spark):
+@pytest.mark.parametrize("block_rows", [graphs.BLOCK_ROWS, 30])
+def test_colouring_a_clique_that_spans_blocks_and_a_hub(spark, block_rows):
     groups = [range(100), *[[0, leaf] for leaf in range(200, 240)], [99, 200, 201]]
-    colour = dict(graphs.greedy_colours(members_frame(any_spark, groups)).collect())
+    colour = dict(graphs.greedy_colours(members_frame(spark, groups), block_rows).collect())
     for member, others in neighbours_in(groups).items():
         assert colour[member] == min(set(range(200)) - {colour[other] for other in others})
