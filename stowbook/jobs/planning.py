@@ -39,17 +39,20 @@ def rebalance_disks(
     source: str,
     max_fill: float = 0.95,
     max_moved: float = 0.1,
+    max_extra_cost: int = 0,
     part_rows: int = BIN_ROWS,
 ) -> DataFrame:
     """Plan moves that relieve full disks and lower the cost, keeping every photo's copies.
 
     One row per move, with its ``saved_cost`` and its ``reason``: relief for a disk filled beyond
     ``max_fill``, which may cost more, or saving. The moves add up to at most ``max_moved`` of the
-    stored data, and can be carried out in any order.
+    stored data, and can be carried out in any order. Dearer relief is paid for out of the savings
+    and ``max_extra_cost``.
     """
     if not (0 < max_fill <= 1 and 0 <= max_moved <= 1):
         raise ValueError("max_fill and max_moved are shares between 0 and 1")
-    offers = planning.rebalance(open_catalog(spark, source), max_fill, max_moved, part_rows)
+    catalog = open_catalog(spark, source)
+    offers = planning.rebalance(catalog, max_fill, max_moved, max_extra_cost, part_rows)
     return offers.where("to_disk_id IS NOT NULL")
 
 

@@ -59,7 +59,11 @@ def evacuate(catalog: Catalog, leaving: DataFrame, bin_rows: int = BIN_ROWS) ->
 
 
 def rebalance(
-    catalog: Catalog, max_fill: float, max_moved: float, bin_rows: int = BIN_ROWS
+    catalog: Catalog,
+    max_fill: float,
+    max_moved: float,
+    max_extra_cost: int = 0,
+    bin_rows: int = BIN_ROWS,
 ) -> DataFrame:
     """Copies that are offered to relieve full disks or to lower the cost, with their new disks.
 
@@ -69,7 +73,8 @@ def rebalance(
 
     Relief comes first and may go to any disk, even a dearer one. Savings go to disks that are
     cheaper than all that offer one. ``to_disk_id`` is null only if no such disk that lacks the
-    photo could still hold it without passing ``max_fill``.
+    photo could still hold it without passing ``max_fill``. Last, dearer moves are withdrawn, the
+    dearest first, until the whole plan adds less than ``max_extra_cost`` to the storage cost.
     """
     catalog = catalog.with_saved_links(PHOTO_ON_DISK)
     limit = F.floor((F.col("stored_size") + F.col("free_space")) * max_fill)
@@ -88,12 +93,13 @@ def rebalance(
 
     prices = disks.select(F.col("disk_id").alias("to_disk_id"), "cost_per_byte")
     saved_cost = F.col("photo_size").cast("bigint") * (F.col("old_price") - F.col("cost_per_byte"))
-    return (
+    plan = (
         stack([relief, savings])
         .join(offers.drop("photo_size"), REQUEST)
         .join(prices, "to_disk_id", "left")
         .select(*REQUEST, "to_disk_id", "photo_size", saved_cost.alias("saved_cost"), "reason")
     )
+    return _affordable(materialize(plan), max_extra_cost)
 
 
 def assign_disks(
@@ -154,6 +160,15 @@ def _within_budget(offers: DataFrame, budget: int) -> DataFrame:
     return materialize(smallest_first.where(F.col("spent") + F.col("photo_size") <= budget))
 
 
+def _affordable(plan: DataFrame, max_extra_cost: int) -> DataFrame:
+    others = plan.where("saved_cost >= 0 OR to_disk_id IS NULL")
+    funds = others.agg(total("saved_cost")).first()[0] + max_extra_cost
+    dearer = plan.where("saved_cost < 0").withColumn("extra", -F.col("saved_cost"))
+    cheapest_first = preceding(dearer, [], ["extra", *REQUEST], {"paid": F.col("extra")})
+    paid_for = cheapest_first.where(F.col("paid") + F.col("extra") < funds)
+    return stack([others, paid_for.select(plan.columns)])
+
+
 def _offered_space(disks: DataFrame) -> DataFrame:
     return disks.select("disk_id", "cost_per_byte", F.col("free_space").cast("bigint"))
 

@@ -71,6 +71,7 @@ def test_moves_are_feasible_and_save_cost(run):
 
 
 def test_full_disks_are_relieved_onto_dearer_ones_until_no_offer_fits(spark):
+    # Nothing can be saved here, so the extra cost of relief has to be allowed.
     copies = [(photo_id, photo_id % 20 + 1) for photo_id in range(1, 201)]
     full_and_cheap = [(disk_id, "", 1, 0, 1) for disk_id in range(1, 21)]
     catalog = catalog_of(
@@ -79,7 +80,7 @@ def test_full_disks_are_relieved_onto_dearer_ones_until_no_offer_fits(spark):
         disks=[*full_and_cheap, (21, "", 1, 112, 5), (22, "", 1, 62, 7)],
         photo_on_disk=copies,
     )
-    offers = planning.rebalance(catalog, max_fill=0.9, max_moved=1, bin_rows=20).collect()
+    offers = planning.rebalance(catalog, 0.9, 1, max_extra_cost=1000, bin_rows=20).collect()
     relief = [offer for offer in offers if offer.reason == "relief"]
     assert sorted(offer.from_disk_id for offer in relief) == list(range(1, 21))
     assert Counter(offer.to_disk_id for offer in relief) == {21: 10, 22: 5, None: 5}
