@@ -34,8 +34,13 @@ ARGUMENTS = {
 
 def calls_of(log: DataFrame, *ops: str) -> DataFrame:
     """The calls with these operations: ``seq``, ``op`` and their arguments, each call once."""
+    return deliveries_of(log, *ops).dropDuplicates(["seq"])
+
+
+def deliveries_of(log: DataFrame, *ops: str) -> DataFrame:
+    """The same with every redelivery, which takes no shuffle and no state."""
     arguments = dict.fromkeys(name for op in ops for name in ARGUMENTS[op])
-    return log.where(F.col("op").isin(*ops)).select("seq", "op", *arguments).dropDuplicates(["seq"])
+    return log.where(F.col("op").isin(*ops)).select("seq", "op", *arguments)
 
 
 def questions_of(log: DataFrame, *ops: str) -> DataFrame:

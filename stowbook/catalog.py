@@ -128,6 +128,15 @@ class Catalog:
 
         return Catalog(read, self._clean)
 
+    def only(self, column: str, value: int | str | None) -> Catalog:
+        """The catalog in which tables with that column are scanned for one value; None for all."""
+
+        def read(name: str) -> DataFrame:
+            rows = self.raw(SPECS[name])
+            return rows.where(F.col(column) == value) if column in rows.columns else rows
+
+        return self if value is None else Catalog(read, self._clean)
+
     def with_saved_links(self, *specs: TableSpec) -> Catalog:
         """The same catalog with these link tables checked once and saved, for repeated use."""
         unchecked = [spec for spec in specs if spec.name not in self._clean]
@@ -154,6 +163,14 @@ def record_key(spec: TableSpec) -> list[Column]:
     return [F.lit(spec.entity).alias("entity"), F.col(spec.id_column).alias("record_id")]
 
 
+def in_one_table(tables: Mapping[TableSpec, DataFrame], *extra: str) -> DataFrame:
+    """Rows of all five tables with their ``table_name``; a column of another table is null."""
+    ids = [spec.id_column for spec in RECORD_TABLES]
+    columns = dict.fromkeys(ids + [name for spec in RECORD_TABLES for name in spec.columns])
+    named = [rows.withColumn("table_name", F.lit(spec.name)) for spec, rows in tables.items()]
+    return stack(named).select("table_name", *extra, *columns)
+
+
 def as_links(rows: DataFrame, spec: TableSpec, *extra: str) -> DataFrame:
     """Rows of a link table in the shape common to both."""
     return rows.select(

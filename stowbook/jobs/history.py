@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowbook.calls import PLACEMENT_OPS, WRITE_OPS, calls_of
-from stowbook.catalog import Catalog
+from stowbook.catalog import Catalog, in_one_table
 from stowbook.changes import Edit
 from stowbook.jobs.workspace import REJECTED_CALLS, Workspace
-from stowbook.operators import cost_view, placements, usage
+from stowbook.operators import cost_view, daily_usage, placements, usage
 from stowbook.operators.call_log import apply_calls
 from stowbook.plans.scratch import materialize
 from stowbook.schema import CATALOG_TABLES, PHOTO_ON_DISK, WRITE_CALLS
-from stowbook.sources.positions import LAST_SEQ, batch_ends, beyond, commit_new_calls
+from stowbook.sources.positions import LAST_SEQ, commit_new_calls, in_batches, take_in
 from stowbook.sources.store import TableStore
 
 DESCRIPTION_COSTS, LOST_COPIES = "description_costs", "lost_copies"
@@ -29,11 +31,42 @@ def apply_call_log(
     """Apply the whole mixed write log as one version, and give every call its status.
 
     Rejected calls go to ``rejected_calls``. With ``strict``, one rejected call fails the job and
-    nothing is written.
+    nothing is written. In place, only the calls that the catalog has not applied yet are applied
+    and returned, so a retry changes nothing; one that comes too late goes to ``late_calls``.
     """
     workspace = Workspace(spark, source, output, requests)
+    applied = workspace.output if workspace.is_in_place else None
+    intake = take_in(workspace.requests(WRITE_CALLS), applied)
+    change = apply_calls(workspace.catalog, calls_of(intake.new_calls, *WRITE_OPS))
+    if intake.appended or not workspace.is_in_place:
+        workspace.commit(change, REJECTED_CALLS, strict, intake)
+    return change.outcomes.select("seq", "op", "status")
+
+
+def preview_call_log(
+    spark: SparkSession, source: str, requests: str | None = None, ops: Sequence[str] | None = None
+) -> DataFrame:
+    """Dry run of the write log, or of some of its ``ops``: the rows it would remove and add.
+
+    A changed record gives two rows, and whatever ends as it began gives none. Nothing is saved.
+    """
+    workspace = Workspace(spark, source, requests=requests)
+    catalog, is_tried = workspace.catalog, F.col("op").isin(*(ops or WRITE_OPS))
+    edits = apply_calls(catalog, workspace.calls(*WRITE_OPS).where(is_tried)).edits
+    changes = {spec: edits[spec.name].difference(catalog.table(spec)) for spec in CATALOG_TABLES}
+    return in_one_table(changes, "change_kind")
+
+
+def explain_rejected_calls(
+    spark: SparkSession, source: str, requests: str | None = None
+) -> DataFrame:
+    """Dry run of the write log: each call that it rejects, with the constraint that it violates.
+
+    Lack of room breaks the check on free space. A delete that finds nothing violates nothing.
+    """
+    workspace = Workspace(spark, source, requests=requests)
     change = apply_calls(workspace.catalog, workspace.calls(*WRITE_OPS))
-    return workspace.commit(change, REJECTED_CALLS, strict).select("seq", "op", "status")
+    return change.rejected.select("seq", "op", "violation", "status")
 
 
 def classify_outcomes(spark: SparkSession, source: str, requests: str | None = None) -> DataFrame:
@@ -52,14 +85,13 @@ def commit_call_log(
     """Commit the write log in batches of rising ``seq``, and return the disks as they end up.
 
     The output starts as a copy of the catalog. Each batch becomes one version of all five
-    tables, which records its last ``seq``. A rerun on the same output goes on from there.
+    tables, which records its last ``seq``. A rerun on the same output goes on from there, and
+    puts a call from before that point that it has never seen in ``late_calls``.
     """
     workspace = Workspace(spark, source, output, requests)
     store = workspace.resume({spec.name: workspace.catalog.table(spec) for spec in CATALOG_TABLES})
-    seq = F.col("seq")
-    log = beyond(workspace.requests(WRITE_CALLS), seq, store.marks.get(LAST_SEQ))
-    for end in batch_ends(log, seq, n_batches):
-        commit_batch(store, log.where(seq <= end))
+    for batch in in_batches(workspace.requests(WRITE_CALLS), store.marks.get(LAST_SEQ), n_batches):
+        commit_batch(store, batch)
     return disk_states(store.catalog)
 
 
@@ -103,6 +135,15 @@ def placement_history(
     return workspace.publish("placement_history", placements.stays(catalog, change.outcomes))
 
 
+def daily_disk_usage(
+    spark: SparkSession, source: str, output: str | None = None, requests: str | None = None
+) -> DataFrame:
+    """Save and return every disk's contents, free space and cost at the close of each day."""
+    workspace = Workspace(spark, source, output, requests)
+    days = daily_usage.usage_by_day(workspace.catalog, workspace.requests(WRITE_CALLS))
+    return workspace.publish("daily_disk_usage", days)
+
+
 def refresh_description_costs(
     spark: SparkSession, source: str, output: str | None = None, requests: str | None = None
 ) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Jobs that create, load, clear and drop tables."""
+"""Jobs that create, load, back up, clear, drop and restore tables."""
 
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import replace
 from functools import partial
 
@@ -10,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowbook.calls import SINGLE_INSERT_OPS
-from stowbook.catalog import Catalog
+from stowbook.catalog import Catalog, in_one_table
+from stowbook.changes import Change
 from stowbook.functions.measures import total
 from stowbook.functions.status import is_ok
 from stowbook.jobs.workspace import Workspace, open_catalog
 from stowbook.operators import loading
 from stowbook.operators.records import insert_rows
 from stowbook.operators.users import apply_user_calls
-from stowbook.plans.combine import stack
+from stowbook.plans.combine import literal_table, stack
 from stowbook.plans.scratch import materialize, scratch_folder, side_by_side
 from stowbook.schema import (
     APP_USERS,
@@ -30,11 +32,14 @@ from stowbook.schema import (
     TableSpec,
 )
 from stowbook.sources.database import Database, temporary_database
+from stowbook.sources.files import Folder
+from stowbook.sources.positions import LAST_SEQ, SEEN_CALLS
 from stowbook.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
 TRACKED_USERS = replace(APP_USERS, columns={**APP_USERS.columns, "added_seq": BIGINT})
+TABLE_FACTS = "table_name string, is_present boolean, n_columns int, n_rows bigint"
 
 
 def load_catalog(
@@ -43,18 +48,21 @@ def load_catalog(
     """Create the five catalog tables in ``output``, load them, and count what was set aside.
 
     A row is invalid, an orphan link, a repeat, or loaded. Rows that are not loaded go to
-    ``rejected_<table>.parquet`` with their reason. An existing table is never replaced. The
-    loaded tables are known to SQL under the name ``database``. They also become version 1 of the
-    output, on which other jobs work without checking the links again.
+    ``rejected_<table>`` with their reason. An existing table is never replaced. The loaded tables
+    are one version of the output, on which other jobs work without checking the links again, and
+    are known to SQL under the name ``database``.
     """
     catalog = open_catalog(spark, source)
     target = Database(spark, output or scratch_folder(spark, "catalog"), database)
-    target.create_tables(CATALOG_TABLES)
-    load = partial(_load_table, catalog, target)
-    reports = side_by_side(spark, load, RECORD_TABLES) + side_by_side(spark, load, LINK_TABLES)
-    TableStore(spark, target.folder.location).adopt(CATALOG_TABLES)
+    tables = {}
+    for spec in CATALOG_TABLES:
+        rows, parents = catalog.raw(spec), {parent: tables[parent.name] for parent in spec.parents}
+        tables[spec.name], tables[_quarantine_of(spec)] = (
+            loading.sort_links(rows, spec, parents) if parents else loading.sort_records(rows, spec)
+        )
+    target.create_tables(CATALOG_TABLES, tables)
     log.info("loaded database %s in %s", target.name, target.folder.location)
-    return stack(reports)
+    return stack(_load_report(catalog, target.store, spec) for spec in CATALOG_TABLES)
 
 
 def build_catalog_from_calls(
@@ -63,26 +71,27 @@ def build_catalog_from_calls(
     """Create the three record tables in ``output`` and fill them from the insert calls alone.
 
     Returns every stored record with the ``seq`` of its call. Rejected calls go to
-    ``rejected_<table>.parquet`` with their status.
+    ``rejected_<table>`` with their status.
     """
     workspace = Workspace(spark, source)
     target = Database(spark, output or scratch_folder(spark, "catalog"), database)
     target.create_tables(RECORD_TABLES)
+    empty = target.store.catalog
 
-    def build(op: str) -> DataFrame:
-        spec = SINGLE_INSERT_OPS[op]
-        empty = Catalog.of(**{spec.name: target.scan(spec)})
-        change = insert_rows(empty, spec, workspace.calls(op))
-        target.insert(spec, change.edits[spec.name].added)
-        _quarantine(target, spec, change.rejected)
-        accepted = change.outcomes.where(is_ok()).select(spec.id_column, "seq")
-        return (
-            target.scan(spec)
-            .join(accepted, spec.id_column)
-            .withColumns({"entity": F.lit(spec.entity), "record_id": F.col(spec.id_column)})
-        )
+    def insert(op: str) -> Change:
+        return insert_rows(empty, SINGLE_INSERT_OPS[op], workspace.calls(op))
 
-    return stack(side_by_side(spark, build, SINGLE_INSERT_OPS)).select(
+    changes = dict(zip(SINGLE_INSERT_OPS.values(), side_by_side(spark, insert, SINGLE_INSERT_OPS)))
+    target.store.commit(
+        {spec.name: change.edits[spec.name] for spec, change in changes.items()}
+        | {_quarantine_of(spec): change.rejected for spec, change in changes.items()}
+    )
+    return stack(
+        target.scan(spec)
+        .join(change.outcomes.where(is_ok()).select(spec.id_column, "seq"), spec.id_column)
+        .withColumns({"entity": F.lit(spec.entity), "record_id": F.col(spec.id_column)})
+        for spec, change in changes.items()
+    ).select(
         "entity",
         "record_id",
         "seq",
@@ -98,28 +107,89 @@ def reset_catalog(spark: SparkSession, source: str, output: str | None = None) -
     """Rehearse a reset on tables of its own: create, fill, clear, refill and drop them.
 
     One row per stage and table tells whether it was present afterwards, with how many columns
-    and rows. The source is only read.
+    and rows. The source is only read; ``clear_catalog`` and ``drop_catalog`` reset a real one.
     """
     catalog = open_catalog(spark, source).with_saved_links(*LINK_TABLES)
     observations = []
     with temporary_database(spark, output or scratch_folder(spark, "output")) as tables:
-        fill = partial(side_by_side, spark, lambda spec: tables.insert(spec, catalog.table(spec)))
+        contents = {spec: catalog.table(spec) for spec in CATALOG_TABLES}
         stages = [
             ("created", tables.create_tables, CATALOG_TABLES),
-            ("filled", fill, CATALOG_TABLES),
+            ("filled", tables.insert, contents),
             ("cleared", tables.clear_tables, CATALOG_TABLES),
-            ("refilled", fill, CATALOG_TABLES),
+            ("refilled", tables.insert, contents),
             ("disks_dropped", tables.drop_tables, [DISKS]),
             ("all_dropped", tables.drop_tables, CATALOG_TABLES),
         ]
-        for stage, action, specs in stages:
-            action(specs)
+        for stage, action, argument in stages:
+            action(argument)
             seen = side_by_side(spark, partial(_observe, tables), CATALOG_TABLES)
             observations += [(stage, *facts) for facts in seen]
-    return spark.createDataFrame(
-        observations,
-        "stage string, table_name string, is_present boolean, n_columns int, n_rows bigint",
-    )
+    return literal_table(spark, f"stage string, {TABLE_FACTS}", observations)
+
+
+def back_up_catalog(spark: SparkSession, source: str, backup: str | None = None) -> DataFrame:
+    """Write the five tables to a new folder as plain Parquet, and tell where each one went.
+
+    By default the folder lies under ``backups`` in the catalog's own.
+    """
+    store = TableStore(spark, source)
+    catalog = store.catalog
+    folder = Folder(spark, backup or store.folder.path(f"backups/{uuid.uuid4().hex}"))
+
+    def save(spec: TableSpec) -> tuple[str, str]:
+        catalog.table(spec).write.parquet(folder.path(f"{spec.name}.parquet"))
+        return spec.name, folder.location
+
+    saved = side_by_side(spark, save, CATALOG_TABLES)
+    return literal_table(spark, "table_name string, backup string", saved)
+
+
+def clear_catalog(spark: SparkSession, source: str) -> DataFrame:
+    """Remove all rows of a catalog's five tables, for every job and for SQL."""
+    tables = Database(spark, source)
+    tables.clear_tables(CATALOG_TABLES)
+    return _describe(tables)
+
+
+def drop_catalog(spark: SparkSession, source: str) -> DataFrame:
+    """Drop a catalog's five tables, if they exist, and forget how far its write log was applied."""
+    tables = Database(spark, source)
+    tables.drop_tables(CATALOG_TABLES)
+    store = tables.store
+    if LAST_SEQ in store.marks:
+        store.drop([SEEN_CALLS], marks=[LAST_SEQ])
+    return _describe(tables)
+
+
+def restore_backup(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Create the five tables in ``output`` from the backup in ``source``, and return all rows."""
+    backup = Folder(spark, source)
+    # The files' own types are kept, since free space may have outgrown its declared one.
+    saved = {s.name: spark.read.parquet(backup.path(f"{s.name}.parquet")) for s in CATALOG_TABLES}
+    catalog = Catalog.of(**saved)
+    target = Database(spark, output or scratch_folder(spark, "catalog"))
+    target.create_tables(CATALOG_TABLES, {s.name: catalog.table(s) for s in CATALOG_TABLES})
+    return in_one_table({spec: target.scan(spec) for spec in CATALOG_TABLES})
+
+
+def restore_catalog(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Rehearse a recovery in ``output``: load, back up, clear, drop, and restore from the backup.
+
+    Returns every row of the restored catalog. A catalog that is there already is backed up and
+    restored as it is, so the job can be repeated. The source is only read.
+    """
+    output = output or scratch_folder(spark, "catalog")
+    if not any(TableStore(spark, output).has(spec.name) for spec in CATALOG_TABLES):
+        catalog = open_catalog(spark, source)
+        tables = {spec.name: catalog.table(spec) for spec in CATALOG_TABLES}
+        Database(spark, output).create_tables(CATALOG_TABLES, tables)
+    backup = back_up_catalog(spark, output).first().backup
+    log.info("backed up to %s", backup)
+    clear_catalog(spark, output)
+    drop_catalog(spark, output)
+    restored = restore_backup(spark, backup, output)
+    return restored.withColumn("free_space", F.col("free_space").try_cast("int"))
 
 
 def maintain_users(
@@ -131,19 +201,22 @@ def maintain_users(
     for a rollback change nothing. Rejected inserts stay behind in the output.
     """
     workspace = Workspace(spark, source, requests=requests)
-    stored = workspace.catalog.table(APP_USERS).withColumn("added_seq", F.lit(None))
+    stored = workspace.catalog.table(APP_USERS).withColumn("added_seq", F.expr("bigint(NULL)"))
     with temporary_database(spark, output or scratch_folder(spark, "output")) as tables:
-        tables.create_table(TRACKED_USERS)
-        tables.insert(TRACKED_USERS, stored)
-        users = tables.scan(TRACKED_USERS)
-        change = apply_user_calls(users, workspace.requests(USER_CALLS))
-        _quarantine(tables, TRACKED_USERS, change.rejected.where(F.isnotnull("violation")))
-        tables.replace_rows(TRACKED_USERS, change.edits[APP_USERS.name].apply_to(users))
-        final_users = materialize(tables.scan(TRACKED_USERS))
-        tables.drop_table(TRACKED_USERS)
+        tables.create_tables([TRACKED_USERS], {APP_USERS.name: stored})
+        change = apply_user_calls(tables.scan(APP_USERS), workspace.requests(USER_CALLS))
+        rejected_inserts = change.rejected.where(F.isnotnull("violation"))
+        tables.store.commit({**change.edits, _quarantine_of(APP_USERS): rejected_inserts})
+        final_users = materialize(tables.scan(APP_USERS))
+        tables.drop_table(APP_USERS)
     return final_users
 
 
+def _describe(tables: Database) -> DataFrame:
+    facts = [_observe(tables, spec) for spec in CATALOG_TABLES]
+    return literal_table(tables.spark, TABLE_FACTS, facts)
+
+
 def _observe(tables: Database, spec: TableSpec) -> tuple[str, bool, int | None, int | None]:
     if not tables.exists(spec):
         return spec.name, False, None, None
@@ -151,26 +224,16 @@ def _observe(tables: Database, spec: TableSpec) -> tuple[str, bool, int | None,
     return spec.name, True, len(rows.columns), rows.count()
 
 
-def _quarantine(database: Database, spec: TableSpec, rejected: DataFrame) -> DataFrame:
-    """Save rejected rows beside their table, and return them from there."""
-    path = database.folder.path(f"rejected_{spec.name}.parquet")
-    rejected.write.parquet(path)
-    return database.spark.read.schema(rejected.schema).parquet(path)
-
+def _quarantine_of(spec: TableSpec) -> str:
+    return f"rejected_{spec.name}"
 
-def _load_table(catalog: Catalog, target: Database, spec: TableSpec) -> DataFrame:
-    rows, parents = catalog.raw(spec), {parent: target.scan(parent) for parent in spec.parents}
-    kept, set_aside = (
-        loading.sort_links(rows, spec, parents) if parents else loading.sort_records(rows, spec)
-    )
-    target.insert(spec, kept)
-    rejected = _quarantine(target, spec, set_aside)
 
+def _load_report(catalog: Catalog, loaded: TableStore, spec: TableSpec) -> DataFrame:
     classes = ["read", loading.INVALID, loading.ORPHAN, loading.REPEATED, "loaded"]
     tallies = [
-        rows.select(F.lit("read").alias("reason"), F.lit(1).alias("n_rows")),
-        rejected.select("reason", "n_rows"),
-        target.scan(spec).select(F.lit("loaded").alias("reason"), F.lit(1).alias("n_rows")),
+        catalog.raw(spec).select(F.lit("read").alias("reason"), F.lit(1).alias("n_rows")),
+        loaded.read(_quarantine_of(spec)).select("reason", "n_rows"),
+        loaded.read(spec.name).select(F.lit("loaded").alias("reason"), F.lit(1).alias("n_rows")),
     ]
     return stack(tallies).agg(
         F.lit(spec.name).alias("table_name"),

@@ -1,12 +1,77 @@
-"""Jobs that answer a log of read calls. A redelivered call is answered once."""
+"""Jobs that answer questions: asked directly, or in a log, where a redelivery counts once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
 
-from stowbook.jobs.workspace import Workspace
-from stowbook.operators import questions, records
-from stowbook.schema import DISKS, PHOTOS, RAMS, TableSpec
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stowbook.jobs.workspace import Workspace, open_catalog
+from stowbook.operators import questions, records, single_keys
+from stowbook.plans.combine import literal_table
+from stowbook.plans.scratch import side_by_side
+from stowbook.schema import DISKS, PHOTOS, RAMS, RECORD_TABLES, TableSpec
+
+EXAMPLE_DESCRIPTION = "keeper's pick"
+
+# What ``ask_catalog`` returns: each answer with its type, and its value for an unknown key.
+ANSWERS = {
+    "photo_id": ("bigint", None),
+    "photo_description": ("string", None),
+    "photo_size": ("int", None),
+    "disk_id": ("bigint", None),
+    "disk_company": ("string", None),
+    "speed": ("int", None),
+    "free_space": ("bigint", None),
+    "cost_per_byte": ("int", None),
+    "ram_id": ("bigint", None),
+    "ram_company": ("string", None),
+    "ram_size": ("int", None),
+    "avg_size": ("double", 0.0),
+    "total_ram": ("bigint", 0),
+    "is_exclusive": ("boolean", False),
+    "fitting_ids": ("array<bigint>", []),
+    "fitting_ram_ids": ("array<bigint>", []),
+    "close_ids": ("array<bigint>", []),
+    "total_cost": ("bigint", 0),
+    "has_at_least": ("boolean", False),
+}
+
+
+def ask_catalog(
+    spark: SparkSession,
+    source: str,
+    photo_id: int | None = None,
+    disk_id: int | None = None,
+    ram_id: int | None = None,
+    description: str | None = None,
+    num: int = 3,
+) -> DataFrame:
+    """Answer, in one row, the questions about a photo, a disk, a module and a description.
+
+    Only the keys that are given are looked up. An unknown or missing key gives null fields, 0,
+    false and empty lists. Without any key, each table's lowest id and an example are asked for.
+    """
+    if num < 1:
+        raise ValueError(f"num must be at least 1, not {num}")
+    catalog, keys = open_catalog(spark, source), [photo_id, disk_id, ram_id, description]
+    if all(key is None for key in keys):
+        lowest = [catalog.raw(spec).agg(F.min(spec.id_column)).first()[0] for spec in RECORD_TABLES]
+        keys = [*lowest, EXAMPLE_DESCRIPTION]
+    askers = [
+        single_keys.about_photo,
+        single_keys.about_disk,
+        single_keys.about_ram,
+        partial(single_keys.about_description, num=num),
+    ]
+    asked = [partial(ask, catalog, key) for ask, key in zip(askers, keys) if key is not None]
+    answers = {name: unknown for name, (_, unknown) in ANSWERS.items()}
+    for found in side_by_side(spark, lambda ask: ask(), asked):
+        answers |= found
+    columns = ", ".join(f"{name} {kind}" for name, (kind, _) in ANSWERS.items())
+    row = literal_table(spark, columns, [[answers[name] for name in ANSWERS]])
+    return row.withColumn("free_space", F.col("free_space").try_cast("int"))
 
 
 def get_photos(spark: SparkSession, source: str, requests: str | None = None) -> DataFrame:
@@ -55,4 +120,5 @@ def answer_list_calls(
 
 def _look_up(workspace: Workspace, op: str, spec: TableSpec) -> DataFrame:
     keys = workspace.questions(op).select("call_id", spec.id_column)
-    return records.look_up(workspace.catalog.table(spec), spec, keys)
+    declared = [F.col(name).try_cast(kind).alias(name) for name, kind in spec.columns.items()]
+    return records.look_up(workspace.catalog.table(spec).select(declared), spec, keys)

@@ -1,4 +1,7 @@
-"""Reports over the stored catalog, each for all disks, photos or descriptions at once."""
+"""Reports over the stored catalog, each for all disks, photos or descriptions at once.
+
+Where a report takes a ``disk_id``, ``photo_id`` or ``description``, that narrows it to one key.
+"""
 
 from __future__ import annotations
 
@@ -7,34 +10,41 @@ from pyspark.sql import functions as F
 
 from stowbook.jobs.workspace import open_catalog
 from stowbook.operators import closeness, conflicts, fitting, usage
-from stowbook.plans.combine import flag_matches
+from stowbook.plans.combine import flag_matches, literal_table
 
 
-def average_photo_size(spark: SparkSession, source: str) -> DataFrame:
+def average_photo_size(spark: SparkSession, source: str, disk_id: int | None = None) -> DataFrame:
     """The mean size of the photos on each disk; 0 for an empty disk."""
-    return usage.photos_per_disk(open_catalog(spark, source)).select("disk_id", "avg_size")
+    catalog = open_catalog(spark, source).only("disk_id", disk_id)
+    return usage.photos_per_disk(catalog).select("disk_id", "avg_size")
 
 
-def total_ram(spark: SparkSession, source: str) -> DataFrame:
+def total_ram(spark: SparkSession, source: str, disk_id: int | None = None) -> DataFrame:
     """The RAM attached to each disk. A shared module counts in full for each of its disks."""
-    return usage.ram_per_disk(open_catalog(spark, source)).select("disk_id", "total_ram")
+    catalog = open_catalog(spark, source).only("disk_id", disk_id)
+    return usage.ram_per_disk(catalog).select("disk_id", "total_ram")
 
 
-def company_exclusive(spark: SparkSession, source: str) -> DataFrame:
+def company_exclusive(spark: SparkSession, source: str, disk_id: int | None = None) -> DataFrame:
     """Whether each disk has only RAM of its own maker; true for a disk without RAM."""
-    return usage.ram_per_disk(open_catalog(spark, source)).select("disk_id", "is_exclusive")
+    catalog = open_catalog(spark, source).only("disk_id", disk_id)
+    return usage.ram_per_disk(catalog).select("disk_id", "is_exclusive")
 
 
-def cost_for_description(spark: SparkSession, source: str) -> DataFrame:
+def cost_for_description(
+    spark: SparkSession, source: str, description: str | None = None
+) -> DataFrame:
     """What it costs to store all copies of the photos with each description."""
-    return usage.cost_per_description(open_catalog(spark, source))
+    return usage.cost_per_description(open_catalog(spark, source).only("description", description))
 
 
-def disk_with_at_least(spark: SparkSession, source: str, num: int = 3) -> DataFrame:
+def disk_with_at_least(
+    spark: SparkSession, source: str, num: int = 3, description: str | None = None
+) -> DataFrame:
     """For each description, whether a single disk holds at least ``num`` photos with it."""
     if num < 1:
         raise ValueError(f"num must be at least 1, not {num}")
-    peaks = usage.peak_per_description(open_catalog(spark, source))
+    peaks = usage.peak_per_description(open_catalog(spark, source).only("description", description))
     return peaks.withColumn("has_at_least", F.col("max_on_one_disk") >= num)
 
 
@@ -43,14 +53,18 @@ def disks_with_most_data(spark: SparkSession, source: str, k: int = 5) -> DataFr
     return usage.fullest_disks(open_catalog(spark, source), k)
 
 
-def photos_fitting_disk(spark: SparkSession, source: str, k: int = 5) -> DataFrame:
+def photos_fitting_disk(
+    spark: SparkSession, source: str, k: int = 5, disk_id: int | None = None
+) -> DataFrame:
     """For each disk, the ``k`` photos with the highest ids that would fit its free space."""
-    return fitting.photos_fitting(open_catalog(spark, source), k)
+    return fitting.photos_fitting(open_catalog(spark, source).only("disk_id", disk_id), k)
 
 
-def photos_fitting_disk_and_ram(spark: SparkSession, source: str, k: int = 5) -> DataFrame:
+def photos_fitting_disk_and_ram(
+    spark: SparkSession, source: str, k: int = 5, disk_id: int | None = None
+) -> DataFrame:
     """For each disk, the ``k`` lowest photo ids that would fit its free space and its RAM."""
-    return fitting.photos_fitting_with_ram(open_catalog(spark, source), k)
+    return fitting.photos_fitting_with_ram(open_catalog(spark, source).only("disk_id", disk_id), k)
 
 
 def most_available_disks(spark: SparkSession, source: str, k: int = 5) -> DataFrame:
@@ -63,9 +77,12 @@ def cheapest_disk_for_photo(spark: SparkSession, source: str) -> DataFrame:
     return fitting.cheapest_free_disks(open_catalog(spark, source))
 
 
-def close_photos(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
+def close_photos(
+    spark: SparkSession, source: str, k: int = 10, photo_id: int | None = None
+) -> DataFrame:
     """For each photo, the ``k`` lowest other photos that lie on at least half of its disks."""
-    return closeness.lowest_close_photos(open_catalog(spark, source), k)
+    asked = None if photo_id is None else literal_table(spark, "photo_id bigint", [[photo_id]])
+    return closeness.lowest_close_photos(open_catalog(spark, source), k, asked)
 
 
 def disk_report(spark: SparkSession, source: str) -> DataFrame:
@@ -108,7 +125,8 @@ def replication_profile(spark: SparkSession, source: str) -> DataFrame:
 
 def unused_records(spark: SparkSession, source: str) -> DataFrame:
     """Photos stored nowhere, RAM modules attached nowhere, and disks without a photo."""
-    return usage.unused(open_catalog(spark, source))
+    idle = usage.unused(open_catalog(spark, source))
+    return idle.withColumn("amount", F.col("amount").try_cast("int"))
 
 
 def conflicting_disks(spark: SparkSession, source: str) -> DataFrame:

@@ -13,6 +13,7 @@ from stowbook.catalog import Catalog
 from stowbook.changes import Change, Edit
 from stowbook.plans.scratch import scratch_folder
 from stowbook.schema import READ_CALLS, SPECS, WRITE_CALLS, TableSpec
+from stowbook.sources.positions import Intake
 from stowbook.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -65,38 +66,46 @@ class Workspace:
     def questions(self, *ops: str) -> DataFrame:
         return questions_of(self.requests(READ_CALLS), *ops)
 
-    def commit(self, change: Change, quarantine: str, strict: bool = False) -> DataFrame:
+    def commit(
+        self, change: Change, quarantine: str, strict: bool = False, intake: Intake | None = None
+    ) -> DataFrame:
         """Commit the edits with the rejected requests as one version, and return the outcomes.
 
         With ``strict``, a single rejected request fails the job before anything is written.
+        ``intake`` records how far a log has been applied.
         """
         if strict and not change.rejected.isEmpty():
             raise RejectedBatchError("the batch holds rejected requests; nothing was written")
-        self.commit_edits(change.edits, {quarantine: change.rejected})
+        appended, marks = (intake.appended, intake.marks) if intake else ({}, {})
+        self.commit_edits(change.edits, {quarantine: change.rejected, **appended}, marks)
         return change.outcomes
 
     def commit_edits(
-        self, edits: Mapping[str, Edit], appended: Mapping[str, DataFrame] | None = None
+        self,
+        edits: Mapping[str, Edit],
+        appended: Mapping[str, DataFrame] | None = None,
+        marks: Mapping[str, int] | None = None,
     ) -> None:
         """Commit edits of the source's tables, and rows for tables that only ever grow."""
         changes = {name: Edit(added=rows) for name, rows in (appended or {}).items()}
         if self.is_in_place:
-            self.output.commit(changes | dict(edits))
+            self.output.commit(changes | dict(edits), marks)
         else:
             after = self.catalog.after(edits)
             tables = {name: after.table(SPECS[name]) for name in edits}
-            self.output.commit(changes | tables, keep_others=False)
+            self.output.commit(changes | tables, marks, base=self.source)
 
     def resume(self, opening: Mapping[str, DataFrame], **opening_marks: int) -> TableStore:
         """The output, where tables that no earlier run has left start with their opening rows."""
         missing = opening.keys() - set(self.output.table_names)
         if missing:
-            self.output.commit({name: opening[name] for name in missing}, opening_marks)
+            base = None if self.output.version or self.is_in_place else self.source
+            self.output.commit({name: opening[name] for name in missing}, opening_marks, base=base)
         return self.output
 
-    def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Commit a result table in place of any earlier one with that name, and read it back."""
-        self.output.commit({name: rows}, partition_by=partition_by)
+        self.output.commit({name: rows})
         return self.output.read(name)
 
     def report(self, name: str, figures: DataFrame) -> None:

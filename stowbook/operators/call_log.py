@@ -14,6 +14,7 @@ after the other, each for all keys at once:
 from __future__ import annotations
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,15 +42,28 @@ NAMED_TABLES = (
 )
 
 
-def apply_calls(catalog: Catalog, calls: DataFrame) -> Change:
-    """Give each write call the status it would get if all ran one by one in ``seq`` order."""
+class Trace(NamedTuple):
+    """A solved log: its calls, the lives and stored links that it touches, and its link events."""
+
+    calls: DataFrame
+    lives: DataFrame
+    stored_links: DataFrame
+    admitted: DataFrame
+
+
+def trace_calls(catalog: Catalog, calls: DataFrame) -> Trace:
     calls = materialize(calls.withColumn("violation", _own_violation()))
     mentions = materialize(_mentions(catalog, calls))
     lives = materialize(_lives(mentions))
     stored_links = materialize(_touched_links(catalog, lives))
     requested = materialize(_link_calls(mentions, lives, stored_links))
     admitted = admit(stack([requested, _releases(requested, stored_links)]), DISK_LIFE, LIFE)
+    return Trace(calls, lives, stored_links, admitted)
+
 
+def apply_calls(catalog: Catalog, calls: DataFrame) -> Change:
+    """Give each write call the status it would get if all ran one by one in ``seq`` order."""
+    calls, lives, stored_links, admitted = trace_calls(catalog, calls)
     edits = {
         spec.name: Edit(_new_records(calls, lives, spec).drop("era"), _deleted_ids(lives, spec))
         for spec in (PHOTOS, RAMS)

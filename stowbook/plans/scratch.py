@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import TypeVar
 
@@ -19,6 +21,8 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
@@ -49,17 +53,31 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     ``spark``, by default the session of the rows.
     """
     spark = spark or rows.sparkSession
-    path = f"{_steps_folder(spark)}/{uuid.uuid4().hex}"
+    path = f"{_scope_folder.get() or _steps_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free at the end all that is materialized within, so a long-running job's scratch is flat."""
+    with Folder(spark, _steps_folder(spark)).made_for_now() as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run one Spark action per item at the same time, so that small ones fill idle cores."""
     with ThreadPoolExecutor() as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [run.result() for run in runs]
 
 

@@ -6,18 +6,26 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    # A cost beyond 64 bits must fail the job instead of wrapping around.
-    "spark.sql.ansi.enabled": "true",
-    # Joins on a hot id are split at run time, even where that costs another shuffle.
+# Joins on a hot id are split at run time, even where that costs another shuffle.
+SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams remember every call and pair that they have seen, which no heap would hold.
+}
+
+# Streams remember every call and pair that they have seen, which no heap would hold.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+SETTINGS = {
+    **SKEW_SETTINGS,
+    **STATE_SETTINGS,
+    # A cost beyond 64 bits must fail the job instead of wrapping around.
+    "spark.sql.ansi.enabled": "true",
     # Each batch or pass repeats some 250 generated classes; the default keeps only 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
@@ -34,3 +42,10 @@ def build_session(
     """Return a session with ``SETTINGS``; master, memory and folders come from the cluster."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+
+
+def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Give a session from elsewhere the settings that its owner has not set either way."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

@@ -1,16 +1,18 @@
-"""Named tables in Spark's SQL catalog: create, fill, read, clear and drop."""
+"""Creating, filling, clearing and dropping tables, alike for jobs and for SQL."""
 
 from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stowbook.schema import TableSpec
+from stowbook.changes import Edit
+from stowbook.schema import APP_USERS, CATALOG_TABLES, TableSpec
 from stowbook.sources.files import Folder
+from stowbook.sources.store import DATABASE, TableStore
 
 
 class TableExistsError(Exception):
@@ -18,108 +20,90 @@ class TableExistsError(Exception):
 
 
 class Database:
-    """External Parquet tables in one folder, known to SQL as ``<name>.<table>``.
+    """The tables of one folder, known to SQL as ``<name>.<table>``.
 
-    Clearing and dropping change only what a name refers to. Files are never deleted.
+    Every change is one version of the folder's ``TableStore``, and every version, whoever commits
+    it, renews the SQL names. Opening a folder again in a new session brings its names back. Files
+    are never deleted.
 
     Args:
-        location: The folder. A table's first files lie in ``<table>.parquet``, where jobs that
-            read the folder find them. Later contents get subfolders of their own.
-        name: The SQL name of the database; by default it is derived from the folder.
+        name: The SQL name of the database; by default its earlier one, or one made from the folder.
     """
 
     def __init__(self, spark: SparkSession, location: str, name: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, location)
-        digest = hashlib.sha256(self.folder.location.encode()).hexdigest()
-        self.name = name or f"stowbook_{digest[:12]}"
-        self._dropped: set[str] = set()
+        store, digest = self.store, hashlib.sha256(self.folder.location.encode()).hexdigest()
+        self.name = name or store.marks.get(DATABASE) or f"stowbook_{digest[:12]}"
         spark.sql(
-            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
-            {"name": self.name, "location": self.folder.path("_managed")},
+            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) COMMENT :digest LOCATION :location",
+            {"name": self.name, "digest": digest, "location": self.folder.path("_managed")},
         )
+        if spark.catalog.getDatabase(self.name).description != digest:
+            raise TableExistsError(f"the name {self.name} belongs to other tables")
+        stored = [spec for spec in (*CATALOG_TABLES, APP_USERS) if store.has(spec.name)]
+        store.declare(self.name, stored)
+
+    @property
+    def store(self) -> TableStore:
+        """The newest version of the folder."""
+        return TableStore(self.spark, self.folder.location)
 
     def table_name(self, spec: TableSpec) -> str:
         return f"{self.name}.{spec.name}"
 
     def exists(self, spec: TableSpec) -> bool:
-        return self.spark.catalog.tableExists(self.table_name(spec))
+        return self.store.has(spec.name)
 
-    def create_tables(self, specs: Iterable[TableSpec]) -> None:
-        """Create empty tables, parents first. If one of them exists, none is created."""
-        specs = sorted(specs, key=_depth)
-        for spec in specs:
-            self._refuse_existing(spec)
+    def create_tables(
+        self, specs: Iterable[TableSpec], rows: Mapping[str, DataFrame] | None = None
+    ) -> None:
+        """Create all of the tables or none. Each needs its parents, and none may exist.
+
+        They are empty unless ``rows`` has the checked rows of all, and of any further tables.
+        """
+        store, specs = self.store, list(specs)
         for spec in specs:
-            self.create_table(spec)
+            if store.has(spec.name):
+                raise TableExistsError(f"{spec.name} already exists in {self.folder.location}")
+            missing = [p.name for p in spec.parents if p not in specs and not store.has(p.name)]
+            if missing:
+                raise ValueError(f"{spec.name} needs its parent tables first: {', '.join(missing)}")
+        if rows is None:
+            store.clear(specs, {DATABASE: self.name})
+        else:
+            declared = {spec.name: rows[spec.name].select(*spec.columns) for spec in specs}
+            store.commit({**rows, **declared}, {DATABASE: self.name})
 
     def create_table(self, spec: TableSpec) -> None:
-        """Create an empty table and record its constraints as table properties."""
-        self._refuse_existing(spec)
-        missing = [parent.name for parent in spec.parents if not self.exists(parent)]
-        if missing:
-            raise ValueError(f"{spec.name} needs its parent tables first: {', '.join(missing)}")
-        self.spark.sql(
-            f"""
-            CREATE TABLE IDENTIFIER(:table) ({spec.schema.toDDL()}) USING parquet LOCATION :location
-            TBLPROPERTIES (
-                'primary_key' = :key, 'not_null' = :required, 'checks' = :checks,
-                'foreign_keys' = :parents
-            )
-            """,
-            {
-                "table": self.table_name(spec),
-                "location": self.folder.make(self._home(spec)),
-                "key": ", ".join(spec.key),
-                "required": ", ".join(spec.columns),
-                "checks": ", ".join(spec.checks.values()),
-                "parents": ", ".join(f"{p.name}({p.id_column})" for p in spec.parents),
-            },
-        )
+        self.create_tables([spec])
 
-    def insert(self, spec: TableSpec, rows: DataFrame) -> None:
+    def insert(self, rows: Mapping[TableSpec, DataFrame]) -> None:
         """Append rows that have been checked; Parquet itself enforces nothing."""
-        rows.select(*spec.columns).write.insertInto(self.table_name(spec))
-
-    def replace_rows(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Write the rows beside the table, then switch it over. They may be derived from it."""
-        location = self.folder.path(_new_subfolder(spec))
-        rows.select(*spec.columns).write.parquet(location)
-        self.spark.sql(
-            "ALTER TABLE IDENTIFIER(:table) SET LOCATION :location",
-            {"table": self.table_name(spec), "location": location},
-        )
+        edits = {spec.name: Edit(added=new.select(*spec.columns)) for spec, new in rows.items()}
+        self.store.commit(edits, {DATABASE: self.name})
 
     def scan(self, spec: TableSpec) -> DataFrame:
-        return self.spark.table(self.table_name(spec))
+        return self.store.read(spec.name)
 
     def clear_tables(self, specs: Iterable[TableSpec]) -> None:
-        """Remove all rows and keep the columns."""
-        for spec in specs:
-            self.replace_rows(spec, self.scan(spec).limit(0))
+        """Remove all rows of those tables that exist, and keep the columns."""
+        store = self.store
+        store.clear([spec for spec in specs if store.has(spec.name)], {DATABASE: self.name})
 
     def drop_table(self, spec: TableSpec) -> None:
-        """Drop a table if it exists. Tables that refer to it keep their rows."""
-        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", {"table": self.table_name(spec)})
-        self._dropped.add(spec.name)
+        self.drop_tables([spec])
 
     def drop_tables(self, specs: Iterable[TableSpec]) -> None:
-        """Drop the tables that exist, children first."""
-        for spec in sorted(specs, key=_depth, reverse=True):
-            self.drop_table(spec)
-
-    def _home(self, spec: TableSpec) -> str:
-        """Where a new table starts. The files of a dropped one are still in its old place."""
-        return _new_subfolder(spec) if spec.name in self._dropped else f"{spec.name}.parquet"
-
-    def _refuse_existing(self, spec: TableSpec) -> None:
-        if self.exists(spec) or self.folder.exists(self._home(spec)):
-            raise TableExistsError(f"{spec.name} already exists in {self.folder.location}")
+        """Drop the tables that exist. Tables that refer to them keep their rows."""
+        store, specs = self.store, list(specs)
+        store.drop(spec.name for spec in specs)
+        store.declare(self.name, specs)
 
 
 @contextmanager
 def temporary_database(spark: SparkSession, parent: str) -> Iterator[Database]:
-    """A database in a new subfolder of ``parent``, whose name and tables go afterwards.
+    """A database in a new subfolder of ``parent``, whose SQL names go afterwards.
 
     The tables' files stay, so DataFrames over them can still be read.
     """
@@ -128,11 +112,3 @@ def temporary_database(spark: SparkSession, parent: str) -> Iterator[Database]:
         yield database
     finally:
         spark.sql("DROP DATABASE IDENTIFIER(:name) CASCADE", {"name": database.name})
-
-
-def _new_subfolder(spec: TableSpec) -> str:
-    return f"{spec.name}-{uuid.uuid4().hex}.parquet"
-
-
-def _depth(spec: TableSpec) -> int:
-    return 1 + max(map(_depth, spec.parents), default=0)

@@ -6,6 +6,8 @@ They go through Hadoop, so they work on every file system that the session can r
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,7 +22,8 @@ class Folder:
         self.location = self._fs.makeQualified(given).toString().rstrip("/")
 
     def path(self, name: str) -> str:
-        return f"{self.location}/{name}"
+        """The full path of a name. A full path stays as it is."""
+        return name if ":/" in name else f"{self.location}/{name}"
 
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._locate(name))
@@ -37,6 +40,23 @@ class Folder:
         self._fs.deleteOnExit(self._locate(subfolder))
         return path
 
+    @contextmanager
+    def made_for_now(self) -> Iterator[str]:
+        """Create a subfolder with a random name, and remove it again afterwards."""
+        subfolder = uuid.uuid4().hex
+        path = self.make(subfolder)
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._locate(subfolder), True)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Rename a file or subfolder. A new name that is in use is an error."""
+        target = self._locate(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._locate(name), target):
+            raise FileExistsError(f"{self.path(new_name)} was written by someone else")
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names in a subfolder, without hidden ones; empty if it does not exist."""
         if not self.exists(subfolder):
@@ -54,15 +74,13 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Make a new small file appear whole or not at all. An existing file is an error."""
-        draft, target = self._locate(f".draft-{uuid.uuid4().hex}"), self._locate(name)
-        stream = self._fs.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._locate(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self._fs.mkdirs(target.getParent())
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{self.path(name)} was written by someone else")
+        self.rename(draft, name)
 
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowbook.changes import Edit
+from stowbook.plans.combine import stack
+from stowbook.plans.scratch import materialize, scratch_scope
 from stowbook.sources.store import TableStore
 
-LAST_SEQ = "last_seq"
+LAST_SEQ, SEEN_CALLS, LATE_CALLS = "last_seq", "seen_calls", "late_calls"
 
 EditsFor = Callable[[DataFrame], Mapping[str, DataFrame | Edit]]
 
@@ -29,15 +33,58 @@ def batch_ends(rows: DataFrame, position: Column, n_batches: int) -> list[int]:
     return [] if last is None else sorted({min(end, last) for end in quantiles[:-1]} | {last})
 
 
-def commit_new_calls(
-    store: TableStore, batch: DataFrame, edits_for: EditsFor, mark: str = LAST_SEQ
-) -> None:
-    """Commit the edits for the batch's new calls; a batch without any changes nothing.
+def in_batches(log: DataFrame, start: int | None, n_batches: int) -> list[DataFrame]:
+    """Cut the calls past ``start`` into batches of rising ``seq``. The first gets all others."""
+    seq = F.col("seq")
+    cuts = [] if n_batches == 1 else batch_ends(beyond(log, seq, start), seq, n_batches)[:-1]
+    return [
+        beyond(log if end is None else log.where(seq <= end), seq, begin)
+        for begin, end in pairwise([None, *cuts, None])
+    ]
+
+
+class Intake(NamedTuple):
+    """A batch's new calls, and the rows and marks to commit together with their effects."""
+
+    new_calls: DataFrame
+    appended: dict[str, DataFrame]
+    marks: dict[str, int]
+
 
-    Batches must come in rising ``seq``. A call at or below the committed position is taken for
-    a redelivery, however long ago it first came.
+def take_in(batch: DataFrame, store: TableStore | None, prefix: str = "") -> Intake:
+    """Sort a batch's calls by the position that the store has committed, if there is one.
+
+    A call at or below it can no longer be applied in order. If it was seen before it is a
+    redelivery, and otherwise it goes to ``late_calls``. ``prefix`` tells several logs apart.
     """
-    new_calls = beyond(batch, F.col("seq"), store.marks.get(mark))
-    (last_seq,) = new_calls.agg(F.max("seq")).first()
-    if last_seq is not None:
-        store.commit(edits_for(new_calls), {mark: last_seq})
+    seq, position = F.col("seq"), store.marks.get(prefix + LAST_SEQ) if store else None
+    first_seq, last_seq = batch.agg(F.min(seq), F.max(seq)).first()
+    intake, seen_now = Intake(beyond(batch, seq, position), {}, {}), []
+    if last_seq is None:
+        return intake
+    if position is None or last_seq > position:
+        intake.marks[prefix + LAST_SEQ] = last_seq
+        seen_now.append(intake.new_calls)
+    if position is not None and first_seq <= position:
+        late = batch.where(seq <= position)
+        if store.has(prefix + SEEN_CALLS):
+            seen = store.read(prefix + SEEN_CALLS).where(seq >= first_seq)
+            late = late.join(seen, "seq", "left_anti")
+        late = materialize(late.dropDuplicates(["seq"]))
+        if not late.isEmpty():
+            intake.appended[prefix + LATE_CALLS] = late
+            seen_now.append(late)
+    if seen_now:
+        intake.appended[prefix + SEEN_CALLS] = stack(seen_now).select("seq")
+    return intake
+
+
+def commit_new_calls(
+    store: TableStore, batch: DataFrame, edits_for: EditsFor, prefix: str = ""
+) -> None:
+    """Commit the edits for the batch's new calls. A batch of only redeliveries changes nothing."""
+    with scratch_scope(store.spark):
+        new_calls, appended, marks = take_in(batch, store, prefix)
+        if appended:
+            edits = {name: Edit(added=rows) for name, rows in appended.items()}
+            store.commit(edits | dict(edits_for(new_calls) if marks else {}), marks)

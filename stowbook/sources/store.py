@@ -3,7 +3,8 @@
 A plain folder holds one ``<name>.parquet`` per table. A commit writes its Parquet files to a new
 subfolder and then publishes one small JSON file that lists the files of every table. Readers
 start from the newest such list, so they never see a half-written version. Nothing is overwritten
-or deleted, and one writer at a time is assumed.
+or deleted: a cleared table is listed without files, and a dropped one as null. One writer at a time
+is assumed.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from itertools import groupby
 from operator import itemgetter
 from typing import Any
@@ -22,12 +23,16 @@ from pyspark.sql.types import StructType
 
 from stowbook.catalog import Catalog
 from stowbook.changes import Edit
-from stowbook.plans.combine import stack
+from stowbook.plans.combine import empty_table, stack
 from stowbook.plans.scratch import side_by_side
 from stowbook.schema import SPECS, TableSpec
+from stowbook.session import SKEW_SETTINGS, set_unless_chosen
+from stowbook.sources import names
 from stowbook.sources.files import Folder
 
 VERSIONS = "versions"
+# The mark that names the SQL database whose tables follow this store.
+DATABASE = "database"
 COMMIT_FOLDER = re.compile(r"v(?P<version>\d+)-[0-9a-f]{8}")
 ADDED, REMOVED = "added", "removed"
 SUFFIXES = {ADDED: "parquet", REMOVED: "removed"}
@@ -46,6 +51,7 @@ class TableStore:
     """
 
     def __init__(self, spark: SparkSession, location: str, version: int | None = None):
+        set_unless_chosen(spark, SKEW_SETTINGS)
         self.spark = spark
         self.folder = Folder(spark, location)
         if version is None:
@@ -54,32 +60,34 @@ class TableStore:
         listing = json.loads(self.folder.read_text(_listing_name(version))) if version else {}
         self.version = version
         self.marks: dict[str, Any] = listing.get("marks", {})
-        self._tables: dict[str, dict] = listing.get("tables", {})
+        self._tables: dict[str, dict | None] = listing.get("tables", {})
 
     @property
     def table_names(self) -> list[str]:
-        """The tables that commits have written."""
-        return sorted(self._tables)
+        """The tables that commits have written, and that thus obey their constraints."""
+        return sorted(name for name, entry in self._tables.items() if _is_written(entry))
 
     @property
     def catalog(self) -> Catalog:
         """The catalog as of this version; later commits do not show in it."""
         pinned = TableStore(self.spark, self.folder.location, self.version)
-        return Catalog(pinned.read, clean=self._tables)
+        return Catalog(pinned.read, clean=self.table_names)
 
     def has(self, name: str) -> bool:
-        return name in self._tables or self._is_plain(name)
+        return self._tables[name] is not None if name in self._tables else self._is_plain(name)
 
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema; nothing is inferred."""
-        if name not in self._tables:
-            if name not in SPECS:
-                raise LookupError(f"{self.folder.location} has no table named {name}")
+        if name in SPECS and name not in self._tables:
             plain = self.folder.path(f"{name}.parquet")
             return self.spark.read.schema(SPECS[name].schema).parquet(plain)
 
-        entry = self._tables[name]
+        entry = self._tables.get(name)
+        if entry is None:
+            raise LookupError(f"{self.folder.location} has no table named {name}")
         schema = StructType.fromJson(entry["schema"])
+        if not entry["parts"]:
+            return empty_table(self.spark, schema.toDDL())
         layers = {ADDED: [], REMOVED: []}
         for layer, (kind, parts) in enumerate(groupby(entry["parts"], key=itemgetter("kind"))):
             paths = [self.folder.path(part["path"]) for part in parts]
@@ -97,8 +105,7 @@ class TableStore:
         changes: Mapping[str, DataFrame | Edit],
         marks: Mapping[str, Any] | None = None,
         *,
-        keep_others: bool = True,
-        partition_by: str | None = None,
+        base: TableStore | None = None,
     ) -> None:
         """Publish the next version.
 
@@ -106,11 +113,11 @@ class TableStore:
             changes: By table name, either its whole new content or an edit. Of an edit only the
                 changed rows are written, so its cost follows the batch and not the table.
             marks: Values to record with this version.
-            keep_others: Whether the tables and marks of the previous version carry over.
-            partition_by: A column by which whole tables are laid out in subfolders.
+            base: Another store, whose declared tables this version refers to in place of the
+                tables and marks of the previous one. Their files are not copied.
         """
         subfolder = f"v{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
-        tables = dict(self._tables) if keep_others else {}
+        tables = base._references() if base else dict(self._tables)
         writes: dict[str, DataFrame] = {}
         for name, change in changes.items():
             entry = tables.get(name)
@@ -119,27 +126,38 @@ class TableStore:
                 entry, change = {"parts": []}, Edit(added=content)
             entry, files = _with_parts(entry, change, f"{subfolder}/{name}")
             tables[name] = {**entry, "schema": content.schema.jsonValue()}
-            writes |= files
+            # In key order, Parquet's statistics let a lookup skip most of each file.
+            key = SPECS[name].key if name in SPECS else ()
+            writes |= {p: r.sortWithinPartitions(*key) if key else r for p, r in files.items()}
 
         def write(path: str) -> None:
-            writes[path].write.parquet(self.folder.path(path), partitionBy=partition_by)
+            writes[path].write.parquet(self.folder.path(path))
 
         side_by_side(self.spark, write, writes)
-        self._publish(tables, {**(self.marks if keep_others else {}), **(marks or {})})
+        self._publish(tables, {**({} if base else self.marks), **(marks or {})})
 
-    def adopt(self, specs: Iterable[TableSpec]) -> None:
-        """Publish the folder's plain tables as a version, without copying them.
+    def clear(self, specs: Iterable[TableSpec], marks: Mapping[str, Any] | None = None) -> None:
+        """Publish a version in which these tables have their declared columns and no rows."""
+        cleared = {spec.name: {"schema": spec.schema.jsonValue(), "parts": []} for spec in specs}
+        self._publish(self._tables | cleared, {**self.marks, **(marks or {})})
 
-        The caller vouches that they obey their constraints, so readers stop checking the links.
-        """
-        adopted = {
-            spec.name: {
-                "schema": spec.schema.jsonValue(),
-                "parts": [{"kind": ADDED, "path": f"{spec.name}.parquet"}],
-            }
-            for spec in specs
-        }
-        self._publish(adopted | self._tables, self.marks)
+    def drop(self, table_names: Iterable[str], marks: Collection[str] = ()) -> None:
+        """Publish a version without these tables and marks."""
+        kept_marks = {name: value for name, value in self.marks.items() if name not in marks}
+        self._publish(self._tables | dict.fromkeys(table_names), kept_marks)
+
+    def declare(self, database: str, specs: Iterable[TableSpec]) -> None:
+        """Make the SQL names of these tables show this version; an absent table loses its name."""
+        entries = self._references()
+
+        def declare(spec: TableSpec) -> None:
+            if spec.name in entries:
+                parts = [(p["path"], p["kind"] == ADDED) for p in entries[spec.name]["parts"]]
+                names.declare(self.spark, database, spec, parts)
+            else:
+                names.forget(self.spark, database, spec)
+
+        side_by_side(self.spark, declare, specs)
 
     def outdated_folders(self) -> list[str]:
         """The subfolders of earlier or failed commits that this version no longer reads."""
@@ -153,16 +171,38 @@ class TableStore:
             and name not in in_use
         ]
 
-    def _publish(self, tables: dict[str, dict], marks: dict[str, Any]) -> None:
+    def _publish(self, tables: dict[str, dict | None], marks: dict[str, Any]) -> None:
         listing = json.dumps({"marks": marks, "tables": tables}, indent=1)
         self.folder.publish_text(_listing_name(self.version + 1), listing)
+        changed = [name for name, entry in tables.items() if entry != self._tables.get(name, {})]
         self.version, self.marks, self._tables = self.version + 1, marks, tables
+        if DATABASE in marks and self.spark.catalog.databaseExists(marks[DATABASE]):
+            self.declare(marks[DATABASE], [SPECS[name] for name in changed if name in SPECS])
+
+    def _references(self) -> dict[str, dict]:
+        """The entries of the declared tables, plain ones included, with full paths."""
+        present = self.folder.names()
+        entries = {
+            name: {
+                "schema": spec.schema.jsonValue(),
+                "parts": [{"kind": ADDED, "path": f"{name}.parquet"}],
+                "is_plain": True,
+            }
+            for name, spec in SPECS.items()
+            if f"{name}.parquet" in present
+        }
+        return {
+            name: entry
+            | {"parts": [p | {"path": self.folder.path(p["path"])} for p in entry["parts"]]}
+            for name, entry in (entries | self._tables).items()
+            if entry and name in SPECS
+        }
 
     def _edited(self, name: str, entry: dict | None, edit: Edit) -> DataFrame:
         """The table after an edit. A plain link table loses its bad rows on the way."""
-        if entry is not None:
+        if _is_written(entry):
             return edit.apply_to(self.read(name))
-        if self._is_plain(name):
+        if name in SPECS and self.has(name):
             return edit.apply_to(self.catalog.table(SPECS[name]))
         return edit.added
 
@@ -170,8 +210,12 @@ class TableStore:
         return name in SPECS and self.folder.exists(f"{name}.parquet")
 
 
+def _is_written(entry: dict | None) -> bool:
+    return entry is not None and not entry.get("is_plain")
+
+
 def _takes_more_parts(entry: dict | None) -> bool:
-    kinds = [part["kind"] for part in entry["parts"]] if entry else []
+    kinds = [part["kind"] for part in entry["parts"]] if _is_written(entry) else []
     return 0 < len(kinds) < MAX_PARTS and kinds.count(REMOVED) < MAX_REMOVALS
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from stowbook.catalog import Catalog
@@ -16,11 +17,21 @@ Values = Mapping[str, Any] | Sequence[Any]
 def query_catalog(
     spark: SparkSession, catalog: Catalog, specs: Iterable[TableSpec], query: str, values: Values
 ) -> DataFrame:
-    """Offer the tables as temporary views under their names, and run the query over them.
+    """Run a query that may use the tables under their names. No name outlives the call.
 
     Link tables show only their links. ``values`` fills ``:name`` markers if it is a mapping and
     ``?`` markers if it is a sequence. A value is bound as a literal and never read as SQL.
+
+    A command could change tables without regard to their constraints. So the text is put in
+    parentheses, where anything but a query is a syntax error before it runs.
     """
-    for spec in specs:
-        catalog.table(spec).createOrReplaceTempView(spec.name)
-    return spark.sql(query, dict(values) if isinstance(values, Mapping) else list(values))
+    tables = {spec.name: catalog.table(spec) for spec in specs}
+    statement = f"(\n{query.strip().removesuffix(';')}\n)"
+    if tables:
+        names = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in tables)
+        statement = f"WITH {names} " + statement.replace("{", "{{").replace("}", "}}")
+    bound = dict(values) if isinstance(values, Mapping) else list(values)
+    try:
+        return spark.sql(statement, bound, **tables)
+    except ParseException as error:
+        raise ValueError(f"only a well-formed query can be run: {error}") from None

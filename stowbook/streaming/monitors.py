@@ -1,11 +1,13 @@
 """Streams that watch the catalog. Rows may come in any order, and none is dropped as late.
 
 That rules out a watermark, so deduplication state grows with the stream. It is keyed by call or
-by pair, which spreads it evenly, and ``stowbook.session`` keeps it in RocksDB, off the heap.
+by pair, which spreads it evenly, and the feed keeps it in RocksDB, off the heap.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,11 +80,10 @@ def stream_call_counts(
 ) -> DataFrame:
     """Count write calls and their photo volume per hour and operation; late calls correct it."""
     workspace = Workspace(spark, source, output)
-    feed = Feed("call_counts", workspace, WRITE_CALLS, _empty(spark, "call_counts"), inbox, poll)
+    opening = _empty(spark, "call_counts")
+    feed = Feed("call_counts", workspace, WRITE_CALLS, opening, inbox, poll, _dated("photo_size"))
     counts = (
-        feed.rows.select("seq", "sent_at", "op", "photo_size")
-        .where(F.isnotnull("sent_at"))
-        .dropDuplicates(["seq"])
+        feed.rows.dropDuplicates(["seq"])
         .groupBy(F.window("sent_at", "1 hour"), "op")
         .agg(
             F.count("*").alias("n_calls"),
@@ -108,9 +109,8 @@ def stream_unplaced_alerts(
     """
     workspace = Workspace(spark, source, output)
     opening = _empty(spark, "alerts", "unanswered", "request_days", "clock")
-    feed = Feed("unplaced_alerts", workspace, WRITE_CALLS, opening, inbox, poll)
-    calls = feed.rows.select("seq", "op", "photo_id", "sent_at").where(F.isnotnull("sent_at"))
-    feed.run(calls, lambda batch: _revise_alerts(feed.store, batch))
+    feed = Feed("unplaced_alerts", workspace, WRITE_CALLS, opening, inbox, poll, _dated("photo_id"))
+    feed.run(feed.rows, lambda batch: _revise_alerts(feed.store, batch))
     return feed.store.read("alerts")
 
 
@@ -118,6 +118,11 @@ def _empty(spark: SparkSession, *names: str) -> dict[str, DataFrame]:
     return {name: empty_table(spark, COLUMNS[name]) for name in names}
 
 
+def _dated(argument: str) -> Callable[[DataFrame], DataFrame]:
+    """Narrows a log to the calls that have a time, with one of their arguments."""
+    return lambda log: log.where(F.isnotnull("sent_at")).select("seq", "sent_at", "op", argument)
+
+
 def _new_pairs(link_rows: DataFrame) -> DataFrame:
     """Each pair when it first arrives. Joins follow per batch, where a hot id can be split."""
     return link_rows.dropna().dropDuplicates(list(PHOTO_ON_DISK.key))

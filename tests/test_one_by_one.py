@@ -70,25 +70,104 @@ def test_statuses_tables_and_quarantine(run):
     ops, written = WRITERS[run.job]
     model, statuses = replay(run.source, ops)
     assert_same_rows([(row.seq, row.status) for row in run.rows], statuses)
-    assert run.output.table_names == sorted([*written, "rejected_calls"])
+    position = ["seen_calls"] if run.job == "apply_call_log" else []
+    assert run.output.table_names == sorted([*written, "rejected_calls", *position])
+    assert all(run.output.has(name) for name in ALL_TABLES)
     model.assert_matches(run.output, written)
     rejected = run.output.read("rejected_calls").select("seq", "status")
     assert_same_rows(rejected, [row for row in statuses if row[1] != "OK"])
 
 
-@pytest.mark.job("classify_outcomes")
-def test_a_dry_run_names_the_violation_of_every_rejected_insert(run):
-    model, counts = Model(run.source), Counter()
+def explained_calls(source):
+    model = Model(source)
     causes = {"BAD_PARAMS": "CHECK", "NOT_EXISTS": "FOREIGN_KEY", "ALREADY_EXISTS": "UNIQUE"}
-    for call in ordered_calls(run.source, *WRITE_OPS):
+    for call in ordered_calls(source, *WRITE_OPS):
         status, violation = model.apply(call), None
         if status != "OK" and call["op"].startswith("add_"):
             has_null = any(call[name] is None for name in ARGUMENTS[call["op"]])
             violation = ("NOT_NULL" if has_null else causes[status]) + "_VIOLATION"
-        counts[call["op"], violation, status] += 1
+        yield call["seq"], call["op"], violation, status
+
+
+@pytest.mark.job("classify_outcomes")
+def test_a_dry_run_names_the_violation_of_every_rejected_insert(run):
+    counts = Counter(call[1:] for call in explained_calls(run.source))
     assert_same_rows(run.rows, [(*key, n_calls) for key, n_calls in counts.items()])
 
 
+@pytest.mark.job("explain_rejected_calls", on=["sample"])
+def test_every_rejected_call_is_explained(run):
+    assert_same_rows(run.rows, [call for call in explained_calls(run.source) if call[3] != "OK"])
+
+
+@pytest.mark.job("preview_call_log", on=["sample"])
+def test_a_preview_lists_the_net_difference_of_all_tables(run):
+    before, after, expected = Model(run.source), replay(run.source, WRITE_OPS)[0], []
+    for spec in CATALOG_TABLES:
+        old, new = set(before.table(spec.name)), set(after.table(spec.name))
+        for kind, rows in [("removed", old - new), ("added", new - old)]:
+            records = [dict(zip(spec.columns, row)) for row in rows]
+            expected += [(spec.name, kind, *map(record.get, run.columns[2:])) for record in records]
+    assert_same_rows(run.rows, expected)
+
+
+@pytest.mark.job("daily_disk_usage")
+def test_every_day_closes_before_the_first_later_call(run):
+    model, expected = Model(run.source), []
+    log = {call["seq"]: call for call in read_table(run.source, "write_calls")}
+    open_days = sorted({call["sent_at"].date() for call in log.values() if call["sent_at"]})
+
+    def close(day):
+        for disk_id, disk in model.disks.items():
+            sizes = model.sizes_on("photo", disk_id)
+            cost = sum(sizes) * disk["cost_per_byte"]
+            expected.append((day, disk_id, disk["free_space"], len(sizes), sum(sizes), cost))
+
+    for _, call in sorted(log.items()):
+        while call["sent_at"] and open_days[0] < call["sent_at"].date():
+            close(open_days.pop(0))
+        if call["op"] in WRITE_OPS:
+            model.apply(call)
+    close(*open_days)
+    assert_same_rows(run.rows, expected)
+
+
+@pytest.mark.job("restore_catalog")
+def test_a_restored_catalog_has_the_rows_that_were_loaded(run):
+    model = Model(run.source)
+    model.assert_matches(run.output, ALL_TABLES)
+    for spec in CATALOG_TABLES:
+        own = [[row[c] for c in spec.columns] for row in run.rows if row.table_name == spec.name]
+        assert_same_rows(own, model.table(spec.name))
+
+
+@pytest.mark.job("ask_catalog")
+def test_answers_about_single_keys(run):
+    model = Model(run.source)
+    photo, disk, ram = (records[min(records)] for records in model.records.values())
+    sizes, modules = (model.sizes_on(entity, disk["disk_id"]) for entity in ("photo", "ram"))
+    attached = [model.records["ram"][n] for n, on in model.links["ram"] if on == disk["disk_id"]]
+    size_of = {n: model.photos[n]["photo_size"] for n in sorted(model.photos)}
+    fitting = [n for n, size in size_of.items() if size <= disk["free_space"]]
+    homes = {on for n, on in model.copies if n == photo["photo_id"]}
+    shared = Counter(n for n, on in model.copies if on in homes)
+    picks = [(n, on) for n, on in model.copies if model.photos[n]["description"] == "keeper's pick"]
+    expected = (
+        *photo.values(),
+        *disk.values(),
+        *ram.values(),
+        sum(sizes) / max(len(sizes), 1),
+        sum(modules),
+        all(module["company"] == disk["company"] for module in attached),
+        fitting[::-1][:5],
+        [n for n in fitting if size_of[n] <= sum(modules)][:5],
+        [n for n in size_of if n != photo["photo_id"] and 2 * shared[n] >= len(homes)][:10],
+        sum(size_of[n] * model.disks[on]["cost_per_byte"] for n, on in picks),
+        any(n_photos >= 3 for n_photos in Counter(on for _, on in picks).values()),
+    )
+    assert_same_rows(run.rows, [expected])
+
+
 @pytest.mark.job("cascade_delete")
 def test_deletes_of_all_kinds_leave_consistent_tables(run):
     replay(run.source, DELETE_OPS)[0].assert_matches(run.output, ALL_TABLES)

@@ -24,6 +24,11 @@ def test_scans_read_only_the_columns_and_calls_that_they_need(spark, sample, pla
     assert "EqualTo(op,get_photo)" in lookups and "seen_seq" not in lookups
 
 
+def test_a_single_key_is_pushed_down_to_every_scan_that_has_it(spark, sample, plan_of):
+    assert plan_of(reports.total_ram(spark, sample, disk_id=7)).count("EqualTo(disk_id,7)") == 2
+    assert "EqualTo(description,x)" in plan_of(reports.cost_for_description(spark, sample, "x"))
+
+
 @pytest.mark.parametrize("job", [reports.photos_fitting_disk, reports.disk_report])
 def test_fitting_pairs_no_photos_with_disks_and_stays_in_the_jvm(spark, sample, plan_of, job):
     plan = plan_of(job(spark, sample))

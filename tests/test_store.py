@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stowbook.calls import WRITE_OPS
 from stowbook.changes import Edit
-from stowbook.jobs import history, lifecycle, writes
+from stowbook.jobs import history, lifecycle, reads, reports, writes
 from stowbook.jobs.workspace import RejectedBatchError
 from stowbook.schema import CATALOG_TABLES
 from stowbook.sources.store import MAX_REMOVALS, TableStore
@@ -95,6 +95,35 @@ def test_the_log_resumes_after_a_stop_and_ignores_a_repeated_batch(spark, awkwar
     assert store.version == 3
 
 
+def test_a_separate_output_is_a_whole_catalog_with_the_declared_types(spark, tmp_path):
+    source = write_tables(
+        tmp_path / "source",
+        photos=[(1, "Sea", 5), (2, "Sea", 7)],
+        disks=[(1, "", 1, 0, 3)],
+        rams=[(1, "", 8)],
+        photo_on_disk=[(1, 1), (2, 1)],
+        ram_on_disk=[(1, 1), (1, 1), (9, 1)],
+        write_calls=[(1, None, "delete_photo", 1), (2, None, "add_photo", 3, "Sky", 1)],
+    )
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    writes.delete_photos(spark, source, first)
+    writes.add_photos(spark, first, second)
+    assert_same_rows(reports.cost_for_description(spark, second), [("Sea", 21), ("Sky", 0)])
+    assert rows_of(reports.total_ram(spark, second)) == [(1, 8)]
+    for job in (reads.get_disks, reports.unused_records):
+        assert job(spark, second).dtypes == job(spark, source).dtypes
+
+
+def test_a_retried_log_changes_nothing(spark, tmp_path):
+    link = {"seq": 1, "op": "add_photo_to_disk", "photo_id": 1, "disk_id": 1}
+    calls = [link, (2, None, "add_photo", 1, "Sea", 1)]
+    folder = write_tables(tmp_path, disks=[(1, "", 1, 9, 1)], write_calls=calls)
+    statuses = history.apply_call_log(spark, folder, folder).select("seq", "status")
+    assert_same_rows(statuses, [(1, "NOT_EXISTS"), (2, "OK")])
+    assert history.apply_call_log(spark, folder, folder).isEmpty()
+    assert TableStore(spark, folder).version == 1
+
+
 def test_a_strict_batch_with_a_rejected_call_writes_nothing(spark, tmp_path):
     source = write_tables(tmp_path / "in", write_calls=[{"seq": 1, "op": "delete_ram"}])
     with pytest.raises(RejectedBatchError):

@@ -1,13 +1,18 @@
 """Streams survive a stop at the worst moment, and redeliveries in later batches."""
 
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stowbook.calls import PLACEMENT_OPS
 from stowbook.definitions import sql_definitions
+from stowbook.plans.scratch import materialize
 from stowbook.sources.store import TableStore
 from stowbook.streaming import ingest, monitors
 from tests.helpers import (
@@ -18,6 +23,18 @@ from tests.helpers import (
     write_file,
     write_tables,
 )
+from tests.model import Model, ordered_calls
+
+
+def placed_in_turn(source):
+    model, counts = Model(source), Counter()
+    for call in ordered_calls(source, *PLACEMENT_OPS):
+        counts[call["disk_id"], call["op"] if model.apply(call) == "OK" else "rejected"] += 1
+    return [
+        (disk_id, model.free_space(disk_id), len(model.sizes_on("photo", disk_id)))
+        + tuple(counts[disk_id, kind] for kind in (*PLACEMENT_OPS, "rejected"))
+        for disk_id in model.disks
+    ]
 
 
 def stop_at_next_commit(patch, folder, after_writing: bool) -> None:
@@ -38,6 +55,9 @@ def stop_at_next_commit(patch, folder, after_writing: bool) -> None:
     [
         (ingest.stream_user_calls, "user_calls"),
         (ingest.stream_add_photos, "write_calls"),
+        (ingest.stream_placements, "write_calls"),
+        (monitors.stream_disk_usage, "photo_on_disk"),
+        (monitors.stream_unplaced_alerts, "write_calls"),
         (monitors.stream_conflicting_disks, "photo_on_disk"),
         (monitors.stream_call_counts, "write_calls"),
     ],
@@ -57,7 +77,22 @@ def test_stops_and_redeliveries_change_nothing(spark, awkward, tmp_path, job, ta
             stop_at_next_commit(patch, tmp_path / "out", after_writing)
             with pytest.raises(StreamingQueryException, match="stopped on purpose"):
                 run_job()
-    assert_same_rows(run_job(), run_duckdb(awkward, sql_definitions()[job.__name__])[1])
+    query = sql_definitions().get(job.__name__)
+    assert_same_rows(run_job(), run_duckdb(awkward, query)[1] if query else placed_in_turn(awkward))
+
+
+def test_a_call_that_comes_too_late_is_kept_once_and_batches_leave_no_scratch(spark, tmp_path):
+    session, source = spark.newSession(), write_tables(tmp_path / "source")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    steps = Path(urlparse(materialize(session.range(1)).inputFiles()[0]).path).parents[1]
+    output, inbox = str(tmp_path / "out"), tmp_path / "inbox"
+    for number, seqs in enumerate([[10], [5, 10], [5, 11]]):
+        calls = [(seq, "add_user", seq, "made up") for seq in seqs]
+        write_file(inbox / f"{number}.parquet", "user_calls", calls)
+        users = ingest.stream_user_calls(session, source, output, str(inbox))
+        assert len(list(steps.iterdir())) == 1
+    assert_same_rows(users.select("user_id"), [(10,), (11,)])
+    assert rows_of(TableStore(spark, output).read("user_calls.late_calls").select("seq")) == [(5,)]
 
 
 def test_a_backfill_that_stopped_halfway_through_a_delivery_loses_nothing(spark, awkward, tmp_path):

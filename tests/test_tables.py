@@ -1,16 +1,18 @@
 """Named tables, exports, relational databases, ad-hoc SQL and the command line."""
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 
 from stowbook import cli
-from stowbook.jobs import exchange, lifecycle
+from stowbook.jobs import exchange, lifecycle, writes
 from stowbook.registry import JOBS
 from stowbook.schema import APP_USERS, CATALOG_TABLES, PHOTO_ON_DISK, PHOTOS
 from stowbook.sources.database import Database, TableExistsError
 from stowbook.sources.jdbc import JdbcDatabase
 from stowbook.sources.store import TableStore
-from tests.helpers import assert_same_rows, frame, read_table, rows_of
+from tests.helpers import assert_same_rows, frame, read_table, rows_of, write_tables
 
 
 def test_tables_record_their_constraints_and_are_never_replaced(spark, tmp_path):
@@ -28,13 +30,46 @@ def test_clearing_and_dropping_delete_no_files_and_can_be_repeated(spark, tmp_pa
     database = Database(spark, tmp_path)
     for _ in range(2):
         database.create_table(PHOTOS)
-        database.insert(PHOTOS, frame(spark, PHOTOS.schema, [(1, "Tree", 10)]))
+        database.insert({PHOTOS: frame(spark, PHOTOS.schema, [(1, "Tree", 10)])})
         assert database.scan(PHOTOS).count() == 1
         database.clear_tables([PHOTOS])
         assert database.scan(PHOTOS).isEmpty()
         database.drop_tables(CATALOG_TABLES)
         assert not database.exists(PHOTOS)
-    assert len(read_table(tmp_path, "photos")) == 1
+    assert rows_of(TableStore(spark, tmp_path, version=2).read("photos")) == [(1, "Tree", 10)]
+
+
+def test_jobs_and_sql_agree_from_load_to_drop_and_back(spark, tmp_path):
+    photos = [(1, "Tree", 10), (2, "Sea", 5)]
+    source = write_tables(
+        tmp_path / "raw", photos=photos, write_calls=[(1, None, "delete_photo", 1)]
+    )
+    folder, backup = str(tmp_path / "catalog"), str(tmp_path / "backup")
+
+    def assert_all_see(expected):
+        assert_same_rows(exchange.scan(spark, folder, "photos"), expected)
+        assert_same_rows(spark.table("agreeing.photos"), expected)
+        assert_same_rows(exchange.run_sql(spark, folder, "SELECT * FROM photos;"), expected)
+
+    lifecycle.load_catalog(spark, source, folder, database="agreeing")
+    assert_all_see(photos)
+    writes.delete_photos(spark, folder, output=folder, requests=source)
+    assert_all_see(photos[1:])
+    lifecycle.back_up_catalog(spark, folder, backup)
+    assert len(read_table(backup, "photos")) == 1
+    lifecycle.clear_catalog(spark, folder)
+    assert_all_see([])
+    lifecycle.drop_catalog(spark, folder)
+    assert not spark.catalog.tableExists("agreeing.photos")
+    with pytest.raises(LookupError):
+        exchange.scan(spark, folder, "photos")
+    with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        exchange.run_sql(spark, folder, "SELECT * FROM photos")
+    lifecycle.restore_backup(spark, backup, folder)
+    assert_all_see(photos[1:])
+    lifecycle.drop_catalog(spark, folder)
+    lifecycle.load_catalog(spark, source, folder)
+    assert_all_see(photos)
 
 
 @pytest.mark.job("load_catalog", on=["awkward"])
@@ -50,6 +85,8 @@ def test_a_second_export_replaces_the_first_and_keeps_makers_apart(spark, awkwar
     first = rows_of(exchange.export_placements(spark, awkward, str(tmp_path)))
     second = exchange.export_placements(spark, awkward, str(tmp_path))
     assert_same_rows(second, first)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "placements")).select(second.columns), first)
+    assert pq.read_table(tmp_path).num_rows == len(first)
     folders = {path.split("/")[-2].lower() for path in second.inputFiles()}
     assert len(folders) == len({row[0] for row in first})
 
@@ -92,6 +129,24 @@ def test_a_bound_value_is_never_read_as_sql(spark, awkward, marker, wrap):
         assert rows_of(result) == expected
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        "INSERT INTO photos VALUES (-1, NULL, -5)",
+        "WITH p AS (SELECT * FROM photos) INSERT INTO photos SELECT * FROM p",
+        "FROM photos INSERT INTO photos SELECT *",
+        "DROP VIEW photos",
+    ],
+)
+def test_commands_are_refused_and_leave_no_views(spark, tmp_path, command):
+    session, folder = spark.newSession(), write_tables(tmp_path, photos=[(1, "{Tree}", 10)])
+    with pytest.raises(ValueError, match="only a well-formed query"):
+        exchange.run_sql(session, folder, command)
+    query = "WITH p AS (SELECT * FROM photos) SELECT description = '{Tree}' FROM p -- all"
+    assert rows_of(exchange.run_sql(session, folder, query)) == [(True,)]
+    assert session.sql("SHOW VIEWS").isEmpty()
+
+
 def test_every_job_has_a_command():
     parser = cli.build_parser()
     for name in JOBS:
