@@ -8,23 +8,23 @@ import json
 import logging
 from collections.abc import Sequence
 
-from stowbook.registry import JOBS
+from stowbook.registry import JOBS, Jobs
 from stowbook.session import build_session
 
 # Any other kind of argument, such as a mapping, is given as JSON.
 PLAIN_TYPES = {"str": str, "int": int, "float": float}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, with one option per argument of the job."""
     parser = argparse.ArgumentParser(
         prog="stowbook",
-        description="Run a storage catalog job. @FILE reads further arguments from a file, one "
-        "per line, which keeps a login off the command line.",
+        description="Run a job. @FILE reads further arguments from a file, one per line, "
+        "which keeps a login off the command line.",
         fromfile_prefix_chars="@",
     )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -34,13 +34,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("stowbook").setLevel(logging.INFO)
 
-    result = JOBS[name](build_session(f"stowbook {name}"), **options)
+    result = jobs[name](build_session(f"stowbook {name}"), **options)
     if save:
         result.write.parquet(save)
     else:

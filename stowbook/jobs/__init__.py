@@ -6,7 +6,8 @@ Jobs that write share three locations:
     The stored tables: a plain folder of ``<name>.parquet`` tables, or the output of another job.
 ``output``
     Where to commit. If it is the source, the catalog is updated in place with just the changed
-    rows; otherwise the changed tables are written whole. By default it is a new scratch folder.
+    rows. Otherwise the changed tables are written whole, and the others are referred to where they
+    lie. By default it is a new scratch folder.
 ``requests``
     The folder of the call logs and uploads, if they do not lie with the source.
 

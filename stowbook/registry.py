@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -23,12 +24,19 @@ from stowbook.streaming import ingest, monitors
 BATCH_MODULES = (lifecycle, writes, history, audits, reads, reports, planning, estimates, exchange)
 STREAM_MODULES = (ingest, monitors)
 
-# A job is a public function that starts with a session and a source folder.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in BATCH_MODULES + STREAM_MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
-}
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """A job is a public function that starts with a session and a source folder."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
+    }
+
+
+JOBS = jobs_in(*BATCH_MODULES, *STREAM_MODULES)
