@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowbook.llm import exact_search, vectors
+from stowbook.llm.vectors import best_hits, matrix_of
 from stowbook.llm.workers import from_layout, layout_of, number_runs, offsets_of, per_worker
 from stowbook.plans.combine import literal_table
 from stowbook.plans.scratch import materialize
@@ -59,12 +60,12 @@ class Quantizer:
         return {f"block_{n}": slice(ends[n], ends[n + 1]) for n in range(n_blocks)}
 
     def place_candidates(self, embeddings: pa.ChunkedArray) -> np.ndarray:
-        inside = vectors.matrix_of(embeddings, self.n_dimensions).astype(float) / self.largest_norm
+        inside = matrix_of(embeddings, self.n_dimensions).astype(float) / self.largest_norm
         height = np.sqrt(np.maximum(1 - (inside**2).sum(axis=1, keepdims=True), 0))
         return np.hstack([inside, height]) @ self.rotation
 
     def place_queries(self, embeddings: pa.ChunkedArray) -> np.ndarray:
-        matrix = vectors.matrix_of(embeddings, self.n_dimensions).astype(float)
+        matrix = matrix_of(embeddings, self.n_dimensions).astype(float)
         return _unit(matrix) @ self.rotation[:-1]
 
     def lists_by_nearness(self, embeddings: pa.ChunkedArray) -> np.ndarray:
@@ -219,8 +220,8 @@ class _ShardScan:
     def __init__(self, queries: pa.Table, shard: pa.Table, quantizer: Quantizer, k: int):
         self._k = k
         self._query_ids, self._ids = queries["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-        self._queries = vectors.matrix_of(queries["embedding"], quantizer.n_dimensions)
-        self._originals = vectors.matrix_of(shard["embedding"], quantizer.n_dimensions)
+        self._queries = matrix_of(queries["embedding"], quantizer.n_dimensions)
+        self._originals = matrix_of(shard["embedding"], quantizer.n_dimensions)
         self._points = quantizer.place_queries(queries["embedding"]).astype(np.float32)
         self._blocks = [
             _unpack(shard[block], np.float32, dimensions.stop - dimensions.start)
@@ -261,7 +262,7 @@ class _ShardScan:
             # Summed in order, so that equal vectors get equal scores in every task.
             scores[part] = products.cumsum(axis=1)[:, -1]
         touched = np.unique(rows)
-        rows, scores, ids = vectors.best_hits(
+        rows, scores, ids = best_hits(
             np.concatenate([rows, touched.repeat(self._k)]),
             np.concatenate([scores, self._scores[touched].ravel()]),
             np.concatenate([self._ids[candidates], self._hit_ids[touched].ravel()]),

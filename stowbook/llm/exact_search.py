@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from stowbook.llm import vectors
+from stowbook.llm.vectors import best_hits, matrix_of
 
 TILE_QUERIES, TILE_CANDIDATES = 256, 4096
 # Doubles hold all integers below this.
@@ -62,7 +63,7 @@ def _scan(
     queries: pa.Table, shard: pa.Table, k: int, n_dimensions: int, is_integral: bool
 ) -> tuple[np.ndarray, ...]:
     query_ids, ids = queries["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-    left, right = (vectors.matrix_of(side["embedding"], n_dimensions) for side in (queries, shard))
+    left, right = (matrix_of(side["embedding"], n_dimensions) for side in (queries, shard))
     number_type = _exact_type(left, right) if is_integral else np.float64
     left, right = left.astype(number_type), right.astype(number_type)
     nothing = ids[:0], np.empty(0, np.int64 if is_integral else np.float64), ids[:0]
@@ -79,7 +80,7 @@ def _scan(
             rows, candidates = first_query + rows, ids[first + columns]
             is_other = candidates != query_ids[rows]
             new_hits = rows[is_other], scores[is_other], candidates[is_other]
-            hits = vectors.best_hits(*map(np.concatenate, zip(hits, new_hits)), k)
+            hits = best_hits(*map(np.concatenate, zip(hits, new_hits)), k)
         found.append(hits)
     return tuple(map(np.concatenate, zip(*found)))
 
