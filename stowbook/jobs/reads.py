@@ -7,11 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowbook.calls import WRITE_OPS
 from stowbook.jobs.workspace import Workspace, open_catalog
-from stowbook.operators import questions, records, single_keys
+from stowbook.operators import questions, records, replay, single_keys
 from stowbook.plans.combine import literal_table
 from stowbook.plans.scratch import side_by_side
-from stowbook.schema import DISKS, PHOTOS, RAMS, RECORD_TABLES, TableSpec
+from stowbook.schema import DISKS, PHOTOS, RAMS, READ_CALLS, RECORD_TABLES, TableSpec
 
 EXAMPLE_DESCRIPTION = "keeper's pick"
 
@@ -118,6 +119,23 @@ def answer_list_calls(
     return questions.answer_lists(workspace.catalog, asked, n_fitting, n_close)
 
 
+def replay_session(
+    spark: SparkSession,
+    source: str,
+    requests: str | None = None,
+    n_fitting: int = 5,
+    n_close: int = 10,
+) -> DataFrame:
+    """Answer every question from the catalog as the writes that its caller had seen left it.
+
+    One row per call, which shows what each caller should have been told. Nothing is saved.
+    """
+    workspace = Workspace(spark, source, requests=requests)
+    calls = workspace.calls(*WRITE_OPS)
+    asked = workspace.requests(READ_CALLS).dropDuplicates(["call_id"])
+    return replay.answer_as_seen(workspace.catalog, calls, asked, n_fitting, n_close)
+
+
 def _look_up(workspace: Workspace, op: str, spec: TableSpec) -> DataFrame:
     keys = workspace.questions(op).select("call_id", spec.id_column)
     declared = [F.col(name).try_cast(kind).alias(name) for name, kind in spec.columns.items()]

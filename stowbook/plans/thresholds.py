@@ -10,6 +10,8 @@ per distinct value first. So every window below has a fixed size limit, whatever
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,32 +58,43 @@ def count_within(items: DataFrame, bounds: DataFrame) -> DataFrame:
     )
 
 
-def lowest_within(items: DataFrame, bounds: DataFrame, k: int) -> DataFrame:
+def lowest_within(
+    items: DataFrame, bounds: DataFrame, k: int, group: Sequence[str] = ()
+) -> DataFrame:
     """For each distinct ``bound``, the ``k`` lowest scores of the items with a weight up to it.
 
     ``items`` has ``weight`` and a unique ``score`` of any ordered type. The result has one row
-    per bound and listed item: ``bound``, ``pos`` from 1, and ``score``.
+    per bound and listed item: ``bound``, ``pos`` from 1, and ``score``. With ``group``, each
+    value of those columns has its own items and bounds.
     """
-    items = items.select(_section("weight"), F.col("weight").alias("bound"), "score")
-    askers = bounds.select(_section("bound"), "bound").distinct()
+    section, point = [*group, "section"], [*group, "bound"]
+    items = items.select(*group, _section("weight"), F.col("weight").alias("bound"), "score")
+    askers = bounds.select(*group, _section("bound"), "bound").distinct()
 
-    section_best = top_per_group(items.drop("bound"), ["section"], ["score"], k).drop("pos")
-    sections = stack([section_best, askers.select("section").distinct()])
-    inherited = materialize(_lowest_so_far(sections, "section", "ORDER BY section, score", k))
+    section_best = top_per_group(items.drop("bound"), section, ["score"], k).drop("pos")
+    sections = stack([section_best, askers.select(section).distinct()])
+    inherited = materialize(_lowest_so_far(sections, section, _axis(group, "section, score"), k))
 
     # An item matters only if it beats the last of what its section inherits from the lower ones.
     # That is one value per section, whatever k is, so most items are dropped where they are read.
-    bars = inherited.select("section", F.col("lowest")[k - 1].alias("bar"))
-    hopefuls = items.join(F.broadcast(bars), "section").where("(score > bar) IS NOT TRUE")
-    contenders = top_per_group(hopefuls.drop("bar"), ["bound"], ["score"], k).drop("pos")
+    # Only without groups is the number of sections bounded.
+    bars = inherited.select(*section, F.col("lowest")[k - 1].alias("bar"))
+    bars = bars if group else F.broadcast(bars)
+    hopefuls = items.join(bars, section).where("(score > bar) IS NOT TRUE")
+    contenders = top_per_group(hopefuls.drop("bar"), point, ["score"], k).drop("pos")
 
     # Inherited scores have no weight, which puts them at the start of their section.
-    points = stack([contenders, askers, inherited.select("section", _listed())])
-    axis = "PARTITION BY section ORDER BY bound NULLS FIRST, score NULLS LAST"
-    answers = _lowest_so_far(points, "bound", axis, k).select("bound", _listed())
+    points = stack([contenders, askers, inherited.select(*section, _listed())])
+    axis = _axis(section, "bound NULLS FIRST, score NULLS LAST")
+    answers = _lowest_so_far(points, point, axis, k).select(*point, _listed())
     return answers.withColumn("pos", F.col("pos") + 1)
 
 
+def _axis(partition: Sequence[str], order: str) -> str:
+    within = f"PARTITION BY {', '.join(partition)}" if partition else ""
+    return f"{within} ORDER BY {order}"
+
+
 def _section(value: str) -> Column:
     return F.floor(F.sqrt(F.greatest(value, F.lit(0)))).alias("section")
 
@@ -90,7 +103,7 @@ def _listed() -> Column:
     return F.posexplode(F.array_compact("lowest")).alias("pos", "score")
 
 
-def _lowest_so_far(points: DataFrame, label: str, axis: str, k: int) -> DataFrame:
+def _lowest_so_far(points: DataFrame, labels: Sequence[str], axis: str, k: int) -> DataFrame:
     """At every point without a score, the ``k`` ``lowest`` scores before it, padded with nulls.
 
     The lowest is a running minimum. Each score that meets it leaves one loser, the second lowest
@@ -103,4 +116,4 @@ def _lowest_so_far(points: DataFrame, label: str, axis: str, k: int) -> DataFram
         points = points.selectExpr("*", f"min(loser) OVER ({earlier}) AS {place}")
         places.append(place)
         loser = f"CASE WHEN loser > {place} THEN loser WHEN loser < {place} THEN {place} END"
-    return points.where("score IS NULL").select(label, F.array(*places).alias("lowest"))
+    return points.where("score IS NULL").select(*labels, F.array(*places).alias("lowest"))
