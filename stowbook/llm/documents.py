@@ -35,7 +35,8 @@ def all_but(docs: DataFrame, keys: DataFrame) -> DataFrame:
 def one_of_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One document for each ``row_key`` in the one column of ``keys``."""
     key = unused_name(docs, "row_key")
-    distinct = docs.withColumn(key, row_key()).dropDuplicates([key])
+    # Saved keys have nullable fields. A cast in the join would shuffle the texts a second time.
+    distinct = docs.withColumn(key, row_key().cast(keys.schema[0].dataType)).dropDuplicates([key])
     return distinct.join(keys.toDF(key), key, "left_semi").drop(key)
 
 

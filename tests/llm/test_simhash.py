@@ -103,3 +103,13 @@ def test_groups_of_copies_near_copies_and_odd_rows(spark):
 
 def test_no_documents_give_no_groups(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_dropping_near_duplicates_shuffles_the_texts_once(scaled_out, capsys):
+    docs = scaled_out.range(20).selectExpr("id AS doc_id", "concat('text ', id % 7) AS text")
+    kept = simhash.drop_near_duplicates(docs)
+    kept.explain()
+    plan = capsys.readouterr().out
+    # The documents are the first branch of the plan, which ends at their source.
+    assert plan[: plan.index("Range (0, 20")].count("Exchange") == 1
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(7))
