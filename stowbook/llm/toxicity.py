@@ -51,6 +51,9 @@ STEM_BYTES = range(5, 11)
 SURE_EVIDENCE = 14.0
 SKETCH_SIZE = 8
 
+# Training shares its machine with the session, so it holds less at a time than a task does.
+TRAINING_CHUNK_BYTES, TRAINING_MEMO_ENTRIES = 1 << 20, 100_000
+
 
 @dataclass(frozen=True)
 class Dictionaries:
@@ -211,8 +214,8 @@ def _unlike_examples(texts: pa.BinaryArray, classes: np.ndarray) -> Iterator[tup
 
     Copies of one toxic text would otherwise make all of its rare words look toxic.
     """
-    seen, memo = (set(), set()), Memo()
-    for rows, chunk in chunks_of(texts):
+    seen, memo = (set(), set()), Memo(TRAINING_MEMO_ENTRIES)
+    for rows, chunk in chunks_of(texts, TRAINING_CHUNK_BYTES):
         words = split_words(chunk, SEPARATORS)
         windows = memo.apply(lambda new: list(map(windows_of, new)), words.distinct)
         hashes = np.fromiter(map(zlib.crc32, words.distinct), np.uint32)

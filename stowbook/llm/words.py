@@ -77,7 +77,8 @@ class Memo:
     It does not hold on to the function, so it is freed at once with the object that owns both.
     """
 
-    def __init__(self):
+    def __init__(self, n_entries: int | None = None):
+        self._n_entries = n_entries
         self._known: dict[bytes, Any] = {}
 
     def apply(self, compute: Callable[[list[bytes]], Sequence], words: list[bytes]) -> list:
@@ -85,7 +86,7 @@ class Memo:
         new = [place for place, result in enumerate(results) if result is None]
         for place, result in zip(new, compute([words[place] for place in new]), strict=True):
             results[place] = result
-        if len(self._known) + len(new) > MEMO_ENTRIES:
+        if len(self._known) + len(new) > (self._n_entries or MEMO_ENTRIES):
             # The words at hand include the frequent ones, so the memo starts again from them.
             self._known, new = {}, range(len(words))
         self._known.update((words[p], results[p]) for p in new if len(words[p]) <= MEMO_WORD_BYTES)

@@ -43,10 +43,10 @@ def map_texts(
     return F.arrow_udf(apply, result_type)(values)
 
 
-def chunks_of(values: pa.Array) -> Iterator[tuple[slice, pa.BinaryArray]]:
-    """Runs of rows that hold up to ``CHUNK_BYTES``, each with its values as bytes."""
+def chunks_of(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[slice, pa.BinaryArray]]:
+    """Runs of rows that hold up to ``limit`` bytes, each with its values as bytes."""
     values = values.cast(pa.binary()).fill_null(b"")
-    for rows in runs_within(np.diff(layout_of(values)[1]), CHUNK_BYTES):
+    for rows in runs_within(np.diff(layout_of(values)[1]), limit):
         yield rows, values[rows]
 
 
