@@ -21,6 +21,10 @@ from stowbook.plans.scratch import materialize
 
 MAX_WEIGHT = 2**31 - 1
 
+# Five merges of twelve lists reach back 248,832 rows. A section has at most 185,363: two for each
+# of its values, and one for what it inherits.
+MERGE_WIDTH, MERGE_STEPS = 12, 5
+
 
 def as_bound(value: Column) -> Column:
     """A bound of any integer type, lowered to the greatest possible weight."""
@@ -67,53 +71,59 @@ def lowest_within(
     per bound and listed item: ``bound``, ``pos`` from 1, and ``score``. With ``group``, each
     value of those columns has its own items and bounds.
     """
-    section, point = [*group, "section"], [*group, "bound"]
+    section = [*group, "section"]
     items = items.select(*group, _section("weight"), F.col("weight").alias("bound"), "score")
     askers = bounds.select(*group, _section("bound"), "bound").distinct()
 
-    section_best = top_per_group(items.drop("bound"), section, ["score"], k).drop("pos")
-    sections = stack([section_best, askers.select(section).distinct()])
-    inherited = materialize(_lowest_so_far(sections, section, _axis(group, "section, score"), k))
+    sections = stack([_lowest_at(items, section, k), askers.select(section).distinct()])
+    inherited = materialize(_lowest_so_far(sections, group, "section", k, inclusive=False))
 
     # An item matters only if it beats the last of what its section inherits from the lower ones.
     # That is one value per section, whatever k is, so most items are dropped where they are read.
     # Only without groups is the number of sections bounded.
-    bars = inherited.select(*section, F.col("lowest")[k - 1].alias("bar"))
+    bars = inherited.select(*section, F.get("lowest", k - 1).alias("bar"))
     bars = bars if group else F.broadcast(bars)
     hopefuls = items.join(bars, section).where("(score > bar) IS NOT TRUE")
-    contenders = top_per_group(hopefuls.drop("bar"), point, ["score"], k).drop("pos")
 
     # Inherited scores have no weight, which puts them at the start of their section.
-    points = stack([contenders, askers, inherited.select(*section, _listed())])
-    axis = _axis(section, "bound NULLS FIRST, score NULLS LAST")
-    answers = _lowest_so_far(points, point, axis, k).select(*point, _listed())
-    return answers.withColumn("pos", F.col("pos") + 1)
-
-
-def _axis(partition: Sequence[str], order: str) -> str:
-    within = f"PARTITION BY {', '.join(partition)}" if partition else ""
-    return f"{within} ORDER BY {order}"
+    points = stack([_lowest_at(hopefuls, [*section, "bound"], k), askers, inherited])
+    # A plain explode would infer a filter on the list, and so run the last merge a second time.
+    return (
+        _lowest_so_far(points, section, "bound", k, inclusive=True)
+        .select(*group, "bound", F.posexplode_outer("lowest").alias("pos", "score"))
+        .where("pos IS NOT NULL")
+        .withColumn("pos", F.col("pos") + 1)
+    )
 
 
 def _section(value: str) -> Column:
     return F.floor(F.sqrt(F.greatest(value, F.lit(0)))).alias("section")
 
 
-def _listed() -> Column:
-    return F.posexplode(F.array_compact("lowest")).alias("pos", "score")
+def _lowest_at(items: DataFrame, place: Sequence[str], k: int) -> DataFrame:
+    """One row per place, with the ``k`` ``lowest`` scores of its items."""
+    kept = top_per_group(items.select(*place, "score"), place, ["score"], k)
+    return kept.groupBy(*place).agg(F.collect_list("score").alias("lowest"))
 
 
-def _lowest_so_far(points: DataFrame, labels: Sequence[str], axis: str, k: int) -> DataFrame:
-    """At every point without a score, the ``k`` ``lowest`` scores before it, padded with nulls.
+def _lowest_so_far(
+    points: DataFrame, within: Sequence[str], axis: str, k: int, *, inclusive: bool
+) -> DataFrame:
+    """At every point without a list, the ``k`` ``lowest`` scores of all lists before it.
 
-    The lowest is a running minimum. Each score that meets it leaves one loser, the second lowest
-    is the running minimum of the losers, and so on. All ``k`` steps share one sort.
+    With ``inclusive``, a list at the same place on the axis counts too. Each step merges a row's
+    list with those of the stretches before its own, so the stretch that a list stands for grows
+    ``MERGE_WIDTH``-fold. All steps share one sort, and the plan is the same for every ``k``.
     """
-    earlier = f"{axis} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    kept, places, loser = points.columns, [], "score"
-    for place in (f"place_{index}" for index in range(k)):
-        points = points.selectExpr(*kept, *places, f"{loser} AS loser")
-        points = points.selectExpr("*", f"min(loser) OVER ({earlier}) AS {place}")
-        places.append(place)
-        loser = f"CASE WHEN loser > {place} THEN loser WHEN loser < {place} THEN {place} END"
-    return points.where("score IS NULL").select(*labels, F.array(*places).alias("lowest"))
+    partition = f"PARTITION BY {', '.join(within)}" if within else ""
+    window = f"{partition} ORDER BY {axis} NULLS FIRST, is_asking {'ASC' if inclusive else 'DESC'}"
+    labels = [*within, axis, "is_asking"]
+    points = points.withColumns(
+        {"is_asking": F.isnull("lowest"), "lowest": F.coalesce("lowest", F.array())}
+    )
+    for step in range(MERGE_STEPS):
+        offsets = (n * MERGE_WIDTH**step for n in range(1, MERGE_WIDTH))
+        earlier = ", ".join(f"lag(lowest, {offset}, array()) OVER ({window})" for offset in offsets)
+        merged = f"slice(sort_array(concat(lowest, {earlier})), 1, {k})"
+        points = points.selectExpr(*labels, f"{merged} AS lowest")
+    return points.where("is_asking").drop("is_asking")

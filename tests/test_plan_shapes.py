@@ -35,6 +35,11 @@ def test_fitting_pairs_no_photos_with_disks_and_stays_in_the_jvm(spark, sample,
     assert not [node for node in ("NestedLoop", "Cartesian", "Python", "Pandas") if node in plan]
 
 
+def test_longer_lists_of_fitting_photos_take_no_more_windows(spark, sample, plan_of):
+    short, long = (plan_of(reports.photos_fitting_disk(spark, sample, k=k)) for k in (2, 200))
+    assert short.count(") Window\n") == long.count(") Window\n") > 0
+
+
 def test_groups_are_cut_to_their_top_before_the_shuffle(spark, plan_of):
     rows = spark.range(100).withColumn("group", F.col("id") % 2)
     assert "row_number(), 3, Partial" in plan_of(top_per_group(rows, ["group"], ["id"], 3))

@@ -112,6 +112,22 @@ def test_counts_and_lowest_scores_under_every_bound(spark):
     )
 
 
+def test_a_list_reaches_back_across_the_longest_section(spark):
+    first, last = 46_339**2, 46_340**2 - 1
+    values = spark.range(first - 1, last + 1).select(F.col("id").cast("int").alias("bound"))
+    items = values.selectExpr("bound AS weight", "bound AS score")
+    at_the_end = lowest_within(items, values, 2).where(F.col("bound") == last)
+    assert_same_rows(at_the_end, [(last, 1, first - 1), (last, 2, first)])
+
+
+def test_a_list_longer_than_the_items_holds_them_all(spark):
+    items = frame(spark, "weight int, score int", [(weight, -weight) for weight in range(1, 40)])
+    bounds = frame(spark, "bound int", [(0,), (30,)])
+    expected = [(30, pos, pos - 31) for pos in range(1, 31)]
+    assert_same_rows(lowest_within(items, bounds, 500), expected)
+    assert lowest_within(items.limit(0), bounds, 500).isEmpty()
+
+
 def test_a_very_long_top_list_of_a_hot_group(scaled_out):
     rows = scaled_out.range(3000).withColumn("group", F.expr("if(id < 10, id, -1)"))
     expected = [(n, n, 1) for n in range(10)] + [(3000 - pos, -1, pos) for pos in range(1, 1501)]
