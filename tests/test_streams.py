@@ -86,12 +86,12 @@ def test_a_call_that_comes_too_late_is_kept_once_and_batches_leave_no_scratch(sp
     session.conf.set("spark.sql.shuffle.partitions", "2")
     steps = Path(urlparse(materialize(session.range(1)).inputFiles()[0]).path).parents[1]
     output, inbox = str(tmp_path / "out"), tmp_path / "inbox"
-    for number, seqs in enumerate([[10], [5, 10], [5, 11]]):
+    for number, seqs in enumerate([[10], [5, 10], *([5, seq] for seq in range(11, 19))]):
         calls = [(seq, "add_user", seq, "made up") for seq in seqs]
         write_file(inbox / f"{number}.parquet", "user_calls", calls)
         users = ingest.stream_user_calls(session, source, output, str(inbox))
         assert len(list(steps.iterdir())) == 1
-    assert_same_rows(users.select("user_id"), [(10,), (11,)])
+    assert_same_rows(users.select("user_id"), [(seq,) for seq in range(10, 19)])
     assert rows_of(TableStore(spark, output).read("user_calls.late_calls").select("seq")) == [(5,)]
 
 
