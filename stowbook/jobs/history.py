@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowbook.calls import PLACEMENT_OPS, WRITE_OPS, calls_of
+from stowbook.calls import PLACEMENT_OPS, WRITE_OPS, deliveries_of
 from stowbook.catalog import Catalog, in_one_table
 from stowbook.changes import Edit
 from stowbook.jobs.workspace import REJECTED_CALLS, Workspace
@@ -37,7 +37,7 @@ def apply_call_log(
     workspace = Workspace(spark, source, output, requests)
     applied = workspace.output if workspace.is_in_place else None
     intake = take_in(workspace.requests(WRITE_CALLS), applied)
-    change = apply_calls(workspace.catalog, calls_of(intake.new_calls, *WRITE_OPS))
+    change = apply_calls(workspace.catalog, deliveries_of(intake.new_calls, *WRITE_OPS))
     if intake.appended or not workspace.is_in_place:
         workspace.commit(change, REJECTED_CALLS, strict, intake)
     return change.outcomes.select("seq", "op", "status")
@@ -52,7 +52,7 @@ def preview_call_log(
     """
     workspace = Workspace(spark, source, requests=requests)
     catalog, is_tried = workspace.catalog, F.col("op").isin(*(ops or WRITE_OPS))
-    edits = apply_calls(catalog, workspace.calls(*WRITE_OPS).where(is_tried)).edits
+    edits = apply_calls(catalog, workspace.deliveries(*WRITE_OPS).where(is_tried)).edits
     changes = {spec: edits[spec.name].difference(catalog.table(spec)) for spec in CATALOG_TABLES}
     return in_one_table(changes, "change_kind")
 
@@ -65,14 +65,15 @@ def explain_rejected_calls(
     Lack of room breaks the check on free space. A delete that finds nothing violates nothing.
     """
     workspace = Workspace(spark, source, requests=requests)
-    change = apply_calls(workspace.catalog, workspace.calls(*WRITE_OPS))
+    change = apply_calls(workspace.catalog, workspace.deliveries(*WRITE_OPS))
     return change.rejected.select("seq", "op", "violation", "status")
 
 
 def classify_outcomes(spark: SparkSession, source: str, requests: str | None = None) -> DataFrame:
     """Dry run of the whole write log: its calls counted by operation, violation and status."""
     workspace = Workspace(spark, source, requests=requests)
-    return apply_calls(workspace.catalog, workspace.calls(*WRITE_OPS)).counts("op", "violation")
+    change = apply_calls(workspace.catalog, workspace.deliveries(*WRITE_OPS))
+    return change.counts("op", "violation")
 
 
 def commit_call_log(
@@ -99,7 +100,7 @@ def commit_batch(store: TableStore, batch: DataFrame) -> None:
     """Apply the write calls that the store has not seen, as its next version."""
 
     def edits_for(log: DataFrame) -> dict[str, Edit]:
-        change = apply_calls(store.catalog, calls_of(log, *WRITE_OPS))
+        change = apply_calls(store.catalog, deliveries_of(log, *WRITE_OPS))
         return {**change.edits, REJECTED_CALLS: Edit(added=change.rejected)}
 
     commit_new_calls(store, batch, edits_for)

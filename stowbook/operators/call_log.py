@@ -7,30 +7,36 @@ after the other, each for all keys at once:
    calls of an id thus cut its history into eras, and each era holds at most one record.
 2. *Lives.* The stored record has era 0. Every other era goes to the first insert that can take
    it; a paired insert needs two eras at once. The delete call that closes the era ends the life.
-3. *Links.* A link joins two lives, so a reused id starts without links. A photo's death becomes
+3. *Links.* A link joins two lives, so a reused id starts without links. An item's death becomes
    a removal from each of its disks, and all link events are admitted disk by disk.
+
+Only ids and numbers pass through these layers. Texts are read from the log where a result needs
+them, and redeliveries are dropped inside the shuffles that the layers take anyway.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowbook.calls import DELETE_OPS, INSERT_OPS, LINK_OPS, UNLINK_OPS
-from stowbook.catalog import RECORD, Catalog, record_fields, record_key
+from stowbook.catalog import Catalog, record_fields, record_key
 from stowbook.changes import Change, Edit
 from stowbook.functions.checks import row_violation
 from stowbook.functions.status import ALREADY_EXISTS, BAD_PARAMS, NOT_EXISTS, OK, violation_behind
 from stowbook.operators.admission import admission_status, admit, link_edit
 from stowbook.plans.claims import losing_turns
-from stowbook.plans.combine import flag_matches, spread, stack
-from stowbook.plans.ordered import preceding
+from stowbook.plans.combine import stack
+from stowbook.plans.ordered import SLICE, look_back, preceding, slice_hot_keys
 from stowbook.plans.scratch import materialize
+from stowbook.plans.sizing import task_rows
 from stowbook.schema import DISKS, LINK_TABLES, PHOTOS, RAMS, RECORD_TABLES, TableSpec
 
+# The id comes first, because a sort is fast only if its first column tells most rows apart.
+RECORD = ["record_id", "entity"]
 LIFE = [*RECORD, "era"]
 DISK_LIFE = ["disk_id", "disk_era"]
 
@@ -43,34 +49,44 @@ NAMED_TABLES = (
 
 
 class Trace(NamedTuple):
-    """A solved log: its calls, the lives and stored links that it touches, and its link events."""
+    """A solved log: its calls as delivered, the lives that it starts or ends, and link events."""
 
     calls: DataFrame
     lives: DataFrame
-    stored_links: DataFrame
     admitted: DataFrame
 
+    def births(self, spec: TableSpec) -> DataFrame:
+        """The records that the log inserts into a table, with ``era``, ``born`` and ``died``."""
+        inserts = self.calls.where(_is_op(op for op, specs in INSERT_OPS.items() if spec in specs))
+        lives = self.lives.where(_is_entity(spec)).select("era", "born", "died")
+        records = inserts.select(F.col("seq").alias("born"), *spec.columns)
+        return records.join(lives, "born").dropDuplicates(["born"])
+
 
 def trace_calls(catalog: Catalog, calls: DataFrame) -> Trace:
-    calls = materialize(calls.withColumn("violation", _own_violation()))
-    mentions = materialize(_mentions(catalog, calls))
-    lives = materialize(_lives(mentions))
-    stored_links = materialize(_touched_links(catalog, lives))
-    requested = materialize(_link_calls(mentions, lives, stored_links))
-    admitted = admit(stack([requested, _releases(requested, stored_links)]), DISK_LIFE, LIFE)
-    return Trace(calls, lives, stored_links, admitted)
+    """Solve a log. It may hold redeliveries, and is scanned several times."""
+    calls = calls.withColumn("violation", _own_violation())
+    lives = materialize(_lives(materialize(_mentions(catalog, calls))))
+    events = materialize(_link_events(catalog, calls, lives))
+    events = materialize(_on_living_disks(catalog, events, lives))
+    return Trace(calls, lives, admit(events, DISK_LIFE, LIFE))
 
 
 def apply_calls(catalog: Catalog, calls: DataFrame) -> Change:
-    """Give each write call the status it would get if all ran one by one in ``seq`` order."""
-    calls, lives, stored_links, admitted = trace_calls(catalog, calls)
+    """Give each write call the status it would get if all ran one by one in ``seq`` order.
+
+    Redeliveries count once. The edits remove only keys that their tables have rows for.
+    """
+    trace = trace_calls(catalog, calls)
     edits = {
-        spec.name: Edit(_new_records(calls, lives, spec).drop("era"), _deleted_ids(lives, spec))
+        spec.name: Edit(_new_records(trace, spec).drop("era"), _deleted_ids(trace.lives, spec))
         for spec in (PHOTOS, RAMS)
     }
-    edits[DISKS.name] = _disk_edit(catalog, calls, lives, admitted)
-    edits |= {spec.name: _link_table_edit(spec, stored_links, admitted) for spec in LINK_TABLES}
-    return Change(_outcomes(calls, lives, admitted), edits)
+    edits[DISKS.name] = _disk_edit(catalog, trace)
+    # Once saved, their number is known, and the link tables are only scanned if they are few.
+    gone_disks = materialize(_deleted_ids(trace.lives, DISKS))
+    edits |= {spec.name: _link_table_edit(catalog, trace, spec, gone_disks) for spec in LINK_TABLES}
+    return Change(_outcomes(*trace), edits)
 
 
 def _is_op(ops: Iterable[str]) -> Column:
@@ -81,11 +97,6 @@ def _is_entity(spec: TableSpec) -> Column:
     return F.col("entity") == spec.entity
 
 
-def _space_needed() -> Column:
-    """What a life takes from a disk that it is linked to. A RAM module takes nothing."""
-    return F.when(_is_entity(PHOTOS), F.col("amount")).otherwise(0).alias("size")
-
-
 def _own_violation() -> Column:
     """The violation that an insert shows in its arguments alone, if any."""
     targets = INSERT_OPS | {op: (spec,) for op, spec in LINK_OPS.items()}
@@ -94,7 +105,7 @@ def _own_violation() -> Column:
 
 
 def _mentions(catalog: Catalog, calls: DataFrame) -> DataFrame:
-    """One row per call and id that it names, with the id's ``era`` at that call.
+    """One row per insert or delete and id that it names, with the id's ``era`` at that call.
 
     ``amount`` is an insert's own size or free space; ``stored_amount`` that of the stored record
     if the era is the stored record's.
@@ -107,19 +118,23 @@ def _mentions(catalog: Catalog, calls: DataFrame) -> DataFrame:
         for spec in RECORD_TABLES
     ]
     named = (
-        calls.where("violation IS NULL")
+        calls.where(_is_op(INSERT_OPS | DELETE_OPS) & F.isnull("violation"))
         .select("seq", "op", F.inline(F.array(*records)))
         .where("record_id IS NOT NULL")
     )
+    # Redelivered deletes leave gaps between an id's eras, which only need to differ.
+    eras = {"era": _is_op(DELETE_OPS).cast("int")}
     return (
-        preceding(named, RECORD, ["seq"], totals={"era": _is_op(DELETE_OPS).cast("int")})
+        preceding(named, RECORD, ["seq"], eras, {"previous_seq": F.col("seq")})
+        .where("seq IS DISTINCT FROM previous_seq")
+        .drop("previous_seq")
         .join(catalog.records.withColumnRenamed("amount", "stored_amount"), RECORD, "left")
         .withColumn("stored_amount", F.when(F.col("era") == 0, F.col("stored_amount")))
     )
 
 
 def _lives(mentions: DataFrame) -> DataFrame:
-    """One row per mentioned era that holds a record.
+    """One row per era whose record the log inserts or deletes.
 
     ``born`` is null for a stored record, and ``died`` for one that outlasts the log.
     """
@@ -138,75 +153,109 @@ def _lives(mentions: DataFrame) -> DataFrame:
         stack(facts)
         .groupBy(*LIFE)
         .agg(*[F.max(name).alias(name) for name in ("amount", "born", "died")])
-        .where("amount IS NOT NULL")
+        .where("amount IS NOT NULL AND coalesce(born, died) IS NOT NULL")
     )
 
 
-def _touched_links(catalog: Catalog, lives: DataFrame) -> DataFrame:
-    """The stored link rows whose item the log mentions or whose disk it deletes, each once.
+def _life_starts(catalog: Catalog, lives: DataFrame) -> DataFrame:
+    """Every ``life`` at the ``seq`` of its birth, which is null for a stored record.
 
-    ``opening_linked`` marks the first kind, whose item is known to be stored. This is the only
-    pass over the link tables, and for a small batch it is just a scan.
+    A stored record that the log deletes comes twice; the row that ``is_traced`` knows its end.
     """
-    rows = stack(
-        catalog.raw(link).select(*record_key(link.parents[0]), "disk_id") for link in LINK_TABLES
-    )
-    stored = lives.where("born IS NULL")
-    dying_disks = stored.where(_is_entity(DISKS) & F.isnotnull("died")).select(
-        F.col("record_id").alias("disk_id"), F.col("died").alias("disk_died")
-    )
-    touched = (
-        rows.join(stored.where(~_is_entity(DISKS)), RECORD, "left")
-        .join(dying_disks, "disk_id", "left")
-        .withColumn("opening_linked", F.isnotnull("amount"))
-        .where("opening_linked OR disk_died IS NOT NULL")
-        .select(*RECORD, "disk_id", "died", "disk_died", "opening_linked", _space_needed())
-    )
-    return (
-        spread(touched)
-        .distinct()
-        .join(catalog.disks.select("disk_id", F.col("free_space").alias("opening_free")), "disk_id")
-        .withColumns({"era": F.lit(0), "disk_era": F.lit(0)})
+    return stack([catalog.records, lives.withColumn("is_traced", F.lit(True))]).selectExpr(
+        *RECORD,
+        "born AS seq",
+        "is_traced",
+        "struct(coalesce(era, 0) AS era, amount, died, born IS NULL AS is_stored) AS life",
     )
 
 
-def _link_calls(mentions: DataFrame, lives: DataFrame, stored_links: DataFrame) -> DataFrame:
-    """The link and unlink calls that find both their records, as events for ``admit``."""
-    ends = (
-        mentions.where(_is_op(LINK_OPS | UNLINK_OPS))
-        .select("seq", "op", *LIFE)
-        .join(lives, LIFE)
-        .where("born IS NULL OR born < seq")
-    )
-    disk_ends = ends.where(_is_entity(DISKS)).select(
-        "seq",
-        F.col("record_id").alias("disk_id"),
-        F.col("era").alias("disk_era"),
-        F.col("amount").alias("opening_free"),
-        F.col("died").alias("disk_died"),
+def _is_alive() -> Column:
+    """Whether the ``latest`` life that began before a row still lasts."""
+    return F.expr("latest IS NOT NULL AND (latest.died < seq) IS NOT TRUE")
+
+
+def _link_events(catalog: Catalog, calls: DataFrame, lives: DataFrame) -> DataFrame:
+    """The link and unlink calls that find their item, and the removals that deaths bring.
+
+    One shuffle by item brings calls, lives and stored links together. For a small batch the stored
+    tables are just scanned.
+    """
+
+    def pairs(rows: DataFrame, link: TableSpec, *extra: Column | str) -> DataFrame:
+        return rows.dropna(subset=link.key).select(*record_key(link.parents[0]), "disk_id", *extra)
+
+    def requests(link: TableSpec) -> DataFrame:
+        is_own = _is_op(op for op, spec in (LINK_OPS | UNLINK_OPS).items() if spec is link)
+        return pairs(calls.where(is_own), link, "seq", _is_op(LINK_OPS).alias("is_add"))
+
+    requested = stack(requests(link) for link in LINK_TABLES)
+    items = _life_starts(catalog, lives).where(~_is_entity(DISKS))
+    known = stack([items, *[pairs(catalog.raw(link), link) for link in LINK_TABLES]])
+    named, few = stack([requested, lives]).select("record_id"), task_rows(calls.sparkSession)
+    if named.count() <= few:
+        known = materialize(known.join(F.broadcast(named), "record_id", "left_semi"))
+
+    # Nulls sort first: the stored record, then its stored links, then the calls.
+    order = ["seq", "disk_id", "is_traced"]
+    calm, sliced = slice_hot_keys(stack([known, requested]), RECORD, order)
+    events = [_follow_items(calm, order, look_back)]
+    if sliced is not None:
+        events.append(_follow_items(sliced.drop(SLICE), order, preceding))
+    return stack(events)
+
+
+def _follow_items(
+    rows: DataFrame, order: list[str], with_earlier: Callable[..., DataFrame]
+) -> DataFrame:
+    """Give link rows their item's life. A pair's first row also releases it if the item dies."""
+    # A RAM module takes no space.
+    size = F.when(_is_entity(PHOTOS), F.col("latest.amount")).otherwise(0).alias("size")
+    links = (
+        with_earlier(rows, RECORD, order, {}, {"latest": F.col("life")})
+        .where(F.isnotnull("disk_id") & _is_alive())
+        .select(*RECORD, "latest.era", "latest.died", size, "disk_id", "seq", "is_add")
     )
-    item_ends = ends.where(~_is_entity(DISKS)).select(
-        "seq", *LIFE, "died", _is_op(LINK_OPS).alias("is_add"), _space_needed()
+    counts = {"n_earlier": F.lit(1), "n_stored": F.isnull("seq").cast("int")}
+    links = with_earlier(links, [*LIFE, "disk_id"], ["seq"], counts, {"previous_seq": F.col("seq")})
+    moments = F.expr("array(nullif(seq, previous_seq), if(n_earlier = 0, died, NULL))")
+    return (
+        links.withColumn("moment", F.explode(moments))
+        .where("moment IS NOT NULL")
+        .selectExpr(
+            *LIFE,
+            "disk_id",
+            "size",
+            "moment AS seq",
+            "moment <=> died AS is_release",
+            "moment <=> seq AND is_add AS is_add",
+            "seq IS NULL OR n_stored > 0 AS opening_linked",
+        )
     )
-    events, linked = item_ends.join(disk_ends, "seq"), stored_links.where("opening_linked")
-    return flag_matches(events, linked, LIFE + DISK_LIFE, "opening_linked")
 
 
-def _releases(requested: DataFrame, stored_links: DataFrame) -> DataFrame:
-    """A removal, at the moment a photo dies, from every disk on which it may lie by then."""
-    new_links = requested.where("is_add AND NOT opening_linked").select(stored_links.columns)
+def _on_living_disks(catalog: Catalog, events: DataFrame, lives: DataFrame) -> DataFrame:
+    """The events that find their disk, as ``admit`` takes them."""
+    disks = _life_starts(catalog, lives).where(_is_entity(DISKS))
+    rows = stack([events, disks.withColumnRenamed("record_id", "disk_id")])
     return (
-        stack([stored_links, new_links.distinct()])
-        .where(_is_entity(PHOTOS) & F.isnotnull("died"))
-        .withColumns({"seq": F.col("died"), "is_add": F.lit(False), "is_release": F.lit(True)})
+        preceding(rows, ["disk_id"], ["seq", "is_traced"], latest={"latest": F.col("life")})
+        .where(F.isnull("life") & _is_alive())
+        .withColumn("opening_linked", F.expr("opening_linked AND latest.is_stored"))
+        .selectExpr(
+            *events.columns,
+            "latest.era AS disk_era",
+            "latest.amount AS opening_free",
+            "latest.died IS NULL AS disk_lasts",
+        )
     )
 
 
 def _outcomes(calls: DataFrame, lives: DataFrame, admitted: DataFrame) -> DataFrame:
     births_and_deaths = lives.select(F.explode(F.array("born", "died")).alias("seq")).dropna()
     verdicts = [
-        births_and_deaths.distinct().withColumn("status", F.lit(OK)),
-        admitted.where("is_release IS NULL").select("seq", admission_status().alias("status")),
+        births_and_deaths.withColumn("status", F.lit(OK)),
+        admitted.where("NOT is_release").select("seq", admission_status().alias("status")),
     ]
     without_verdict = (
         F.when(F.isnotnull("violation"), BAD_PARAMS)
@@ -216,6 +265,7 @@ def _outcomes(calls: DataFrame, lives: DataFrame, admitted: DataFrame) -> DataFr
     later_violation = F.when(_is_op(INSERT_OPS | LINK_OPS), violation_behind(F.col("status")))
     return (
         calls.join(stack(verdicts), "seq", "left")
+        .dropDuplicates(["seq"])
         .withColumn("status", F.coalesce("status", without_verdict))
         .withColumn("violation", F.coalesce("violation", later_violation))
     )
@@ -227,34 +277,30 @@ def _deleted_ids(lives: DataFrame, spec: TableSpec) -> DataFrame:
     return deleted.select(F.col("record_id").alias(spec.id_column))
 
 
-def _new_records(calls: DataFrame, lives: DataFrame, spec: TableSpec) -> DataFrame:
+def _new_records(trace: Trace, spec: TableSpec) -> DataFrame:
     """The records of one table that the log inserts and leaves alive, with their ``era``."""
-    lasting = lives.where(_is_entity(spec) & F.isnull("died"))
-    return calls.join(lasting, F.col("seq") == F.col("born")).select(*spec.columns, "era")
+    lasting = trace._replace(lives=trace.lives.where("died IS NULL"))
+    return lasting.births(spec).select(*spec.columns, "era")
 
 
-def _disk_edit(catalog: Catalog, calls: DataFrame, lives: DataFrame, admitted: DataFrame) -> Edit:
+def _disk_edit(catalog: Catalog, trace: Trace) -> Edit:
     """New and deleted disks, and the closing free space of all disks whose copies changed."""
     closing = (
-        admitted.where("is_applied AND size > 0")
+        trace.admitted.where("is_applied AND size > 0")
         .groupBy("disk_id", F.col("disk_era").alias("era"))
         .agg(F.max_by("free_after", "seq").alias("closing_free"))
     )
-    deleted, touched = _deleted_ids(lives, DISKS), closing.where("era = 0")
+    deleted, touched = _deleted_ids(trace.lives, DISKS), closing.where("era = 0")
     changed = catalog.disks.join(touched, "disk_id").join(deleted, "disk_id", "left_anti")
-    new = _new_records(calls, lives, DISKS).join(closing, ["disk_id", "era"], "left")
+    new = _new_records(trace, DISKS).join(closing, ["disk_id", "era"], "left")
     added = stack([changed, new]).withColumn("free_space", F.coalesce("closing_free", "free_space"))
     return Edit(added.select(*DISKS.columns), removed=stack([deleted, touched.select("disk_id")]))
 
 
-def _link_table_edit(spec: TableSpec, stored_links: DataFrame, admitted: DataFrame) -> Edit:
-    """What the calls changed between lasting records, and the stored links that lost an end."""
+def _link_table_edit(catalog: Catalog, trace: Trace, spec: TableSpec, gone: DataFrame) -> Edit:
+    """What the events changed on lasting disks, and the stored links of the ``gone`` ones."""
     item = spec.parents[0]
-    stored_links, admitted = (
-        rows.where(_is_entity(item)).withColumnRenamed("record_id", item.id_column)
-        for rows in (stored_links, admitted)
-    )
-    both_ends_last = F.isnull("died") & F.isnull("disk_died")
-    edit = link_edit(admitted.where(both_ends_last), spec.key)
-    lost = stored_links.where(~both_ends_last).select(*spec.key)
-    return Edit(edit.added, removed=stack([edit.removed, lost]))
+    events = trace.admitted.where(_is_entity(item) & F.col("disk_lasts"))
+    edit = link_edit(events.withColumnRenamed("record_id", item.id_column), spec.key)
+    lost = catalog.raw(spec).join(gone, "disk_id", "left_semi")
+    return Edit(edit.added, removed=stack([edit.removed, lost.select(*spec.key).dropna()]))

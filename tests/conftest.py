@@ -8,8 +8,10 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrameWriter, Row, SparkSession
 
 from stowbook.plans.sizing import TASK_ROWS_SETTING
 from stowbook.registry import JOBS
@@ -55,6 +57,20 @@ def any_spark(request) -> SparkSession:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def watched(spark, monkeypatch) -> tuple[SparkSession, list[pa.Table]]:
+    """A session of its own, and every table that it saves."""
+    session, saved, write = spark.newSession(), [], DataFrameWriter.parquet
+
+    def write_and_note(writer, path, *arguments, **options):
+        write(writer, path, *arguments, **options)
+        if writer._spark is session:
+            saved.append(pq.read_table(path.removeprefix("file:")))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    return session, saved
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     if "TEST_DATA_DIR" not in os.environ:
