@@ -29,10 +29,9 @@ from stowbook.functions.checks import row_violation
 from stowbook.functions.status import ALREADY_EXISTS, BAD_PARAMS, NOT_EXISTS, OK, violation_behind
 from stowbook.operators.admission import admission_status, admit, link_edit
 from stowbook.plans.claims import losing_turns
-from stowbook.plans.combine import stack
+from stowbook.plans.combine import likely_named_by, stack
 from stowbook.plans.ordered import SLICE, look_back, preceding, slice_hot_keys
-from stowbook.plans.scratch import materialize
-from stowbook.plans.sizing import task_rows
+from stowbook.plans.scratch import materialize, materialize_all
 from stowbook.schema import DISKS, LINK_TABLES, PHOTOS, RAMS, RECORD_TABLES, TableSpec
 
 # The id comes first, because a sort is fast only if its first column tells most rows apart.
@@ -66,9 +65,10 @@ class Trace(NamedTuple):
 def trace_calls(catalog: Catalog, calls: DataFrame) -> Trace:
     """Solve a log. It may hold redeliveries, and is scanned several times."""
     calls = calls.withColumn("violation", _own_violation())
-    lives = materialize(_lives(materialize(_mentions(catalog, calls))))
-    events = materialize(_link_events(catalog, calls, lives))
-    events = materialize(_on_living_disks(catalog, events, lives))
+    records, links = _concerned_rows(catalog, calls)
+    lives = materialize(_lives(materialize(_mentions(records, calls))))
+    starts = _life_starts(records, lives)
+    events = materialize(_on_living_disks(materialize(_link_events(starts, links, calls)), starts))
     return Trace(calls, lives, admit(events, DISK_LIFE, LIFE))
 
 
@@ -104,12 +104,8 @@ def _own_violation() -> Column:
     return F.coalesce(*by_op)
 
 
-def _mentions(catalog: Catalog, calls: DataFrame) -> DataFrame:
-    """One row per insert or delete and id that it names, with the id's ``era`` at that call.
-
-    ``amount`` is an insert's own size or free space; ``stored_amount`` that of the stored record
-    if the era is the stored record's.
-    """
+def _named_records(calls: DataFrame) -> DataFrame:
+    """One row per delivery of a well-formed call and id that it names."""
     records = [
         F.when(
             _is_op(op for op, specs in NAMED_TABLES.items() if spec in specs),
@@ -117,18 +113,47 @@ def _mentions(catalog: Catalog, calls: DataFrame) -> DataFrame:
         )
         for spec in RECORD_TABLES
     ]
-    named = (
-        calls.where(_is_op(INSERT_OPS | DELETE_OPS) & F.isnull("violation"))
+    return (
+        calls.where("violation IS NULL")
         .select("seq", "op", F.inline(F.array(*records)))
         .where("record_id IS NOT NULL")
     )
+
+
+def _pairs(rows: DataFrame, link: TableSpec, *extra: Column | str) -> DataFrame:
+    return rows.dropna(subset=link.key).select(*record_key(link.parents[0]), "disk_id", *extra)
+
+
+def _concerned_rows(catalog: Catalog, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored records and link rows, without most of the items that no call names.
+
+    The stored tables are only scanned, so what the layers shuffle follows the size of the batch.
+    All disks stay, because a deleted item frees space on disks that no call names.
+    """
+    links = [_pairs(catalog.raw(link), link) for link in LINK_TABLES]
+    items = stack([catalog.records.where(~_is_entity(DISKS)), *links])
+    items, disks = materialize_all(
+        likely_named_by(items, _named_records(calls).where(~_is_entity(DISKS)), RECORD),
+        catalog.disks.select(record_fields(DISKS)),
+    )
+    records = stack([items.where("disk_id IS NULL").drop("disk_id"), disks])
+    return records, items.where("disk_id IS NOT NULL").drop("amount")
+
+
+def _mentions(records: DataFrame, calls: DataFrame) -> DataFrame:
+    """One row per insert or delete and id that it names, with the id's ``era`` at that call.
+
+    ``amount`` is an insert's own size or free space; ``stored_amount`` that of the stored record
+    if the era is the stored record's.
+    """
+    named = _named_records(calls.where(_is_op(INSERT_OPS | DELETE_OPS)))
     # Redelivered deletes leave gaps between an id's eras, which only need to differ.
     eras = {"era": _is_op(DELETE_OPS).cast("int")}
     return (
         preceding(named, RECORD, ["seq"], eras, {"previous_seq": F.col("seq")})
         .where("seq IS DISTINCT FROM previous_seq")
         .drop("previous_seq")
-        .join(catalog.records.withColumnRenamed("amount", "stored_amount"), RECORD, "left")
+        .join(records.withColumnRenamed("amount", "stored_amount"), RECORD, "left")
         .withColumn("stored_amount", F.when(F.col("era") == 0, F.col("stored_amount")))
     )
 
@@ -157,12 +182,12 @@ def _lives(mentions: DataFrame) -> DataFrame:
     )
 
 
-def _life_starts(catalog: Catalog, lives: DataFrame) -> DataFrame:
+def _life_starts(records: DataFrame, lives: DataFrame) -> DataFrame:
     """Every ``life`` at the ``seq`` of its birth, which is null for a stored record.
 
     A stored record that the log deletes comes twice; the row that ``is_traced`` knows its end.
     """
-    return stack([catalog.records, lives.withColumn("is_traced", F.lit(True))]).selectExpr(
+    return stack([records, lives.withColumn("is_traced", F.lit(True))]).selectExpr(
         *RECORD,
         "born AS seq",
         "is_traced",
@@ -175,30 +200,20 @@ def _is_alive() -> Column:
     return F.expr("latest IS NOT NULL AND (latest.died < seq) IS NOT TRUE")
 
 
-def _link_events(catalog: Catalog, calls: DataFrame, lives: DataFrame) -> DataFrame:
+def _link_events(starts: DataFrame, links: DataFrame, calls: DataFrame) -> DataFrame:
     """The link and unlink calls that find their item, and the removals that deaths bring.
 
-    One shuffle by item brings calls, lives and stored links together. For a small batch the stored
-    tables are just scanned.
+    One shuffle by item brings calls, lives and stored links together.
     """
 
-    def pairs(rows: DataFrame, link: TableSpec, *extra: Column | str) -> DataFrame:
-        return rows.dropna(subset=link.key).select(*record_key(link.parents[0]), "disk_id", *extra)
-
     def requests(link: TableSpec) -> DataFrame:
         is_own = _is_op(op for op, spec in (LINK_OPS | UNLINK_OPS).items() if spec is link)
-        return pairs(calls.where(is_own), link, "seq", _is_op(LINK_OPS).alias("is_add"))
-
-    requested = stack(requests(link) for link in LINK_TABLES)
-    items = _life_starts(catalog, lives).where(~_is_entity(DISKS))
-    known = stack([items, *[pairs(catalog.raw(link), link) for link in LINK_TABLES]])
-    named, few = stack([requested, lives]).select("record_id"), task_rows(calls.sparkSession)
-    if named.count() <= few:
-        known = materialize(known.join(F.broadcast(named), "record_id", "left_semi"))
+        return _pairs(calls.where(is_own), link, "seq", _is_op(LINK_OPS).alias("is_add"))
 
+    rows = stack([starts.where(~_is_entity(DISKS)), links, *map(requests, LINK_TABLES)])
     # Nulls sort first: the stored record, then its stored links, then the calls.
     order = ["seq", "disk_id", "is_traced"]
-    calm, sliced = slice_hot_keys(stack([known, requested]), RECORD, order)
+    calm, sliced = slice_hot_keys(rows, RECORD, order)
     events = [_follow_items(calm, order, look_back)]
     if sliced is not None:
         events.append(_follow_items(sliced.drop(SLICE), order, preceding))
@@ -234,9 +249,9 @@ def _follow_items(
     )
 
 
-def _on_living_disks(catalog: Catalog, events: DataFrame, lives: DataFrame) -> DataFrame:
+def _on_living_disks(events: DataFrame, starts: DataFrame) -> DataFrame:
     """The events that find their disk, as ``admit`` takes them."""
-    disks = _life_starts(catalog, lives).where(_is_entity(DISKS))
+    disks = starts.where(_is_entity(DISKS))
     rows = stack([events, disks.withColumnRenamed("record_id", "disk_id")])
     return (
         preceding(rows, ["disk_id"], ["seq", "is_traced"], latest={"latest": F.col("life")})

@@ -25,3 +25,15 @@ def test_a_log_with_redeliveries_is_solved_without_saving_its_texts(watched):
     after = catalog.after(change.edits)
     assert_same_rows(after.copies.select("description", "free_space"), [("new", 0)])
     assert saved and not [table for table in saved if "description" in table.column_names]
+
+
+def test_a_batch_takes_along_little_more_than_the_stored_rows_that_it_names(spark):
+    photos, named = range(1, 3001), range(10, 3001, 10)
+    catalog = catalog_of(
+        spark, photos=[(p, "", 1) for p in photos], photo_on_disk=[(p, 1) for p in photos]
+    )
+    calls = [dict(seq=photo, op="delete_photo", photo_id=photo) for photo in named]
+    log = frame(spark, WRITE_CALLS.schema, calls).selectExpr("*", "NULL AS violation")
+    for rows in call_log._concerned_rows(catalog, log):
+        kept = {row.record_id for row in rows.collect()}
+        assert kept >= set(named) and len(kept) < len(photos) / 3
