@@ -131,7 +131,7 @@ def replay_session(
     One row per call, which shows what each caller should have been told. Nothing is saved.
     """
     workspace = Workspace(spark, source, requests=requests)
-    calls = workspace.calls(*WRITE_OPS)
+    calls = workspace.deliveries(*WRITE_OPS)
     asked = workspace.requests(READ_CALLS).dropDuplicates(["call_id"])
     return replay.answer_as_seen(workspace.catalog, calls, asked, n_fitting, n_close)
 

@@ -6,6 +6,7 @@ of time, and every question is matched with the spans that contain its moment.
 
 from __future__ import annotations
 
+import sys
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,14 +16,14 @@ from stowbook.catalog import Catalog
 from stowbook.functions.measures import copy_cost
 from stowbook.operators.questions import DISK_VALUE_OPS, LIST_OPS
 from stowbook.operators.versions import Versions, versions_under
-from stowbook.plans.combine import join_summary, named_by, stack
+from stowbook.plans.combine import join_summary, likely_named_by, stack
 from stowbook.plans.ordered import preceding
 from stowbook.plans.overlap import lowest_matches
 from stowbook.plans.ranking import top_per_group, with_positions
 from stowbook.plans.scratch import materialize, materialize_all, side_by_side
-from stowbook.plans.sets import with_set_sizes
-from stowbook.plans.thresholds import as_bound, lowest_within
-from stowbook.plans.timeline import Timeline
+from stowbook.plans.sizing import shuffle_partitions
+from stowbook.plans.thresholds import as_bound, offers_within
+from stowbook.plans.timeline import current_at, is_steady, on_timeline, totals_at
 from stowbook.schema import PHOTOS, RAMS, TableSpec
 
 LOOKUP_OPS = ("get_photo", "get_disk", "get_ram")
@@ -39,8 +40,8 @@ def answer_as_seen(
     ``sum_answer``, ``flag_answer`` or ``list_answer``, where an unknown or null key gives 0, false
     or an empty list. A ``num`` that is null or below 1, or an unknown operation, gives only nulls.
     """
-    calls, asked = _on_one_clock(calls, questions)
-    past, timeline = versions_under(catalog, calls), Timeline(calls.count())
+    asked = materialize(questions.withColumn("moment", F.col("seen_seq")))
+    past = versions_under(catalog, calls)
     answerers = [
         partial(_about_disks, n_fitting=n_fitting),
         partial(_close_photos, k=n_close),
@@ -48,7 +49,7 @@ def answer_as_seen(
         _items_and_costs,
     ]
     answers = side_by_side(
-        asked.sparkSession, lambda answer: materialize(answer(timeline, past, asked)), answerers
+        asked.sparkSession, lambda answer: materialize(answer(past, asked)), answerers
     )
     has_flag = _is_op("company_exclusive") | (_is_op("disk_with_at_least") & (F.col("num") >= 1))
 
@@ -83,39 +84,35 @@ def _asking(asked: DataFrame, op: str, *arguments: str) -> DataFrame:
     return asked.where(_is_op(op)).select("call_id", "moment", *arguments)
 
 
-def _on_one_clock(calls: DataFrame, questions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Renumber the calls from 1 without gaps; a question's ``moment`` is how many it has seen."""
-    session = materialize(stack([calls, questions.withColumn("seq", F.col("seen_seq"))]))
-    # Nulls sort first, so a call comes before the questions that saw it.
-    is_call = F.isnull("call_id")
-    timed = materialize(preceding(session, [], ["seq", "call_id"], {"moment": is_call.cast("int")}))
-    return (
-        timed.where(is_call).withColumn("seq", F.col("moment") + 1).select(calls.columns),
-        timed.where(~is_call).select(*questions.columns, "moment"),
-    )
-
-
-def _items_and_costs(timeline: Timeline, past: Versions, asked: DataFrame) -> DataFrame:
+def _items_and_costs(past: Versions, asked: DataFrame) -> DataFrame:
     def look_up(op: str, spec: TableSpec, records: DataFrame) -> DataFrame:
-        found = timeline.matches(_asking(asked, op, *spec.key), records, spec.key)
+        wanted = _asking(asked, op, *spec.key)
+        found = current_at(wanted, likely_named_by(records, wanted, spec.key), spec.key)
         return found.drop(*spec.key).withColumn("is_found", F.lit(True))
 
-    priced = _asking(asked, "cost_for_description", "description")
-    costs = timeline.totals(priced, past.copies, ["description"], {"sum_answer": copy_cost()})
+    priced, key = _asking(asked, "cost_for_description", "description"), ["description"]
+    copies = likely_named_by(past.copies, priced, key)
+    costs = totals_at(priced, copies, key, {"sum_answer": copy_cost()})
     lookups = [look_up("get_photo", PHOTOS, past.photos), look_up("get_ram", RAMS, past.rams)]
     return stack([*lookups, costs.drop("description")]).drop("moment")
 
 
-def _about_disks(timeline: Timeline, past: Versions, asked: DataFrame, n_fitting: int) -> DataFrame:
+def _about_disks(past: Versions, asked: DataFrame, n_fitting: int) -> DataFrame:
     """The answers to all questions about a disk that exists at their moment."""
     asked = asked.where(_is_op("get_disk", *DISK_VALUE_OPS, *FITTING_OPS))
     asked, key = asked.select("call_id", "op", "moment", "disk_id"), ["disk_id"]
-    contents = {"n_photos": F.lit(1), "stored_size": F.col("photo_size")}
-    is_foreign = F.col("company") != F.col("disk_company")
-    modules = {"total_ram": F.col("ram_size"), "n_foreign": is_foreign.cast("int")}
-    states = timeline.matches(asked, _with_capacity(past), key)
-    states = timeline.totals(states, past.copies, key, contents)
-    states = timeline.totals(states, past.attachments, key, modules)
+    contents = [
+        past.copies.select("disk_id", "since", "until", "photo_size"),
+        past.attachments.withColumn("is_foreign", F.col("company") != F.col("disk_company")),
+    ]
+    sums = {
+        "n_photos": F.isnotnull("photo_size").cast("int"),
+        "stored_size": F.col("photo_size"),
+        "total_ram": F.col("ram_size"),
+        "n_foreign": F.col("is_foreign").cast("int"),
+    }
+    states = current_at(asked, materialize(_with_capacity(past)), key)
+    states = totals_at(states, stack(contents), key, sums)
     states = materialize(states.withColumn("free_space", F.col("capacity") - F.col("stored_size")))
 
     lookups = states.where(_is_op("get_disk")).select("call_id", *DISK_FIELDS)
@@ -125,7 +122,7 @@ def _about_disks(timeline: Timeline, past: Versions, asked: DataFrame, n_fitting
         "total_ram AS sum_answer",
         "n_foreign = 0 AS flag_answer",
     )
-    lists = _fitting_photos(timeline, past.photos, states.where(_is_op(*FITTING_OPS)), n_fitting)
+    lists = _fitting_photos(past.photos, states.where(_is_op(*FITTING_OPS)), n_fitting)
     return stack([lookups.withColumn("is_found", F.lit(True)), values, lists])
 
 
@@ -141,30 +138,40 @@ def _with_capacity(past: Versions) -> DataFrame:
     )
 
 
-def _fitting_photos(timeline: Timeline, photos: DataFrame, states: DataFrame, k: int) -> DataFrame:
+def _fitting_photos(photos: DataFrame, states: DataFrame, k: int) -> DataFrame:
     """Each node above a question's moment offers its ``k`` first photos, and these are merged."""
     by_space_alone = _is_op("photos_fitting_disk")
-    sign = F.when(by_space_alone, -1).otherwise(1)
+    sign = F.when(by_space_alone, -1).otherwise(1).alias("sign")
     room = F.least("free_space", F.when(~by_space_alone, F.col("total_ram")))
-    bounds = timeline.paths(states.select("call_id", "op", "moment", as_bound(room)))
+    timeline, bounds, photos = on_timeline(
+        states.select("call_id", sign, "moment", as_bound(room)),
+        photos.selectExpr("photo_id", "photo_size AS weight", "since", "until"),
+        [],
+    )
+    # In order of time a node's photos lie together, so most are outranked before any shuffle.
+    changed_at = F.coalesce("since", "until")
+    changing = (
+        materialize(photos.where(~is_steady()))
+        .repartitionByRange(shuffle_partitions(photos.sparkSession), changed_at, "photo_id")
+        .sortWithinPartitions(changed_at)
+    )
     items = (
-        timeline.tiles(photos)
-        .withColumn("op", F.explode(F.lit(list(FITTING_OPS))))
-        .withColumns({"weight": F.col("photo_size"), "score": F.col("photo_id") * sign})
+        timeline.tiles(stack([photos.where(is_steady()), changing]))
+        .withColumn("sign", F.explode(F.lit([-1, 1])))
+        .selectExpr("node", "sign", "weight", "photo_id * sign AS score")
     )
-    offers = lowest_within(items, bounds, k, group=["op", "node"])
     first = F.slice(F.sort_array(F.collect_list("score")), 1, k)
     return (
-        join_summary(bounds, offers, ["op", "node", "bound"])
+        offers_within(items, timeline.paths(bounds), k, ["node", "sign"])
         .groupBy("call_id")
         .agg(F.transform(first, lambda score: F.abs(score)).alias("list_answer"))
     )
 
 
-def _disks_with_at_least(timeline: Timeline, past: Versions, asked: DataFrame) -> DataFrame:
+def _disks_with_at_least(past: Versions, asked: DataFrame) -> DataFrame:
     """Count the disks at or above each number by noting when a disk's tally crosses it."""
     asked = _asking(asked, "disk_with_at_least", "description", "num")
-    copies, tally = named_by(past.copies, asked, ["description"]), ["description", "disk_id"]
+    copies, tally = likely_named_by(past.copies, asked, ["description"]), ["description", "disk_id"]
     arrivals = copies.selectExpr(*tally, "since", "1 AS step")
     departures = copies.dropna(subset="until").selectExpr(*tally, "until AS since", "-1 AS step")
     steps = stack([arrivals, departures]).groupBy(*tally, "since").agg(F.sum("step").alias("step"))
@@ -176,37 +183,37 @@ def _disks_with_at_least(timeline: Timeline, past: Versions, asked: DataFrame) -
         "since",
         "CAST(NULL AS bigint) AS until",
     )
-    counts = timeline.totals(
-        asked, crossings, ["description", "num"], {"n_disks": F.col("direction")}
-    )
+    counts = totals_at(asked, crossings, ["description", "num"], {"n_disks": F.col("direction")})
     return counts.selectExpr("call_id", "n_disks > 0 AS flag_answer")
 
 
-def _close_photos(timeline: Timeline, past: Versions, asked: DataFrame, k: int) -> DataFrame:
+def _close_photos(past: Versions, asked: DataFrame, k: int) -> DataFrame:
     """An overlap search whose members are a disk with a node of the timeline.
 
     A question has its photo's disks with every node above its moment. Another photo then shares
     one member with it for each of those disks that it lies on at that moment.
     """
-    asked = _asking(asked, "close_photos", "photo_id")
+    asked, key = _asking(asked, "close_photos", "photo_id", "seen_seq"), ["photo_id"]
     photos = past.photos.select("photo_id", "since", "until")
     copies = past.copies.select("photo_id", "disk_id", "since", "until")
+    timeline, points, own = on_timeline(asked, likely_named_by(copies, asked, key), key)
     asked, held = materialize_all(
-        *[timeline.matches(asked, spans, ["photo_id"]) for spans in (photos, copies)]
+        current_at(asked, likely_named_by(photos, asked, key), key),
+        timeline.matches(points, own, key).selectExpr("call_id", "seen_seq AS moment", "disk_id"),
     )
-    member = F.struct("disk_id", "node").alias("member")
     needs = held.groupBy("call_id").agg(F.expr("(count(*) + 1) div 2").alias("need"))
-    asking = timeline.paths(join_summary(held, needs, "call_id"))
-    asking = materialize(asking.select(F.col("call_id").alias("set_id"), member, "need"))
-    pool = timeline.tiles(copies).select(F.col("photo_id").alias("set_id"), member)
-    pool = materialize(with_set_sizes(named_by(pool, asking, ["member"])))
+    member, hosted = F.struct("disk_id", "node"), likely_named_by(copies, held, ["disk_id"])
+    timeline, points, hosted = on_timeline(held, hosted, ["disk_id"])
+    asking = timeline.paths(join_summary(points, needs, "call_id")).select(
+        F.col("call_id").alias("set_id"), member.alias("member"), "need"
+    )
+    pool = timeline.tiles(hosted).select(F.col("photo_id").alias("set_id"), member.alias("member"))
+    pool = materialize(pool).withColumn("set_size", F.lit(sys.maxsize))
 
     # One more than asked for, since a photo is dropped from its own list.
-    sharing = lowest_matches(asking, pool, k + 1).withColumnRenamed("set_id", "call_id")
-    everyone = timeline.tiles(photos.withColumnRenamed("photo_id", "other_id"))
-    lowest = top_per_group(everyone, ["node"], ["other_id"], k + 1)
-    unplaced = timeline.paths(asked.join(needs, "call_id", "left_anti"))
-    close = stack([sharing, join_summary(unplaced, lowest, "node").select(sharing.columns)])
+    sharing = lowest_matches(asking, pool, k + 1, "disk_id").withColumnRenamed("set_id", "call_id")
+    unplaced = asked.join(needs, "call_id", "left_anti").select("call_id", "moment")
+    close = stack([sharing, _lowest_photos(unplaced, photos, k + 1)])
     return (
         top_per_group(close, ["call_id"], ["other_id"], k + 1)
         .join(asked, "call_id")
@@ -214,3 +221,15 @@ def _close_photos(timeline: Timeline, past: Versions, asked: DataFrame, k: int)
         .groupBy("call_id")
         .agg(F.slice(F.sort_array(F.collect_list("other_id")), 1, k).alias("list_answer"))
     )
+
+
+def _lowest_photos(asked: DataFrame, photos: DataFrame, k: int) -> DataFrame:
+    """For each question, photos (``other_id``) that include the ``k`` lowest of its moment."""
+    always = photos.where(is_steady()).orderBy("photo_id").limit(k)
+    n_always, highest = always.agg(F.count("*"), F.max("photo_id")).first()
+    if n_always == k:
+        photos = photos.where(F.col("photo_id") <= highest)
+    timeline, asked, photos = on_timeline(asked, photos, [])
+    everyone = timeline.tiles(photos.withColumnRenamed("photo_id", "other_id"))
+    lowest = top_per_group(everyone, ["node"], ["other_id"], k)
+    return join_summary(timeline.paths(asked), lowest, "node").select("call_id", "other_id")

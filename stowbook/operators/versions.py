@@ -57,8 +57,8 @@ def _records(catalog: Catalog, trace: Trace, spec: TableSpec) -> DataFrame:
         spec.id_column, "era", "born AS since", "died AS until"
     )
     stored = catalog.table(spec).join(lives.where("since IS NULL"), spec.id_column, "left")
-    inserts = trace.calls.selectExpr("seq AS since", *spec.columns)
-    records = stack([stored, lives.join(inserts, ["since", spec.id_column])])
+    inserted = trace.births(spec).withColumnsRenamed({"born": "since", "died": "until"})
+    records = stack([stored, inserted])
     return records.selectExpr(*spec.columns, "coalesce(era, 0) AS era", "since", "until")
 
 
@@ -73,20 +73,23 @@ def _links(
         F.when(F.col("is_add"), F.col("seq")).alias("since"),
         F.when(~F.col("is_add"), F.col("seq")).alias("removed"),
     )
-    stored = catalog.table(spec).selectExpr("*", "0 AS era", "0 AS disk_era", "0 AS stay_no")
+    # The grouping and the joins below drop repeated and orphaned rows on the way.
+    stored = catalog.raw(spec).selectExpr("*", "0 AS era", "0 AS disk_era", "0 AS stay_no")
     hosts = disks.selectExpr(
         "disk_id",
         "era AS disk_era",
         "company AS disk_company",
         "cost_per_byte",
+        "since AS disk_born",
         "until AS disk_died",
     )
     return (
         stack([marks, stored])
         .groupBy(stay)
         .agg(F.max("since").alias("since"), F.max("removed").alias("removed"))
-        .join(items.drop("since"), [item.id_column, "era"])
         .join(hosts, DISK_LIFE)
+        .join(items.withColumnRenamed("since", "born"), [item.id_column, "era"])
+        .where("since IS NOT NULL OR coalesce(born, disk_born) IS NULL")
         .withColumn("until", F.least("removed", "until", "disk_died"))
         .select(*item.columns, "disk_id", "disk_company", "cost_per_byte", "since", "until")
     )

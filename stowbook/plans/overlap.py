@@ -1,7 +1,11 @@
 """Exact search for the sets that share many members with a given set, without pairing all.
 
 Asking sets are rows of ``set_id``, ``member`` and ``need``, the number of members that a match
-must share. The pool that is searched is rows of ``set_id``, ``member`` and ``set_size``.
+must share. The pool that is searched is rows of ``set_id``, ``member`` and ``set_size``. The size
+only spares work, so in ``lowest_matches`` any upper bound will do.
+
+Members may be structs in which one field names their *family*, if two sets can share at most one
+member of a family. A crowded family is then left out of the probes as a whole.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ DEEPENING = 8
 CHEAP_SEARCH = 128
 
 
-def mark_probes(asking: DataFrame, pool: DataFrame) -> DataFrame:
+def mark_probes(asking: DataFrame, pool: DataFrame, family: str | None = None) -> DataFrame:
     """Flag, in ``is_probe``, the members through which a set must look for its matches.
 
     A set can leave out its ``need - 1`` most common members and still meet every match (prefix
@@ -28,8 +32,14 @@ def mark_probes(asking: DataFrame, pool: DataFrame) -> DataFrame:
     """
     popularity = pool.groupBy("member").agg(F.count("*").alias("n_holders"))
     rated = materialize(join_summary(asking, popularity, "member"))
-    rated = rated.withColumn("rarity", -F.col("n_holders"))
-    ranked = preceding(rated, ["set_id"], ["rarity", "member"], totals={"n_commoner": F.lit(1)})
+    place = {"n_commoner": F.lit(1)}
+    if family is None:
+        rated = rated.withColumn("rarity", -F.col("n_holders"))
+        ranked = preceding(rated, ["set_id"], ["rarity", "member"], place)
+    else:
+        rated, key = rated.withColumn("family", F.col("member")[family]), ["set_id", "family"]
+        families = materialize(rated.groupBy(key).agg((-F.sum("n_holders")).alias("rarity")))
+        ranked = rated.join(preceding(families, ["set_id"], ["rarity", "family"], place), key)
     is_probe = F.col("n_commoner") >= F.col("need") - 1
     return ranked.select("set_id", "member", "need", "n_holders", is_probe.alias("is_probe"))
 
@@ -40,23 +50,25 @@ def proper_supersets(pool: DataFrame) -> DataFrame:
     return _matches(mark_probes(asking, pool), pool, pool, min_spare=1)
 
 
-def lowest_matches(asking: DataFrame, pool: DataFrame, k: int) -> DataFrame:
+def lowest_matches(
+    asking: DataFrame, pool: DataFrame, k: int, family: str | None = None
+) -> DataFrame:
     """Matches (``set_id``, ``other_id``) that include each asking set's ``k`` lowest.
 
     Where probes are crowded, only the lowest sets behind each are read. An asking set is done
     once it has ``k`` matches below the first set left unread, and the others search deeper. So
     a large family of nearly equal sets is never paired with itself.
     """
-    probing = materialize(mark_probes(asking.select("set_id", "member", "need"), pool))
+    probing = materialize(mark_probes(asking.select("set_id", "member", "need"), pool, family))
     found, ranked, depth = [], None, FIRST_DEPTH
     while _sets_per_probe(probing) > max(depth, CHEAP_SEARCH):
         if ranked is None:
             ranked = materialize(preceding(pool, ["member"], ["set_id"], {"rank": F.lit(1)}))
-        matches, unfinished = _search_to_depth(probing, ranked, depth, k)
+        matches, unfinished = _search_to_depth(probing, ranked, depth, k, family)
         found.append(matches.join(unfinished, "set_id", "left_anti"))
         probing = materialize(probing.join(unfinished, "set_id", "left_semi"))
         depth *= DEEPENING
-    return stack([*found, _matches(probing, pool, pool)])
+    return stack([*found, _matches(probing, pool, pool, family)])
 
 
 def _sets_per_probe(probing: DataFrame) -> float:
@@ -64,7 +76,7 @@ def _sets_per_probe(probing: DataFrame) -> float:
 
 
 def _search_to_depth(
-    probing: DataFrame, ranked: DataFrame, depth: int, k: int
+    probing: DataFrame, ranked: DataFrame, depth: int, k: int, family: str | None
 ) -> tuple[DataFrame, DataFrame]:
     """The matches below each asking set's first unread set, and the sets that have too few."""
     first_unread = ranked.where(F.col("rank") == depth).selectExpr("member", "set_id AS horizon")
@@ -75,7 +87,7 @@ def _search_to_depth(
         .agg(F.min("horizon").alias("horizon"))
     )
     matches = materialize(
-        _matches(probing, ranked.where(F.col("rank") < depth), ranked)
+        _matches(probing, ranked.where(F.col("rank") < depth), ranked, family)
         .join(horizons, "set_id", "left")
         .where("horizon IS NULL OR other_id < horizon")
         .drop("horizon")
@@ -85,7 +97,11 @@ def _search_to_depth(
 
 
 def _matches(
-    probing: DataFrame, listed: DataFrame, pool: DataFrame, min_spare: int = 0
+    probing: DataFrame,
+    listed: DataFrame,
+    pool: DataFrame,
+    family: str | None = None,
+    min_spare: int = 0,
 ) -> DataFrame:
     """Meet candidates through the probes, among the ``listed`` rows of the pool, and verify them.
 
@@ -100,11 +116,19 @@ def _matches(
         .groupBy(*pair)
         .agg(F.count("*").alias("n_shared"))
     )
-    also_shared = (
-        candidates.join(probing.where("NOT is_probe").select("set_id", "member"), "set_id")
-        .join(pool.selectExpr(as_other), ["other_id", "member"], "left_semi")
-        .select(*pair, F.lit(1).alias("n_shared"))
-    )
+    left_out = probing.where("NOT is_probe").select("set_id", "member")
+    others = pool.selectExpr(as_other)
+    if family is None:
+        found = candidates.join(left_out, "set_id")
+        found = found.join(others, ["other_id", "member"], "left_semi")
+    else:
+        own_family = F.col("member")[family].alias("family")
+        found = (
+            join_summary(candidates, left_out.select("set_id", own_family).distinct(), "set_id")
+            .join(others.select("other_id", "member", own_family), ["other_id", "family"])
+            .join(left_out, ["set_id", "member"], "left_semi")
+        )
+    also_shared = found.select(*pair, F.lit(1).alias("n_shared"))
     return (
         stack([candidates, also_shared])
         .groupBy(*pair)

@@ -10,14 +10,18 @@ per distinct value first. So every window below has a fixed size limit, whatever
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stowbook.plans.combine import stack
+from stowbook.plans.combine import join_summary, stack
 from stowbook.plans.ranking import top_per_group
 from stowbook.plans.scratch import materialize
+from stowbook.plans.sizing import in_portions, task_rows
 
 MAX_WEIGHT = 2**31 - 1
 
@@ -96,6 +100,53 @@ def lowest_within(
     )
 
 
+def offers_within(items: DataFrame, bounds: DataFrame, k: int, group: Sequence[str]) -> DataFrame:
+    """Each row of ``bounds`` with every ``score`` that ``lowest_within`` lists for it.
+
+    This is for very many groups. Few of a group's items are ever listed, as a rule, and those are
+    handed to its bounds as one short list. Only the other groups need the sorted axis.
+    """
+    items = _contenders(items, k, group).hint("rebalance", *group).sortWithinPartitions(*group)
+    items, group = materialize(_contenders(items, k, group)), list(group)
+    longest = math.isqrt(task_rows(items.sparkSession))
+    crowded = materialize(items.groupBy(group).count().where(F.col("count") > longest))
+    lists = (
+        items.join(crowded, group, "left_anti")
+        .groupBy(group)
+        .agg(F.sort_array(F.collect_list(F.struct("score", "weight"))).alias("listed"))
+    )
+    lowest = F.slice(F.filter("listed", lambda item: item.weight <= F.col("bound")), 1, k)
+    offers = [join_summary(bounds, lists, group).select("*", F.inline(lowest))]
+    if not crowded.isEmpty():
+        items, asking = (rows.join(crowded, group, "left_semi") for rows in (items, bounds))
+        found = lowest_within(items, asking, k, group)
+        offers.append(join_summary(asking, found, [*group, "bound"]))
+    return stack(rows.select(*bounds.columns, "score") for rows in offers)
+
+
+def _contenders(items: DataFrame, k: int, group: Sequence[str]) -> DataFrame:
+    """Thin out the items where they are, keeping all that any bound could list.
+
+    An item goes if its portion holds ``k`` of its group that weigh no more and score lower. Scores
+    and group columns must be integers.
+    """
+    portion_rows = task_rows(items.sparkSession)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in in_portions(batches, portion_rows):
+            scores, weights, *labels = (portion[n].to_numpy() for n in ("score", "weight", *group))
+            order = np.lexsort([scores, weights, *labels])
+            starts = np.any([np.diff(label[order], prepend=0) for label in labels], axis=0)
+            # Each group ranks below all before it, so one running minimum serves them all.
+            ranks = np.unique(scores, return_inverse=True)[1][order] - starts.cumsum() * len(order)
+            is_kept = np.zeros(len(order), bool)
+            for _ in range(k):
+                is_kept |= ranks == np.minimum.accumulate(np.where(is_kept, len(order), ranks))
+            yield from portion.take(order[is_kept]).to_batches()
+
+    return items.mapInArrow(thin, items.schema)
+
+
 def _section(value: str) -> Column:
     return F.floor(F.sqrt(F.greatest(value, F.lit(0)))).alias("section")
 

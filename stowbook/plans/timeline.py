@@ -4,6 +4,10 @@ Moments are the leaves of a binary tree. A span is tiled by a few nodes, a momen
 node per level, and they have a node in common, exactly one, if the span contains the moment. So
 spans can be aggregated per node before any moment meets them. A span over all time is just the
 root, which keeps rows that never change from being repeated.
+
+The tree repeats rows once per level. Sums, and spans that never overlap, do without it: their
+changes are sorted in among the points, and a running value is read off at each point. There, points
+are told apart by ``call_id``, a moment is any integer, and a null moment lies before all changes.
 """
 
 from __future__ import annotations
@@ -13,8 +17,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowbook.functions.measures import total
-from stowbook.plans.combine import join_summary
+from stowbook.plans.combine import spread, stack
+from stowbook.plans.ordered import preceding
+from stowbook.plans.scratch import materialize
 
 
 class Timeline:
@@ -32,19 +37,17 @@ class Timeline:
         """Each span once for every ``node`` that tiles it: at most two per level."""
         first = F.coalesce("since", F.lit(0)).cast("bigint") + self._n_leaves
         end = F.coalesce("until", F.lit(self._n_leaves)).cast("bigint") + self._n_leaves
-
-        def outer_nodes(level: Column) -> Column:
-            """The first and last node within the span, each only if its sibling is outside."""
-            low, high = _ancestor(first - 1, level) + 1, _ancestor(end, level) - 1
-            return F.array(
-                F.when((low <= high) & (low % 2 == 1), low),
-                F.when((low <= high) & (high % 2 == 0), high),
-            )
-
-        nodes = F.array_compact(F.flatten(F.transform(F.lit([*self._levels]), outer_nodes)))
-        is_steady = F.isnull("since") & F.isnull("until")
-        nodes = F.when(is_steady, F.lit([1])).otherwise(nodes)
-        return spans.withColumn("node", F.explode(nodes)).drop("since", "until")
+        levels = F.when(is_steady(), F.lit([self._levels[-1]])).otherwise(F.lit([*self._levels]))
+        # A level's first and last node within the span, each only if its sibling is outside.
+        low, high = _ancestor(first - 1, F.col("level")) + 1, _ancestor(end, F.col("level")) - 1
+        outer_nodes = F.array(F.when(low % 2 == 1, low), F.when(high % 2 == 0, high))
+        return (
+            spans.withColumn("level", F.explode(levels))
+            .where(low <= high)
+            .withColumn("node", F.explode(outer_nodes))
+            .where("node IS NOT NULL")
+            .drop("since", "until", "level")
+        )
 
     def paths(self, points: DataFrame) -> DataFrame:
         """Each point once for every ``node`` from its moment up to the root."""
@@ -56,20 +59,77 @@ class Timeline:
         """Each point with every span of its key that contains it."""
         return self.paths(points).join(self.tiles(spans), [*key, "node"]).drop("node")
 
-    def totals(
-        self, points: DataFrame, spans: DataFrame, key: Sequence[str], sums: Mapping[str, Column]
-    ) -> DataFrame:
-        """Each point with ``sums`` over the spans of its key that contain it; 0 without any."""
-        per_node = (
-            self.tiles(spans)
-            .groupBy(*key, "node")
-            .agg(*[F.sum(value).alias(name) for name, value in sums.items()])
-        )
-        return (
-            join_summary(self.paths(points), per_node, [*key, "node"], "left")
-            .groupBy(points.columns)
-            .agg(*[total(name).alias(name) for name in sums])
+
+def is_steady() -> Column:
+    """Whether a span holds for all time."""
+    return F.isnull("since") & F.isnull("until")
+
+
+def on_timeline(
+    points: DataFrame, spans: DataFrame, key: Sequence[str]
+) -> tuple[Timeline, DataFrame, DataFrame]:
+    """A timeline, and the points and distinct spans with each key's time counted in its points.
+
+    A span thus takes only as many tiles as the points of its own key call for.
+    """
+    ends = spans.withColumn("moment", F.explode(F.array("since", "until"))).dropna(subset="moment")
+    is_point, rows = F.isnotnull("call_id"), materialize(stack([ends, points]))
+    timed = materialize(preceding(rows, key, ["moment", "call_id"], {"tick": is_point.cast("int")}))
+    points = timed.where(is_point).withColumn("moment", F.col("tick")).select(points.columns)
+    # An open end is rounded up to a power of two, where it takes no tiles of its own.
+    ticks = {
+        "since": F.expr("nullif(first, 0)"),
+        "until": F.expr(
+            "CASE WHEN stop < count THEN stop"
+            " WHEN first > 0 THEN shiftleft(1L, length(bin(count - 1))) END"
+        ),
+    }
+    changing = (
+        timed.where(~is_point)
+        .groupBy(spans.columns)
+        .agg(
+            F.expr("max(if(moment = since, tick, 0)) AS first"),
+            F.expr("max(if(moment = until, tick, NULL)) AS stop"),
         )
+        .join(spread(points.groupBy(*key).count()), list(key) or None)
+        .where("first < coalesce(stop, count)")
+        .withColumns(ticks)
+        .select(spans.columns)
+    )
+    timeline = Timeline(points.agg(F.max("moment")).first()[0] or 0)
+    return timeline, points, stack([spans.where(is_steady()), changing])
+
+
+def totals_at(
+    points: DataFrame, spans: DataFrame, key: Sequence[str], sums: Mapping[str, Column]
+) -> DataFrame:
+    """Each point with ``sums`` over the spans of its key that contain it; 0 without any.
+
+    No span may end before it starts.
+    """
+    ends = F.expr("array(struct(since AS moment, 1 AS sign), struct(until AS moment, -1 AS sign))")
+    steps = (
+        spans.select("*", F.inline(ends))
+        .where("sign > 0 OR moment IS NOT NULL")
+        .groupBy(*key, "moment")
+        .agg(*[F.sum(F.col("sign") * value).alias(f"{name}_step") for name, value in sums.items()])
+    )
+    running = {name: F.col(f"{name}_step") for name in sums}
+    summed = preceding(materialize(stack([steps, points])), key, ["moment", "call_id"], running)
+    return summed.where("call_id IS NOT NULL").select(*points.columns, *sums)
+
+
+def current_at(points: DataFrame, spans: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each point with the span of its key that contains it. A key's spans must not overlap."""
+    fields = [name for name in spans.columns if name not in (*key, "since", "until")]
+    span = F.struct(*fields, "until").alias("span")
+    rows = stack([spans.select(*key, F.col("since").alias("moment"), span), points])
+    return (
+        preceding(rows, key, ["moment", "call_id"], latest={"latest": F.col("span")})
+        .where("call_id IS NOT NULL AND latest IS NOT NULL")
+        .where("(latest.until <= moment) IS NOT TRUE")
+        .select(*points.columns, *[f"latest.{name}" for name in fields])
+    )
 
 
 def _ancestor(node: Column, levels_up: Column) -> Column:

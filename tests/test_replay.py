@@ -1,12 +1,15 @@
 """Questions in a session get the answers that they would get between its writes, one by one."""
 
+import random
 from collections import Counter, deque
 
 import pytest
 
 from stowbook.calls import WRITE_OPS
-from stowbook.plans.timeline import Timeline
-from tests.helpers import assert_same_rows, frame, read_table
+from stowbook.jobs.reads import replay_session
+from stowbook.plans.thresholds import offers_within
+from stowbook.plans.timeline import Timeline, on_timeline
+from tests.helpers import assert_same_rows, frame, read_table, write_tables
 from tests.model import FIELDS, Model, ordered_calls
 
 
@@ -91,3 +94,64 @@ def test_a_moment_meets_each_span_that_contains_it_once(spark, last):
         if (since is None or since <= moment) and (until is None or moment < until)
     ]
     assert_same_rows(matches, expected)
+
+
+def test_questions_are_not_paired_with_the_arrivals_on_a_crowded_disk(watched, tmp_path):
+    (session, saved), asked, arriving = watched, range(1, 101), range(101, 501)
+    # Twins share two disks of their own, and all photos share disk 1.
+    twin = {photo: photo + 1 if photo % 2 else photo - 1 for photo in asked}
+    source = write_tables(
+        tmp_path,
+        photos=[(photo, "", 0) for photo in [*asked, *arriving]],
+        disks=[(disk, "", 1, 0, 1) for disk in range(1, 102)],
+        photo_on_disk=[(p, disk) for p in asked for disk in (1, p + 1, twin[p] + 1)],
+        write_calls=[dict(seq=p, op="add_photo_to_disk", photo_id=p, disk_id=1) for p in arriving],
+        read_calls=[dict(call_id=p, op="close_photos", photo_id=p, seen_seq=500) for p in asked],
+    )
+    answers = replay_session(session, source).select("call_id", "list_answer")
+    assert_same_rows(answers, [(photo, [twin[photo]]) for photo in asked])
+    assert max(map(len, saved)) < len(asked) * len(arriving) / 10
+
+
+def test_counting_time_in_points_keeps_what_each_span_contains(scaled_out):
+    ends = [None, -(2**63), -5, 0, 3, 9, 2**63 - 1]
+    spans = [(key, since, until) for key in range(9) for since in ends for until in ends]
+    spans = [(no, *span) for no, span in enumerate(spans)]
+    rng = random.Random(4)
+    points = [(no, key, rng.choice(ends)) for key in range(9) for no in range(key)]
+    timeline, *timed = on_timeline(
+        frame(scaled_out, "call_id int, key int, moment bigint", points),
+        frame(scaled_out, "span int, key int, since bigint, until bigint", spans),
+        ["key"],
+    )
+
+    def has_passed(end, moment):
+        return None not in (end, moment) and end <= moment
+
+    expected = [
+        (call_id, no)
+        for call_id, key, moment in points
+        for no, own_key, since, until in spans
+        if key == own_key and (since is None or has_passed(since, moment))
+        if not has_passed(until, moment)
+    ]
+    assert_same_rows(timeline.matches(*timed, ["key"]).select("call_id", "span"), expected)
+
+
+def test_offers_from_groups_with_few_and_with_many_contenders(spark):
+    rng = random.Random(5)
+    items = [(0, weight, -weight) for weight in range(600)]
+    items += [(rng.randrange(1, 9), rng.randrange(600), score) for score in range(900)]
+    bounds = [(group, bound) for group in range(10) for bound in (-1, 1, 30, 700)]
+    offers = offers_within(
+        frame(spark, "node int, weight int, score bigint", items),
+        frame(spark, "node int, bound int", bounds),
+        3,
+        ["node"],
+    )
+    expected = [
+        (group, bound, score)
+        for group, bound in bounds
+        for score in sorted(s for g, weight, s in items if g == group and weight <= bound)[:3]
+    ]
+    assert_same_rows(offers, expected)
