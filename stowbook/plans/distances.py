@@ -1,5 +1,8 @@
 """Shortest distances over cliques that are given as one row per ``set_id`` and ``member``.
 
+The search first goes hop by hop and drops every set that it has crossed, for as long as that pays.
+This uses up the well-connected part of a graph. Only what can still be reached goes into passes.
+
 Sets and members are the nodes of one graph, so a set's pairs are never listed. In each pass, tasks
 carry the known distances as far as their own portions of the arcs allow, until nothing improves.
 That alone could take a pass per hop, so stretches without a branch get shortcuts that double in
@@ -18,20 +21,51 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowbook.plans.combine import flag_matches, stack
-from stowbook.plans.components import both_ways
+from stowbook.plans.combine import flag_matches, named_by, spread, stack
+from stowbook.plans.components import both_ways, components
 from stowbook.plans.scratch import materialize
 from stowbook.plans.sizing import in_portions, task_rows
 
 # Longer than any path. Only a shortcut that circles a closed ring gets there.
 FAR = 1 << 60
 
+# A hop pays if it doubles the frontier or uses up this share of the remaining rows.
+PAYING_SHARE = 0.1
+
 
 def distances(members: DataFrame, origins: DataFrame) -> DataFrame:
     """The fewest ``hops`` from any of the origins, for each ``member`` that can be reached.
 
     No id may be negative, as sets are told from members by inverting theirs.
     """
+    members = members.select("set_id", "member")
+    frontier = materialize(origins.select("member").distinct())
+    levels, n_rows, n_frontier, pays = [], members.count(), frontier.count(), True
+    while pays and n_frontier:
+        levels.append(frontier.withColumn("hops", F.lit(len(levels))))
+        crossed = members.join(frontier, "member", "left_semi").select("set_id").distinct()
+        members = materialize(flag_matches(members, spread(crossed), ["set_id"], "is_crossed"))
+        reached = members.where("is_crossed").select("member").distinct()
+        frontier = materialize(reached.join(frontier, "member", "left_anti"))
+        members = members.where("NOT is_crossed").drop("is_crossed")
+        n_left, n_reached = members.count(), frontier.count()
+        pays = n_reached >= 2 * n_frontier or n_rows - n_left >= PAYING_SHARE * n_rows
+        n_rows, n_frontier = n_left, n_reached
+    if n_frontier:
+        beyond = _relaxed_distances(_within_reach(members, frontier), frontier)
+        levels.append(beyond.withColumn("hops", F.col("hops") + len(levels)))
+    return stack(levels or [frontier.withColumn("hops", F.lit(0))])
+
+
+def _within_reach(members: DataFrame, origins: DataFrame) -> DataFrame:
+    """The rows of the sets that some chain ties to an origin."""
+    edges = members.select("member", F.bitwise_not("set_id").alias("other"))
+    labels = materialize(components(edges).toDF("member", "component"))
+    reachable = named_by(labels, labels.join(origins, "member", "left_semi"), ["component"])
+    return materialize(members.join(reachable, "member", "left_semi"))
+
+
+def _relaxed_distances(members: DataFrame, origins: DataFrame) -> DataFrame:
     ends = F.col("member").alias("node"), F.bitwise_not("set_id").alias("other")
     arcs = both_ways(members.select(*ends, F.lit(1).cast("bigint").alias("length")))
     known = materialize(origins.selectExpr("member AS node", "0L AS distance"))

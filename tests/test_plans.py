@@ -200,6 +200,23 @@ def test_a_long_chain_takes_far_fewer_passes_than_hops(scaled_out, monkeypatch):
     assert len(passes) <= 16
 
 
+def test_passes_leave_out_what_is_settled_or_out_of_reach(spark, monkeypatch):
+    with_shortcuts, n_arcs = distances._with_shortcuts, []
+    session = spark.newSession()
+
+    def counted(arcs, origins):
+        if arcs.sparkSession is session:
+            n_arcs.append(arcs.count())
+        return with_shortcuts(arcs, origins)
+
+    monkeypatch.setattr(distances, "_with_shortcuts", counted)
+    star, chain = [[0, leaf] for leaf in range(100, 400)], [[n, n + 1] for n in range(8)]
+    members = members_frame(session, [*star, *chain, range(500, 700)])
+    reached = distances.distances(members, frame(session, "member bigint", [(0,)]))
+    assert_same_rows(reached, [(leaf, 1) for _, leaf in star] + [(n, n) for n in range(9)])
+    assert 0 < sum(n_arcs) <= 4 * len(chain)
+
+
 def test_neighbours_are_counted_exactly_across_large_sets(spark):
     groups = [range(100), range(70, 180), range(300, 380), [0, 1], [0, 179, 300, 500], [500, 501]]
     expected = [(member, len(others)) for member, others in neighbours_in(groups).items()]
