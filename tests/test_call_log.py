@@ -2,7 +2,7 @@
 
 from stowbook.calls import WRITE_OPS, deliveries_of
 from stowbook.operators import call_log
-from stowbook.schema import WRITE_CALLS
+from stowbook.schema import PHOTO_ON_DISK, WRITE_CALLS
 from tests.helpers import assert_same_rows, catalog_of, frame
 
 
@@ -37,3 +37,16 @@ def test_a_batch_takes_along_little_more_than_the_stored_rows_that_it_names(spar
     for rows in call_log._concerned_rows(catalog, log):
         kept = {row.record_id for row in rows.collect()}
         assert kept >= set(named) and len(kept) < len(photos) / 3
+
+
+def test_checking_links_takes_no_shuffle_beyond_the_two_joins(scaled_out, capsys):
+    catalog = catalog_of(
+        scaled_out,
+        photos=[(1, "", 1)],
+        disks=[(1, "", 1, 1, 1)],
+        photo_on_disk=[(1, 1), (1, 1), (1, 2), (2, 1), (None, 1)],
+    )
+    links = catalog.table(PHOTO_ON_DISK)
+    links.explain()
+    assert capsys.readouterr().out.count("Exchange") == 4
+    assert_same_rows(links, [(1, 1)])
