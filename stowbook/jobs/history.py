@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from stowbook.calls import PLACEMENT_OPS, WRITE_OPS, deliveries_of
 from stowbook.catalog import Catalog, in_one_table
-from stowbook.changes import Edit
+from stowbook.changes import Edit, net_difference
 from stowbook.jobs.workspace import REJECTED_CALLS, Workspace
 from stowbook.operators import cost_view, daily_usage, placements, usage
 from stowbook.operators.call_log import apply_calls
 from stowbook.plans.scratch import materialize
-from stowbook.schema import CATALOG_TABLES, PHOTO_ON_DISK, WRITE_CALLS
+from stowbook.schema import CATALOG_TABLES, PHOTO_ON_DISK, WRITE_CALLS, TableSpec
 from stowbook.sources.positions import LAST_SEQ, commit_new_calls, in_batches, take_in
 from stowbook.sources.store import TableStore
 
@@ -53,8 +53,15 @@ def preview_call_log(
     workspace = Workspace(spark, source, requests=requests)
     catalog, is_tried = workspace.catalog, F.col("op").isin(*(ops or WRITE_OPS))
     edits = apply_calls(catalog, workspace.deliveries(*WRITE_OPS).where(is_tried)).edits
-    changes = {spec: edits[spec.name].difference(catalog.table(spec)) for spec in CATALOG_TABLES}
-    return in_one_table(changes, "change_kind")
+
+    def difference(spec: TableSpec) -> DataFrame:
+        """A removed link row is its own key, so its table need not be searched for it."""
+        edit = edits[spec.name]
+        if spec.parents:
+            return net_difference(catalog.links_among(spec, edit.removed), edit.added)
+        return edit.difference(catalog.table(spec))
+
+    return in_one_table({spec: difference(spec) for spec in CATALOG_TABLES}, "change_kind")
 
 
 def explain_rejected_calls(

@@ -1,6 +1,7 @@
 """Solving a call log moves no more data than it has to."""
 
 from stowbook.calls import WRITE_OPS, deliveries_of
+from stowbook.changes import Edit
 from stowbook.operators import call_log
 from stowbook.schema import PHOTO_ON_DISK, WRITE_CALLS
 from tests.helpers import assert_same_rows, catalog_of, frame
@@ -50,3 +51,13 @@ def test_checking_links_takes_no_shuffle_beyond_the_two_joins(scaled_out, capsys
     links.explain()
     assert capsys.readouterr().out.count("Exchange") == 4
     assert_same_rows(links, [(1, 1)])
+
+
+def test_an_edit_searches_its_table_once_for_the_net_difference(scaled_out, capsys):
+    columns = "id int, name string"
+    table = frame(scaled_out, columns, [(1, None), (2, "b"), (2, "b"), (3, "c")])
+    edit = Edit.upsert(frame(scaled_out, columns, [(1, None), (2, "B")]), ["id"])
+    difference = edit.difference(table)
+    difference.explain()
+    assert capsys.readouterr().out.count("LeftSemi") == 1
+    assert_same_rows(difference, [(2, "b", "removed")] * 2 + [(2, "B", "added")])
