@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stowbook.calls import WRITE_OPS, calls_of
+from stowbook.calls import WRITE_OPS, deliveries_of
 from stowbook.catalog import Catalog
 from stowbook.operators.call_log import DISK_LIFE, NAMED_TABLES, Trace, trace_calls
 from stowbook.operators.usage import photos_per_disk
@@ -24,7 +24,7 @@ def usage_by_day(catalog: Catalog, log: DataFrame) -> DataFrame:
     """One row per date of the log and disk that exists at its close."""
     dates, closes = _calendar(log)
     ops = [op for op, specs in NAMED_TABLES.items() if RAMS not in specs]
-    trace = trace_calls(catalog, calls_of(log.where(F.col("op").isin(ops)), *WRITE_OPS))
+    trace = trace_calls(catalog, deliveries_of(log.where(F.col("op").isin(ops)), *WRITE_OPS))
 
     def day_of(seq: str) -> Column:
         """The number of the first day whose close shows the call; 0 for null."""
@@ -34,26 +34,29 @@ def usage_by_day(catalog: Catalog, log: DataFrame) -> DataFrame:
     gains = (
         trace.admitted.where("is_applied")
         .groupBy(*DISK_LIFE, day_of("seq").alias("day"))
-        .agg(F.sum(sign).alias("n_gained"), F.sum(sign * F.col("size")).alias("size_gained"))
+        .agg(F.sum(sign).alias("n_photos"), F.sum(sign * F.col("size")).alias("stored_size"))
+        .withColumn("free_space", -F.col("stored_size"))
     )
-    last_day = F.when(F.isnull("died"), len(dates)).otherwise(day_of("died")) - 1
-    days = (
-        _disk_lives(catalog, trace)
-        .withColumns({"first_day": day_of("born"), "last_day": last_day})
-        .where("first_day <= last_day")
-        .withColumn("day", F.explode(F.sequence("first_day", "last_day")))
-        .join(gains, [*DISK_LIFE, "day"], "left")
-        .fillna(0, ["n_gained", "size_gained"])
+    amounts = ["free_space", "n_photos", "stored_size"]
+    end_day = F.when(F.isnull("died"), len(dates)).otherwise(day_of("died"))
+    openings = _disk_lives(catalog, trace).select(
+        *DISK_LIFE, *amounts, "cost_per_byte", day_of("born").alias("day"), end_day.alias("end_day")
     )
-    # A disk's life has one row per day here, however many calls it gets.
-    so_far = Window.partitionBy(*DISK_LIFE).orderBy("day")
-    n_gained, size_gained = F.sum("n_gained").over(so_far), F.sum("size_gained").over(so_far)
-    states = days.withColumns(
-        {
-            "free_space": F.col("free_space") - size_gained,
-            "n_photos": F.col("n_photos") + n_gained,
-            "stored_size": F.col("stored_size") + size_gained,
-        }
+    # A disk's life has its opening and at most one row per day here, however many calls it gets.
+    # The days without a change are filled in after the last shuffle.
+    in_order = Window.partitionBy(*DISK_LIFE).orderBy("day", F.desc("end_day"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    states = (
+        stack([openings, gains])
+        .select(
+            "disk_id",
+            "day",
+            F.least(F.lead("day").over(in_order), F.max("end_day").over(so_far)).alias("next_day"),
+            F.max("cost_per_byte").over(so_far).alias("cost_per_byte"),
+            *[F.sum(name).over(so_far).alias(name) for name in amounts],
+        )
+        .where("day < next_day")
+        .withColumn("day", F.explode(F.sequence("day", F.col("next_day") - 1)))
     )
     calendar = literal_table(log.sparkSession, "day int, usage_date date", enumerate(dates))
     return states.join(calendar, "day").selectExpr(
@@ -79,6 +82,5 @@ def _disk_lives(catalog: Catalog, trace: Trace) -> DataFrame:
         "record_id AS disk_id", "era AS disk_era", "born", "died"
     )
     stored = photos_per_disk(catalog).join(lives.where("born IS NULL"), "disk_id", "left")
-    inserts = trace.calls.selectExpr("seq AS born", "free_space", "cost_per_byte")
-    disks = stack([stored, lives.join(inserts, "born")])
+    disks = stack([stored, trace.births(DISKS).withColumnRenamed("era", "disk_era")])
     return disks.fillna(0, ["disk_era", "n_photos", "stored_size"])

@@ -1,8 +1,11 @@
 """Solving a call log moves no more data than it has to."""
 
+from datetime import date, datetime
+
 from stowbook.calls import WRITE_OPS, deliveries_of
 from stowbook.changes import Edit
 from stowbook.operators import call_log
+from stowbook.operators.daily_usage import usage_by_day
 from stowbook.schema import PHOTO_ON_DISK, WRITE_CALLS
 from tests.helpers import assert_same_rows, catalog_of, frame
 
@@ -61,3 +64,16 @@ def test_an_edit_searches_its_table_once_for_the_net_difference(scaled_out, caps
     difference.explain()
     assert capsys.readouterr().out.count("LeftSemi") == 1
     assert_same_rows(difference, [(2, "b", "removed")] * 2 + [(2, "B", "added")])
+
+
+def test_days_without_a_change_are_filled_in_after_the_running_sums(spark, capsys):
+    catalog = catalog_of(spark, photos=[(1, "", 4)], disks=[(1, "", 1, 10, 2)])
+    calls = [dict(seq=day, op="ping", sent_at=datetime(2024, 3, day)) for day in range(1, 7)]
+    calls[2] |= dict(op="add_photo_to_disk", photo_id=1, disk_id=1)
+    calls[5] |= dict(op="delete_disk", disk_id=1)
+    days = usage_by_day(catalog, frame(spark, WRITE_CALLS.schema, calls))
+    days.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate explode(sequence") < plan.index("Window")
+    states = [(1, 10, 0, 0, 0)] * 2 + [(1, 6, 1, 4, 8)] * 3
+    assert_same_rows(days, [(date(2024, 3, day), *state) for day, state in enumerate(states, 1)])
